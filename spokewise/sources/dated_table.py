@@ -1,0 +1,112 @@
+"""A Parquet table with one folder per date, whose rows can be corrected safely.
+
+Overwriting folders with rows read from those same folders would lose data if the job stopped
+midway. A change is therefore first written aside and noted, and only then published. The next
+writer finishes a noted change that was not published, so each applies exactly once. The table
+itself stays plain partitioned Parquet that any tool can read; it allows one writer at a time.
+"""
+
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from spokewise.primitives.joins import lookup_join
+from spokewise.sources import filesystem
+from spokewise.sources.tables import read_table, write_partitions, write_table
+
+# The folder name that Spark gives to a null partition value.
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+
+
+@dataclass(frozen=True)
+class Change:
+    """A change by its number, and the dates it replaced, written as in their folder names."""
+
+    number: int = -1
+    dates: list[str] = field(default_factory=list)
+
+
+@dataclass(frozen=True)
+class DatedTable:
+    """The table at ``path``, divided by ``date_column``, which ``schema`` includes."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    date_column: str
+
+    def read(self, dates: Sequence[str] | None = None) -> DataFrame:
+        """All rows, or those of some dates. A table that was never written is empty."""
+        filesystem.make_folder(self.spark, self.path)
+        rows = read_table(self.spark, self.path, self.schema).select(*self.schema.names)
+        return rows if dates is None else self._of_dates(rows, dates)
+
+    def create(self, rows: DataFrame, number: int = -1) -> None:
+        """Replace the whole table by ``rows``, which are its state after change ``number``."""
+        write_partitions(rows, self.path, self.date_column, keep_others=False)
+        self._write_note("published", Change(number))
+
+    def resume(self) -> Change:
+        """Finish an interrupted change, and return the latest one. Writers call this first."""
+        staged, published = self._read_note("staged"), self._read_note("published")
+        if staged.number <= published.number:
+            return published
+        self._publish(staged)
+        return staged
+
+    def replace(self, dates: Sequence[str], rows: DataFrame, number: int) -> None:
+        """Make ``rows``, which may be read from the table itself, the content of ``dates``."""
+        change = Change(number, sorted(dates))
+        write_table(rows.select(*self.schema.names), self._aside("rows"))
+        self._write_note("staged", change)
+        self._publish(change)
+
+    def upsert(
+        self, rows: DataFrame, key: Sequence[str], number: int, keep: Column | None = None
+    ) -> None:
+        """Replace all stored rows that share a key with ``rows`` by those that meet ``keep``.
+
+        Only affected dates are rewritten. Unless the key includes the date, rows may have moved,
+        and the key columns of the other dates are scanned for them.
+        """
+        # Wrapped in a struct, null key parts compare as equal.
+        identity = F.struct(*key).alias("identity")
+        stored, changed = self.read().select("*", identity), rows.select(identity)
+        affected = rows.select(self.date_column)
+        if self.date_column not in key:
+            outdated = lookup_join(stored, changed, ["identity"], "left_semi")
+            affected = affected.union(outdated.select(self.date_column))
+        if dates := self.dates_of(affected):
+            kept = lookup_join(self._of_dates(stored, dates), changed, ["identity"], "left_anti")
+            added = rows if keep is None else rows.where(keep)
+            self.replace(dates, kept.drop("identity").unionByName(added), number)
+
+    def dates_of(self, rows: DataFrame) -> list[str]:
+        """The dates that occur in ``rows``; a list limited by the calendar."""
+        return [name for (name,) in rows.select(self._folder_name()).distinct().collect()]
+
+    def _folder_name(self) -> Column:
+        return F.coalesce(F.col(self.date_column).cast("string"), F.lit(NO_DATE))
+
+    def _of_dates(self, rows: DataFrame, dates: Sequence[str]) -> DataFrame:
+        return rows.where(self._folder_name().isin(list(dates)))
+
+    def _publish(self, change: Change) -> None:
+        rows = read_table(self.spark, self._aside("rows"), self.schema)
+        write_partitions(rows, self.path, self.date_column, keep_others=True)
+        for emptied in set(change.dates) - set(self.dates_of(rows)):
+            folder = filesystem.join(self.path, f"{self.date_column}={emptied}")
+            write_table(rows.drop(self.date_column).limit(0), folder)
+        self._write_note("published", change)
+
+    def _aside(self, name: str) -> str:
+        return filesystem.join(self.path, "_change", name)
+
+    def _write_note(self, name: str, change: Change) -> None:
+        filesystem.write_note(self.spark, self._aside(f"{name}.json"), asdict(change))
+
+    def _read_note(self, name: str) -> Change:
+        return Change(**filesystem.read_note(self.spark, self._aside(f"{name}.json")) or {})
