@@ -2,7 +2,7 @@
 
 import operator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from spokewise.functions.numeric import percentage
 REQUIRED_COLUMNS = ("ride_id", "started_at", "ended_at", "start_station_id", "end_station_id")
 
 
+@cache
 def trip_seconds() -> Column:
     """A trip's duration on the clock, both times first cut to whole seconds."""
     return seconds_between("started_at", "ended_at")
@@ -28,6 +29,7 @@ class CleaningRules:
     max_seconds: int = DAY
     area: Area = SERVICE_AREA
 
+    @cached_property
     def conditions(self) -> dict[str, Column]:
         """Each rule by name: true if met, false if broken, null if it cannot be tested."""
         seconds = trip_seconds()
@@ -40,11 +42,11 @@ class CleaningRules:
 
     def is_clean(self) -> Column:
         """Whether a trip meets all rules; never null."""
-        return reduce(operator.and_, self.conditions().values())
+        return reduce(operator.and_, self.conditions.values())
 
     def failed_rules(self) -> Column:
         """The names of the broken rules, joined by commas; empty for a clean trip."""
-        return F.concat_ws(",", *(F.when(~met, name) for name, met in self.conditions().items()))
+        return F.concat_ws(",", *(F.when(~met, name) for name, met in self.conditions.items()))
 
 
 DEFAULT_RULES = CleaningRules()

@@ -1,6 +1,8 @@
 """What can be derived from a single trip. All of it works on streams as well."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions import clock
@@ -10,19 +12,22 @@ from spokewise.functions.numeric import minutes
 from spokewise.operators.cleaning import DEFAULT_RULES, CleaningRules, clean
 
 
+@cache
+def _features() -> dict[str, Column]:
+    return {
+        "duration_seconds": F.col("trip_duration_seconds"),
+        "duration_minutes": minutes("trip_duration_seconds"),
+        "start_hour": F.hour("started_at"),
+        "day_of_week": F.dayofweek("started_at"),
+        "is_weekend": clock.is_weekend("started_at"),
+        "is_round_trip": F.col("start_station_id") == F.col("end_station_id"),
+        "distance_km": haversine_km("start_lat", "start_lng", "end_lat", "end_lng"),
+    }
+
+
 def add_features(clean_trips: DataFrame) -> DataFrame:
     """Add duration, time of day and week, the round-trip flag and the straight-line distance."""
-    return clean_trips.withColumns(
-        {
-            "duration_seconds": F.col("trip_duration_seconds"),
-            "duration_minutes": minutes("trip_duration_seconds"),
-            "start_hour": F.hour("started_at"),
-            "day_of_week": F.dayofweek("started_at"),
-            "is_weekend": clock.is_weekend("started_at"),
-            "is_round_trip": F.col("start_station_id") == F.col("end_station_id"),
-            "distance_km": haversine_km("start_lat", "start_lng", "end_lat", "end_lng"),
-        }
-    )
+    return clean_trips.withColumns(_features())
 
 
 def to_rides(trips: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
