@@ -14,6 +14,7 @@ from spokewise.plans.catalog import QUERIES
 from spokewise.session import build_session
 from spokewise.sources.exports import FORMATS, write_export
 from spokewise.sources.tables import write_table
+from spokewise.sources.workspace import temporary_tables
 
 logger = logging.getLogger(__name__)
 
@@ -42,13 +43,15 @@ def _run_query(arguments: argparse.Namespace) -> None:
     if options and "output_dir" not in inspect.signature(query).parameters:
         raise InputError(f"{arguments.query} writes no files of its own; use --save for its result")
 
-    result = query(build_session(), arguments.data_dir, **options)
-    if not arguments.save:
-        result.show(arguments.rows, truncate=False)
-    elif arguments.format == "parquet":
-        write_table(result, arguments.save)
-    else:
-        write_export(result, arguments.save, arguments.format)
+    spark = build_session()
+    with temporary_tables(spark):
+        result = query(spark, arguments.data_dir, **options)
+        if not arguments.save:
+            result.show(arguments.rows, truncate=False)
+        elif arguments.format == "parquet":
+            write_table(result, arguments.save)
+        else:
+            write_export(result, arguments.save, arguments.format)
 
 
 def _month(text: str) -> datetime:

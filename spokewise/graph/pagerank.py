@@ -8,14 +8,15 @@ are mixed into the combination with the smallest residual (reduced rank extrapol
 """
 
 import math
+from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.sources.workspace import materialize
+from spokewise.sources.workspace import materialize, materialize_and_measure
 
-_STEPS_PER_PASS = 12
+_STEPS_PER_PASS = 6
 _ITERATES = [f"x{step}" for step in range(_STEPS_PER_PASS + 1)]
 
 
@@ -32,35 +33,24 @@ def _iterate(scores: DataFrame, transitions: DataFrame) -> DataFrame:
     is_loop = F.col("src") == F.col("dst")
     kept = [F.max(F.when(is_loop, F.col(name))).alias(name) for name in _ITERATES]
     history = scores.toDF("src", _ITERATES[0])
-    for step in range(1, len(_ITERATES)):
-        received = F.sum(F.col("share") * F.col(_ITERATES[step - 1]))
+    for step, (before, after) in enumerate(pairwise(_ITERATES), start=1):
+        received = F.sum(F.col("share") * F.col(before))
         history = (
             transitions.join(history, "src")
             .groupBy(F.col("dst").alias("src"))
-            .agg(*kept[:step], (received + 1).alias(_ITERATES[step]))
+            .agg(*kept[:step], (received + 1).alias(after))
         )
     return history.withColumnRenamed("src", "node")
 
 
-def _change_products(history: DataFrame) -> tuple[np.ndarray, float]:
-    """The inner products of the steps' relative changes, and the last step's largest change."""
+def _progress() -> dict[str, Column]:
+    """Aggregates over the steps' relative changes: their inner products and the last one's size."""
     changes = [
         (F.col(after) - F.col(before)) / F.col(_ITERATES[-1])
-        for before, after in zip(_ITERATES, _ITERATES[1:])
+        for before, after in pairwise(_ITERATES)
     ]
-    by_step = (
-        history.select(F.array(*changes).alias("changes"))
-        .select("changes", F.posexplode("changes").alias("step", "change"))
-        .groupBy("step")
-        .agg(
-            F.max(F.abs("change")).alias("largest"),
-            F.array(
-                *(F.sum(F.col("change") * F.get("changes", at)) for at in range(_STEPS_PER_PASS))
-            ).alias("products"),
-        )
-    )
-    rows = sorted(by_step.collect())
-    return np.array([row.products for row in rows]), rows[-1].largest if rows else 0.0
+    products = [F.array(*(F.sum(first * second) for second in changes)) for first in changes]
+    return {"products": F.array(*products), "change": F.zeroifnull(F.max(F.abs(changes[-1])))}
 
 
 def _mixture(products: np.ndarray) -> np.ndarray:
@@ -82,17 +72,17 @@ def pagerank(
         raise ValueError("damping must be at least 0 and below 1")
     transitions = materialize(_transitions(nodes, links, damping))
     scores = nodes.select("node", F.lit(1 / (1 - damping)).alias("score"))
-    smallest_change = math.inf
+    progress, smallest_change = _progress(), math.inf
     while True:
-        history = materialize(_iterate(scores, transitions))
-        products, change = _change_products(history)
+        history, measured = materialize_and_measure(_iterate(scores, transitions), **progress)
+        change = measured["change"]
         if change <= tolerance:
             break
         score = F.col(_ITERATES[-1])
         # Extrapolation is trusted only while it makes progress; plain steps always converge.
         if change < smallest_change / 2:
             smallest_change = change
-            weights = _mixture(products).tolist()
+            weights = _mixture(np.array(measured["products"])).tolist()
             mixed = sum(F.col(name) * weight for name, weight in zip(_ITERATES[1:], weights))
             score = F.greatest(mixed, F.lit(1.0))
         scores = history.select("node", score)

@@ -12,7 +12,7 @@ from spokewise.operators.station_trends import station_days
 from spokewise.operators.versions import latest_updates, message_order
 from spokewise.sources import filesystem, schemas
 from spokewise.sources.dated_table import DatedTable
-from spokewise.sources.tables import read_table
+from spokewise.sources.tables import read_table_or_empty
 from spokewise.sources.workspace import materialize, temporary_tables
 
 _STORED_TRIPS = schemas.extended(schemas.TRIP_UPDATES, start_date=DateType())
@@ -52,8 +52,7 @@ class TripStore:
 
     def quarantine(self) -> DataFrame:
         """The updates that name no ride, each once."""
-        filesystem.make_folder(self.spark, self._path("quarantine"))
-        return read_table(self.spark, self._path("quarantine"), schemas.TRIP_UPDATES)
+        return read_table_or_empty(self.spark, self._path("quarantine"), schemas.TRIP_UPDATES)
 
     def create(self, trips: DataFrame) -> None:
         """Start the trip table afresh from an export."""

@@ -36,15 +36,18 @@ class Analysis:
     def manifest(self) -> DataFrame:
         """Per folder, its rows and the sum of its ``total_rides`` if it has that column."""
 
-        def describe(folder: str, rows: DataFrame) -> DataFrame:
-            rides = F.sum("total_rides") if "total_rides" in rows.columns else F.lit(None)
-            return rows.agg(
-                F.lit(folder).alias("result_set"),
-                F.count("*").alias("row_count"),
-                rides.cast("bigint").alias("total_rides"),
-            )
-
-        return reduce(DataFrame.union, (describe(*entry) for entry in self.written.items()))
+        def tally(folder: str, rows: DataFrame) -> DataFrame:
+            rides = F.col("total_rides") if "total_rides" in rows.columns else F.lit(None)
+            return rows.select(F.lit(folder), F.lit(1), rides)
+
+        spark = next(iter(self.written.values())).sparkSession
+        folders = spark.tvf.explode(F.lit(list(self.written))).toDF("result_set")
+        blanks = folders.withColumns({"rows": F.lit(0), "rides": F.lit(None).cast("bigint")})
+        return (
+            reduce(DataFrame.union, (tally(*entry) for entry in self.written.items()), blanks)
+            .groupBy("result_set")
+            .agg(F.sum("rows").alias("row_count"), F.sum("rides").alias("total_rides"))
+        )
 
 
 def _results(

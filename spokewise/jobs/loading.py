@@ -23,7 +23,8 @@ def load_new_files(
     The folder ``progress`` is the lasting record of loaded files. Spark's file sink commits each
     batch as a whole, so a run that stopped is resumed without loss or doubling.
     """
-    trips, table_path = stream_trip_csv(spark, drop_folder, files_per_batch), join(output_dir, "trips")
+    trips = stream_trip_csv(spark, drop_folder, files_per_batch)
+    table_path = join(output_dir, "trips")
     writer = trips.writeStream.option("checkpointLocation", join(output_dir, "progress"))
     writer.trigger(availableNow=True).start(table_path, "parquet").awaitTermination()
     return spark.read.schema(trips.schema).parquet(table_path)

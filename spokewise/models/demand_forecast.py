@@ -88,7 +88,11 @@ def forecast(history: DataFrame, hours: DataFrame, first_day: date, days: int =
 
 
 def publish_and_assess(
-    rides: DataFrame, hours: DataFrame, output_dir: str, cutoff: date = DEFAULT_CUTOFF, days: int = 7
+    rides: DataFrame,
+    hours: DataFrame,
+    output_dir: str,
+    cutoff: date = DEFAULT_CUTOFF,
+    days: int = 7,
 ) -> Assessment:
     """Write the forecast for the days from the cutoff, beside the departures that came.
 

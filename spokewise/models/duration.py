@@ -10,42 +10,52 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.functions import clock
 from spokewise.functions.labels import is_rainy
 from spokewise.models import predictors
 from spokewise.models.holdout import DEFAULT_CUTOFF, Assessment, split
 from spokewise.operators.cleaning import DEFAULT_RULES, CleaningRules
-from spokewise.operators.weather_response import with_latest_weather
+from spokewise.operators.weather_response import at_start_hour, latest_by_hour
 from spokewise.primitives.quantiles import histogram
 from spokewise.sources.filesystem import join
 from spokewise.sources.tables import write_table
 
 # An unknown temperature is taken to be this one, in °C.
 _TYPICAL_TEMP = 15
+# A reading of this size or more, like one that is not a number, comes from a broken sensor.
+_ABSURD_READING = 1000
 
 
-def _with_features(rides: DataFrame, hours: DataFrame) -> DataFrame:
+def _with_traits(rides: DataFrame) -> DataFrame:
+    is_casual = F.col("member_casual").eqNullSafe("casual")
+    return predictors.with_traits(rides).withColumn("is_casual", is_casual)
+
+
+def _predictors() -> list[Column]:
     def reading(name: str) -> Column:
-        return F.when(F.abs(name) < 1000, F.col(name))
-
-    is_casual = F.col("member_casual") == "casual"
-    return predictors.with_feature_vector(
-        with_latest_weather(rides, hours),
-        [
-            *predictors.of_route_and_bike(),
-            *predictors.of_start_time(harmonics=2),
-            is_casual,
-            is_casual & F.col("is_round_trip"),
-            is_rainy("prcp"),
-            reading("temp") - _TYPICAL_TEMP,
-            reading("wspd"),
-        ],
-    )
+        return F.when(F.abs(name) < _ABSURD_READING, F.col(name))
+
+    return [
+        *predictors.of_route_and_bike(),
+        *predictors.of_start_time(harmonics=2),
+        F.col("is_casual"),
+        F.col("is_casual") & F.col("is_round_trip"),
+        is_rainy("prcp"),
+        reading("temp") - _TYPICAL_TEMP,
+        reading("wspd"),
+    ]
 
 
 def train(rides: DataFrame, hours: DataFrame) -> LinearRegressionModel:
     """Fit the model to rides and a weather table with one row per hour."""
-    examples = _with_features(rides, hours).withColumn("label", F.log("duration_seconds"))
-    return LinearRegression(solver="normal", regParam=1e-4, aggregationDepth=3).fit(examples)
+    labelled = _with_traits(rides).withColumns(
+        {"label": F.log("duration_seconds"), "clock_hour": clock.clock_hour("started_at")}
+    )
+    examples = predictors.merge_alike(
+        labelled, [*predictors.CATEGORIES, "is_casual", "clock_hour"], {"log_distance": 0.25}
+    ).join(latest_by_hour(hours), "clock_hour", "left")
+    regression = LinearRegression(solver="normal", regParam=1e-4, weightCol="weight")
+    return regression.fit(predictors.training_set(examples, _predictors()))
 
 
 def predict(
@@ -56,9 +66,10 @@ def predict(
 ) -> DataFrame:
     """Add ``predicted_seconds``, kept within the durations that a clean trip can have."""
     shortest, longest = F.lit(float(rules.min_seconds)), F.lit(float(rules.max_seconds))
-    seconds = F.least(F.greatest(F.exp("prediction"), shortest), longest)
-    scored = model.transform(_with_features(rides, hours))
-    return scored.select(*rides.columns, seconds.alias("predicted_seconds"))
+    seconds = F.exp(predictors.linear_score(model, _predictors()))
+    return at_start_hour(_with_traits(rides), latest_by_hour(hours), "left").select(
+        *rides.columns, F.least(F.greatest(seconds, shortest), longest).alias("predicted_seconds")
+    )
 
 
 def train_and_assess(

@@ -1,40 +1,49 @@
-"""Numeric descriptions of a ride that several linear models share."""
+"""What the linear models share: numeric descriptions of a ride, training examples and scoring.
+
+A model is never fitted to single rides. Rides that look alike are first merged into one weighted
+example, so the fit's passes run over a table that stops growing once every kind of ride occurs.
+"""
 
 import math
+from collections.abc import Mapping, Sequence
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.sources.workspace import materialize
+
 # An end further away than this is a broken fix, such as 0/0, and says nothing about the ride.
 _MAX_PLAUSIBLE_KM = 100
 # Added to distances so that docks side by side do not dominate on a logarithmic scale.
 _DOCKING_KM = 0.05
 
-
-def has_distance() -> Column:
-    """Whether the straight line says anything about how far the ride went."""
-    return ~F.col("is_round_trip") & (F.col("distance_km") < _MAX_PLAUSIBLE_KM)
+# The discrete columns that the predictors below read.
+CATEGORIES = ("is_round_trip", "is_electric", "is_weekend", "start_hour")
 
 
-def log_distance() -> Column:
-    """The logarithm of the distance in km; null where that says nothing."""
-    return F.when(has_distance(), F.log(F.col("distance_km") + _DOCKING_KM))
+def with_traits(rides: DataFrame) -> DataFrame:
+    """Add ``is_electric`` and ``log_distance``, which is null if the straight line says nothing."""
+    distance = F.col("distance_km")
+    is_telling = ~F.col("is_round_trip") & (distance < _MAX_PLAUSIBLE_KM)
+    return rides.withColumns(
+        {
+            "is_electric": F.col("rideable_type").eqNullSafe("electric_bike"),
+            "log_distance": F.when(is_telling, F.log(distance + _DOCKING_KM)),
+        }
+    )
 
 
 def of_route_and_bike() -> list[Column]:
     """Distance, the two reasons for not having one, and whether the bike is electric."""
-    distance = log_distance()
-    return [
-        distance,
-        distance * distance,
-        distance.isNull(),
-        F.col("is_round_trip"),
-        F.col("rideable_type") == "electric_bike",
-    ]
+    distance = F.col("log_distance")
+    flags = [distance.isNull(), F.col("is_round_trip"), F.col("is_electric")]
+    return [distance, distance * distance, *flags]
 
 
-def of_start_time(harmonics: int = 3) -> list[Column]:
+def of_start_time(harmonics: int) -> list[Column]:
     """The weekend flag, and smooth daily waves fitted separately for weekdays and weekends."""
     weekend = F.col("is_weekend")
     predictors = [weekend]
@@ -45,7 +54,30 @@ def of_start_time(harmonics: int = 3) -> list[Column]:
     return predictors
 
 
-def with_feature_vector(rides: DataFrame, predictors: list[Column]) -> DataFrame:
-    """Add the predictors as the vector ``features``; flags become 1 or 0, and nulls 0."""
-    values = [F.zeroifnull(predictor.cast("double")) for predictor in predictors]
-    return rides.withColumn("features", array_to_vector(F.array(*values)))
+def merge_alike(rides: DataFrame, equal_in: Sequence[str], steps: Mapping[str, float]) -> DataFrame:
+    """One row for all rides that are equal in some columns and within a step in others.
+
+    It holds the means of those others and of ``label``, and the number of rides as ``weight``.
+    """
+    bands = [F.rint(F.col(name) / step).alias(f"{name}_band") for name, step in steps.items()]
+    means = [F.avg(name).alias(name) for name in (*steps, "label") if name not in equal_in]
+    return rides.groupBy(*equal_in, *bands).agg(F.count("*").alias("weight"), *means)
+
+
+def _numbers(predictors: Sequence[Column]) -> list[Column]:
+    """Flags become 1 or 0, and nulls 0."""
+    return [F.zeroifnull(predictor.cast("double")) for predictor in predictors]
+
+
+def training_set(examples: DataFrame, predictors: Sequence[Column]) -> DataFrame:
+    """The examples, stored for the fit's passes, with the predictors as the vector ``features``."""
+    features = array_to_vector(F.array(*_numbers(predictors)))
+    return materialize(examples).withColumn("features", features)
+
+
+def linear_score(
+    model: LinearRegressionModel | LogisticRegressionModel, predictors: Sequence[Column]
+) -> Column:
+    """The model's weighted sum as a plain expression, which spares building a vector per ride."""
+    terms = zip(_numbers(predictors), model.coefficients.toArray().tolist(), strict=True)
+    return sum((value * weight for value, weight in terms), F.lit(model.intercept))

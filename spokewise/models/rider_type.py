@@ -5,10 +5,10 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokewise.errors import InputError
 from spokewise.models import predictors
 from spokewise.models.holdout import DEFAULT_CUTOFF, Assessment, split
 from spokewise.primitives.joins import lookup_join
@@ -18,6 +18,10 @@ from spokewise.sources.workspace import materialize_and_measure
 
 # A station's casual share is pulled towards the system's with the weight of this many rides.
 _PRIOR_RIDES = 20
+# The logarithm of a usual pace in seconds per km.
+_USUAL_LOG_PACE = 6
+# Rides count as alike in training if they are within these steps of each other.
+_STEPS = {"log_distance": 1.0, "log_seconds": 1.0, "slowness": 0.1, "casual_lean": 0.1}
 
 
 def _labelled(rides: DataFrame) -> DataFrame:
@@ -25,23 +29,26 @@ def _labelled(rides: DataFrame) -> DataFrame:
     return known.withColumn("label", (F.col("member_casual") == "casual").cast("double"))
 
 
-def _with_features(rides: DataFrame) -> DataFrame:
-    """Add ``features`` to rides that carry their station's ``casual_excess`` and ``seen`` rides."""
+def _with_traits(rides: DataFrame) -> DataFrame:
+    """Describe rides that carry their station's ``casual_excess`` and ``seen`` rides."""
     log_seconds = F.log("duration_seconds")
-    log_pace = log_seconds - predictors.log_distance()
-    return predictors.with_feature_vector(
-        rides,
-        [
-            *predictors.of_route_and_bike(),
-            *predictors.of_start_time(),
-            log_seconds,
-            # Seconds per km, levelling off on both sides of a usual pace of e^6.
-            F.tanh(log_pace - 6),
-            F.col("casual_excess") / (F.col("seen") + _PRIOR_RIDES),
-        ],
+    return predictors.with_traits(rides).withColumns(
+        {
+            "log_seconds": log_seconds,
+            "slowness": F.tanh(log_seconds - F.col("log_distance") - _USUAL_LOG_PACE),
+            "casual_lean": F.col("casual_excess") / (F.col("seen") + _PRIOR_RIDES),
+        }
     )
 
 
+def _predictors() -> list[Column]:
+    return [
+        *predictors.of_route_and_bike(),
+        *predictors.of_start_time(harmonics=3),
+        *map(F.col, ["log_seconds", "slowness", "casual_lean"]),
+    ]
+
+
 @dataclass(frozen=True)
 class RiderTypeModel:
     """A classifier, and per start station the casual rides beyond the system's share."""
@@ -59,18 +66,24 @@ class RiderTypeModel:
             ),
             share=F.sum("casual") / F.sum("seen"),
         )
+        if system["share"] in (None, 0, 1):
+            raise InputError("Training needs rides of both members and casual riders")
         share = F.lit(system["share"])
         excess = F.col("casual") - F.col("seen") * share
         stations = counts.select("start_station_id", excess.alias("casual_excess"), "seen")
         # Each training ride is taken out of its station's figures, or it would see its own label.
-        examples = lookup_join(labelled, stations, ["start_station_id"]).withColumns(
+        located = lookup_join(labelled, stations, ["start_station_id"]).withColumns(
             {
                 "casual_excess": F.col("casual_excess") - (F.col("label") - share),
                 "seen": F.col("seen") - 1,
             }
         )
-        regression = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4, maxIter=50)
-        return cls(regression.fit(_with_features(examples)), stations)
+        examples = predictors.merge_alike(
+            _with_traits(located), [*predictors.CATEGORIES, "label"], _STEPS
+        )
+        regression = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4, maxIter=50)
+        classifier = regression.fit(predictors.training_set(examples, _predictors()))
+        return cls(classifier, stations)
 
     def save(self, path: str) -> None:
         """Keep the model at ``path``, replacing an earlier one."""
@@ -86,9 +99,8 @@ class RiderTypeModel:
     def predict(self, rides: DataFrame) -> DataFrame:
         """Add ``casual_probability``. An unseen station counts as an average one."""
         located = lookup_join(rides, self.stations, ["start_station_id"], "left")
-        probability = vector_to_array(F.col("probability"))[1]
-        scored = self.classifier.transform(_with_features(located))
-        return scored.select(*rides.columns, probability.alias("casual_probability"))
+        probability = 1 / (1 + F.exp(-predictors.linear_score(self.classifier, _predictors())))
+        return _with_traits(located).select(*rides.columns, probability.alias("casual_probability"))
 
 
 def _area_under_roc(predictions: DataFrame) -> float | None:
@@ -96,7 +108,9 @@ def _area_under_roc(predictions: DataFrame) -> float | None:
     if predictions.isEmpty():
         return None
     score = F.rint(F.col("casual_probability") * 10_000).alias("score")
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", weightCol="count", numBins=0)
+    evaluator = BinaryClassificationEvaluator(
+        rawPredictionCol="score", weightCol="count", numBins=0
+    )
     return evaluator.evaluate(_labelled(predictions).groupBy(score, "label").count())
 
 
@@ -113,5 +127,8 @@ def train_and_assess(
         scored.select("ride_id", "started_at", "member_casual", "casual_probability"),
         join(output_dir, "predictions"),
     )
-    metrics = {"held_out_rides": predictions.count(), "area_under_roc": _area_under_roc(predictions)}
+    metrics = {
+        "held_out_rides": predictions.count(),
+        "area_under_roc": _area_under_roc(predictions),
+    }
     return Assessment(predictions, metrics).report(output_dir)

@@ -1,11 +1,10 @@
 """Looking at raw input before it is trusted: column profiles, CSV audits and samples."""
 
-import operator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, TimestampNTZType
+from pyspark.sql.types import StringType, StructField
 
 from spokewise.functions import text
 from spokewise.functions.clock import month_start
@@ -15,50 +14,45 @@ from spokewise.sources.workspace import materialize
 
 WRONG_WIDTH, BAD_VALUE = "wrong_width", "bad_value"
 
-_CELL_TESTS = {TimestampNTZType(): text.is_time_cell, DoubleType(): text.is_number_cell}
 _HEADER = r"\A\uFEFF?" + ",".join(f'(?:{name}|"{name}")' for name in TRIP_COLUMNS) + r"\z"
+_RIGHT_WIDTH = r"\A" + ",".join([text.ANY_CELL] * len(TRIP_COLUMNS)) + r"\z"
+# A line in the layout of a trip file. The only group captures the cells of its two times.
+_WELL_FORMED = r"\A{},{},({},{}),{},{},{},{},{},{},{},{},{}\z".format(
+    *(text.cell_pattern(field.dataType) for field in TRIPS)
+)
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
-    """Missing, empty, distinct and most frequent values of every column, from one scan.
+    """Missing, empty, distinct and most frequent values of every column.
 
-    Each cell becomes a row with one slot per data type, so that values compare as they are
-    typed. Counting by value also spreads a column over all tasks.
+    Each column is counted by value on its own, so a columnar source is still read only once in
+    all, and a very frequent value shrinks to one count per task before the shuffle.
     """
-    kinds = list(dict.fromkeys([StringType(), *(field.dataType for field in rows.schema)]))
-    slots = [f"slot_{number}" for number in range(len(kinds))]
-    blanks = {kind: F.lit(None).cast(kind) for kind in kinds}
-    cells = []
-    for position, field in enumerate(rows.schema):
-        cells += [F.lit(position), *(blanks | {field.dataType: F.col(field.name)}).values()]
-    frequencies = (
-        rows.select(F.stack(F.lit(len(rows.columns)), *cells).alias("position", *slots))
-        .groupBy("position", *slots)
-        .count()
-    )
+    value, count = F.col("value"), F.col("count")
+
+    def profile(field: StructField) -> DataFrame:
+        is_empty = value == "" if isinstance(field.dataType, StringType) else F.lit(False)
+        frequencies = rows.groupBy(F.col(field.name).alias("value")).count()
+        return frequencies.agg(
+            F.lit(field.name).alias("column_name"),
+            F.sum(count).alias("total_rows"),
+            F.sum(F.when(value.isNull(), count)).alias("null_rows"),
+            F.sum(F.when(is_empty, count)).alias("empty_rows"),
+            F.count(value).alias("distinct_values"),
+            F.max(F.when(value.isNotNull(), count)).alias("top_value_rows"),
+        )
 
-    count = F.col("count")
-    has_value = reduce(operator.or_, map(F.isnotnull, slots))
-    measures = frequencies.groupBy("position").agg(
-        F.sum(count).alias("total_rows"),
-        F.sum(F.when(~has_value, count)).alias("null_rows"),
-        F.sum(F.when(F.col(slots[0]) == "", count)).alias("empty_rows"),
-        F.count_if(has_value).alias("distinct_values"),
-        F.max(F.when(has_value, count)).alias("top_value_rows"),
-    )
-    names = rows.sparkSession.tvf.posexplode(F.lit(rows.columns)).toDF("position", "column_name")
-    return names.join(measures, "position", "left").drop("position").fillna(0)
-
-
-def _malformation(cells: Column) -> Column:
-    """Why a line of trip data with these cells is malformed; null if it is not."""
-    readable = [
-        text.is_empty_cell(F.get(cells, position)) | test(F.get(cells, position))
-        for position, field in enumerate(TRIPS)
-        if (test := _CELL_TESTS.get(field.dataType))
-    ]
-    return F.when(F.size(cells) != len(TRIPS), WRONG_WIDTH).when(
-        ~reduce(operator.and_, readable), BAD_VALUE
+    return reduce(DataFrame.union, map(profile, rows.schema)).fillna(0)
+
+
+def _with_reason(lines: DataFrame, is_data: Column) -> DataFrame:
+    """Add the ``reason`` why a line of trip data is malformed; null if it is not."""
+    line, times = F.col("line_text"), F.col("times")
+    start, end = (F.substring_index(times, ",", side) for side in (1, -1))
+    is_sound = (times != "") & text.is_real_time_or_empty(start) & text.is_real_time_or_empty(end)
+    fault = F.when(line.rlike(_RIGHT_WIDTH), BAD_VALUE).otherwise(WRONG_WIDTH)
+    return lines.withColumn("times", F.regexp_extract(line, _WELL_FORMED, 1)).withColumn(
+        "reason", F.when(is_data & ~is_sound, fault)
     )
 
 
@@ -70,8 +64,7 @@ def audit_trip_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     is_header, reason = F.col("line_no") == 1, F.col("reason")
     is_data = ~is_header & (F.col("line_text") != "")
     findings = materialize(
-        lines.withColumn("cells", text.csv_cells("line_text"))
-        .withColumn("reason", F.when(is_data, _malformation(F.col("cells"))))
+        _with_reason(lines, is_data)
         .groupBy(
             "file_path",
             "reason",

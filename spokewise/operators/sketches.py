@@ -7,7 +7,7 @@ from spokewise.functions.clock import month_start, week_start
 from spokewise.functions.columns import one_row_each
 from spokewise.operators.routes import ROUTE
 
-_PERCENTILES = (50, 90, 99)
+_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 
 
 def duration_quantiles(rides: DataFrame, accuracy: int = 1000) -> DataFrame:
@@ -15,11 +15,10 @@ def duration_quantiles(rides: DataFrame, accuracy: int = 1000) -> DataFrame:
 
     Each estimate is a real duration whose rank is off by at most one in ``accuracy`` rides.
     """
-    shares = [percentile / 100 for percentile in _PERCENTILES]
-    estimates = F.percentile_approx("duration_seconds", shares, accuracy)
+    estimates = F.percentile_approx("duration_seconds", list(_QUANTILES.values()), accuracy)
     return rides.rollup("start_station_id").agg(
         F.count("*").alias("total_rides"),
-        *(estimates[at].alias(f"p{percentile}_seconds") for at, percentile in enumerate(_PERCENTILES)),
+        *(estimates[position].alias(name) for position, name in enumerate(_QUANTILES)),
     )
 
 

@@ -11,8 +11,7 @@ from spokewise.functions import clock
 from spokewise.functions.columns import one_row_each
 from spokewise.operators.features import station_events
 from spokewise.primitives.joins import lookup_join
-from spokewise.primitives.quantiles import quantile, with_ranks
-from spokewise.sources.workspace import materialize
+from spokewise.primitives.quantiles import quantile, ranked_histogram
 
 
 def _flow_counts() -> list[Column]:
@@ -156,9 +155,10 @@ def busiest_window(rides: DataFrame, window_minutes: int = 60) -> DataFrame:
         .orderBy("window_start")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
+    in_window = F.col("whole") + F.zeroifnull(F.sum("change").over(earlier))
     most_then_earliest = F.struct(-F.col("departures"), "window_start")
     return (
-        changes.withColumn("departures", F.col("whole") + F.zeroifnull(F.sum("change").over(earlier)))
+        changes.withColumn("departures", in_window)
         .where("is_departure")
         .groupBy("start_station_id")
         .agg(
@@ -169,34 +169,33 @@ def busiest_window(rides: DataFrame, window_minutes: int = 60) -> DataFrame:
     )
 
 
-def _gap_histogram(rides: DataFrame) -> DataFrame:
-    """Per station and ``gap`` length: its ``frequency`` and the ``first_end`` of such a gap."""
-    within_day = Window.partitionBy("station_id", "day").orderBy("second")
-    # A day's first event has a null gap here; its real gap reaches back into an earlier day.
-    daily = materialize(
-        station_events(rides)
-        .select("station_id", clock.clock_second("event_time").alias("second"))
-        .distinct()
-        .withColumn("day", F.floor(F.col("second") / clock.DAY))
-        .withColumn("gap", F.col("second") - F.lag("second").over(within_day))
-        .groupBy("station_id", "day", "gap")
-        .agg(
-            F.count("*").alias("frequency"),
-            F.min("second").alias("first_end"),
-            F.max("second").alias("last_end"),
-        )
-    )
-    previous_end = F.lag("last_end").over(Window.partitionBy("station_id").orderBy("day"))
-    overnight = (
-        daily.groupBy("station_id", "day")
-        .agg(F.min("first_end").alias("first_end"), F.max("last_end").alias("last_end"))
-        .withColumns({"gap": F.col("first_end") - previous_end, "frequency": F.lit(1)})
-    )
+def _gaps(rides: DataFrame) -> DataFrame:
+    """The length and ``end`` of each ``gap`` between two seconds with events at a station.
+
+    A station's minute is reduced to one number before the shuffle, with a bit for each second
+    that has an event.
+    """
+    minute, second, active = F.col("minute"), F.col("second"), F.col("active")
+
+    def bit(position: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), position.cast("int"))
+
+    def latest(bits: Column) -> Column:
+        return F.when(bits != 0, minute * clock.MINUTE + F.length(F.bin(bits)) - 1)
+
+    event_second = F.pmod(clock.clock_second("event_time"), clock.MINUTE)
+    in_earlier_minute = F.lag(latest(active)).over(Window.partitionBy("station_id").orderBy(minute))
+    in_same_minute = latest(active.bitwiseAND(bit(second) - 1))
+    end = minute * clock.MINUTE + second
     return (
-        daily.unionByName(overnight)
+        station_events(rides)
+        .groupBy("station_id", clock.clock_slice("event_time", clock.MINUTE).alias("minute"))
+        .agg(F.bit_or(bit(event_second)).alias("active"))
+        .withColumn("earlier", in_earlier_minute)
+        .withColumn("second", F.explode(F.sequence(F.lit(0), F.lit(clock.MINUTE - 1))))
+        .where(F.bit_get(active, second) == 1)
+        .withColumns({"end": end, "gap": end - F.coalesce(in_same_minute, "earlier")})
         .where(F.isnotnull("gap"))
-        .groupBy("station_id", "gap")
-        .agg(F.sum("frequency").alias("frequency"), F.min("first_end").alias("first_end"))
     )
 
 
@@ -205,7 +204,7 @@ def idle_gaps(rides: DataFrame) -> DataFrame:
     longest, longest_end = F.max("gap"), F.max_by("first_end", "gap")
     day_long = F.when(F.col("gap") >= clock.DAY, F.col("frequency")).otherwise(0)
     return (
-        with_ranks(_gap_histogram(rides), ["station_id"], "gap")
+        ranked_histogram(_gaps(rides), ["station_id"], "gap", F.min("end").alias("first_end"))
         .groupBy("station_id")
         .agg(
             longest.alias("longest_gap_seconds"),

@@ -29,12 +29,13 @@ def daily_trend(rides: DataFrame) -> DataFrame:
     daily = _daily_departures(rides)
     calendar = daily.agg(F.sequence(F.min("ride_date"), F.max("ride_date"))).scalar()
     stations = daily.select("start_station_id").distinct()
+    station_dates = stations.withColumn("ride_date", F.explode(calendar))
 
     by_date = Window.partitionBy("start_station_id").orderBy("ride_date")
     has_full_week = F.row_number().over(by_date) >= 7
     weekly_mean = F.avg("total_rides").over(by_date.rowsBetween(-6, Window.currentRow))
     so_far = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return _with_departures(stations.withColumn("ride_date", F.explode(calendar)), daily).withColumns(
+    return _with_departures(station_dates, daily).withColumns(
         {
             "mean_7_days": F.when(has_full_week, weekly_mean),
             "change_from_last_week": F.col("total_rides") - F.lag("total_rides", 7).over(by_date),

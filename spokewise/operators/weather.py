@@ -102,13 +102,12 @@ def one_per_hour(weather: DataFrame, zone: str = clock.LOCAL_ZONE) -> DataFrame:
 def _every_hour(hours: DataFrame) -> DataFrame:
     """Each ``hour`` from the lowest to the highest, produced block by block."""
     first, last = F.col("first"), F.col("last")
+    block_end = F.least(first + (_HOURS_PER_BLOCK - 1), last)
     return (
         hours.agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
         .withColumn("first", F.explode(F.sequence(first, last, F.lit(_HOURS_PER_BLOCK))))
         .repartition("first")
-        .select(
-            F.explode(F.sequence(first, F.least(first + (_HOURS_PER_BLOCK - 1), last))).alias("hour")
-        )
+        .select(F.explode(F.sequence(first, block_end)).alias("hour"))
     )
 
 

@@ -41,7 +41,9 @@ def _impact(
 ) -> DataFrame:
     """Pairs and their mean minutes by ``keys``, one of which is the weather ``label``."""
     # A month has at most 744 hours and a label five values, however many records there are.
-    weights = _records(weather, month).groupBy("clock_hour", label).agg(F.count("*").alias("records"))
+    weights = (
+        _records(weather, month).groupBy("clock_hour", label).agg(F.count("*").alias("records"))
+    )
     return (
         _around(rides, month)
         .join(F.broadcast(weights), "clock_hour")

@@ -38,19 +38,23 @@ def hourly_demand(rides: DataFrame, hours: DataFrame, **counts: Column) -> DataF
     return _during(hours, period).join(demand, "clock_hour", "left").fillna(0, list(counts))
 
 
-def with_latest_weather(rides: DataFrame, hours: DataFrame, max_age_hours: int = 3) -> DataFrame:
-    """Every ride with the latest ``weather_hour`` that began less than ``max_age_hours`` before.
-
-    The as-of match is worked out once per hour, which leaves a plain equi-join for the rides.
-    """
+def latest_by_hour(hours: DataFrame, max_age_hours: int = 3) -> DataFrame:
+    """For each ``clock_hour``, the latest ``weather_hour`` less than ``max_age_hours`` old."""
     hour = F.col("clock_hour")
-    latest = (
+    return (
         hours.withColumn("clock_hour", F.explode(F.sequence(hour, hour + (max_age_hours - 1))))
         .groupBy("clock_hour")
         .agg(F.max(F.struct(F.col("local_hour").alias("weather_hour"), *MEASURES)).alias("latest"))
         .select("clock_hour", "latest.*")
     )
-    return at_start_hour(rides, latest, "left").drop("clock_hour")
+
+
+def with_latest_weather(rides: DataFrame, hours: DataFrame, max_age_hours: int = 3) -> DataFrame:
+    """Every ride with the latest ``weather_hour`` that began less than ``max_age_hours`` before.
+
+    The as-of match is worked out once per hour, which leaves a plain equi-join for the rides.
+    """
+    return at_start_hour(rides, latest_by_hour(hours, max_age_hours), "left").drop("clock_hour")
 
 
 def ride_rates(rides: DataFrame, hours: DataFrame) -> DataFrame:

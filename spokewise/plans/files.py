@@ -14,13 +14,16 @@ from spokewise.sources.schemas import TRIP_COLUMNS, WEATHER
 from spokewise.sources.tables import read_input, write_table
 
 
-def _trip_folder(spark: SparkSession, data_dir: str) -> str:
-    return line_archive.restore_files(read_input(spark, data_dir, "trip_lines"))
+def _trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the trip files, placed in the folder ``trips``."""
+    lines = read_input(spark, data_dir, "trip_lines")
+    return lines.withColumn("file_path", F.concat(F.lit("trips/"), "file_path"))
 
 
-def _weather_file(spark: SparkSession, data_dir: str) -> str:
+def _weather_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the weather file, placed in the folder ``weather``."""
     lines = read_input(spark, data_dir, "weather_lines")
-    return line_archive.restore_files(lines.withColumn("file_path", F.lit("weather.csv")))
+    return lines.withColumn("file_path", F.lit("weather/hourly.csv"))
 
 
 _CELLS = """list_transform(
@@ -43,7 +46,8 @@ _LOADED_TRIPS = f"""(
 
 def trip_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read a folder of trip CSV files into the 13 typed columns, surviving bad cells."""
-    return csv_files.load_trip_csv(spark, _trip_folder(spark, data_dir))
+    folder = line_archive.restore_files(read_input(spark, data_dir, "trip_lines"))
+    return csv_files.load_trip_csv(spark, folder)
 
 
 TRIP_CSV_LOAD_SQL = f"SELECT {sql.TRIP_COLUMNS} FROM {_LOADED_TRIPS}"
@@ -51,7 +55,8 @@ TRIP_CSV_LOAD_SQL = f"SELECT {sql.TRIP_COLUMNS} FROM {_LOADED_TRIPS}"
 
 def weather_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read an hourly weather CSV file by its header into typed columns."""
-    return csv_files.read_weather_csv(spark, _weather_file(spark, data_dir))
+    folder = line_archive.restore_files(_weather_lines(spark, data_dir))
+    return csv_files.read_weather_csv(spark, join(folder, "weather"))
 
 
 _WEATHER_CELLS = ", ".join(
@@ -71,9 +76,10 @@ def full_analysis_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Go from trip and weather CSV files to all nine result sets, and describe what was written."""
-    trip_folder, weather_file = _trip_folder(spark, data_dir), _weather_file(spark, data_dir)
-    analysis = run_analysis(spark, trip_folder, weather_file, output_folder(spark, output_dir))
-    return analysis.manifest()
+    lines = _trip_lines(spark, data_dir).unionByName(_weather_lines(spark, data_dir))
+    folder = line_archive.restore_files(lines)
+    trips, weather = join(folder, "trips"), join(folder, "weather")
+    return run_analysis(spark, trips, weather, output_folder(spark, output_dir)).manifest()
 
 
 FULL_ANALYSIS_RUN_SQL = sql.with_views(

@@ -57,7 +57,8 @@ def clean_sample(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return result_sets.CLEAN_SAMPLE.write(sample, output_folder(spark, output_dir))
 
 
-CLEAN_SAMPLE_SQL = f"SELECT {sql.TRIP_COLUMNS} FROM ({TRIP_CLEAN_SQL}) ORDER BY ALL NULLS FIRST LIMIT 100"
+CLEAN_SAMPLE_SQL = f"""
+    SELECT {sql.TRIP_COLUMNS} FROM ({TRIP_CLEAN_SQL}) ORDER BY ALL NULLS FIRST LIMIT 100"""
 
 
 def feature_sample(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -53,8 +53,8 @@ WEATHER_GAP_FILL_SQL = sql.with_views("""
         SELECT utc_hour AS seen_at, avg(DISTINCT temp) AS reading
         FROM records WHERE temp IS NOT NULL AND utc_hour IS NOT NULL GROUP BY ALL)
     SELECT utc_hour,
-        round(CASE WHEN span = 0 THEN low WHEN span <= 6 THEN low + (high - low) * age / span END, 6)
-            AS temp,
+        round(CASE WHEN span = 0 THEN low
+            WHEN span <= 6 THEN low + (high - low) * age / span END, 6) AS temp,
         CASE WHEN span = 0 THEN 'observed' WHEN span <= 6 THEN 'filled' ELSE 'missing' END AS origin
     FROM (
         SELECT utc_hour, a.reading AS low, b.reading AS high,

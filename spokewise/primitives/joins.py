@@ -47,12 +47,9 @@ def _row_bytes(schema: StructType) -> Column:
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
     """Spread the rows of each hot key over many tasks, each with a copy of its lookup rows."""
-    hot_keys = materialize(
-        rows.groupBy(*on)
-        .agg(F.count("*").alias("key_rows"))
-        .where(F.col("key_rows") * MAX_HOT_KEYS > rows.count())
-        .select(*on, F.lit(SALTS).alias("salts"))
-    )
+    counts = rows.groupBy(*on).agg(F.count("*").alias("key_rows"))
+    is_hot = F.col("key_rows") * MAX_HOT_KEYS > counts.agg(F.sum("key_rows")).scalar()
+    hot_keys = materialize(counts.where(is_hot).select(*on, F.lit(SALTS).alias("salts")))
     salts = F.coalesce("salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

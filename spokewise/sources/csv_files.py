@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
-from spokewise.errors import EmptyInputError, InputError, MissingColumnError
+from spokewise.errors import EmptyInputError, MissingColumnError
 from spokewise.sources import filesystem, schemas
 
 logger = logging.getLogger(__name__)
@@ -20,16 +20,11 @@ logger = logging.getLogger(__name__)
 _DIALECT = {"header": True, "escape": '"', "mode": "PERMISSIVE", "maxColumns": 1_000_000}
 
 
-def _require_path(spark: SparkSession, path: str) -> None:
-    if not filesystem.exists(spark, path):
-        raise InputError(f"{path} does not exist")
-
-
 def _trip_files(
     spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str
 ) -> DataFrame:
     """The rows of the ``*.csv`` files directly in ``folder``, with cells taken by position."""
-    _require_path(spark, folder)
+    filesystem.require(spark, folder)
     # A recursive lookup keeps subfolders such as year=2023 from being taken for partitions. The
     # test of the path then drops their files from the listing, so that they are never opened.
     rows = (
@@ -53,7 +48,7 @@ def load_trip_csv(spark: SparkSession, folder: str) -> DataFrame:
     count = trips.count()
     if count == 0:
         raise EmptyInputError(f"No trips were found in the *.csv files in {folder}")
-    logger.info("Loaded %d trips from %s with schema %s", count, folder, trips.schema.simpleString())
+    logger.info("Loaded %d trips from %s as %s", count, folder, trips.schema.simpleString())
     return trips
 
 
@@ -71,7 +66,7 @@ def read_weather_csv(spark: SparkSession, path: str) -> DataFrame:
 
     ``path`` may also be a folder of files that share one header.
     """
-    _require_path(spark, path)
+    filesystem.require(spark, path)
     first_line = spark.read.text(filesystem.literal(path)).head()
     header = next(csv.reader([first_line.value])) if first_line else []
     if missing := [name for name in schemas.WEATHER.names if name not in header]:
@@ -80,5 +75,5 @@ def read_weather_csv(spark: SparkSession, path: str) -> DataFrame:
     fields = [StructField(f"unused_{position}", StringType()) for position in range(len(header))]
     for field in schemas.WEATHER:
         fields[header.index(field.name)] = field
-    records = spark.read.schema(StructType(fields)).options(**_DIALECT).csv(filesystem.literal(path))
-    return records.select(*schemas.WEATHER.names)
+    reader = spark.read.schema(StructType(fields)).options(**_DIALECT)
+    return reader.csv(filesystem.literal(path)).select(*schemas.WEATHER.names)

@@ -9,13 +9,13 @@ itself stays plain partitioned Parquet that any tool can read; it allows one wri
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokewise.primitives.joins import lookup_join
 from spokewise.sources import filesystem
-from spokewise.sources.tables import read_table, write_partitions, write_table
+from spokewise.sources.tables import read_table, read_table_or_empty, write_partitions, write_table
 
 # The folder name that Spark gives to a null partition value.
 NO_DATE = "__HIVE_DEFAULT_PARTITION__"
@@ -23,10 +23,14 @@ NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Change:
-    """A change by its number, and the dates it replaced, written as in their folder names."""
+    """A change by its number, the dates it replaced, and those of them it left without rows.
+
+    Dates are written as in their folder names.
+    """
 
     number: int = -1
     dates: list[str] = field(default_factory=list)
+    emptied: list[str] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
@@ -40,8 +44,7 @@ class DatedTable:
 
     def read(self, dates: Sequence[str] | None = None) -> DataFrame:
         """All rows, or those of some dates. A table that was never written is empty."""
-        filesystem.make_folder(self.spark, self.path)
-        rows = read_table(self.spark, self.path, self.schema).select(*self.schema.names)
+        rows = read_table_or_empty(self.spark, self.path, self.schema).select(*self.schema.names)
         return rows if dates is None else self._of_dates(rows, dates)
 
     def create(self, rows: DataFrame, number: int = -1) -> None:
@@ -59,8 +62,10 @@ class DatedTable:
 
     def replace(self, dates: Sequence[str], rows: DataFrame, number: int) -> None:
         """Make ``rows``, which may be read from the table itself, the content of ``dates``."""
-        change = Change(number, sorted(dates))
+        filled = Observation()
+        rows = rows.observe(filled, F.collect_set(self._folder_name()).alias("dates"))
         write_table(rows.select(*self.schema.names), self._aside("rows"))
+        change = Change(number, sorted(dates), sorted(set(dates) - set(filled.get["dates"])))
         self._write_note("staged", change)
         self._publish(change)
 
@@ -97,7 +102,7 @@ class DatedTable:
     def _publish(self, change: Change) -> None:
         rows = read_table(self.spark, self._aside("rows"), self.schema)
         write_partitions(rows, self.path, self.date_column, keep_others=True)
-        for emptied in set(change.dates) - set(self.dates_of(rows)):
+        for emptied in change.emptied:
             folder = filesystem.join(self.path, f"{self.date_column}={emptied}")
             write_table(rows.drop(self.date_column).limit(0), folder)
         self._write_note("published", change)

@@ -32,5 +32,5 @@ def read_export(
     spark: SparkSession, path: str, schema: StructType, file_format: str = "csv"
 ) -> DataFrame:
     """A folder written by :func:`write_export`."""
-    options = _READ_OPTIONS[file_format]
-    return spark.read.load(filesystem.literal(path), file_format, schema, mode="FAILFAST", **options)
+    reader = spark.read.options(mode="FAILFAST", **_READ_OPTIONS[file_format])
+    return reader.load(filesystem.literal(path), file_format, schema)

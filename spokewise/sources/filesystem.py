@@ -10,6 +10,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from spokewise.errors import InputError
+
 # By default a file stream skips files that arrive with a modification time over a week old.
 ANY_FILE_AGE = "36500d"
 
@@ -23,7 +25,7 @@ def literal(path: str) -> str:
 
 def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds ``path``, and the path in Hadoop's form."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -33,6 +35,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
+def require(spark: SparkSession, path: str) -> None:
+    """Refuse an input path at which there is nothing."""
+    if not exists(spark, path):
+        raise InputError(f"{path} does not exist")
+
+
 def depth(spark: SparkSession, path: str) -> int:
     """The number of names in the absolute form of ``path``."""
     storage, location = resolve(spark, path)
@@ -52,9 +60,8 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file another path on the same storage."""
+    """Give a file another path, in an existing folder on the same storage."""
     storage, destination = resolve(spark, target)
-    storage.mkdirs(destination.getParent())
     if not storage.rename(resolve(spark, source)[1], destination):
         raise OSError(f"Could not move {source} to {target}")
 

@@ -6,7 +6,8 @@ lie side by side, keep the file's extension and each begin with its header.
 
 import posixpath
 import re
-from collections.abc import Iterable
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from urllib.parse import quote
 
@@ -19,6 +20,7 @@ from spokewise.sources.workspace import materialize, new_folder
 
 LINES_PER_VOLUME = 1_000_000
 
+_PARALLEL_MOVES = 16
 # CSV readers skip blank lines before the header, so a blank line 1 would cost a line of data.
 _STAND_IN_HEADER = "no header"
 
@@ -67,36 +69,41 @@ def write_volumes(lines: DataFrame, lines_per_volume: int = LINES_PER_VOLUME) ->
         )
     )
 
+    listing = headers.select(key, "file_path", "volume").collect()
+    names = {f"key={row.key}": _volume_name(row.file_path, row.volume) for row in listing}
+
     staging = new_folder(spark, "volumes")
     (
         headers.unionByName(numbered.where(~is_header))
         .select(key, "line_no", "line_text")
-        .repartition("key")
+        .repartition(max(len(names), 1), "key")
         .sortWithinPartitions("key", "line_no")
         .drop("line_no")
         .write.options(maxRecordsPerFile=0, compression="none")
         .partitionBy("key")
         .text(staging)
     )
-
-    volumes = []
-    for row in headers.select(key, "file_path", "volume").collect():
-        (source,) = filesystem.matching(spark, staging, f"key={row.key}/part-*")
-        volumes.append(Volume(source, _volume_name(row.file_path, row.volume)))
+    sources = filesystem.matching(spark, staging, "key=*/part-*")
+    volumes = (Volume(source, names[source.split("/")[-2]]) for source in sources)
     return sorted(volumes, key=lambda volume: volume.name)
 
 
-def deliver(spark: SparkSession, volumes: Iterable[Volume], folder: str) -> None:
+def deliver(spark: SparkSession, volumes: Sequence[Volume], folder: str) -> None:
     """Move finished volumes into ``folder``, where a reader sees each one whole or not at all.
 
     A file that was delivered before is left as it is.
     """
-    filesystem.make_folder(spark, folder)
-    for volume in volumes:
+
+    def move(volume: Volume) -> None:
         target = filesystem.join(folder, volume.name)
         if not filesystem.exists(spark, target):
             filesystem.move(spark, volume.source, target)
 
+    for subfolder in {"", *(posixpath.dirname(volume.name) for volume in volumes)}:
+        filesystem.make_folder(spark, filesystem.join(folder, subfolder))
+    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+        list(pool.map(move, volumes))
+
 
 def restore_files(lines: DataFrame, lines_per_volume: int = LINES_PER_VOLUME) -> str:
     """Restore all files of the archive into a new shared folder, and return its path."""

@@ -21,7 +21,9 @@ def input_path(data_dir: str, name: str) -> str:
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the input tables, with its declared schema."""
-    return read_table(spark, input_path(data_dir, name), INPUT_SCHEMAS[name])
+    path = input_path(data_dir, name)
+    filesystem.require(spark, path)
+    return read_table(spark, path, INPUT_SCHEMAS[name])
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -29,6 +31,13 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(filesystem.literal(path))
 
 
+def read_table_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table that a job keeps at ``path``, which has no rows until it is first written."""
+    if not filesystem.exists(spark, path):
+        filesystem.make_folder(spark, path)
+    return read_table(spark, path, schema)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` by ``rows``, and return them as stored."""
     rows.write.mode("overwrite").parquet(path)

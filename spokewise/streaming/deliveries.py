@@ -1,24 +1,35 @@
-"""Telling a record's first delivery from its repeats, however far apart they arrive.
+"""Telling a record's first delivery from its repeats, however far apart they arrive."""
 
-``dropDuplicates`` would shuffle every copy of a record to one task. An aggregation keeps the same
-state but combines the copies first.
-"""
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def with_batch_time(stream: DataFrame) -> DataFrame:
-    """Add ``batch_time``, which Spark fixes per batch and restores when a batch is run again."""
-    return stream.withColumn("batch_time", F.current_timestamp())
+def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The first row to arrive for each key. The stream's state holds the keys alone.
 
+    ``dropDuplicates`` does not combine a stream's rows before its shuffle, so all copies of a
+    record would travel to one task. Those within one Arrow batch are therefore dropped first.
+    """
+    key = list(key)
 
-def is_new() -> Column:
-    """Aggregate, in update mode: whether no earlier batch had a row of this group."""
-    return F.min("batch_time") == F.max("batch_time")
+    def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            is_copy = batch.select(key).to_pandas(integer_object_nulls=True).duplicated()
+            yield batch.filter(pa.array(~is_copy))
 
+    return stream.mapInArrow(without_nearby_copies, stream.schema).dropDuplicates(key)
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch in which it first arrives. Needs update mode."""
-    records = with_batch_time(stream).groupBy(*stream.columns).agg(is_new().alias("is_new"))
-    return records.where("is_new").drop("is_new")
+
+def distinct_records(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, null being equal to null.
+
+    Rows are remembered by a 128-bit fingerprint, which takes a tenth of their size. Among a
+    trillion records, the chance that any two share one is about 1e-15.
+    """
+    # Hashing skips nulls, so the flags are what tells (null, "a") from ("a", null).
+    content = [*stream.columns, *map(F.isnull, stream.columns)]
+    fingerprint = {f"fingerprint_{seed}": F.xxhash64(F.lit(seed), *content) for seed in (1, 2)}
+    return first_deliveries(stream.withColumns(fingerprint), [*fingerprint]).drop(*fingerprint)

@@ -11,7 +11,7 @@ from spokewise.operators.features import to_rides
 from spokewise.operators.weather import MEASURES, valid_records
 from spokewise.operators.weather_response import at_start_hour
 from spokewise.sources.filesystem import join, write_note
-from spokewise.streaming.deliveries import first_deliveries
+from spokewise.streaming.deliveries import distinct_records
 from spokewise.streaming.job import BatchLog, StreamJob
 
 logger = logging.getLogger(__name__)
@@ -20,7 +20,7 @@ logger = logging.getLogger(__name__)
 def enrich_trips(
     trips: DataFrame, output_dir: str, rules: CleaningRules = DEFAULT_RULES
 ) -> StreamJob:
-    """Append clean trips with their features to ``rides``, and each batch's counts to ``quality``."""
+    """Append clean trips with features to ``rides``, and each batch's counts to ``quality``."""
     spark = trips.sparkSession
     table = BatchLog(spark, join(output_dir, "rides"), to_rides(trips, rules).schema)
 
@@ -36,7 +36,7 @@ def enrich_trips(
 
 def drop_redelivered_trips(trips: DataFrame, output_dir: str) -> StreamJob:
     """Append each distinct record with a ride id to ``records`` the first time it arrives."""
-    records = first_deliveries(trips.where(F.isnotnull("ride_id")))
+    records = distinct_records(trips.where(F.isnotnull("ride_id")))
     table = BatchLog(trips.sparkSession, join(output_dir, "records"), records.schema)
     return StreamJob(records, table.append, table.read, output_dir)
 

@@ -1,4 +1,4 @@
-"""Starting a stream, and the two ways in which its batches reach a table exactly once."""
+"""Starting a stream, and the ways in which its batches reach a table exactly once."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -12,7 +12,7 @@ from pyspark.sql.types import LongType, StructType
 from spokewise.sources import filesystem
 from spokewise.sources.dated_table import DatedTable
 from spokewise.sources.schemas import extended
-from spokewise.sources.tables import read_table, write_table
+from spokewise.sources.tables import read_table_or_empty, write_table
 from spokewise.sources.workspace import materialize, temporary_tables
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -76,6 +76,18 @@ class StreamJob:
         return self.result()
 
 
+def republish(report: DataFrame, output_dir: str, table_name: str) -> StreamJob:
+    """Replace a table after each batch by a running aggregation that has few rows."""
+    spark, path = report.sparkSession, filesystem.join(output_dir, table_name)
+    return StreamJob(
+        report,
+        handle_batch=lambda rows, _: write_table(rows, path),
+        result=lambda: read_table_or_empty(spark, path, report.schema),
+        output_dir=output_dir,
+        output_mode="complete",
+    )
+
+
 @dataclass(frozen=True)
 class BatchLog:
     """An append-only table with a folder per batch, so that a repeated batch replaces itself."""
@@ -90,8 +102,7 @@ class BatchLog:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those before a given one."""
-        filesystem.make_folder(self.spark, self.path)
-        rows = read_table(self.spark, self.path, extended(self.schema, batch=LongType()))
+        rows = read_table_or_empty(self.spark, self.path, extended(self.schema, batch=LongType()))
         return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
 
 

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.sources import filesystem
-from spokewise.sources.tables import INPUT_SCHEMAS, input_path, read_table
+from spokewise.sources.tables import input_path, read_input, read_table
 
 MAX_FILES_PER_BATCH = 10_000
 
@@ -18,8 +18,8 @@ def replay(
     A stream advances by whole files. A table with enough of them is read where it lies; any other
     is cut into smaller files in ``output_dir``, once, so that a resumed job finds the same ones.
     """
-    schema, folder = INPUT_SCHEMAS[name], input_path(data_dir, name)
-    table = read_table(spark, folder, schema)
+    table = read_input(spark, data_dir, name)
+    schema, folder = table.schema, input_path(data_dir, name)
     if len(table.inputFiles()) < max(batches, 2):
         folder = filesystem.join(output_dir, "replay", name)
         if not filesystem.exists(spark, filesystem.join(folder, "_SUCCESS")):

@@ -15,9 +15,8 @@ from spokewise.operators.weather import DEFAULT_MONTH, WeatherMonth
 from spokewise.primitives import runs
 from spokewise.sources.dated_table import DatedTable
 from spokewise.sources.filesystem import join
-from spokewise.sources.tables import read_table, write_table
 from spokewise.sources.workspace import materialize
-from spokewise.streaming.job import StreamJob, once_into
+from spokewise.streaming.job import StreamJob, once_into, republish
 
 
 def _mirror(
@@ -35,7 +34,12 @@ def _mirror(
     def merge(changed: DataFrame, number: int) -> None:
         table.upsert(changed, ["month", time, *keys], number, keep)
 
-    return StreamJob(totals, once_into(table, merge), lambda: table.read().drop("month"), output_dir)
+    return StreamJob(
+        totals,
+        handle_batch=once_into(table, merge),
+        result=lambda: table.read().drop("month"),
+        output_dir=output_dir,
+    )
 
 
 def hourly_usage(rides: DataFrame, output_dir: str) -> StreamJob:
@@ -59,14 +63,7 @@ def rain_impact(
     rides: DataFrame, weather: DataFrame, output_dir: str, month: WeatherMonth = DEFAULT_MONTH
 ) -> StreamJob:
     """Keep the comparison of rainy and dry hours in ``report``, against stored weather."""
-    report, path = weather_impact.of_rain(rides, weather, month), join(output_dir, "report")
-    return StreamJob(
-        report,
-        handle_batch=lambda rows, _: write_table(rows, path),
-        result=lambda: read_table(rides.sparkSession, path, report.schema),
-        output_dir=output_dir,
-        output_mode="complete",
-    )
+    return republish(weather_impact.of_rain(rides, weather, month), output_dir, "report")
 
 
 def station_bursts(

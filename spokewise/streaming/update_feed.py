@@ -11,8 +11,8 @@ from spokewise.sources.dated_table import DatedTable
 from spokewise.sources.filesystem import join
 from spokewise.sources.schemas import TRIP_UPDATES, extended
 from spokewise.sources.workspace import materialize
-from spokewise.streaming.deliveries import first_deliveries, is_new, with_batch_time
-from spokewise.streaming.job import BatchLog, StreamJob, once_into
+from spokewise.streaming.deliveries import first_deliveries
+from spokewise.streaming.job import BatchLog, StreamJob, once_into, republish
 
 _LATEST_RIDES = extended(TRIP_UPDATES, messages=LongType(), start_week=DateType())
 
@@ -35,7 +35,7 @@ def latest_rides(updates: DataFrame, output_dir: str) -> StreamJob:
         table.upsert(materialize(dated), ["ride_id"], number)
 
     return StreamJob(
-        first_deliveries(updates),
+        first_deliveries(updates, ["update_id"]),
         handle_batch=once_into(table, merge),
         result=lambda: table.read().drop("start_week"),
         output_dir=output_dir,
@@ -47,50 +47,21 @@ def delivery_lag(updates: DataFrame, output_dir: str, late_seconds: int = clock.
 
     A message's lag runs from the end of its ride to its first arrival.
     """
-    timed = with_batch_time(updates).withColumns(
-        {
-            "received_date": F.to_date("received_at"),
-            "lag": clock.seconds_between("ended_at", "received_at"),
-        }
+    lag = F.col("lag")
+    deliveries = updates.select(
+        "update_id",
+        F.to_date("received_at").alias("received_date"),
+        clock.seconds_between("ended_at", "received_at").alias("lag"),
     )
-    # A date's own group carries its running total of deliveries; a message's says if it is new.
-    message = ["received_date", "update_id", "lag"]
-    is_message, lag = F.isnotnull("update_id"), F.col("lag")
-    changes = (
-        timed.groupingSets([["received_date"], message], *message)
-        .agg(F.count("*").alias("deliveries"), is_new().alias("is_new"))
-        .where(~is_message | F.col("is_new"))
-        .select(
-            "received_date",
-            "deliveries",
-            is_message.cast("bigint").alias("messages"),
-            (is_message & lag.isNull()).cast("bigint").alias("untimed_messages"),
-            F.zeroifnull((lag > late_seconds).cast("bigint")).alias("late_messages"),
-            lag.alias("max_lag_seconds"),
-            clock.month_start("received_date").alias("month"),
-        )
+    # Every delivery adds a row with nothing but its date, and every message a complete one.
+    rows = first_deliveries(deliveries, ["update_id"]).unionByName(
+        deliveries.select("received_date"), allowMissingColumns=True
     )
-    table = DatedTable(updates.sparkSession, join(output_dir, "lag"), changes.schema, "month")
-
-    def merge(batch: DataFrame, number: int) -> None:
-        months = table.dates_of(batch)
-        totals = (
-            table.read(months)
-            .unionByName(batch)
-            .groupBy("month", "received_date")
-            .agg(
-                F.max("deliveries").alias("deliveries"),
-                F.sum("messages").alias("messages"),
-                F.sum("untimed_messages").alias("untimed_messages"),
-                F.sum("late_messages").alias("late_messages"),
-                F.max("max_lag_seconds").alias("max_lag_seconds"),
-            )
-        )
-        table.replace(months, totals, number)
-
-    return StreamJob(
-        changes,
-        handle_batch=once_into(table, merge),
-        result=lambda: table.read().drop("month"),
-        output_dir=output_dir,
+    report = rows.groupBy("received_date").agg(
+        F.count_if(F.isnull("update_id")).alias("deliveries"),
+        F.count("update_id").alias("messages"),
+        (F.count("update_id") - F.count(lag)).alias("untimed_messages"),
+        F.count_if(lag > late_seconds).alias("late_messages"),
+        F.max(lag).alias("max_lag_seconds"),
     )
+    return republish(report, output_dir, "lag")
