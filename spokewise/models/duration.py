@@ -65,7 +65,7 @@ def predict(
     rules: CleaningRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Add ``predicted_seconds``, kept within the durations that a clean trip can have."""
-    shortest, longest = F.lit(float(rules.min_seconds)), F.lit(float(rules.max_seconds))
+    shortest, longest = F.lit(rules.min_seconds + 1.0), F.lit(rules.max_seconds - 1.0)
     seconds = F.exp(predictors.linear_score(model, _predictors()))
     return at_start_hour(_with_traits(rides), latest_by_hour(hours), "left").select(
         *rides.columns, F.least(F.greatest(seconds, shortest), longest).alias("predicted_seconds")

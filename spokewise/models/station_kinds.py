@@ -50,8 +50,10 @@ def _k_means(profiles: DataFrame, stations: int, clusters: int, restarts: int) -
         .sortWithinPartitions("start_station_id")
         .withColumn("features", array_to_vector(F.col("profile")))
     )
-    runs = (KMeans(k=clusters, seed=seed, predictionCol="label") for seed in range(restarts))
-    best = min((run.fit(points) for run in runs), key=lambda model: model.summary.trainingCost)
+    # The default block solver fails if the start finds fewer distinct centres than asked for.
+    k_means = KMeans(k=clusters, solver="row", predictionCol="label")
+    runs = (k_means.setSeed(seed).fit(points) for seed in range(restarts))
+    best = min(runs, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")
 
 

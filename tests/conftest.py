@@ -7,6 +7,7 @@ import pytest
 
 from spokewise.primitives.joins import BROADCAST_LIMIT_SETTING
 from spokewise.session import build_session
+from tests.made_up import csv_line, later, reading, trip, write_lines, write_trip_file
 from tests.odd_tables import write_barren_tables, write_odd_tables
 
 pytest.register_assert_rewrite("tests.sql_comparison")
@@ -31,10 +32,11 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def shuffling_spark(spark):
-    """A session that treats every lookup table as too large to broadcast."""
+    """A session that plans as for large data: it broadcasts no lookup and merges no tasks."""
     session = spark.newSession()
     session.conf.set(BROADCAST_LIMIT_SETTING, "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     return session
 
 
@@ -51,3 +53,20 @@ def odd_tables(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def barren_tables(tmp_path_factory) -> str:
     return write_barren_tables(tmp_path_factory.mktemp("barren"))
+
+
+@pytest.fixture(scope="session")
+def delivered_files(tmp_path_factory) -> tuple[str, str]:
+    """A trip folder and a weather file: five hours of commutes, and outings on Saturday."""
+    folder = tmp_path_factory.mktemp("delivered")
+    commutes = [trip("B", "A", at=later(hours=hour)) for hour in range(5)] * 120
+    outings = [trip("A", "A", at=later(days=3), member_casual="casual")] * 500
+    write_trip_file(folder / "trips" / "weekdays.csv", commutes + [trip(seconds=5)] * 100)
+    write_trip_file(folder / "trips" / "weekend.csv", outings)
+
+    records = [
+        reading(later(hours=4 + hour), temp=5.0 * (hour % 5), prcp=hour % 2)
+        for hour in (0, 1, 2, 3, 4, 72)
+    ]
+    lines = [csv_line(records[0]), *(csv_line(record.values()) for record in records)]
+    return str(folder / "trips"), write_lines(folder / "weather.csv", lines)

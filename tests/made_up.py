@@ -29,7 +29,11 @@ def later(**offset: float) -> datetime:
 
 
 def trip(
-    start: str = "A", end: str = "B", at: datetime = WEDNESDAY_MORNING, seconds: float = 600, **changes
+    start: str | None = "A",
+    end: str | None = "B",
+    at: datetime = WEDNESDAY_MORNING,
+    seconds: float = 600,
+    **changes,
 ) -> Record:
     """A trip that is clean unless the arguments make it otherwise."""
     return {

@@ -18,10 +18,10 @@ _STATIONS = [
     ("10.10", ["Harbour, Pier \"9\""], 40.7000, -74.0000),
     ("10.1", ["harbour, pier \"9\" "], 40.7006, -74.0000),
     ("10.2", ["HARBOUR, PIER \"9\"", "Café"], 40.7014, -74.0000),
-    ("11", ["Café"], 40.7014, -74.0011),
+    ("11", ["Cafe\u0301"], 40.7014, -74.0011),
     ("12", ["Café", " Old Mill"], 40.7500, -73.9800),
     ("", [""], 40.7014, -74.0011),
-    ("～", ["東駅"], 40.7030, -74.0040),
+    ("\uff5e", ["東駅"], 40.7030, -74.0040),
     ("\U0001f6b2", ["\U0001f6b2 Depot\\"], 40.7040, -74.0010),
     ("corner", ["#1 " + "Very " * 90 + "Long Road"], 40.4, -74.5),
     ("edge", ["null"], 41.0, -73.5),
@@ -61,7 +61,7 @@ def _trip(number: int, rng: random.Random) -> Record:
         seconds=seconds,
         ride_id=rng.choices([f"{number:X}", "FEED", ""], [95, 4, 1])[0],
         rideable_type=rng.choices(["classic_bike", "electric_bike", "docked_bike"], [9, 9, 1])[0],
-        member_casual=rng.choices(["member", "casual", "Member", "casual ", ""], [9, 6, 1, 1, 1])[0],
+        member_casual=rng.choice(["member", "casual"] * 7 + ["Member", "casual ", ""]),
     )
     for side, station in (("start", start), ("end", end)):
         row[f"{side}_station_id"], row[f"{side}_station_name"] = station[0], rng.choice(station[1])
@@ -123,7 +123,7 @@ def _trip_lines(trips: list[Record]) -> list[tuple]:
     swapped = TRIP_HEADER.replace("start_lat,start_lng", "start_lng,start_lat")
     files = {
         "rides.csv": [TRIP_HEADER, *lines(trips[:2000]), *damaged],
-        "_quoted [1] 100%+é.csv": ["﻿" + TRIP_HEADER, *lines(trips[2000:], csv.QUOTE_ALL)],
+        "_quoted [1] 100%+é.csv": ["\ufeff" + TRIP_HEADER, *lines(trips[2000:], csv.QUOTE_ALL)],
         "swapped.csv": [swapped, *lines(trips[:5])],
         "blank first line.csv": ["", *lines(trips[:3])],
         "header only.csv": [TRIP_HEADER],
