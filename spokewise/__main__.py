@@ -1,4 +1,4 @@
-"""Runs the command line for ``python -m spokewise`` and for ``spark-submit``."""
+"""Runs the command line for ``python -m spokewise``."""
 
 import sys
 

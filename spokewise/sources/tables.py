@@ -13,6 +13,10 @@ INPUT_SCHEMAS = {
     "weather_lines": schemas.WEATHER_LINES,
 }
 
+# Spark divides work by bytes, and repeated rows compress to almost none. Starting a new file after
+# this many rows keeps a later scan from handing billions of them to one task.
+_ROWS_PER_FILE = 2_000_000
+
 
 def input_path(data_dir: str, name: str) -> str:
     """Where an input table lies in a data folder; it may be one file or a folder of files."""
@@ -53,6 +57,7 @@ def write_partitions(rows: DataFrame, path: str, column: str, *, keep_others: bo
         rows.hint("rebalance", column)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+        .option("maxRecordsPerFile", _ROWS_PER_FILE)
         .partitionBy(column)
         .parquet(path)
     )
