@@ -64,9 +64,10 @@ def invalid_records(weather: DataFrame) -> DataFrame:
     return weather.where(_utc_hour().isNull())
 
 
-def prepare_month(weather: DataFrame, month: WeatherMonth = DEFAULT_MONTH) -> DataFrame:
+def labelled_records(weather: DataFrame, month: WeatherMonth = DEFAULT_MONTH) -> DataFrame:
     """All records of the month, repeats included, with their local hour and three labels."""
     return with_hours(weather.where(month.contains_record()), month.zone).select(
+        "clock_hour",
         clock.from_clock_hour("clock_hour").alias("ts_join_key"),
         "temp",
         labels.temperature_category("temp").alias("temp_category"),
@@ -77,6 +78,11 @@ def prepare_month(weather: DataFrame, month: WeatherMonth = DEFAULT_MONTH) -> Da
     )
 
 
+def prepare_month(weather: DataFrame, month: WeatherMonth = DEFAULT_MONTH) -> DataFrame:
+    """The labelled records as they are published, keyed by the clock time ``ts_join_key``."""
+    return labelled_records(weather, month).drop("clock_hour")
+
+
 def one_per_hour(weather: DataFrame, zone: str = clock.LOCAL_ZONE) -> DataFrame:
     """Exactly one record per local hour, so that a join never counts a ride twice.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spokewise.functions import clock
 from spokewise.functions.labels import day_type
 from spokewise.functions.numeric import mean_minutes
-from spokewise.operators.weather import DEFAULT_MONTH, WeatherMonth, prepare_month, valid_records
+from spokewise.operators.weather import DEFAULT_MONTH, WeatherMonth, labelled_records, valid_records
 from spokewise.primitives.joins import lookup_join
 
 
@@ -24,15 +24,11 @@ def _around(rides: DataFrame, month: WeatherMonth) -> DataFrame:
     )
 
 
-def _records(weather: DataFrame, month: WeatherMonth) -> DataFrame:
-    return prepare_month(weather, month).withColumn("clock_hour", clock.clock_hour("ts_join_key"))
-
-
 def with_weather(
     rides: DataFrame, weather: DataFrame, month: WeatherMonth = DEFAULT_MONTH
 ) -> DataFrame:
     """Each ride with each prepared record of its start hour."""
-    pairs = lookup_join(_around(rides, month), _records(weather, month), ["clock_hour"])
+    pairs = lookup_join(_around(rides, month), labelled_records(weather, month), ["clock_hour"])
     return pairs.drop("clock_hour")
 
 
@@ -42,7 +38,9 @@ def _impact(
     """Pairs and their mean minutes by ``keys``, one of which is the weather ``label``."""
     # A month has at most 744 hours and a label five values, however many records there are.
     weights = (
-        _records(weather, month).groupBy("clock_hour", label).agg(F.count("*").alias("records"))
+        labelled_records(weather, month)
+        .groupBy("clock_hour", label)
+        .agg(F.count("*").alias("records"))
     )
     return (
         _around(rides, month)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions import clock, labels
+from spokewise.functions.columns import one_row_each
 from spokewise.operators.cleaning import DEFAULT_RULES, CleaningRules
 from spokewise.operators.weather import MEASURES, rain_spells
 from spokewise.primitives.joins import lookup_join
@@ -57,6 +58,36 @@ def with_latest_weather(rides: DataFrame, hours: DataFrame, max_age_hours: int =
     return at_start_hour(rides, latest_by_hour(hours, max_age_hours), "left").drop("clock_hour")
 
 
+def monthly_impact(rides: DataFrame, hours: DataFrame) -> DataFrame:
+    """Rides and mean seconds by month, rider type and the ``condition`` of each weather ``factor``.
+
+    Every ride counts exactly once per factor; its condition is null if the reading is missing.
+    """
+    factors = {
+        "rain": ("prcp", labels.rain_condition),
+        "temperature": ("temp", labels.temperature_category),
+        "wind": ("wspd", labels.wind_condition),
+    }
+    conditions = one_row_each(
+        *(
+            {"factor": F.lit(factor), "condition": F.when(F.isnotnull(reading), label(reading))}
+            for factor, (reading, label) in factors.items()
+        )
+    )
+    month = clock.month_start(clock.from_clock_hour("clock_hour")).alias("start_month")
+    return (
+        rides.groupBy(clock.clock_hour("started_at").alias("clock_hour"), "member_casual")
+        .agg(F.count("*").alias("rides"), F.sum("duration_seconds").alias("seconds"))
+        .join(hours, "clock_hour", "left")
+        .select("*", conditions)
+        .groupBy(month, "factor", "condition", "member_casual")
+        .agg(
+            F.sum("rides").alias("total_rides"),
+            (F.sum("seconds") / F.sum("rides")).alias("avg_seconds"),
+        )
+    )
+
+
 def ride_rates(rides: DataFrame, hours: DataFrame) -> DataFrame:
     """Rides per hour of each kind of weather, so that rare and common kinds compare fairly."""
     return (

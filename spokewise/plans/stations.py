@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.jobs import result_sets
-from spokewise.operators import station_activity, station_trends, stations
+from spokewise.operators import rebalancing, station_activity, station_trends, stations
 from spokewise.plans import sql
 from spokewise.plans.inputs import output_folder, read_rides
 from spokewise.sources.filesystem import join
@@ -62,6 +62,27 @@ STATION_DIRECTORY_SQL = sql.with_views("""
     GROUP BY station_id, lat, lng""")
 
 
+def station_renamings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When stations changed their name, which splits them in the reports that group by name."""
+    return stations.renamings(read_rides(spark, data_dir))
+
+
+STATION_RENAMINGS_SQL = sql.with_views("""
+    WITH names AS (
+        SELECT station_id, first(station_name ORDER BY mentions DESC, station_name) AS name,
+            min(event_time) AS first_seen, max(event_time) AS last_seen
+        FROM (
+            SELECT *, count(*) OVER (PARTITION BY station_id, station_name) AS mentions
+            FROM station_events WHERE trim(station_name, ' ') <> '')
+        GROUP BY station_id, trim(lower(nfc_normalize(station_name)), ' '))
+    SELECT station_id, a.name AS old_name, b.name AS new_name,
+        a.last_seen AS old_last_seen, b.first_seen AS new_first_seen
+    FROM names AS a JOIN names AS b USING (station_id)
+    WHERE (a.first_seen, a.name) < (b.first_seen, b.name)
+    QUALIFY a.last_seen < b.first_seen AND 1 = row_number()
+        OVER (PARTITION BY station_id, b.name ORDER BY a.last_seen DESC, a.name DESC)""")
+
+
 def station_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily departures per station with a seven-day mean, weekly change and running total."""
     return station_trends.daily_trend(read_rides(spark, data_dir))
@@ -148,6 +169,11 @@ STATION_REBALANCING_NEED_SQL = sql.with_views("""
     GROUP BY ALL""")
 
 
+def station_rebalancing_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The overnight moves, nearby ones first, that undo each day's gains and losses of bikes."""
+    return rebalancing.moves(rebalancing.daily_surplus(read_rides(spark, data_dir)))
+
+
 def station_busiest_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's busiest 60 minutes of departures, not tied to clock hours."""
     return station_activity.busiest_window(read_rides(spark, data_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.jobs import loading, result_sets
-from spokewise.operators import cleaning, features, inspection
+from spokewise.operators import cleaning, drift, features, inspection, repair
 from spokewise.operators.weather import DEFAULT_MONTH
 from spokewise.plans import sql
 from spokewise.plans.inputs import output_folder, read_rides, read_trips
@@ -116,6 +116,66 @@ DAILY_RULE_FAILURES_SQL = f"""
     GROUP BY ALL"""
 
 
+def trip_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected trips won back by restoring a missing station id or start position."""
+    return repair.repaired(read_trips(spark, data_dir))
+
+
+TRIP_REPAIR_SQL = sql.with_views(f"""
+    WITH ids AS (
+        SELECT station_name AS name, min(station_id) AS id FROM station_events WHERE name <> ''
+        GROUP BY ALL HAVING count(DISTINCT station_id) = 1),
+    faults AS (
+        SELECT trips.*, lat, lng,
+            if(start_station_id IS NULL, a.id, NULL) AS start_id,
+            if(end_station_id IS NULL, b.id, NULL) AS end_id,
+            start_lng BETWEEN 40.4 AND 41.0 AND start_lat BETWEEN -74.5 AND -73.5 AS swapped,
+            coalesce(abs(start_lat) + abs(start_lng), 0) = 0 AND lat IS NOT NULL AS docked
+        FROM trips
+        LEFT JOIN ids AS a ON a.name = start_station_name
+        LEFT JOIN ids AS b ON b.name = end_station_name
+        LEFT JOIN stations ON station_id = coalesce(start_station_id, a.id))
+    SELECT {sql.TRIP_COLUMNS}, concat_ws(',',
+        if(start_id IS NULL, NULL, 'start_station_id'), if(end_id IS NULL, NULL, 'end_station_id'),
+        if(swapped, 'swapped', NULL), if(docked, 'position', NULL)) AS repairs
+    FROM (
+        SELECT * REPLACE (
+            coalesce(start_station_id, start_id) AS start_station_id,
+            coalesce(end_station_id, end_id) AS end_station_id,
+            CASE WHEN swapped THEN start_lng WHEN docked THEN lat ELSE start_lat END AS start_lat,
+            CASE WHEN swapped THEN start_lat WHEN docked THEN lng ELSE start_lng END AS start_lng)
+        FROM faults)
+    WHERE {sql.IS_CLEAN} AND repairs <> ''
+""")
+
+
+def trip_weekly_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the mix of riders, bikes, hours and durations moves from each week to the next."""
+    return drift.weekly_shifts(read_rides(spark, data_dir))
+
+
+TRIP_WEEKLY_DRIFT_SQL = sql.with_views("""
+    WITH cells AS (
+        SELECT date_trunc('week', started_at)::DATE AS week,
+            unnest(['member_casual', 'rideable_type', 'start_hour', 'is_round_trip',
+                'band_start_minutes']) AS feature,
+            unnest([member_casual, rideable_type, start_hour::VARCHAR, is_round_trip::VARCHAR,
+                (duration_seconds // 300 * 5)::VARCHAR]) AS value
+        FROM rides),
+    totals AS (SELECT week, count(*) // 5 AS rides FROM cells GROUP BY week)
+    SELECT week_start, feature, total_rides, previous_rides, sum(abs(gain)) / 2 AS shift,
+        first(value ORDER BY gain DESC, value NULLS FIRST) AS rising_value
+    FROM (
+        SELECT now.week AS week_start, feature, value,
+            now.rides AS total_rides, prior.rides AS previous_rides,
+            count(*) FILTER (cells.week = now.week) / now.rides
+                - count(*) FILTER (cells.week = prior.week) / prior.rides AS gain
+        FROM totals AS now JOIN totals AS prior ON prior.week = now.week - 7
+        JOIN cells ON cells.week IN (now.week, prior.week)
+        GROUP BY 1, 2, 3, 4, 5)
+    GROUP BY 1, 2, 3, 4""")
+
+
 def trip_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, empty and distinct values in each column of the raw trips."""
     return inspection.column_profile(read_trips(spark, data_dir))

@@ -141,6 +141,23 @@ WEATHER_MATCH_COVERAGE_SQL = sql.with_views("""
     GROUP BY ALL""")
 
 
+def monthly_weather_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rain, temperature and wind reports for every month, with no ride dropped or doubled."""
+    rides, hours = read_rides(spark, data_dir), read_weather_hours(spark, data_dir)
+    return weather_response.monthly_impact(rides, hours)
+
+
+MONTHLY_WEATHER_IMPACT_SQL = sql.with_views("""
+    SELECT start_month, factor, condition, member_casual, count(*) AS total_rides,
+        avg(duration_seconds) AS avg_seconds
+    FROM (
+        SELECT *, unnest(['rain', 'temperature', 'wind']) AS factor,
+            unnest([if(prcp IS NULL, NULL, rain_condition), if(temp IS NULL, NULL, temp_category),
+                if(wspd IS NULL, NULL, wind_condition)]) AS condition
+        FROM rides LEFT JOIN weather_hours USING (local_hour))
+    GROUP BY ALL""")
+
+
 def rides_asof_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean trip with the most recent weather, bridging short outages."""
     rides = read_rides(spark, data_dir).select("ride_id", "started_at")

@@ -7,7 +7,7 @@ import pytest
 from spokewise.errors import EmptyInputError
 from spokewise.functions.geo import Area
 from spokewise.jobs.loading import split_by_quality
-from spokewise.operators import cleaning
+from spokewise.operators import cleaning, repair
 from spokewise.plans.inputs import read_trips
 from spokewise.sources.schemas import TRIP_COLUMNS
 from tests.made_up import bag, frame, later, listed, trip
@@ -84,3 +84,21 @@ def test_clean_table_and_quarantine_are_together_the_latest_input(spark, odd_tab
     trips = read_trips(spark, odd_tables)
     kept, quarantined = split_by_quality(trips, str(tmp_path))
     assert bag(kept, *TRIP_COLUMNS) + bag(quarantined, *TRIP_COLUMNS) == bag(trips)
+
+
+def test_repairs_win_back_only_trips_with_a_certain_correction(spark):
+    known = [trip("A", "B"), trip("C", "D"), trip("C2", "D", start_station_name="C Street")]
+    mendable = [
+        trip(ride_id="1", start_station_id=None, start_lat=0.0, start_lng=0.0),
+        trip(ride_id="2", end_station_id=None, start_lat=-74.0, start_lng=40.7),
+    ]
+    hopeless = [
+        trip("C", start_station_id=None),
+        trip("B", start_lat=None),
+        trip(start_lat=39.0),
+        trip(start_lat=None, seconds=5),
+    ]
+    assert listed(repair.repaired(frame(spark, known + mendable + hopeless))) == [
+        (*trip(ride_id="1").values(), "start_station_id,position"),
+        (*trip(ride_id="2").values(), "end_station_id,swapped"),
+    ]

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from spokewise.jobs.corrections import TripStore
-from spokewise.operators.versions import deduplicate
+from spokewise.operators.versions import deduplicate, update_effects
 from spokewise.sources import dated_table
 from spokewise.sources.schemas import TRIP_UPDATES
 from tests.made_up import frame, later, listed, trip, update
@@ -113,3 +113,13 @@ def test_the_version_that_ends_latest_wins_and_nulls_lose(spark):
     ]
     (winner,) = deduplicate(frame(spark, versions)).collect()
     assert winner.asDict() == trip() | {"copies": 7, "versions": 5}
+
+
+def test_the_dry_run_foresees_what_the_updates_change(spark):
+    effects = update_effects(frame(spark, EXPORT), frame(spark, UPDATES, TRIP_UPDATES))
+    assert listed(effects.drop("received_date")) == [
+        ("added", 1, 0, 1, 600),
+        ("made_clean", 1, 1, 1, 100),
+        ("made_unclean", 1, 1, -1, -600),
+        ("replaced", 1, 2, -1, -700),
+    ]

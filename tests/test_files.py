@@ -23,7 +23,10 @@ from tests.made_up import (
     write_trip_file,
 )
 
-AWKWARD_NAMES = ["", " padded ", 'a "b", c', "back\\slash\\", "two\nlines", "#1", "null", "東駅 🚲"]
+AWKWARD_NAMES = [
+    *["", " ", " padded\t", "#1", "null", "東駅 🚲", "\ufeff", "zero\x00byte"],
+    *['a "b", c', '"', '""', "back\\slash\\", "two\nlines", "two\r\nlines", "return\r"],
+]
 
 
 def test_only_csv_files_directly_in_the_folder_are_read(spark, tmp_path):
