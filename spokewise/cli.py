@@ -12,6 +12,7 @@ from spokewise.jobs.full_analysis import run_analysis
 from spokewise.operators.weather import DEFAULT_MONTH, WeatherMonth
 from spokewise.plans.catalog import QUERIES
 from spokewise.session import build_session
+from spokewise.sources import filesystem
 from spokewise.sources.exports import FORMATS, write_export
 from spokewise.sources.tables import write_table
 from spokewise.sources.workspace import temporary_tables
@@ -44,6 +45,8 @@ def _run_query(arguments: argparse.Namespace) -> None:
         raise InputError(f"{arguments.query} writes no files of its own; use --save for its result")
 
     spark = build_session()
+    if arguments.save and filesystem.exists(spark, arguments.save):
+        raise InputError(f"{arguments.save} exists already; --save needs a new folder")
     with temporary_tables(spark):
         result = query(spark, arguments.data_dir, **options)
         if not arguments.save:
@@ -86,7 +89,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("query", choices=QUERIES, metavar="query")
     run.add_argument("--data-dir", required=True, help="folder of the input tables")
     run.add_argument("--output-dir", help="folder for what the query writes; streams resume there")
-    run.add_argument("--save", help="replace this folder by the result instead of showing it")
+    run.add_argument("--save", help="write the result to this new folder instead of showing it")
     run.add_argument("--format", choices=("parquet", *FORMATS), default="parquet")
     run.add_argument("--rows", type=int, default=20, help="how many rows to show")
     run.set_defaults(command=_run_query)

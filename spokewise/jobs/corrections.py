@@ -1,14 +1,11 @@
-"""A stored trip table that takes late and corrected rides, and a summary that follows it."""
+"""A stored trip table that takes late and corrected rides."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType
+from pyspark.sql.types import DateType
 
-from spokewise.operators.cleaning import DEFAULT_RULES, CleaningRules
-from spokewise.operators.features import to_rides
-from spokewise.operators.station_trends import station_days
 from spokewise.operators.versions import latest_updates, message_order
 from spokewise.sources import filesystem, schemas
 from spokewise.sources.dated_table import DatedTable
@@ -16,12 +13,6 @@ from spokewise.sources.tables import read_table_or_empty
 from spokewise.sources.workspace import materialize, temporary_tables
 
 _STORED_TRIPS = schemas.extended(schemas.TRIP_UPDATES, start_date=DateType())
-_STATION_DAYS = schemas.schema_of(
-    start_date=DateType(),
-    start_station_id=StringType(),
-    total_rides=LongType(),
-    total_seconds=LongType(),
-)
 
 
 def _dated(trips: DataFrame) -> DataFrame:
@@ -30,7 +21,7 @@ def _dated(trips: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class TripStore:
-    """The tables ``trips``, ``quarantine`` and ``station_days`` in one folder.
+    """The tables ``trips`` and ``quarantine`` in one folder.
 
     A corrected row remembers the message it came from. Updates can therefore be applied in any
     order, in any batches and any number of times, with the same outcome.
@@ -38,27 +29,19 @@ class TripStore:
 
     spark: SparkSession
     folder: str
-    rules: CleaningRules = DEFAULT_RULES
 
     @property
     def trips(self) -> DatedTable:
         """All trips, uncleaned; ``update_id`` and ``received_at`` are null until corrected."""
         return DatedTable(self.spark, self._path("trips"), _STORED_TRIPS, "start_date")
 
-    @property
-    def station_days(self) -> DatedTable:
-        """The clean rides and their seconds per date and start station."""
-        return DatedTable(self.spark, self._path("station_days"), _STATION_DAYS, "start_date")
-
     def quarantine(self) -> DataFrame:
         """The updates that name no ride, each once."""
         return read_table_or_empty(self.spark, self._path("quarantine"), schemas.TRIP_UPDATES)
 
     def create(self, trips: DataFrame) -> None:
         """Start the trip table afresh from an export."""
-        # Skipping a number tells a summary of the former table that it cannot just catch up.
-        number = max(self.trips.resume().number, self.station_days.resume().number) + 2
-        self.trips.create(_dated(trips).to(_STORED_TRIPS), number)
+        self.trips.create(_dated(trips).to(_STORED_TRIPS))
 
     def apply(self, updates: DataFrame) -> None:
         """Let each ride's newest update replace all its rows, rewriting only the dates affected."""
@@ -66,7 +49,7 @@ class TripStore:
         unseen = nameless.join(self.quarantine(), "update_id", "left_anti")
         unseen.write.mode("append").parquet(self._path("quarantine"))
 
-        number = self.trips.resume().number + 1
+        number = self.trips.resume() + 1
         corrected = self.trips.read().where(F.isnotnull("update_id"))
         applied = corrected.select("ride_id", message_order().alias("applied"))
         newer = (
@@ -78,19 +61,5 @@ class TripStore:
         with temporary_tables(self.spark):
             self.trips.upsert(materialize(_dated(newer)), ["ride_id"], number)
 
-    def refresh_summary(self) -> None:
-        """Bring ``station_days`` up to date with the trips.
-
-        If it is one change behind, only the dates of that change are summarized again.
-        """
-        change = self.trips.resume()
-        behind = change.number - self.station_days.resume().number
-        if behind == 1:
-            summary = station_days(to_rides(self.trips.read(change.dates), self.rules))
-            self.station_days.replace(change.dates, summary, change.number)
-        elif behind:
-            summary = station_days(to_rides(self.trips.read(), self.rules))
-            self.station_days.create(summary, change.number)
-
     def _path(self, name: str) -> str:
         return filesystem.join(self.folder, name)

@@ -22,14 +22,10 @@ NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
-class Change:
-    """A change by its number, the dates it replaced, and those of them it left without rows.
-
-    Dates are written as in their folder names.
-    """
+class _Change:
+    """A change by its number, and the dates that it leaves without rows."""
 
     number: int = -1
-    dates: list[str] = field(default_factory=list)
     emptied: list[str] = field(default_factory=list)
 
 
@@ -42,30 +38,30 @@ class DatedTable:
     schema: StructType
     date_column: str
 
-    def read(self, dates: Sequence[str] | None = None) -> DataFrame:
-        """All rows, or those of some dates. A table that was never written is empty."""
-        rows = read_table_or_empty(self.spark, self.path, self.schema).select(*self.schema.names)
-        return rows if dates is None else self._of_dates(rows, dates)
+    def read(self) -> DataFrame:
+        """All rows. A table that was never written is empty."""
+        return read_table_or_empty(self.spark, self.path, self.schema).select(*self.schema.names)
 
-    def create(self, rows: DataFrame, number: int = -1) -> None:
-        """Replace the whole table by ``rows``, which are its state after change ``number``."""
+    def create(self, rows: DataFrame) -> None:
+        """Replace the whole table, with the notes of its changes, by ``rows``."""
         write_partitions(rows, self.path, self.date_column, keep_others=False)
-        self._write_note("published", Change(number))
 
-    def resume(self) -> Change:
-        """Finish an interrupted change, and return the latest one. Writers call this first."""
+    def resume(self) -> int:
+        """Finish an interrupted change, and return the latest number. Writers call this first."""
         staged, published = self._read_note("staged"), self._read_note("published")
-        if staged.number <= published.number:
-            return published
-        self._publish(staged)
-        return staged
+        if staged.number > published.number:
+            self._publish(staged)
+        return max(staged.number, published.number)
 
     def replace(self, dates: Sequence[str], rows: DataFrame, number: int) -> None:
-        """Make ``rows``, which may be read from the table itself, the content of ``dates``."""
+        """Give ``dates`` the content they have in ``rows``, which may be read from this table."""
+        if not dates:
+            return
         filled = Observation()
-        rows = rows.observe(filled, F.collect_set(self._folder_name()).alias("dates"))
-        write_table(rows.select(*self.schema.names), self._aside("rows"))
-        change = Change(number, sorted(dates), sorted(set(dates) - set(filled.get["dates"])))
+        content = self._of_dates(rows, dates).select(*self.schema.names)
+        folder_names = F.collect_set(self._folder_name()).alias("dates")
+        write_table(content.observe(filled, folder_names), self._aside("rows"))
+        change = _Change(number, emptied=sorted(set(dates) - set(filled.get["dates"])))
         self._write_note("staged", change)
         self._publish(change)
 
@@ -84,13 +80,13 @@ class DatedTable:
         if self.date_column not in key:
             outdated = lookup_join(stored, changed, ["identity"], "left_semi")
             affected = affected.union(outdated.select(self.date_column))
-        if dates := self.dates_of(affected):
-            kept = lookup_join(self._of_dates(stored, dates), changed, ["identity"], "left_anti")
-            added = rows if keep is None else rows.where(keep)
-            self.replace(dates, kept.drop("identity").unionByName(added), number)
+        dates = self.dates_of(affected)
+        kept = lookup_join(self._of_dates(stored, dates), changed, ["identity"], "left_anti")
+        added = rows if keep is None else rows.where(keep)
+        self.replace(dates, kept.drop("identity").unionByName(added), number)
 
     def dates_of(self, rows: DataFrame) -> list[str]:
-        """The dates that occur in ``rows``; a list limited by the calendar."""
+        """The dates in ``rows`` as their folders name them; a list limited by the calendar."""
         return [name for (name,) in rows.select(self._folder_name()).distinct().collect()]
 
     def _folder_name(self) -> Column:
@@ -99,7 +95,7 @@ class DatedTable:
     def _of_dates(self, rows: DataFrame, dates: Sequence[str]) -> DataFrame:
         return rows.where(self._folder_name().isin(list(dates)))
 
-    def _publish(self, change: Change) -> None:
+    def _publish(self, change: _Change) -> None:
         rows = read_table(self.spark, self._aside("rows"), self.schema)
         write_partitions(rows, self.path, self.date_column, keep_others=True)
         for emptied in change.emptied:
@@ -110,8 +106,8 @@ class DatedTable:
     def _aside(self, name: str) -> str:
         return filesystem.join(self.path, "_change", name)
 
-    def _write_note(self, name: str, change: Change) -> None:
+    def _write_note(self, name: str, change: _Change) -> None:
         filesystem.write_note(self.spark, self._aside(f"{name}.json"), asdict(change))
 
-    def _read_note(self, name: str) -> Change:
-        return Change(**filesystem.read_note(self.spark, self._aside(f"{name}.json")) or {})
+    def _read_note(self, name: str) -> _Change:
+        return _Change(**filesystem.read_note(self.spark, self._aside(f"{name}.json")) or {})

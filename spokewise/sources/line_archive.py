@@ -56,19 +56,14 @@ def write_volumes(lines: DataFrame, lines_per_volume: int = LINES_PER_VOLUME) ->
     numbered = lines.withColumn("volume", F.floor((F.col("line_no") - 1) / lines_per_volume))
     key = F.sha2(F.concat_ws("/", "volume", "file_path"), 256).alias("key")
 
-    own_header = F.max(F.when(is_header & (F.trim("line_text") != ""), F.col("line_text")))
-    file_header = F.max("header").over(Window.partitionBy("file_path"))
+    own_header = F.when(is_header & (F.trim("line_text") != ""), F.col("line_text"))
+    file_header = F.max("line_text").over(Window.partitionBy("file_path"))
     headers = materialize(
-        numbered.groupBy("file_path", "volume")
-        .agg(own_header.alias("header"))
-        .select(
-            "file_path",
-            "volume",
-            F.lit(1).alias("line_no"),
-            F.coalesce(file_header, F.lit(_STAND_IN_HEADER)).alias("line_text"),
-        )
+        numbered.withColumns({"line_no": F.lit(1), "line_text": own_header})
+        .distinct()
+        .withColumn("line_text", F.coalesce(file_header, F.lit(_STAND_IN_HEADER)))
+        .distinct()
     )
-
     listing = headers.select(key, "file_path", "volume").collect()
     names = {f"key={row.key}": _volume_name(row.file_path, row.volume) for row in listing}
 

@@ -112,7 +112,7 @@ def once_into(table: DatedTable, merge: BatchHandler) -> BatchHandler:
     def handle(batch: DataFrame, number: int) -> None:
         # Computing the batch is what commits the stream's state, so it happens in any case.
         stored = materialize(batch, reader=table.spark)
-        if table.resume().number < number:
+        if table.resume() < number:
             merge(stored, number)
 
     return handle

@@ -87,7 +87,7 @@ def station_bursts(
     table = DatedTable(rides.sparkSession, join(output_dir, "runs"), schema, "month")
 
     def merge(batch: DataFrame, number: int) -> None:
-        if table.resume().number >= number:
+        if table.resume() >= number:
             return
         spans = materialize(spans_of(batch))
         # Runs are filed under their end, so months that are over before this cannot change.

@@ -24,10 +24,11 @@ def test_a_result_is_shown(capsys, odd_tables):
     assert "percent_removed" in capsys.readouterr().out
 
 
-def test_a_result_is_saved(spark, odd_tables, tmp_path):
+def test_a_result_is_saved_but_never_over_an_existing_folder(spark, odd_tables, tmp_path):
     path = str(tmp_path / "saved")
     assert cli.main(["run", "weekly_usage", "--data-dir", odd_tables, "--save", path]) == 0
-    assert spark.read.parquet(path).count() > 0
+    assert cli.main(["run", "trip_clean", "--data-dir", odd_tables, "--save", path]) == 1
+    assert spark.read.parquet(path).select("rides_per_day").count() > 0
 
 
 def test_the_analysis_can_publish_json_for_another_month(delivered_files, tmp_path):

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from spokewise.jobs.corrections import TripStore
+from spokewise.jobs.station_summary import StationSummary
 from spokewise.operators.versions import deduplicate, update_effects
 from spokewise.sources import dated_table
 from spokewise.sources.schemas import TRIP_UPDATES
@@ -27,13 +28,17 @@ UPDATES = [
     *[update(5, later(days=7), ride_id=None)] * 2,
     *[update(6, later(days=7), ride_id="new", start="C", at=later(days=2))] * 2,
 ]
+CORRECTED_SUMMARY = [
+    (date(2024, 10, 4), "A", 2, 700),
+    (date(2024, 10, 4), "C", 1, 600),
+    (date(2024, 10, 7), "A", 2, 1200),
+]
 
 
 @pytest.fixture
 def store(spark, tmp_path) -> TripStore:
     store = TripStore(spark, str(tmp_path))
     store.create(frame(spark, EXPORT))
-    store.refresh_summary()
     return store
 
 
@@ -42,7 +47,6 @@ def apply(store: TripStore, updates: list[dict]) -> None:
 
 
 def assert_fully_corrected(store: TripStore) -> None:
-    store.refresh_summary()
     assert listed(store.trips.read(), "ride_id", "update_id") == [
         (None, None),
         ("moved", 2),
@@ -51,11 +55,6 @@ def assert_fully_corrected(store: TripStore) -> None:
         ("undated", 4),
         *[("untouched", None)] * 2,
     ]
-    assert listed(store.station_days.read()) == [
-        (date(2024, 10, 4), "A", 2, 700),
-        (date(2024, 10, 4), "C", 1, 600),
-        (date(2024, 10, 7), "A", 2, 1200),
-    ]
     assert listed(store.quarantine(), "update_id") == [5]
 
 
@@ -64,7 +63,7 @@ def test_updates_rewrite_only_their_own_dates_and_nothing_when_repeated(store, t
     apply(store, UPDATES)
     assert_fully_corrected(store)
     files = set(tmp_path.glob("*/start_date=*/*.parquet"))
-    assert len(untouched) == 2 and untouched < files
+    assert len(untouched) == 1 and untouched < files
 
     apply(store, UPDATES)
     assert_fully_corrected(store)
@@ -96,10 +95,49 @@ def test_updates_too_many_to_broadcast_give_the_same_tables(shuffling_spark, sto
     assert_fully_corrected(store)
 
 
-def test_a_new_export_replaces_the_trips_and_their_summary(spark, store):
-    store.create(frame(spark, [trip("D")]))
-    store.refresh_summary()
-    assert listed(store.station_days.read()) == [(date(2024, 10, 2), "D", 1, 600)]
+def test_a_new_export_starts_afresh_and_takes_the_same_updates_again(spark, store):
+    apply(store, UPDATES)
+    store.create(frame(spark, EXPORT))
+    assert listed(store.trips.read(), "update_id") == [None] * len(EXPORT)
+    apply(store, UPDATES)
+    assert_fully_corrected(store)
+
+
+@pytest.fixture
+def summary(spark, tmp_path) -> StationSummary:
+    summary = StationSummary(frame(spark, EXPORT), str(tmp_path))
+    summary.create()
+    return summary
+
+
+def test_the_summary_changes_only_on_dates_that_new_updates_affect(spark, summary, tmp_path):
+    def changed_days(updates: list[dict]) -> list[int]:
+        dates = summary.refresh(frame(spark, updates, TRIP_UPDATES))
+        return sorted(date.fromisoformat(name).day for name in dates)
+
+    untouched = set(tmp_path.glob("*/start_date=2024-10-07/*.parquet"))
+    assert changed_days(UPDATES[:1]) == [2, 5]
+    assert changed_days(UPDATES) == [3, 4, 5]
+    files = set(tmp_path.glob("*/start_date=*/*.parquet"))
+    assert len(untouched) == 1 and untouched < files
+
+    assert changed_days(UPDATES) == []
+    assert set(tmp_path.glob("*/start_date=*/*.parquet")) == files
+    assert listed(summary.table.read()) == CORRECTED_SUMMARY
+
+
+def test_a_refresh_that_stops_before_publishing_is_finished_by_the_next(
+    spark, summary, monkeypatch
+):
+    def stop(*_, **__):
+        raise InterruptedError
+
+    updates = frame(spark, UPDATES, TRIP_UPDATES)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(dated_table, "write_partitions", stop)
+        summary.refresh(updates)
+    summary.refresh(updates)
+    assert listed(summary.table.read()) == CORRECTED_SUMMARY
 
 
 def test_the_version_that_ends_latest_wins_and_nulls_lose(spark):

@@ -36,8 +36,8 @@ def test_estimated_quantiles_are_real_durations_of_nearly_the_right_rank(spark,
         ordered = durations[station]
         assert count == len(ordered)
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):
-            lowest, highest = math.floor((share - 0.002) * count), math.ceil((share + 0.002) * count)
-            assert estimate in ordered[max(lowest, 1) - 1 : highest]
+            lowest_rank = max(math.floor((share - 0.002) * count), 1)
+            assert estimate in ordered[lowest_rank - 1 : math.ceil((share + 0.002) * count)]
 
 
 def test_distinct_routes_of_days_weeks_and_months_are_within_five_percent(spark, tables, rides):

@@ -29,7 +29,7 @@ def test_the_week_runs_from_sunday_to_saturday(spark):
 
 
 def test_a_round_trip_is_told_by_station_id_and_not_by_name(spark):
-    trips = [trip("A", "A", end_station_name="Renamed"), trip("A", "B", end_station_name="A Street")]
+    trips = [trip("A", "A", end_station_name="Other"), trip("A", "B", end_station_name="A Street")]
     assert listed(rides_of(spark, trips), "end_station_id", "is_round_trip") == [
         ("A", True),
         ("B", False),

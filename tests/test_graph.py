@@ -23,7 +23,8 @@ def test_components_of_a_long_chain_a_hub_and_lone_nodes(spark):
     links = chain + hub + tangle + tangle + [(695, 695)]
     expected = brute_force.components(range(700), links)
     sizes = Counter(expected.values())
-    found = with_components(spark.range(700).toDF("node"), frame(spark, links, "src long, dst long"))
+    nodes = spark.range(700).toDF("node")
+    found = with_components(nodes, frame(spark, links, "src long, dst long"))
     assert listed(found) == [(node, lowest, sizes[lowest]) for node, lowest in expected.items()]
 
 
