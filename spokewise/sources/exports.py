@@ -1,5 +1,7 @@
 """CSV and JSON exports that read back without loss."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -14,8 +16,9 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _WRITE_OPTIONS = {"csv": _CSV_DIALECT | _TIME_FORMAT, "json": _TIME_FORMAT}
-# An empty cell is always null. With any other null marker, a quoted empty cell stays text.
-_READ_OPTIONS = {"csv": _CSV_DIALECT | {"multiLine": True, "nullValue": "\uffff"}, "json": {}}
+# An empty cell is always null. A null marker that no text equals keeps a quoted empty cell as text.
+_NULL_MARKER = uuid.uuid4().hex
+_READ_OPTIONS = {"csv": _CSV_DIALECT | {"multiLine": True, "nullValue": _NULL_MARKER}, "json": {}}
 
 FORMATS = tuple(_WRITE_OPTIONS)
 

@@ -24,7 +24,7 @@ from tests.made_up import (
 )
 
 AWKWARD_NAMES = [
-    *["", " ", " padded\t", "#1", "null", "東駅 🚲", "\ufeff", "zero\x00byte"],
+    *["", " ", " padded\t", "#1", "null", "東駅 🚲", "\ufeff", "\uffff", "zero\x00byte"],
     *['a "b", c', '"', '""', "back\\slash\\", "two\nlines", "two\r\nlines", "return\r"],
 ]
 
