@@ -10,17 +10,11 @@ from spokewise.operators.features import station_events
 from spokewise.primitives.joins import lookup_join
 from spokewise.sources.workspace import materialize
 
-
-def _mend(trips: DataFrame, repair: str, applies: Column, **sources: str) -> DataFrame:
-    """Where a repair applies, fill the named columns from their sources and note it."""
-    mended = {name: F.col(source) for name, source in sources.items()}
-    mended["repairs"] = F.concat_ws(",", "repairs", F.lit(repair))
-    return trips.withColumns(
-        {name: F.when(applies, value).otherwise(F.col(name)) for name, value in mended.items()}
-    )
+_REPAIRS = ("start_id", "end_id", "swapped", "position")
 
 
 def _with_ids_from_names(trips: DataFrame, clean_trips: DataFrame) -> DataFrame:
+    """Restore missing station ids, and flag that as ``start_id`` and ``end_id``."""
     unambiguous = materialize(
         station_events(clean_trips)
         .select("station_name", "station_id")
@@ -31,34 +25,45 @@ def _with_ids_from_names(trips: DataFrame, clean_trips: DataFrame) -> DataFrame:
     )
     for side in ("start", "end"):
         name, station_id = f"{side}_station_name", f"{side}_station_id"
-        named = lookup_join(trips, unambiguous.toDF(name, "only_id"), [name], "left")
-        applies = F.isnull(station_id) & F.isnotnull("only_id")
-        trips = _mend(named, station_id, applies, **{station_id: "only_id"}).drop("only_id")
+        trips = (
+            lookup_join(trips, unambiguous.toDF(name, "only_id"), [name], "left")
+            .withColumn(f"{side}_id", F.isnull(station_id) & F.isnotnull("only_id"))
+            .withColumn(station_id, F.coalesce(station_id, "only_id"))
+            .drop("only_id")
+        )
     return trips
 
 
 def _with_start_positions(trips: DataFrame, clean_trips: DataFrame, area: Area) -> DataFrame:
+    """Restore start positions, and flag that as ``swapped`` or ``position``."""
     positions = stations.positions(clean_trips).withColumnRenamed("station_id", "start_station_id")
     lat, lng = F.col("start_lat"), F.col("start_lng")
     is_swapped = area.contains(lng, lat) & ~area.contains(lat, lng)
     has_no_fix = lat.isNull() | lng.isNull() | ((lat == 0) & (lng == 0))
-    is_at_station = has_no_fix & F.isnotnull("lat")
 
-    trips = lookup_join(trips, positions, ["start_station_id"], "left")
-    trips = _mend(trips, "swapped", is_swapped, start_lat="start_lng", start_lng="start_lat")
-    return _mend(trips, "position", is_at_station, start_lat="lat", start_lng="lng")
+    def restored(given: Column, other: Column, of_station: str) -> Column:
+        return F.when(has_no_fix, F.col(of_station)).when(is_swapped, other).otherwise(given)
+
+    return lookup_join(trips, positions, ["start_station_id"], "left").withColumns(
+        {
+            "swapped": is_swapped,
+            "position": has_no_fix,
+            "start_lat": restored(lat, lng, "lat"),
+            "start_lng": restored(lng, lat, "lng"),
+        }
+    )
 
 
 def repaired(trips: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The rejected trips that are clean once mended, with their ``repairs`` joined by commas.
 
-    - ``start_station_id``, ``end_station_id``: the id was missing, and among the clean trips only
-      one id goes by the station's name.
+    - ``start_id``, ``end_id``: that station's id was missing, and among the clean trips only one
+      id goes by its name.
     - ``swapped``: latitude and longitude of the start had changed places.
     - ``position``: the start position was missing or 0/0, and is now that of the start station.
     """
     clean_trips = clean(trips, rules)
-    broken = trips.where(~rules.is_clean()).withColumn("repairs", F.lit(None).cast("string"))
-    identified = _with_ids_from_names(broken, clean_trips)
+    identified = _with_ids_from_names(trips.where(~rules.is_clean()), clean_trips)
     located = _with_start_positions(identified, clean_trips, rules.area)
-    return located.where(rules.is_clean()).select(*trips.columns, "repairs")
+    repairs = F.concat_ws(",", *(F.when(F.col(name), name) for name in _REPAIRS))
+    return located.where(rules.is_clean()).select(*trips.columns, repairs.alias("repairs"))

@@ -136,7 +136,7 @@ TRIP_REPAIR_SQL = sql.with_views(f"""
         LEFT JOIN ids AS b ON b.name = end_station_name
         LEFT JOIN stations ON station_id = coalesce(start_station_id, a.id))
     SELECT {sql.TRIP_COLUMNS}, concat_ws(',',
-        if(start_id IS NULL, NULL, 'start_station_id'), if(end_id IS NULL, NULL, 'end_station_id'),
+        if(start_id IS NULL, NULL, 'start_id'), if(end_id IS NULL, NULL, 'end_id'),
         if(swapped, 'swapped', NULL), if(docked, 'position', NULL)) AS repairs
     FROM (
         SELECT * REPLACE (

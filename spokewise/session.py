@@ -14,6 +14,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and iterations run the same stages again and again. These two let them reuse compiled
+    # code: the default cache is smaller than one batch needs, and isolated sessions share none.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

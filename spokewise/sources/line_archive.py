@@ -11,7 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.functions.columns import ColumnOrName
@@ -57,12 +57,15 @@ def write_volumes(lines: DataFrame, lines_per_volume: int = LINES_PER_VOLUME) ->
     key = F.sha2(F.concat_ws("/", "volume", "file_path"), 256).alias("key")
 
     own_header = F.when(is_header & (F.trim("line_text") != ""), F.col("line_text"))
-    file_header = F.max("line_text").over(Window.partitionBy("file_path"))
     headers = materialize(
-        numbered.withColumns({"line_no": F.lit(1), "line_text": own_header})
-        .distinct()
-        .withColumn("line_text", F.coalesce(file_header, F.lit(_STAND_IN_HEADER)))
+        numbered.select("file_path", "volume", own_header.alias("header"))
         .distinct()
+        .groupBy("file_path")
+        .agg(
+            F.coalesce(F.max("header"), F.lit(_STAND_IN_HEADER)).alias("line_text"),
+            F.collect_set("volume").alias("volume"),
+        )
+        .withColumns({"volume": F.explode("volume"), "line_no": F.lit(1)})
     )
     listing = headers.select(key, "file_path", "volume").collect()
     names = {f"key={row.key}": _volume_name(row.file_path, row.volume) for row in listing}

@@ -99,6 +99,6 @@ def test_repairs_win_back_only_trips_with_a_certain_correction(spark):
         trip(start_lat=None, seconds=5),
     ]
     assert listed(repair.repaired(frame(spark, known + mendable + hopeless))) == [
-        (*trip(ride_id="1").values(), "start_station_id,position"),
-        (*trip(ride_id="2").values(), "end_station_id,swapped"),
+        (*trip(ride_id="1").values(), "start_id,position"),
+        (*trip(ride_id="2").values(), "end_id,swapped"),
     ]
