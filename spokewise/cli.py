@@ -5,10 +5,13 @@ import inspect
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from zoneinfo import available_timezones
 
 from spokewise.errors import InputError
 from spokewise.functions.clock import LOCAL_ZONE
+from spokewise.functions.geo import SERVICE_AREA, Area
 from spokewise.jobs.full_analysis import run_analysis
+from spokewise.operators.cleaning import CleaningRules
 from spokewise.operators.weather import DEFAULT_MONTH, WeatherMonth
 from spokewise.plans.catalog import QUERIES
 from spokewise.session import build_session
@@ -27,9 +30,10 @@ def _analyse(arguments: argparse.Namespace) -> None:
         arguments.weather,
         arguments.output_dir,
         month=WeatherMonth(arguments.month.year, arguments.month.month, arguments.zone),
+        rules=CleaningRules(area=Area(*arguments.area) if arguments.area else SERVICE_AREA),
         file_format=arguments.format,
     )
-    analysis.manifest().show(truncate=False)
+    analysis.manifest().orderBy("result_set").show(truncate=False)
 
 
 def _list_queries(_: argparse.Namespace) -> None:
@@ -64,6 +68,12 @@ def _month(text: str) -> datetime:
         raise argparse.ArgumentTypeError(f"{text!r} is not a month such as 2024-10") from None
 
 
+def _zone(name: str) -> str:
+    if name not in available_timezones():
+        raise argparse.ArgumentTypeError(f"{name!r} is not a time zone such as {LOCAL_ZONE}")
+    return name
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("spokewise", description="Bike-share analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -78,7 +88,14 @@ def _parser() -> argparse.ArgumentParser:
         default=f"{DEFAULT_MONTH.first_day:%Y-%m}",
         help="month of the weather reports (default: %(default)s)",
     )
-    analyse.add_argument("--zone", default=LOCAL_ZONE, help="time zone of the trip times")
+    analyse.add_argument("--zone", type=_zone, default=LOCAL_ZONE, help="time zone of the trips")
+    analyse.add_argument(
+        "--area",
+        type=float,
+        nargs=4,
+        metavar=("SOUTH", "NORTH", "WEST", "EAST"),
+        help="edges in degrees of the area in which clean trips start (default: New York)",
+    )
     analyse.add_argument("--format", choices=FORMATS, default="csv")
     analyse.set_defaults(command=_analyse)
 

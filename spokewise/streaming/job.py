@@ -13,7 +13,7 @@ from spokewise.sources import filesystem
 from spokewise.sources.dated_table import DatedTable
 from spokewise.sources.schemas import extended
 from spokewise.sources.tables import read_table_or_empty, write_table
-from spokewise.sources.workspace import materialize, temporary_tables
+from spokewise.sources.workspace import is_local, materialize, temporary_tables
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -27,6 +27,12 @@ _STATE_SETTINGS = {
 }
 
 
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """Every shuffle partition opens a state store, so one machine gets only one for each core."""
+    cores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return _STATE_SETTINGS | cores if is_local(spark) else _STATE_SETTINGS
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those settings that the session leaves unset."""
@@ -67,7 +73,7 @@ class StreamJob:
             .trigger(**{"processingTime": every} if every else {"availableNow": True})
             .foreachBatch(handle)
         )
-        with _defaults(spark, _STATE_SETTINGS):
+        with _defaults(spark, _stream_settings(spark)):
             return writer.start()
 
     def catch_up(self) -> DataFrame:

@@ -1,6 +1,7 @@
 """The command line."""
 
 import json
+import re
 
 import pytest
 
@@ -44,6 +45,20 @@ def test_the_analysis_can_publish_json_for_another_month(delivered_files, tmp_pa
     assert rows("rain_impact_analysis") == []
 
 
+def test_trips_outside_the_given_area_are_removed(capsys, delivered_files, tmp_path):
+    trips, weather = delivered_files
+    paths = ["--trips", trips, "--weather", weather, "--output-dir", str(tmp_path)]
+    assert cli.main(["analyse", *paths, "--area", "51.3", "51.7", "-0.5", "0.3"]) == 0
+    assert re.search(r"cleaned_sample +\|0 ", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize("option", [["--zone", "Mars/Base"], ["--month", "2024-13"]])
+def test_a_bad_option_is_refused_before_anything_is_read(capsys, option):
+    with pytest.raises(SystemExit):
+        cli.main(["analyse", "--trips", "a", "--weather", "b", "--output-dir", "c", *option])
+    assert f"'{option[1]}' is not a" in capsys.readouterr().err
+
+
 def test_unusable_input_ends_with_a_message_and_status_one(caplog, tmp_path):
     assert cli.main(["run", "trip_clean", "--data-dir", str(tmp_path)]) == 1
     assert "trips.parquet does not exist" in caplog.text

@@ -178,6 +178,16 @@ def test_redeliveries_count_as_deliveries_but_not_as_messages(updates, output):
     assert listed(catch_up_after_a_stop(job)) == [(later().date(), 5, 3, 1, 1, 3601)]
 
 
+def test_a_local_stream_keeps_one_state_store_per_core_unless_told_otherwise(spark, trips, output):
+    session, setting = spark.newSession(), "spark.sql.shuffle.partitions"
+    session.conf.unset(setting)
+    trips.deliver(trip())
+    reports.hourly_usage(to_rides(replace(trips, spark=session).stream()), output).catch_up()
+    stores = list(Path(output).glob("progress/state/0/[0-9]*"))
+    assert len(stores) == spark.sparkContext.defaultParallelism
+    assert session.conf.get(setting, None) is None
+
+
 @pytest.mark.parametrize(("files", "is_copied"), [(1, True), (6, False)])
 def test_a_stored_table_is_replayed_in_batches_and_only_once(
     spark, trips, tmp_path, output, files, is_copied
