@@ -1,5 +1,7 @@
 """The inputs and output folders that the named queries share."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.operators.features import to_rides
@@ -7,6 +9,8 @@ from spokewise.operators.weather import one_per_hour
 from spokewise.sources.tables import read_input
 from spokewise.sources.workspace import new_folder
 
+logger = logging.getLogger(__name__)
+
 
 def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips as exported."""
@@ -30,4 +34,6 @@ def read_weather_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """The folder asked for, or else a new one in the shared folder."""
-    return output_dir or new_folder(spark, "output")
+    folder = output_dir or new_folder(spark, "output")
+    logger.info("Writing to %s", folder)
+    return folder
