@@ -1,8 +1,8 @@
 """Each station's hourly departures for the week ahead.
 
-A forecast is the station's usual rate at that hour of a weekday or weekend, times a factor for the
-weather that all stations share. Most stations are too small to show a daily rhythm of their own,
-so each rhythm is blended with the system's.
+A forecast is the station's usual rate at that hour of a weekday or weekend, times a factor for rain
+and unusual warmth that all stations share. Most stations are too small to show a daily rhythm of
+their own, so each rhythm is blended with the system's.
 """
 
 from datetime import date, timedelta
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions import clock, labels
 from spokewise.models.holdout import DEFAULT_CUTOFF, Assessment, split
+from spokewise.models.predictors import plausible_reading
 from spokewise.sources.filesystem import join
 from spokewise.sources.tables import write_table
 from spokewise.sources.workspace import materialize, materialize_and_measure
@@ -21,8 +22,12 @@ _PRIOR_RIDES = 150
 
 
 def _calendar(hours: DataFrame, first_hour: int, end_hour: int) -> DataFrame:
-    """Every ``clock_hour`` of a period with its ``slot`` and, where known, its ``weather``."""
-    weather = hours.select("clock_hour", labels.rain_condition("prcp").alias("weather"))
+    """Every ``clock_hour`` of a period with its ``slot``, and ``weather`` and ``temp`` if known."""
+    weather = hours.select(
+        "clock_hour",
+        labels.rain_condition("prcp").alias("weather"),
+        plausible_reading("temp").alias("temp"),
+    )
     return (
         hours.sparkSession.range(first_hour, end_hour)
         .toDF("clock_hour")
@@ -36,6 +41,23 @@ def _station_hours(rides: DataFrame) -> DataFrame:
     return rides.groupBy("start_station_id", hour).agg(F.count("*").alias("rides"))
 
 
+def _weather_response(past: DataFrame) -> DataFrame:
+    """Per kind of ``weather``: its ``factor`` on usual demand, and the gain ``per_degree``."""
+    slot = Window.partitionBy("slot")
+    rides, usual, warmth = F.col("rides"), F.col("usual"), F.zeroifnull("warmth")
+    factor = (F.sum(rides) + _PRIOR_RIDES) / (F.sum(usual) + _PRIOR_RIDES)
+    # The first Newton step of a Poisson regression, which is close enough for small slopes.
+    excess = F.sum(rides * warmth) - factor * F.sum(usual * warmth)
+    per_degree = excess / (factor * F.sum(usual * warmth * warmth) + _PRIOR_RIDES)
+    return (
+        past.withColumns(
+            {"usual": F.avg(rides).over(slot), "warmth": F.col("temp") - F.avg("temp").over(slot)}
+        )
+        .groupBy("weather")
+        .agg(factor.alias("factor"), per_degree.alias("per_degree"))
+    )
+
+
 def forecast(history: DataFrame, hours: DataFrame, first_day: date, days: int = 7) -> DataFrame:
     """``predicted_rides`` for each station of ``history`` and each ``clock_hour`` of some days.
 
@@ -48,23 +70,24 @@ def forecast(history: DataFrame, hours: DataFrame, first_day: date, days: int =
     )
     system = departures.groupBy("clock_hour").agg(F.sum("rides").alias("rides"))
     past = materialize(
-        _calendar(hours, seen["first_hour"], start).join(system, "clock_hour", "left").fillna(0)
+        _calendar(hours, seen["first_hour"], start)
+        .join(system, "clock_hour", "left")
+        .fillna({"rides": 0})
     )
 
     slots = past.groupBy("slot").agg(
-        F.count("*").alias("slot_hours"), (F.sum("rides") / seen["rides"]).alias("usual_share")
-    )
-    factor = (F.sum("rides") + _PRIOR_RIDES) / (F.sum("usual") + _PRIOR_RIDES)
-    factors = (
-        past.withColumn("usual", F.avg("rides").over(Window.partitionBy("slot")))
-        .groupBy("weather")
-        .agg(factor.alias("factor"))
+        F.count("*").alias("slot_hours"),
+        (F.sum("rides") / seen["rides"]).alias("usual_share"),
+        F.avg("temp").alias("usual_temp"),
     )
+    # tanh levels the effect off at temperatures far from any that the history has seen.
+    warmth_effect = F.tanh(F.col("per_degree") * (F.col("temp") - F.col("usual_temp")))
     future = materialize(
         _calendar(hours, start, start + days * 24)
         .join(slots, "slot", "left")
-        .join(factors, "weather", "left")
+        .join(_weather_response(past), "weather", "left")
         .fillna({"factor": 1.0})
+        .withColumn("factor", F.col("factor") * F.exp(F.zeroifnull(warmth_effect)))
     )
 
     slot = clock.weekly_slot(clock.from_clock_hour("clock_hour")).alias("slot")

@@ -22,8 +22,6 @@ from spokewise.sources.tables import write_table
 
 # An unknown temperature is taken to be this one, in °C.
 _TYPICAL_TEMP = 15
-# A reading of this size or more, like one that is not a number, comes from a broken sensor.
-_ABSURD_READING = 1000
 
 
 def _with_traits(rides: DataFrame) -> DataFrame:
@@ -32,17 +30,14 @@ def _with_traits(rides: DataFrame) -> DataFrame:
 
 
 def _predictors() -> list[Column]:
-    def reading(name: str) -> Column:
-        return F.when(F.abs(name) < _ABSURD_READING, F.col(name))
-
     return [
         *predictors.of_route_and_bike(),
         *predictors.of_start_time(harmonics=2),
         F.col("is_casual"),
         F.col("is_casual") & F.col("is_round_trip"),
         is_rainy("prcp"),
-        reading("temp") - _TYPICAL_TEMP,
-        reading("wspd"),
+        predictors.plausible_reading("temp") - _TYPICAL_TEMP,
+        predictors.plausible_reading("wspd"),
     ]
 
 

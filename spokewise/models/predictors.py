@@ -19,11 +19,18 @@ from spokewise.sources.workspace import materialize
 _MAX_PLAUSIBLE_KM = 100
 # Added to distances so that docks side by side do not dominate on a logarithmic scale.
 _DOCKING_KM = 0.05
+# A reading of this size or more, like one that is not a number, comes from a broken sensor.
+_ABSURD_READING = 1000
 
 # The discrete columns that the predictors below read.
 CATEGORIES = ("is_round_trip", "is_electric", "is_weekend", "start_hour")
 
 
+def plausible_reading(name: str) -> Column:
+    """A weather reading, or null if the sensor was plainly broken."""
+    return F.when(F.abs(name) < _ABSURD_READING, F.col(name))
+
+
 def with_traits(rides: DataFrame) -> DataFrame:
     """Add ``is_electric`` and ``log_distance``, which is null if the straight line says nothing."""
     distance = F.col("distance_km")

@@ -146,6 +146,24 @@ def test_the_forecast_needs_no_weather_and_ignores_the_rides_it_predicts(spark,
     assert predicted([*history, trip(at=CUTOFF), trip("new", at=CUTOFF)]) == forecast
 
 
+def test_the_forecast_follows_rain_and_warmth_and_survives_a_broken_sensor(spark):
+    weeks = [({"temp": 20.0}, 90), ({"temp": 10.0}, 60), ({"temp": 15.0, "prcp": 2.0}, 15)]
+    trips, records = [], []
+    for week, (measures, rides) in enumerate(weeks):
+        for day in range(7 * week + 9, 7 * week + 16):
+            trips += [trip(at=later(days=day))] * rides
+            records.append(reading(later(days=day, hours=4), **measures))
+    outlook = [measures for measures, _ in weeks] + [{"temp": float("nan")}]
+    for day, measures in enumerate(outlook, start=4):
+        records.append(reading(datetime(2024, 11, day, 13), **measures))
+
+    hours = one_per_hour(frame(spark, records, WEATHER))
+    forecast = demand_forecast.forecast(rides_of(spark, trips), hours, CUTOFF.date())
+    mornings = listed(forecast, "clock_hour", "predicted_rides")[3 * 24 + 8 :: 24]
+    warm, cold, rainy, unknown = (rides for _, rides in mornings)
+    assert warm > unknown > cold > rainy
+
+
 @pytest.mark.parametrize(
     "query",
     [
