@@ -37,7 +37,9 @@ class TripStore:
 
     def quarantine(self) -> DataFrame:
         """The updates that name no ride, each once."""
-        return read_table_or_empty(self.spark, self._path("quarantine"), schemas.TRIP_UPDATES)
+        # Files left by an append that was killed are committed along with its repetition.
+        stored = read_table_or_empty(self.spark, self._path("quarantine"), schemas.TRIP_UPDATES)
+        return stored.distinct()
 
     def create(self, trips: DataFrame) -> None:
         """Start the trip table afresh from an export."""

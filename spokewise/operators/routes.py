@@ -141,9 +141,11 @@ def bike_type_gap(rides: DataFrame, min_rides: int = 10) -> DataFrame:
 def parties(rides: DataFrame, gap_seconds: int = MINUTE) -> DataFrame:
     """Groups riding together: two or more rides on a route, each leaving soon after the last."""
     slices = runs.with_run(runs.spans(rides, ROUTE, gap_seconds), ROUTE, gap_seconds)
+    run, in_order = F.col("run"), Window.partitionBy(*ROUTE).orderBy("first_start")
+    is_chained = run.isin(F.lag(run).over(in_order), F.lead(run).over(in_order))
     shared_slices = (
-        slices.withColumn("rows", F.sum("departures").over(Window.partitionBy(*ROUTE, "run")))
-        .where(F.col("rows") > 1)
+        slices.withColumn("is_shared", is_chained | (F.col("departures") > 1))
+        .where("is_shared")
         .select(*ROUTE, "slice", "run")
     )
     members = (

@@ -1,7 +1,8 @@
 """Departures and arrivals at each station in the order of time.
 
-One station may see a third of all rides, so no window here holds a station's raw events. Each
-works on short slices of time and then combines one summary row per slice.
+One station may see a third of all rides, so no window here holds a station's raw events. They are
+first reduced to one row per minute, and single events are looked at only in the few minutes that
+can change the answer.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +13,7 @@ from spokewise.functions.columns import one_row_each
 from spokewise.operators.features import station_events
 from spokewise.primitives.joins import lookup_join
 from spokewise.primitives.quantiles import quantile, ranked_histogram
+from spokewise.sources.workspace import materialize
 
 
 def _flow_counts() -> list[Column]:
@@ -43,18 +45,30 @@ def sliding_flow(
     )
 
 
-def _chain_balances(steps: DataFrame, period: str, order: str) -> DataFrame:
-    """Join consecutive steps, each with a ``net``, ``low`` and ``high``, into one per period."""
-    in_order = Window.partitionBy("station_id", period).orderBy(order)
-    closing = F.sum("net").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+def _minute_balances(events: DataFrame) -> DataFrame:
+    """Each minute's ``opening`` balance, and its day's ``low``, ``high`` and ``closing_balance``.
+
+    Low and high are taken between minutes only. A minute ``may_exceed`` them if it would with all
+    its departures, or all its arrivals, coming first.
+    """
+    opening, net = F.col("opening"), F.col("net_flow")
+    day = Window.partitionBy("station_id", "flow_date")
+    so_far = day.orderBy("minute").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    lowest, highest = opening - F.col("departures"), opening + F.col("arrivals")
     return (
-        steps.withColumn("opening", closing - F.col("net"))
-        .groupBy("station_id", period)
-        .agg(
-            F.sum("net").alias("net"),
-            F.min(F.col("opening") + F.col("low")).alias("low"),
-            F.max(F.col("opening") + F.col("high")).alias("high"),
+        events.groupBy("station_id", "minute")
+        .agg(*_flow_counts())
+        .withColumn("flow_date", F.to_date(clock.from_clock_second(F.col("minute") * clock.MINUTE)))
+        .withColumn("opening", F.sum(net).over(so_far) - net)
+        .withColumns(
+            {
+                "low": F.least(F.min(opening + net).over(day), F.lit(0)),
+                "high": F.greatest(F.max(opening + net).over(day), F.lit(0)),
+                "closing_balance": F.sum(net).over(day),
+                "is_first": F.col("minute") == F.min("minute").over(day),
+            }
         )
+        .withColumn("may_exceed", (lowest < F.col("low")) | (highest > F.col("high")))
     )
 
 
@@ -62,28 +76,30 @@ def rebalancing_need(rides: DataFrame) -> DataFrame:
     """The bikes and free docks each station needs at midnight to last the day unattended.
 
     They are the lowest and highest point of the day's running balance of arrivals and departures.
+    Events at the same instant apply together.
     """
-    slice_seconds = 5 * clock.MINUTE
+    key = ["station_id", "minute"]
+    events = station_events(rides).withColumn(
+        "minute", clock.clock_slice("event_time", clock.MINUTE)
+    )
+    minutes = materialize(_minute_balances(events).where(F.col("is_first") | F.col("may_exceed")))
+
+    in_doubt = minutes.where("may_exceed").select(*key, "flow_date", "opening")
+    balance = F.col("opening") + F.sum("net").over(Window.partitionBy(*key).orderBy("event_time"))
     instants = (
-        station_events(rides)
-        .groupBy("station_id", "event_time")
+        lookup_join(events, in_doubt, key)
+        .groupBy(*in_doubt.columns, "event_time")
         .agg(F.sum("bikes").alias("net"))
-        .withColumns(
-            {
-                "slice": clock.clock_slice("event_time", slice_seconds),
-                "low": F.least("net", F.lit(0)),
-                "high": F.greatest("net", F.lit(0)),
-            }
-        )
+        .withColumns({"low": balance, "high": balance})
     )
-    flow_date = F.to_date(clock.from_clock_second(F.col("slice") * slice_seconds))
-    slices = _chain_balances(instants, "slice", "event_time").withColumn("flow_date", flow_date)
-    return _chain_balances(slices, "flow_date", "slice").select(
-        "station_id",
-        "flow_date",
-        (-F.col("low")).alias("bikes_needed"),
-        F.col("high").alias("free_docks_needed"),
-        F.col("net").alias("closing_balance"),
+    return (
+        minutes.unionByName(instants, allowMissingColumns=True)
+        .groupBy("station_id", "flow_date")
+        .agg(
+            (-F.min("low")).alias("bikes_needed"),
+            F.max("high").alias("free_docks_needed"),
+            F.max("closing_balance").alias("closing_balance"),
+        )
     )
 
 
