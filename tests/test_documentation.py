@@ -4,13 +4,17 @@ import re
 from pathlib import Path
 
 from spokewise.plans.catalog import QUERIES
+from tests.sql_comparison import STATEMENTS, run_sql
 
 ROOT = Path(__file__).parents[1]
 
 
-def test_every_query_is_documented():
+def test_every_query_is_documented_with_its_columns(barren_tables):
     listing = (ROOT / "docs" / "queries.md").read_text()
-    assert re.findall(r"^\| `(\w+)` \|", listing, re.MULTILINE) == list(QUERIES)
+    entries = dict(re.findall(r"### `(\w+)`.*?- Returns: (.*?`)\n", listing, re.S))
+    assert list(entries) == list(QUERIES)
+    for name, statement in STATEMENTS.items():
+        assert re.findall(r"\w+", entries[name]) == run_sql(statement, barren_tables).schema.names
 
 
 def test_the_examples_in_the_readme_run(spark, delivered_files, tmp_path, monkeypatch, capsys):
