@@ -15,15 +15,11 @@ from spokewise.sources.tables import read_input, write_table
 
 
 def _trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of the trip files, placed in the folder ``trips``."""
-    lines = read_input(spark, data_dir, "trip_lines")
-    return lines.withColumn("file_path", F.concat(F.lit("trips/"), "file_path"))
+    return read_input(spark, data_dir, "trip_lines")
 
 
 def _weather_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of the weather file, placed in the folder ``weather``."""
-    lines = read_input(spark, data_dir, "weather_lines")
-    return lines.withColumn("file_path", F.lit("weather/hourly.csv"))
+    return read_input(spark, data_dir, "weather_lines").withColumn("file_path", F.lit("hourly.csv"))
 
 
 _CELLS = """list_transform(
@@ -46,7 +42,7 @@ _LOADED_TRIPS = f"""(
 
 def trip_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read a folder of trip CSV files into the 13 typed columns, surviving bad cells."""
-    folder = line_archive.restore_files(read_input(spark, data_dir, "trip_lines"))
+    folder = line_archive.restore_files(_trip_lines(spark, data_dir))
     return csv_files.load_trip_csv(spark, folder)
 
 
@@ -56,7 +52,7 @@ TRIP_CSV_LOAD_SQL = f"SELECT {sql.TRIP_COLUMNS} FROM {_LOADED_TRIPS}"
 def weather_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read an hourly weather CSV file by its header into typed columns."""
     folder = line_archive.restore_files(_weather_lines(spark, data_dir))
-    return csv_files.read_weather_csv(spark, join(folder, "weather"))
+    return csv_files.read_weather_csv(spark, folder)
 
 
 _WEATHER_CELLS = ", ".join(
@@ -76,9 +72,8 @@ def full_analysis_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Go from trip and weather CSV files to all nine result sets, and describe what was written."""
-    lines = _trip_lines(spark, data_dir).unionByName(_weather_lines(spark, data_dir))
-    folder = line_archive.restore_files(lines)
-    trips, weather = join(folder, "trips"), join(folder, "weather")
+    archives = _trip_lines(spark, data_dir), _weather_lines(spark, data_dir)
+    trips, weather = line_archive.restore_together(*archives)
     return run_analysis(spark, trips, weather, output_folder(spark, output_dir)).manifest()
 
 
@@ -115,7 +110,7 @@ FULL_ANALYSIS_RUN_SQL = sql.with_views(
 
 def trip_csv_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every file of the drop folder, and quarantine its malformed lines."""
-    files, malformed = audit_trip_lines(read_input(spark, data_dir, "trip_lines"))
+    files, malformed = audit_trip_lines(_trip_lines(spark, data_dir))
     write_table(malformed, join(output_folder(spark, output_dir), "malformed_lines"))
     return files
 
@@ -147,7 +142,7 @@ def incremental_file_load(
     """
     folder = output_folder(spark, output_dir)
     drop_folder = join(folder, "drop")
-    volumes = line_archive.write_volumes(read_input(spark, data_dir, "trip_lines"))
+    volumes = line_archive.write_volumes(_trip_lines(spark, data_dir))
     middle = len(volumes) // 2
     for delivery in (volumes[:middle], volumes[middle:]):
         line_archive.deliver(spark, delivery, drop_folder)

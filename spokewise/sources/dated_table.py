@@ -66,21 +66,25 @@ class DatedTable:
         self._publish(change)
 
     def upsert(
-        self, rows: DataFrame, key: Sequence[str], number: int, keep: Column | None = None
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        number: int,
+        *,
+        keep: Column | None = None,
+        dates: Sequence[str] | None = None,
     ) -> None:
         """Replace all stored rows that share a key with ``rows`` by those that meet ``keep``.
 
-        Only affected dates are rewritten. Unless the key includes the date, rows may have moved,
-        and the key columns of the other dates are scanned for them.
+        Only the ``dates`` of the old and the new rows are rewritten. Unless the caller knows them,
+        the key columns of the whole table are scanned to find them.
         """
         # Wrapped in a struct, null key parts compare as equal.
         identity = F.struct(*key).alias("identity")
         stored, changed = self.read().select("*", identity), rows.select(identity)
-        affected = rows.select(self.date_column)
-        if self.date_column not in key:
+        if dates is None:
             outdated = lookup_join(stored, changed, ["identity"], "left_semi")
-            affected = affected.union(outdated.select(self.date_column))
-        dates = self.dates_of(affected)
+            dates = self.dates_of(outdated.drop("identity").unionByName(rows))
         kept = lookup_join(self._of_dates(stored, dates), changed, ["identity"], "left_anti")
         added = rows if keep is None else rows.where(keep)
         self.replace(dates, kept.drop("identity").unionByName(added), number)

@@ -9,6 +9,7 @@ import re
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -108,3 +109,16 @@ def restore_files(lines: DataFrame, lines_per_volume: int = LINES_PER_VOLUME) ->
     folder = new_folder(lines.sparkSession, "files")
     deliver(lines.sparkSession, write_volumes(lines, lines_per_volume), folder)
     return folder
+
+
+def restore_together(*archives: DataFrame) -> list[str]:
+    """Restore several archives in one pass, and return the folder of each."""
+    placed = [
+        lines.withColumn("file_path", F.concat(F.lit(f"{number}/"), "file_path"))
+        for number, lines in enumerate(archives)
+    ]
+    parent = restore_files(reduce(DataFrame.unionByName, placed))
+    folders = [filesystem.join(parent, str(number)) for number in range(len(archives))]
+    for lines, folder in zip(archives, folders):
+        filesystem.make_folder(lines.sparkSession, folder)
+    return folders

@@ -32,7 +32,7 @@ def _mirror(
     table = DatedTable(totals.sparkSession, join(output_dir, table_name), totals.schema, "month")
 
     def merge(changed: DataFrame, number: int) -> None:
-        table.upsert(changed, ["month", time, *keys], number, keep)
+        table.upsert(changed, [time, *keys], number, keep=keep, dates=table.dates_of(changed))
 
     return StreamJob(
         totals,

@@ -26,13 +26,15 @@ def latest_rides(updates: DataFrame, output_dir: str) -> StreamJob:
     table = DatedTable(spark, join(output_dir, "rides"), _LATEST_RIDES, "start_week")
     quarantine = BatchLog(spark, join(output_dir, "quarantine"), TRIP_UPDATES)
 
+    def dated(rides: DataFrame) -> DataFrame:
+        return rides.withColumn("start_week", clock.week_start("started_at"))
+
     def merge(messages: DataFrame, number: int) -> None:
         quarantine.append(messages.where(F.isnull("ride_id")), number)
         known = lookup_join(table.read(), messages.select("ride_id").distinct(), ["ride_id"])
-        versions = known.drop("start_week").unionByName(messages.withColumn("messages", F.lit(1)))
-        latest = latest_updates(versions, messages=F.sum("messages"))
-        dated = latest.withColumn("start_week", clock.week_start("started_at"))
-        table.upsert(materialize(dated), ["ride_id"], number)
+        versions = materialize(known.unionByName(dated(messages).withColumn("messages", F.lit(1))))
+        latest = dated(latest_updates(versions, messages=F.sum("messages")))
+        table.upsert(latest, ["ride_id"], number, dates=table.dates_of(versions))
 
     return StreamJob(
         first_deliveries(updates, ["update_id"]),

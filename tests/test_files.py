@@ -113,6 +113,17 @@ def test_a_long_archived_file_is_restored_in_volumes_that_each_have_its_header(s
     ]
 
 
+def test_archives_restored_together_stay_apart_even_if_one_is_empty(spark):
+    contents = [[("a.csv", 1, "first")], [], [("a.csv", 1, "third")]]
+    archives = [frame(spark, lines, schemas.TRIP_LINES) for lines in contents]
+    folders = map(Path, line_archive.restore_together(*archives))
+    restored = [
+        [path.read_text() for path in folder.iterdir() if path.suffix == ".csv"]
+        for folder in folders
+    ]
+    assert restored == [["first\n"], [], ["third\n"]]
+
+
 def test_archived_paths_cannot_lead_out_of_the_folder(spark):
     lines = [(path, 1, "header") for path in ["../up.csv", "/top.csv", "a/../../b.csv", "c:d.csv"]]
     folder = line_archive.restore_files(frame(spark, lines, schemas.TRIP_LINES))
