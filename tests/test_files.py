@@ -4,6 +4,7 @@ import os
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from spokewise.errors import EmptyInputError, InputError, MissingColumnError
@@ -11,6 +12,7 @@ from spokewise.jobs import loading
 from spokewise.operators.inspection import audit_trip_lines
 from spokewise.sources import csv_files, line_archive, schemas
 from spokewise.sources.exports import FORMATS, write_export
+from spokewise.sources.tables import write_partitions
 from tests.made_up import (
     TRIP_HEADER,
     bag,
@@ -173,3 +175,10 @@ def test_reloading_a_month_leaves_the_files_of_other_dates_untouched(spark, tmp_
     stored = loading.reload_month(rides("new"), str(table), 2024, 12)
     assert [row.ride_id for row in stored.orderBy("start_date").collect()] == ["old", "new", "old"]
     assert set(table.glob("start_date=2024-11-30/*")) == before
+
+
+def test_copies_of_one_row_are_stored_in_files_of_limited_length(spark, tmp_path):
+    copies = spark.range(4_500_000).selectExpr("'R1' AS ride_id", "DATE '2024-10-02' AS start_date")
+    write_partitions(copies, str(tmp_path / "rides"), "start_date", keep_others=False)
+    lengths = [pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")]
+    assert sum(lengths) == 4_500_000 and max(lengths) <= 2_000_000

@@ -86,6 +86,16 @@ def test_records_are_remembered_across_restarts(spark, trips, output):
     assert bag(catch_up_after_a_stop(job)) == bag(frame(spark, [first, second]))
 
 
+def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(trips, output):
+    trips.deliver(*[trip()] * 50_000)
+    job = ingest.drop_redelivered_trips(trips.stream(), output)
+    query = job.start()
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert 0 < state.customMetrics["numDroppedDuplicateRows"] < 10
+    assert job.result().count() == 1
+
+
 def test_trips_and_weather_meet_whichever_comes_first(spark, trips, tmp_path, output):
     weather = Feed(spark, tmp_path / "weather", schemas.WEATHER)
 
