@@ -5,12 +5,13 @@ Parquet and read back. It then survives the loss of any executor, and the planne
 size instead of an estimate.
 """
 
+import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from typing import Any
+from typing import Any, ParamSpec
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -19,6 +20,8 @@ from spokewise.sources.tables import read_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Parameters = ParamSpec("Parameters")
+
 _temporary_tables: ContextVar[list[str] | None] = ContextVar("temporary_tables", default=None)
 
 
@@ -44,11 +47,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return filesystem.join(shared_folder(spark), "spokewise", f"{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once, and return the stored result, read by the same or another session."""
-    path = new_folder(rows.sparkSession, "table")
+def _new_table(spark: SparkSession) -> str:
+    path = new_folder(spark, "table")
     if (temporary := _temporary_tables.get()) is not None:
         temporary.append(path)
+    return path
+
+
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once, and return the stored result, read by the same or another session."""
+    path = _new_table(rows.sparkSession)
     rows.write.parquet(path)
     return read_table(reader or rows.sparkSession, path, rows.schema)
 
@@ -75,3 +83,22 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
         for path in made:
             storage, location = filesystem.resolve(spark, path)
             storage.delete(location, True)
+
+
+def stores_result(build: Callable[Parameters, DataFrame]) -> Callable[Parameters, DataFrame]:
+    """Make a function store its result, and then remove the tables it needed on the way.
+
+    The function's first argument is a session or a DataFrame.
+    """
+
+    @functools.wraps(build)
+    def run(*arguments: Parameters.args, **options: Parameters.kwargs) -> DataFrame:
+        first = (*arguments, *options.values())[0]
+        spark = first if isinstance(first, SparkSession) else first.sparkSession
+        path = _new_table(spark)
+        with temporary_tables(spark):
+            rows = build(*arguments, **options)
+            rows.write.parquet(path)
+        return read_table(spark, path, rows.schema)
+
+    return run
