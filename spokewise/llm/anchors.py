@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.llm.kernels.minimizers import MAX_WINDOW, anchor_runs
@@ -75,6 +75,12 @@ def no_runs_for_null(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.coalesce(name, none) for name in ("starts", "ends")})
 
 
+def total_length() -> Column:
+    """The summed length of the spans between ``starts`` and ``ends``."""
+    lengths = F.zip_with("starts", "ends", lambda start, end: end - start)
+    return F.aggregate(lengths, F.lit(0).cast("long"), lambda total, length: total + length)
+
+
 def gaps(
     starts: Ragged, ends: Ragged, firsts: np.ndarray | int, limits: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

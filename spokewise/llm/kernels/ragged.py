@@ -49,6 +49,11 @@ class Ragged:
         values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
         return cls(values, offsets - offsets[0])
 
+    @classmethod
+    def of_rows(cls, matrix: np.ndarray) -> "Ragged":
+        """The rows of a matrix."""
+        return cls(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
     @classmethod
     def grouped(cls, values: np.ndarray, owners: np.ndarray, count: int) -> "Ragged":
         """``count`` sequences, from values with the ascending numbers of their sequences."""

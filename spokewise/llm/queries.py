@@ -1,10 +1,27 @@
 """The corpus operators as named queries over a folder of tables, with production parameters."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import os
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.llm import decontamination, substring_dedup, suffix_dedup, url_filter
-from spokewise.llm.corpus import read_corpus_table
+from spokewise.llm import (
+    decontamination,
+    embedding_dedup,
+    language_model,
+    licenses,
+    minhash_dedup,
+    packing,
+    substring_dedup,
+    suffix_dedup,
+    toxicity,
+    url_filter,
+)
+from spokewise.llm.anchors import total_length
+from spokewise.llm.corpus import is_held_out, read_corpus_table
+
+TOKENIZER_FILE, END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 1, 4096
+TOXICITY_FOLDS, LANGUAGE_MODEL_FOLDS = 5, 10
 
 # Host, path and verdict of the rules that pages are judged by.
 URL_RULES = [
@@ -15,23 +32,25 @@ URL_RULES = [
 ]
 
 
-def _span_total() -> Column:
-    lengths = F.zip_with("starts", "ends", lambda start, end: end - start)
-    return F.aggregate(lengths, F.lit(0).cast("long"), lambda total, length: total + length)
-
-
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every repeated string of 200 bytes is removed."""
     documents = read_corpus_table(spark, data_dir, "documents")
     return suffix_dedup.remove_repeated_bytes(documents, min_bytes=200).select(
         "doc_id",
         "n_bytes",
-        _span_total().alias("n_removed"),
+        total_length().alias("n_removed"),
         F.size("starts").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
 
 
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents whose sets of three-word shingles are at least 85% similar."""
+    similarity = minhash_dedup.Similarity(shingle_words=3, percent=85)
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return minhash_dedup.near_duplicate_groups(documents, similarity)
+
+
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passages of benchmark items found in documents, also with substituted words."""
     return decontamination.benchmark_overlaps(
@@ -40,13 +59,24 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The license texts and notices in documents, with their coverage and span."""
+    return licenses.scan_licenses(read_corpus_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of each document under a model of nine tenths of the corpus."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return language_model.score_documents(documents, is_held_out(LANGUAGE_MODEL_FOLDS))
+
+
 def de_bruijn_substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every repeated sequence of 35 words is removed."""
     documents = read_corpus_table(spark, data_dir, "documents")
     return substring_dedup.remove_repeated_words(documents, window=35).select(
         "doc_id",
         "n_words",
-        _span_total().alias("n_removed"),
+        total_length().alias("n_removed"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
 
@@ -71,6 +101,43 @@ GROUP BY doc_id
 """
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The toxicity grammar as learnt from the labels that are not held out."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out(TOXICITY_FOLDS))
+    return toxicity.train(read_corpus_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and how many of its clauses matched."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return toxicity.score_documents(documents, toxicity_model(spark, data_dir)).select(
+        "doc_id",
+        is_held_out(TOXICITY_FOLDS).alias("held_out"),
+        "score",
+        "predicted",
+        F.size("clause_scores").alias("n_clauses"),
+    )
+
+
+def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece goes, with a checksum of its ids; the folder defaults to TOKENIZER_DIR."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    pieces = packing.tokenized_pieces(documents, path, END_ID, SEQUENCE_TOKENS)
+    digested = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.pack_pieces(digested, SEQUENCE_TOKENS)
+
+
+def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document, or piece of a long one, in sequences of 4096 tokens."""
+    return packing_plan(read_corpus_table(spark, data_dir, "documents"))
+
+
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of equally labelled vectors with a cosine of at least 0.98."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return embedding_dedup.near_duplicate_vectors(embeddings, threshold=0.98)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The host, path, deciding rule and verdict of every page; no rule means allow."""
     rows = [F.struct(*map(F.lit, rule)) for rule in URL_RULES]

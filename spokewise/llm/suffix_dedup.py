@@ -77,7 +77,7 @@ def remove_repeated_bytes(
     ``whole_characters`` then removes the rest of it too, so that ``kept`` is valid UTF-8.
     """
     spans = repeated_byte_spans(documents, min_bytes)
-    rows = one_per_id(documents, "doc_id", "text", *carry)
+    rows = one_per_id(documents, "doc_id", *dict.fromkeys(["text", *carry]))
     touched = lookup_join(rows, spans.drop("n_bytes").where("size(starts) > 0"), ["doc_id"], "left")
     content = F.coalesce("text", F.lit("")).cast("binary")
     marked = anchors.no_runs_for_null(touched).select(
