@@ -79,7 +79,7 @@ def near_duplicate_vectors(
         )
     )
     links, forest, recall = _search(nodes.drop("copies"), threshold, descent)
-    grouped = materialize(nodes.join(with_components(nodes_of(forest), forest), "node"))
+    grouped = nodes.join(with_components(nodes_of(forest), forest), "node")
     described = nodes.join(_link_counts(grouped, links, threshold, descent), "node", "left")
 
     known = usable.join(described, ["family", "embedding"])

@@ -156,7 +156,6 @@ def _links_to_leaders(circles: DataFrame, sets: DataFrame, similarity: Similarit
     return linked.select("src", "dst")
 
 
-@stores_result
 def _components(links: DataFrame) -> DataFrame:
     """Each linked node with the lowest node of its component."""
     return with_components(nodes_of(links), links).select("node", "component")
