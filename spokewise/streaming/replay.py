@@ -1,11 +1,13 @@
-"""Stored tables read as streams, to backfill a streaming job from history."""
+"""Stored tables read as streams, to backfill a streaming job from history and then follow it."""
 
 import math
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokewise.sources import filesystem
-from spokewise.sources.tables import input_path, read_input, read_table
+from spokewise.sources.tables import input_path, read_input
 
 MAX_FILES_PER_BATCH = 10_000
 
@@ -15,19 +17,48 @@ def replay(
 ) -> DataFrame:
     """An input table as a stream of about ``batches`` batches, or more if it is very large.
 
-    A stream advances by whole files. A table with enough of them is read where it lies; any other
-    is cut into smaller files in ``output_dir``, once, so that a resumed job finds the same ones.
+    A stream advances by whole files. A table that has enough of them on the first run is read
+    where it lies, and any other from pieces cut into ``output_dir``. That choice is noted there
+    and holds for good. Either way, each later run passes on the files that were added since.
     """
     table = read_input(spark, data_dir, name)
-    schema, folder = table.schema, input_path(data_dir, name)
-    if len(table.inputFiles()) < max(batches, 2):
-        folder = filesystem.join(output_dir, "replay", name)
-        if not filesystem.exists(spark, filesystem.join(folder, "_SUCCESS")):
-            pieces = batches * spark.sparkContext.defaultParallelism
-            rows_per_file = math.ceil(table.count() / pieces)
-            table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="overwrite")
-        table = read_table(spark, folder, schema)
-
-    files_per_batch = min(math.ceil(len(table.inputFiles()) / batches), MAX_FILES_PER_BATCH)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("maxFileAge", filesystem.ANY_FILE_AGE).parquet(filesystem.literal(folder))
+    home = filesystem.join(output_dir, "replay", name)
+    choice = filesystem.read_note(spark, filesystem.join(home, "source.json"))
+    if choice is None:
+        choice = {"in_place": len(table.inputFiles()) >= max(batches, 2)}
+        filesystem.write_note(spark, filesystem.join(home, "source.json"), choice)
+    folder = input_path(data_dir, name) if choice["in_place"] else _cut_new_files(table, home, batches)
+
+    path, options = filesystem.literal(folder), {"recursiveFileLookup": not choice["in_place"]}
+    files = spark.read.schema(table.schema).options(**options).parquet(path).inputFiles()
+    files_per_batch = min(math.ceil(len(files) / batches), MAX_FILES_PER_BATCH) or 1
+    options |= {"maxFilesPerTrigger": files_per_batch, "maxFileAge": filesystem.ANY_FILE_AGE}
+    return spark.readStream.schema(table.schema).options(**options).parquet(path)
+
+
+def _cut_new_files(table: DataFrame, home: str, batches: int) -> str:
+    """Cut each file of the table into pieces exactly once, and return the folder of all pieces.
+
+    The files of a delivery are noted before they are cut and again when that is done, so a run
+    that stopped in between cuts the same ones anew before any stream has seen them.
+    """
+    spark, pieces = table.sparkSession, filesystem.join(home, "pieces")
+    source = F.col("_metadata.file_path")
+    waiting = dict(table.groupBy(source).count().collect())
+    filesystem.make_folder(spark, pieces)
+    for number in count():
+        begun, done = (filesystem.join(home, f"{number}-{state}.json") for state in ("begun", "done"))
+        delivery = filesystem.read_note(spark, begun)
+        if delivery is None:
+            if not waiting:
+                break
+            delivery = {"files": sorted(waiting), "rows": sum(waiting.values())}
+            filesystem.write_note(spark, begun, delivery)
+        if not filesystem.exists(spark, done):
+            size = math.ceil(delivery["rows"] / (batches * spark.sparkContext.defaultParallelism))
+            writer = table.where(source.isin(delivery["files"])).write.mode("overwrite")
+            writer.option("maxRecordsPerFile", size).parquet(filesystem.join(pieces, str(number)))
+            filesystem.write_note(spark, done, {})
+        for path in delivery["files"]:
+            waiting.pop(path, None)
+    return pieces
