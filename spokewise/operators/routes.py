@@ -10,7 +10,7 @@ from spokewise.functions.numeric import minutes, stddev_minutes
 from spokewise.primitives import runs
 from spokewise.primitives.joins import lookup_join
 from spokewise.primitives.quantiles import quantile, ranked_histogram
-from spokewise.sources.workspace import materialize, materialize_and_measure
+from spokewise.sources.workspace import materialize, materialize_and_measure, stores_result
 
 ROUTE = ("start_station_id", "end_station_id")
 NAMED_ROUTE = ("start_station_name", "end_station_name")
@@ -46,9 +46,17 @@ def most_ridden_first() -> list[Column]:
     return [F.desc("total_rides"), *map(F.asc, NAMED_ROUTE)]
 
 
-def most_ridden(route_statistics: DataFrame, count: int = 100) -> DataFrame:
-    """The routes with the most rides."""
-    return route_statistics.orderBy(*most_ridden_first()).limit(count)
+def named_volumes(rides: DataFrame) -> DataFrame:
+    """``total_rides`` on each route between station names."""
+    named = rides.dropna(subset=NAMED_ROUTE)
+    return named.groupBy(*NAMED_ROUTE).agg(F.count("*").alias("total_rides"))
+
+
+def most_ridden(rides: DataFrame, count: int = 100, min_rides: int = 100) -> DataFrame:
+    """The :func:`statistics` of the routes with the most rides; no other's durations are ranked."""
+    well_used = named_volumes(rides).where(F.col("total_rides") >= min_rides)
+    top = well_used.orderBy(*most_ridden_first()).limit(count)
+    return statistics(rides.join(F.broadcast(top), list(NAMED_ROUTE), "left_semi"), min_rides)
 
 
 def heavy(rides: DataFrame, one_in: int = 1000) -> DataFrame:
@@ -138,33 +146,36 @@ def bike_type_gap(rides: DataFrame, min_rides: int = 10) -> DataFrame:
     )
 
 
+@stores_result
 def parties(rides: DataFrame, gap_seconds: int = MINUTE) -> DataFrame:
     """Groups riding together: two or more rides on a route, each leaving soon after the last."""
-    slices = runs.with_run(runs.spans(rides, ROUTE, gap_seconds), ROUTE, gap_seconds)
+    period = F.min("first_start").alias("first_start"), F.max("last_start").alias("last_start")
+    departures = materialize(
+        runs.with_slice(rides, gap_seconds)
+        .groupBy(*ROUTE, "slice", "ride_id")
+        .agg(
+            F.min("started_at").alias("first_start"),
+            F.max("started_at").alias("last_start"),
+            F.bool_or(F.col("member_casual") == "casual").alias("is_casual"),
+        )
+    )
+    spans = departures.groupBy(*ROUTE, "slice").agg(*period, F.count("*").alias("riders"))
     run, in_order = F.col("run"), Window.partitionBy(*ROUTE).orderBy("first_start")
     is_chained = run.isin(F.lag(run).over(in_order), F.lead(run).over(in_order))
     shared_slices = (
-        slices.withColumn("is_shared", is_chained | (F.col("departures") > 1))
+        runs.with_run(spans, ROUTE, gap_seconds)
+        .withColumn("is_shared", is_chained | (F.col("riders") > 1))
         .where("is_shared")
         .select(*ROUTE, "slice", "run")
     )
     members = (
-        lookup_join(runs.with_slice(rides, gap_seconds), shared_slices, [*ROUTE, "slice"])
+        departures.join(shared_slices, [*ROUTE, "slice"])
         .groupBy(*ROUTE, "run", "ride_id")
-        .agg(
-            F.min("started_at").alias("first_start"),
-            F.max("started_at").alias("last_start"),
-            F.bool_or(F.col("member_casual") == "casual").alias("is_casual"),
-        )
+        .agg(*period, F.bool_or("is_casual").alias("is_casual"))
     )
     return (
         members.groupBy(*ROUTE, "run")
-        .agg(
-            F.min("first_start").alias("first_start"),
-            F.max("last_start").alias("last_start"),
-            F.count("*").alias("riders"),
-            F.count_if("is_casual").alias("casual_riders"),
-        )
+        .agg(*period, F.count("*").alias("riders"), F.count_if("is_casual").alias("casual_riders"))
         .where(F.col("riders") > 1)
         .drop("run")
     )

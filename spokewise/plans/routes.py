@@ -26,7 +26,7 @@ ROUTE_STATS_SQL = sql.with_views(f"""
 
 def top_routes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the 100 most ridden routes with their duration statistics."""
-    ranking = materialize(routes.most_ridden(route_stats(spark, data_dir)))
+    ranking = materialize(routes.most_ridden(read_rides(spark, data_dir)))
     result_sets.TOP_ROUTES.write(ranking, output_folder(spark, output_dir))
     return ranking
 

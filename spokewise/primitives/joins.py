@@ -55,7 +55,10 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) ->
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(F.broadcast(hot_keys), on, "left").withColumn("salt", salt).drop("salts")
 
-    # The partition number also separates identical rows, and a retried task gets the same one.
-    spread = salted(rows, F.pmod(F.spark_partition_id(), salts))
+    # A row's values split the key within a partition, and the partition's number also separates
+    # identical rows. A retried task draws the same salts, whatever the order of its rows.
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    draw = F.xxhash64(F.spark_partition_id(), *hashable)
+    spread = salted(rows, F.when(salts > 1, F.pmod(draw, salts).cast("int")).otherwise(0))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied.hint("merge"), [*on, "salt"], how).drop("salt")

@@ -3,7 +3,8 @@
 Every row gets a ticket between 0 and 1 from a hash of its values, and the lowest tickets of each
 stratum win. As in Meng, "Scalable Simple Random Sampling and Stratified Sampling" (ICML 2013),
 tickets far below the sampling rate win outright and those far above lose, so that for a sample
-of ``k`` rows only some multiple of ``sqrt(k)`` tickets are sorted.
+of ``k`` rows only some multiple of ``sqrt(k)`` tickets are sorted. Rows take part by a
+128-bit fingerprint, and only the winners are fetched whole.
 """
 
 from collections.abc import Sequence
@@ -13,11 +14,13 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.columns import ColumnOrName
 from spokewise.primitives.joins import lookup_join
-from spokewise.sources.workspace import materialize, materialize_and_measure
+from spokewise.sources.workspace import materialize, materialize_and_measure, stores_result
 
 _COPIES_PER_CHUNK = 100_000
+_FINGERPRINT = ("first_hash", "second_hash")
 
 
+@stores_result
 def stratified_sample(
     rows: DataFrame,
     strata: Sequence[ColumnOrName],
@@ -32,6 +35,9 @@ def stratified_sample(
     of the sorted band in standard deviations. It affects speed only: a band that turns out too
     narrow is widened.
     """
+    # Hashing skips nulls, so the flags are what tells (null, "a") from ("a", null).
+    content = [F.lit(seed), *rows.columns, *map(F.isnull, rows.columns)]
+    hashed = rows.withColumns({name: F.xxhash64(F.lit(name), *content) for name in _FINGERPRINT})
     stratum = F.struct(*strata).alias("stratum")
     sizes = materialize(
         rows.groupBy(stratum)
@@ -39,9 +45,9 @@ def stratified_sample(
         .withColumn("quota", F.ceil(F.col("size") / one_in))
     )
     # The copies of a row hold evenly spaced tickets: (offset + 0, 1, 2, ...) / copies.
-    offset = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *rows.columns), 24) / float(2**40)
-    records = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    records = lookup_join(records.select("*", stratum, offset.alias("offset")), sizes, ["stratum"])
+    offset = F.shiftrightunsigned(_FINGERPRINT[0], 24) / float(2**40)
+    records = hashed.groupBy(stratum, *_FINGERPRINT).agg(F.count("*").alias("copies"))
+    records = lookup_join(records.withColumn("offset", offset), sizes, ["stratum"])
 
     while True:
         candidates = materialize(_candidates(records, margin))
@@ -54,7 +60,7 @@ def stratified_sample(
         margin *= 2
 
     ticket = (F.col("offset") + F.col("copy")) / F.col("copies")
-    in_line = Window.partitionBy("stratum").orderBy(ticket, *rows.columns)
+    in_line = Window.partitionBy("stratum").orderBy(ticket, *_FINGERPRINT)
     drawn = (
         candidates.where(F.col("possible") > F.col("certain"))
         .withColumn("copy", F.explode(F.sequence("certain", F.col("possible") - 1)))
@@ -62,8 +68,14 @@ def stratified_sample(
         .join(places, "stratum")
         .where(F.col("position") <= F.col("places"))
     )
-    certain = _repeat(candidates.select(*rows.columns, "certain"), "certain")
-    return certain.unionByName(drawn.select(*rows.columns))
+    winners = (
+        candidates.where(F.col("certain") > 0)
+        .select(*_FINGERPRINT, "certain")
+        .union(drawn.select(*_FINGERPRINT, F.lit(1)))
+        .groupBy(*_FINGERPRINT)
+        .agg(F.sum("certain").alias("wins"))
+    )
+    return _repeat(lookup_join(hashed, winners, _FINGERPRINT).distinct().drop(*_FINGERPRINT), "wins")
 
 
 def _candidates(records: DataFrame, margin: float) -> DataFrame:
@@ -98,8 +110,7 @@ def _repeat(rows: DataFrame, times: str) -> DataFrame:
     chunk_starts = F.sequence(F.lit(1), times, F.lit(_COPIES_PER_CHUNK))
     chunk_end = F.least(F.col("chunk") + (_COPIES_PER_CHUNK - 1), times)
     return (
-        rows.where(F.col(times) > 0)
-        .withColumn("chunk", F.explode(chunk_starts))
+        rows.withColumn("chunk", F.explode(chunk_starts))
         .repartition(rows.sparkSession.sparkContext.defaultParallelism, "chunk", *rows.columns)
         .withColumn("copy", F.explode(F.sequence("chunk", chunk_end)))
         .drop(times, "chunk", "copy")

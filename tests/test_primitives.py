@@ -40,6 +40,12 @@ def test_a_lookup_too_large_to_broadcast_spreads_the_hot_key_over_the_tasks(shuf
     assert max(hot_rows.values()) <= 1000
 
 
+def test_a_hot_key_that_fills_a_single_partition_is_spread_as_well(shuffling_spark):
+    rows = shuffling_spark.range(0, 8000, 1, 1).withColumn("key", F.lit(0).cast("long"))
+    joined = lookup_join(rows, shuffling_spark.range(9).toDF("key"), ["key"])
+    assert max(bag(joined.select(F.spark_partition_id())).values()) <= 2000
+
+
 def test_a_lookup_join_refuses_types_that_keep_lookup_rows(spark):
     with pytest.raises(ValueError, match="Unsupported join type"):
         lookup_join(spark.range(1), spark.range(1), ["id"], "full")
