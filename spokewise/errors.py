@@ -1,4 +1,4 @@
-"""Errors raised for input that no job can work with."""
+"""Errors raised for input that no job can work with, and for results that cannot be trusted."""
 
 
 class InputError(ValueError):
@@ -11,3 +11,11 @@ class EmptyInputError(InputError):
 
 class MissingColumnError(InputError):
     """A file's header lacks a column that is needed."""
+
+
+class ConvergenceError(RuntimeError):
+    """An iterative fit used up its steps before it settled."""
+
+
+class IntegrityError(RuntimeError):
+    """What a job wrote fails one of its own checks."""

@@ -8,12 +8,13 @@ All choices derive from hashes and whole weights, so every run gives the same re
 """
 
 from fractions import Fraction
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.graph.links import both_ways, follow_labels, relabel, without_loops
-from spokewise.sources.workspace import materialize, materialize_and_measure
+from spokewise.sources.workspace import materialize, materialize_and_measure, stores_result
 
 
 def _lone_nodes(arcs: DataFrame) -> tuple[DataFrame, int, Fraction]:
@@ -63,32 +64,40 @@ def _move(members: DataFrame, arcs: DataFrame, total: int, is_moving: Column) ->
     )
 
 
-def louvain(links: DataFrame, sweeps_per_level: int = 2, min_gain: float = 0.01) -> DataFrame:
-    """Each ``node`` with its weighted ``degree`` and ``community``, named by its lowest node.
+def _summed(arcs: DataFrame) -> DataFrame:
+    return materialize(arcs.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
 
-    Links have a whole ``weight`` and no direction. In a sweep every node may move once. Merging
-    ends with the first level that raises modularity by less than ``min_gain``.
-    """
 
-    def summed(arcs: DataFrame) -> DataFrame:
-        return materialize(arcs.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
-
-    arcs = summed(both_ways(links))
-    members, total, modularity = _lone_nodes(arcs)
-    levels = [members]
-    while total:
-        for sweep in range(sweeps_per_level):
-            first_half = F.xxhash64(F.lit(len(levels)), F.lit(sweep), "node") < 0
-            for is_moving in (first_half, ~first_half):
-                members = materialize(_move(members, arcs, total, is_moving))
-        arcs = summed(relabel(arcs, members))
-        merged, _, reached = _lone_nodes(arcs)
+def _sweep_until_settled(
+    members: DataFrame, arcs: DataFrame, total: int, modularity: Fraction, level: int
+) -> tuple[DataFrame, DataFrame, Fraction] | None:
+    """The best labels, their communities as nodes and their modularity; None if nothing gains."""
+    best = None
+    for sweep in count():
+        first_half = F.xxhash64(F.lit(level), F.lit(sweep), "node") < 0
+        for is_moving in (first_half, ~first_half):
+            members = materialize(_move(members, arcs, total, is_moving))
+        merged, _, reached = _lone_nodes(relabel(arcs, members))
         if reached <= modularity:
             break
+        best, modularity = (members, merged, reached), reached
+    return best
+
+
+@stores_result
+def louvain(links: DataFrame) -> DataFrame:
+    """Each ``node`` with its weighted ``degree`` and ``community``, named by its lowest node.
+
+    Links have a whole ``weight`` and no direction. In a sweep every node may move once. Sweeps, and
+    then levels, go on for as long as they raise the modularity at all.
+    """
+    arcs = _summed(both_ways(links))
+    nodes, total, modularity = _lone_nodes(arcs)
+    levels = [nodes]
+    while total and (settled := _sweep_until_settled(nodes, arcs, total, modularity, len(levels))):
+        members, nodes, modularity = settled
         levels.append(members)
-        if reached - modularity < min_gain:
-            break
-        members, modularity = merged, reached
+        arcs = _summed(relabel(arcs, members))
 
     labelled = materialize(levels[0].drop("label").join(follow_labels(levels), "node"))
     names = labelled.groupBy("label").agg(F.min("node").alias("community"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.graph.links import both_ways, follow_labels, relabel, without_loops
-from spokewise.sources.workspace import materialize, materialize_and_measure
+from spokewise.sources.workspace import materialize, materialize_and_measure, stores_result
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
@@ -28,6 +28,7 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
     )
 
 
+@stores_result
 def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add to each node its ``component``, named by its lowest node, and the ``component_size``.
 

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.sources.workspace import materialize, materialize_and_measure
+from spokewise.sources.workspace import materialize, materialize_and_measure, stores_result
 
 _STEPS_PER_PASS = 6
 _ITERATES = [f"x{step}" for step in range(_STEPS_PER_PASS + 1)]
@@ -61,6 +61,7 @@ def _mixture(products: np.ndarray) -> np.ndarray:
     return weights / weights.sum()
 
 
+@stores_result
 def pagerank(
     nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.graph.links import nodes_of, without_loops
-from spokewise.sources.workspace import materialize, materialize_and_measure
+from spokewise.sources.workspace import materialize, materialize_and_measure, stores_result
 
 _LEGS_PER_PASS = 6
 
@@ -24,6 +24,7 @@ def _extend(best: DataFrame, moves: DataFrame, legs: int) -> DataFrame:
     )
 
 
+@stores_result
 def shortest_paths(origins: DataFrame, links: DataFrame) -> DataFrame:
     """The least ``total_cost`` from an origin to each node in reach, and its fewest ``legs``.
 

@@ -10,7 +10,6 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions import clock
 from spokewise.functions.labels import is_rainy
 from spokewise.models import predictors
 from spokewise.models.holdout import DEFAULT_CUTOFF, Assessment, split
@@ -43,13 +42,10 @@ def _predictors() -> list[Column]:
 
 def train(rides: DataFrame, hours: DataFrame) -> LinearRegressionModel:
     """Fit the model to rides and a weather table with one row per hour."""
-    labelled = _with_traits(rides).withColumns(
-        {"label": F.log("duration_seconds"), "clock_hour": clock.clock_hour("started_at")}
+    examples = at_start_hour(_with_traits(rides), latest_by_hour(hours), "left").withColumn(
+        "label", F.log("duration_seconds")
     )
-    examples = predictors.merge_alike(
-        labelled, [*predictors.CATEGORIES, "is_casual", "clock_hour"], {"log_distance": 0.25}
-    ).join(latest_by_hour(hours), "clock_hour", "left")
-    regression = LinearRegression(solver="normal", regParam=1e-4, weightCol="weight")
+    regression = LinearRegression(solver="normal", regParam=1e-4)
     return regression.fit(predictors.training_set(examples, _predictors()))
 
 

@@ -1,11 +1,7 @@
-"""What the linear models share: numeric descriptions of a ride, training examples and scoring.
-
-A model is never fitted to single rides. Rides that look alike are first merged into one weighted
-example, so the fit's passes run over a table that stops growing once every kind of ride occurs.
-"""
+"""What the linear models share: numeric descriptions of a ride, training rows and scoring."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
@@ -13,8 +9,6 @@ from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.sources.workspace import materialize
-
 # An end further away than this is a broken fix, such as 0/0, and says nothing about the ride.
 _MAX_PLAUSIBLE_KM = 100
 # Added to distances so that docks side by side do not dominate on a logarithmic scale.
@@ -22,9 +16,6 @@ _DOCKING_KM = 0.05
 # A reading of this size or more, like one that is not a number, comes from a broken sensor.
 _ABSURD_READING = 1000
 
-# The discrete columns that the predictors below read.
-CATEGORIES = ("is_round_trip", "is_electric", "is_weekend", "start_hour")
-
 
 def plausible_reading(name: str) -> Column:
     """A weather reading, or null if the sensor was plainly broken."""
@@ -61,25 +52,14 @@ def of_start_time(harmonics: int) -> list[Column]:
     return predictors
 
 
-def merge_alike(rides: DataFrame, equal_in: Sequence[str], steps: Mapping[str, float]) -> DataFrame:
-    """One row for all rides that are equal in some columns and within a step in others.
-
-    It holds the means of those others and of ``label``, and the number of rides as ``weight``.
-    """
-    bands = [F.rint(F.col(name) / step).alias(f"{name}_band") for name, step in steps.items()]
-    means = [F.avg(name).alias(name) for name in (*steps, "label") if name not in equal_in]
-    return rides.groupBy(*equal_in, *bands).agg(F.count("*").alias("weight"), *means)
-
-
 def _numbers(predictors: Sequence[Column]) -> list[Column]:
     """Flags become 1 or 0, and nulls 0."""
     return [F.zeroifnull(predictor.cast("double")) for predictor in predictors]
 
 
-def training_set(examples: DataFrame, predictors: Sequence[Column]) -> DataFrame:
-    """The examples, stored for the fit's passes, with the predictors as the vector ``features``."""
-    features = array_to_vector(F.array(*_numbers(predictors)))
-    return materialize(examples).withColumn("features", features)
+def training_set(rides: DataFrame, predictors: Sequence[Column]) -> DataFrame:
+    """Each ride's ``label``, and its predictors as the vector ``features``."""
+    return rides.select("label", array_to_vector(F.array(*_numbers(predictors))).alias("features"))
 
 
 def linear_score(

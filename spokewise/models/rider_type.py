@@ -8,7 +8,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.errors import InputError
+from spokewise.errors import ConvergenceError, InputError
 from spokewise.models import predictors
 from spokewise.models.holdout import DEFAULT_CUTOFF, Assessment, split
 from spokewise.primitives.joins import lookup_join
@@ -20,8 +20,7 @@ from spokewise.sources.workspace import materialize_and_measure
 _PRIOR_RIDES = 20
 # The logarithm of a usual pace in seconds per km.
 _USUAL_LOG_PACE = 6
-# Rides count as alike in training if they are within these steps of each other.
-_STEPS = {"log_distance": 1.0, "log_seconds": 1.0, "slowness": 0.1, "casual_lean": 0.1}
+_MAX_ITERATIONS = 1000
 
 
 def _labelled(rides: DataFrame) -> DataFrame:
@@ -57,14 +56,19 @@ class RiderTypeModel:
     stations: DataFrame
 
     @classmethod
-    def train(cls, rides: DataFrame) -> "RiderTypeModel":
-        """Fit the model to the rides whose type is exactly ``member`` or ``casual``."""
+    def train(cls, rides: DataFrame, max_examples: int = 5_000_000) -> "RiderTypeModel":
+        """Fit the model to the rides whose type is exactly ``member`` or ``casual``.
+
+        The stations' figures cover all of them. The classifier's few weights are fitted, until
+        they converge, to all rides or to about ``max_examples`` that are drawn by hash.
+        """
         labelled = _labelled(rides)
         counts, system = materialize_and_measure(
             labelled.groupBy("start_station_id").agg(
                 F.sum("label").alias("casual"), F.count("*").alias("seen")
             ),
             share=F.sum("casual") / F.sum("seen"),
+            rides=F.sum("seen"),
         )
         if system["share"] in (None, 0, 1):
             raise InputError("Training needs rides of both members and casual riders")
@@ -78,11 +82,12 @@ class RiderTypeModel:
                 "seen": F.col("seen") - 1,
             }
         )
-        examples = predictors.merge_alike(
-            _with_traits(located), [*predictors.CATEGORIES, "label"], _STEPS
-        )
-        regression = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4, maxIter=50)
-        classifier = regression.fit(predictors.training_set(examples, _predictors()))
+        is_drawn = F.pmod(F.xxhash64("ride_id", "started_at"), system["rides"]) < max_examples
+        examples = predictors.training_set(_with_traits(located.where(is_drawn)), _predictors())
+        regression = LogisticRegression(regParam=1e-3, tol=1e-5, maxIter=_MAX_ITERATIONS)
+        classifier = regression.fit(examples)
+        if classifier.summary.totalIterations >= _MAX_ITERATIONS:
+            raise ConvergenceError(f"The classifier did not converge in {_MAX_ITERATIONS} steps")
         return cls(classifier, stations)
 
     def save(self, path: str) -> None:

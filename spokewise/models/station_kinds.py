@@ -8,10 +8,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.errors import ConvergenceError
 from spokewise.functions.clock import SLOTS, weekly_slot
 from spokewise.sources.workspace import materialize, materialize_and_measure
 
 _STATIONS_PER_PARTITION = 100_000
+_MAX_ITERATIONS = 1000
 
 
 @dataclass(frozen=True)
@@ -51,9 +53,11 @@ def _k_means(profiles: DataFrame, stations: int, clusters: int, restarts: int) -
         .withColumn("features", array_to_vector(F.col("profile")))
     )
     # The default block solver fails if the start finds fewer distinct centres than asked for.
-    k_means = KMeans(k=clusters, solver="row", predictionCol="label")
+    k_means = KMeans(k=clusters, solver="row", predictionCol="label", maxIter=_MAX_ITERATIONS)
     runs = (k_means.setSeed(seed).fit(points) for seed in range(restarts))
     best = min(runs, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= _MAX_ITERATIONS:
+        raise ConvergenceError(f"The clusters did not settle in {_MAX_ITERATIONS} steps")
     return best.transform(points).drop("features")
 
 

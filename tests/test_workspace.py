@@ -35,6 +35,18 @@ def test_only_the_tables_made_within_a_block_are_removed_even_if_it_fails(spark)
     assert kept.exists() and not temporary.exists()
 
 
+def test_a_function_that_stores_its_result_leaves_nothing_else(spark):
+    needed = []
+
+    @workspace.stores_result
+    def doubled(rows):
+        staged = workspace.materialize(rows)
+        needed.append(folder_of(staged))
+        return staged.union(staged)
+
+    assert doubled(spark.range(2)).count() == 4 and not needed[0].exists()
+
+
 def test_a_note_that_was_cut_short_counts_as_absent(spark, tmp_path):
     filesystem.write_note(spark, str(tmp_path / "whole.json"), {"number": 1})
     (tmp_path / "short.json").write_text('{"numb')
