@@ -11,6 +11,7 @@ from spokewise.errors import InputError
 from spokewise.functions.clock import LOCAL_ZONE
 from spokewise.functions.geo import SERVICE_AREA, Area
 from spokewise.jobs.full_analysis import run_analysis
+from spokewise.jobs.result_sets import Thresholds
 from spokewise.operators.cleaning import CleaningRules
 from spokewise.operators.weather import DEFAULT_MONTH, WeatherMonth
 from spokewise.plans.catalog import QUERIES
@@ -31,9 +32,14 @@ def _analyse(arguments: argparse.Namespace) -> None:
         arguments.output_dir,
         month=WeatherMonth(arguments.month.year, arguments.month.month, arguments.zone),
         rules=CleaningRules(area=Area(*arguments.area) if arguments.area else SERVICE_AREA),
+        thresholds=Thresholds(arguments.min_station_rides, arguments.min_route_rides),
         file_format=arguments.format,
+        preview_rows=arguments.rows,
+        reconcile=arguments.reconcile,
     )
     analysis.manifest().orderBy("result_set").show(truncate=False)
+    if analysis.accounts is not None:
+        analysis.accounts.orderBy("result_set").show(truncate=False)
 
 
 def _list_queries(_: argparse.Namespace) -> None:
@@ -96,6 +102,17 @@ def _parser() -> argparse.ArgumentParser:
         metavar=("SOUTH", "NORTH", "WEST", "EAST"),
         help="edges in degrees of the area in which clean trips start (default: New York)",
     )
+    for subject, default in ("station", Thresholds.station_rides), ("route", Thresholds.route_rides):
+        analyse.add_argument(
+            f"--min-{subject}-rides",
+            type=int,
+            default=default,
+            help=f"rides that a {subject} needs to be reported (default: %(default)s)",
+        )
+    analyse.add_argument("--rows", type=int, default=10, help="rows of each result set to preview")
+    analyse.add_argument(
+        "--reconcile", action="store_true", help="account for the rides each report leaves out"
+    )
     analyse.add_argument("--format", choices=FORMATS, default="csv")
     analyse.set_defaults(command=_analyse)
 

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.errors import EmptyInputError
-from spokewise.jobs import result_sets
-from spokewise.jobs.result_sets import ResultSet
+from spokewise.jobs import reconciliation, result_sets
+from spokewise.jobs.result_sets import ResultSet, Thresholds
 from spokewise.operators import routes, stations, usage, weather_impact
 from spokewise.operators.cleaning import DEFAULT_RULES, CleaningRules, clean, quality_counts
 from spokewise.operators.features import add_features
@@ -32,6 +32,7 @@ class Analysis:
     busiest_stations: list[Row]
     round_trip_stations: list[Row]
     written: dict[str, DataFrame]
+    accounts: DataFrame | None = None
 
     def manifest(self) -> DataFrame:
         """Per folder, its rows and the sum of its ``total_rides`` if it has that column."""
@@ -51,15 +52,16 @@ class Analysis:
 
 
 def _results(
-    clean_trips: DataFrame, weather: DataFrame, month: WeatherMonth
+    clean_trips: DataFrame, weather: DataFrame, month: WeatherMonth, thresholds: Thresholds
 ) -> dict[ResultSet, DataFrame]:
     rides, sample = add_features(clean_trips), materialize(first_trips(clean_trips))
+    top_routes = routes.most_ridden(rides, thresholds.top_routes, thresholds.route_rides)
     return {
         result_sets.CLEAN_SAMPLE: sample.select(*TRIP_COLUMNS),
         result_sets.FEATURE_SAMPLE: add_features(sample),
         result_sets.HOURLY_USAGE: usage.by_hour_of_day(rides),
-        result_sets.STATION_PROFILE: stations.profile(rides),
-        result_sets.TOP_ROUTES: routes.most_ridden(routes.statistics(rides)),
+        result_sets.STATION_PROFILE: stations.profile(rides, thresholds.station_rides),
+        result_sets.TOP_ROUTES: top_routes,
         result_sets.ROUND_TRIPS: usage.round_trips(rides),
         result_sets.WEATHER: prepare_month(weather, month),
         result_sets.RAIN_IMPACT: weather_impact.of_rain(rides, weather, month),
@@ -88,6 +90,11 @@ def _top_stations(profiles: DataFrame, measure: str) -> list[Row]:
     return top
 
 
+def _preview(folder: str, rows: DataFrame, count: int) -> None:
+    lines = [" | ".join(map(str, cells)) for cells in (rows.columns, *rows.head(count))]
+    logger.info("First rows of %s:\n  %s", folder, "\n  ".join(lines))
+
+
 def run_analysis(
     spark: SparkSession,
     trip_folder: str,
@@ -96,17 +103,25 @@ def run_analysis(
     *,
     month: WeatherMonth = DEFAULT_MONTH,
     rules: CleaningRules = DEFAULT_RULES,
+    thresholds: Thresholds = Thresholds(),
     file_format: str = "csv",
+    preview_rows: int = 0,
+    reconcile: bool = False,
 ) -> Analysis:
     """Write the nine result sets into ``output_dir``, replacing earlier or half-written ones.
 
     The trip files are parsed once; the same pass counts them and stages the clean trips as
     Parquet, from which each result reads only its own columns. Nothing is written to
     ``output_dir`` if there are no trips or the weather file lacks a column.
+
+    The first ``preview_rows`` of each result set are logged. With ``reconcile``, the written
+    reports are checked against the clean trips, and the outcome is returned as ``accounts``.
     """
     weather = read_weather_csv(spark, weather_file)
     counts = Observation()
     trips = read_trip_csv(spark, trip_folder).observe(counts, *quality_counts(rules))
+    logger.info("Reading the trips in %s as %s", trip_folder, trips.schema.simpleString())
+    accounts = None
     with temporary_tables(spark):
         clean_trips = materialize(clean(trips, rules))
         quality = counts.get
@@ -117,12 +132,20 @@ def run_analysis(
             "%(removed_count)d removed (%(percent_removed).2f%%)",
             quality,
         )
-        written = _write_all(spark, _results(clean_trips, weather, month), output_dir, file_format)
-
+        results = _results(clean_trips, weather, month, thresholds)
+        written = _write_all(spark, results, output_dir, file_format)
+        if reconcile:
+            rides = add_features(clean_trips)
+            accounts = reconciliation.reconcile(rides, weather, written, month, thresholds)
+
+    if preview_rows:
+        for folder, rows in written.items():
+            _preview(folder, rows, preview_rows)
     profiles = written[result_sets.STATION_PROFILE.folder]
     return Analysis(
         quality=quality,
         busiest_stations=_top_stations(profiles, "total_rides"),
         round_trip_stations=_top_stations(profiles, "round_trip_ratio"),
         written=written,
+        accounts=accounts,
     )

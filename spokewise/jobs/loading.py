@@ -1,33 +1,46 @@
 """Getting trips into stored tables: file by file, split by quality, or divided by date."""
 
 import logging
+from collections.abc import Callable
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from spokewise.functions.clock import midnight
 from spokewise.operators.cleaning import DEFAULT_RULES, CleaningRules, clean, rejected
-from spokewise.sources.csv_files import stream_trip_csv
+from spokewise.sources.csv_files import read_trip_files, stream_csv_paths
 from spokewise.sources.filesystem import join
+from spokewise.sources.schemas import TRIPS, extended
 from spokewise.sources.tables import read_table, write_partitions, write_table
+from spokewise.streaming.job import BatchLog, StreamJob
 
 logger = logging.getLogger(__name__)
 
 
 def load_new_files(
-    spark: SparkSession, drop_folder: str, output_dir: str, files_per_batch: int = 10_000
+    spark: SparkSession,
+    drop_folder: str,
+    output_dir: str,
+    files_per_batch: int = 10_000,
+    stored_name: Callable[[str], Column] = F.col,
 ) -> DataFrame:
     """Append the trip files not yet loaded to the table ``trips``, and return that table.
 
-    The folder ``progress`` is the lasting record of loaded files. Spark's file sink commits each
-    batch as a whole, so a run that stopped is resumed without loss or doubling.
+    Rows are tagged with what ``stored_name`` makes of the column of their file's name. The folder
+    ``progress`` is the lasting record of loaded files. A batch that is repeated replaces itself,
+    so a run that stopped is resumed without loss or doubling.
     """
-    trips = stream_trip_csv(spark, drop_folder, files_per_batch)
-    table_path = join(output_dir, "trips")
-    writer = trips.writeStream.option("checkpointLocation", join(output_dir, "progress"))
-    writer.trigger(availableNow=True).start(table_path, "parquet").awaitTermination()
-    return spark.read.schema(trips.schema).parquet(table_path)
+    table = BatchLog(spark, join(output_dir, "trips"), extended(TRIPS, file_path=StringType()))
+
+    def load(files: DataFrame, number: int) -> None:
+        if paths := [row.path for row in files.collect()]:
+            trips = read_trip_files(spark, paths)
+            table.append(trips.withColumn("file_path", stored_name("file_path")), number)
+
+    arrivals = stream_csv_paths(spark, drop_folder, files_per_batch)
+    return StreamJob(arrivals, load, table.read, output_dir).catch_up()
 
 
 def summarize_files(loaded: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

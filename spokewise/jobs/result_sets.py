@@ -13,6 +13,15 @@ from spokewise.sources.exports import write_export
 from spokewise.sources.filesystem import join
 
 
+@dataclass(frozen=True)
+class Thresholds:
+    """The rides that a station and a route need to be reported, and how many routes are."""
+
+    station_rides: int = 500
+    route_rides: int = 100
+    top_routes: int = 100
+
+
 @dataclass(frozen=True)
 class ResultSet:
     """A small result that is published as one ordered file in a folder of its own."""

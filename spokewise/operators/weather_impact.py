@@ -6,15 +6,29 @@ A ride without a record drops out and one with several counts several times;
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions import clock
-from spokewise.functions.labels import day_type
+from spokewise.functions import clock, labels
+from spokewise.functions.columns import one_row_each
 from spokewise.functions.numeric import mean_minutes
-from spokewise.operators.weather import DEFAULT_MONTH, WeatherMonth, labelled_records, valid_records
+from spokewise.operators.weather import (
+    DEFAULT_MONTH,
+    WeatherMonth,
+    labelled_records,
+    one_per_hour,
+    valid_records,
+)
 from spokewise.primitives.joins import lookup_join
 
+MISSING = "Missing"
+
+_LABELS = {
+    "temp": labels.temperature_category,
+    "prcp": labels.rain_condition,
+    "wspd": labels.wind_condition,
+}
+
 
 def _around(rides: DataFrame, month: WeatherMonth) -> DataFrame:
     """The rides that could match the month in any time zone, so that scans skip all others."""
@@ -55,7 +69,7 @@ def _impact(
 
 def of_rain(rides: DataFrame, weather: DataFrame, month: WeatherMonth = DEFAULT_MONTH) -> DataFrame:
     """Rides and mean minutes in rainy and dry hours, by day and rider type. Works on streams."""
-    labelled = rides.withColumn("day_type", day_type("is_weekend"))
+    labelled = rides.withColumn("day_type", labels.day_type("is_weekend"))
     keys = ["day_type", "member_casual", "rain_condition"]
     return _impact(labelled, weather, month, "rain_condition", keys)
 
@@ -97,3 +111,39 @@ def match_coverage(
         )
         .fillna(0)
     )
+
+
+def site_agreement(
+    rides: DataFrame, first: DataFrame, second: DataFrame, zone: str = clock.LOCAL_ZONE
+) -> DataFrame:
+    """Per ``measure``, the hours and rides with each pair of labels from two weather sites.
+
+    Every local hour counts that either site has or a ride starts in. A site that lacks the hour
+    labels it :data:`MISSING`. The readings' mean difference is over the hours that have both.
+    """
+    hours = rides.groupBy(clock.clock_hour("started_at").alias("clock_hour")).count()
+    for site, records in {"first": first, "second": second}.items():
+        readings = one_per_hour(records, zone).select("clock_hour", F.struct(*_LABELS).alias(site))
+        hours = hours.join(readings, "clock_hour", "full")
+
+    def label(site: str, measure: str) -> Column:
+        return F.when(F.isnull(site), MISSING).otherwise(_LABELS[measure](F.col(site)[measure]))
+
+    comparisons = (
+        {
+            "measure": F.lit(measure),
+            "first_label": label("first", measure),
+            "second_label": label("second", measure),
+            "difference": F.abs(F.col("first")[measure] - F.col("second")[measure]),
+        }
+        for measure in _LABELS
+    )
+    return (
+        hours.select("count", one_row_each(*comparisons))
+        .groupBy("measure", "first_label", "second_label")
+        .agg(
+            F.count("*").alias("hours"),
+            F.zeroifnull(F.sum("count")).alias("total_rides"),
+            F.avg("difference").alias("mean_abs_difference"),
+        )
+    )

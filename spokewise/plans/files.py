@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from spokewise.jobs import loading
 from spokewise.jobs.full_analysis import run_analysis
+from spokewise.jobs.result_sets import Thresholds
+from spokewise.operators import weather_impact
 from spokewise.operators.inspection import audit_trip_lines
 from spokewise.plans import sql
-from spokewise.plans.inputs import output_folder
+from spokewise.plans.inputs import output_folder, read_rides, read_weather
 from spokewise.sources import csv_files, line_archive
 from spokewise.sources.filesystem import join
 from spokewise.sources.schemas import TRIP_COLUMNS, WEATHER
@@ -28,13 +30,25 @@ _CELLS = """list_transform(
 
 _IS_INPUT = "file_path NOT LIKE '%/%' AND file_path LIKE '%.csv'"
 
+_READABLE = {
+    "timestamp": r"\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?",
+    "double": r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?",
+    "int": r"[+-]?\d+",
+}
+
+
+def _cell(position: int | str, kind: str) -> str:
+    cell = f"cells[{position}]"
+    return f"try_cast(if(regexp_full_match({cell}, '{_READABLE[kind]}'), {cell}, NULL) AS {kind})"
+
+
 _LOADED_TRIPS = f"""(
     SELECT file_path, cells[1] AS ride_id, cells[2] AS rideable_type,
-        try_cast(cells[3] AS TIMESTAMP) AS started_at, try_cast(cells[4] AS TIMESTAMP) AS ended_at,
+        {_cell(3, "timestamp")} AS started_at, {_cell(4, "timestamp")} AS ended_at,
         cells[5] AS start_station_name, cells[6] AS start_station_id,
         cells[7] AS end_station_name, cells[8] AS end_station_id,
-        try_cast(cells[9] AS DOUBLE) AS start_lat, try_cast(cells[10] AS DOUBLE) AS start_lng,
-        try_cast(cells[11] AS DOUBLE) AS end_lat, try_cast(cells[12] AS DOUBLE) AS end_lng,
+        {_cell(9, "double")} AS start_lat, {_cell(10, "double")} AS start_lng,
+        {_cell(11, "double")} AS end_lat, {_cell(12, "double")} AS end_lng,
         cells[13] AS member_casual
     FROM (SELECT *, {_CELLS} AS cells FROM trip_lines)
     WHERE {_IS_INPUT} AND line_no <> 1 AND line_text <> '')"""
@@ -56,8 +70,8 @@ def weather_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _WEATHER_CELLS = ", ".join(
-    f"try_cast(cells[list_position(header, '{field.name}')] AS {field.dataType.simpleString()})"
-    f" AS {field.name}"
+    _cell(f"list_position(header, '{field.name}')", field.dataType.simpleString())
+    + f" AS {field.name}"
     for field in WEATHER
 )
 
@@ -108,6 +122,95 @@ FULL_ANALYSIS_RUN_SQL = sql.with_views(
 )
 
 
+def report_reconciliation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Analyse with a small system's thresholds, and account for the rides each report leaves out."""
+    archives = _trip_lines(spark, data_dir), _weather_lines(spark, data_dir)
+    analysis = run_analysis(
+        spark,
+        *line_archive.restore_together(*archives),
+        output_folder(spark, output_dir),
+        thresholds=Thresholds(station_rides=50, route_rides=10),
+        preview_rows=5,
+        reconcile=True,
+    )
+    return analysis.accounts
+
+
+REPORT_RECONCILIATION_SQL = sql.with_views(
+    """
+    WITH matches AS (
+        SELECT (SELECT count(*) FROM records WHERE in_october AND local_hour = rides.local_hour) AS n
+        FROM rides),
+    entries(result_set, fate, n) AS (
+        SELECT 'hourly_usage_analysis', 'reported', count(*)
+        FROM rides GROUP BY day_type, member_casual, start_hour
+        UNION ALL
+        SELECT 'round_trip_analysis', 'reported', count(*)
+        FROM rides GROUP BY member_casual, rideable_type
+        UNION ALL
+        SELECT 'station_profile_analysis', if(count(*) < 50, 'below', 'reported'), count(*)
+        FROM rides GROUP BY start_station_name
+        UNION ALL
+        SELECT 'route_analysis', CASE WHEN route ISNULL THEN 'unnamed' WHEN n < 10 THEN 'below'
+            WHEN row_number() OVER (ORDER BY route ISNULL, n DESC) > 100 THEN 'beyond'
+            ELSE 'reported' END, n
+        FROM (
+            SELECT start_station_name || end_station_name AS route, count(*) AS n
+            FROM rides GROUP BY start_station_name, end_station_name)
+        UNION ALL
+        SELECT 'rain_impact_analysis', 'reported', count(*)
+        FROM october_pairs GROUP BY day_type, member_casual, rain_condition
+        UNION ALL
+        SELECT 'temperature_analysis', 'reported', count(*)
+        FROM october_pairs GROUP BY temp_category, member_casual
+        UNION ALL
+        SELECT unnest(['rain_impact_analysis', 'temperature_analysis']),
+            if(n = 0, 'no_weather', 'recounted'), abs(n - 1)
+        FROM matches)
+    SELECT result_set, (SELECT count(*) FROM rides) AS clean_rides,
+        sum(if(fate = 'unnamed', n, 0))::BIGINT AS unnamed_rides,
+        sum(if(fate = 'below', n, 0))::BIGINT AS below_threshold_rides,
+        sum(if(fate = 'beyond', n, 0))::BIGINT AS beyond_top_rides,
+        sum(if(fate = 'no_weather', n, 0))::BIGINT AS no_weather_rides,
+        sum(if(fate = 'recounted', n, 0))::BIGINT AS recounted_rides,
+        count(*) FILTER (fate = 'reported') AS row_count,
+        sum(if(fate = 'reported', n, 0))::BIGINT AS reported_rides
+    FROM (
+        SELECT unnest(['hourly_usage', 'round_trip', 'station_profile', 'route', 'rain_impact',
+            'temperature']) || '_analysis' AS result_set)
+    LEFT JOIN entries USING (result_set) GROUP BY result_set""",
+    trips=_LOADED_TRIPS,
+    weather=f"({WEATHER_CSV_LOAD_SQL})",
+)
+
+
+def weather_site_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours and rides that the weather file's site would label otherwise than the usual one."""
+    sites = read_weather(spark, data_dir), weather_csv_load(spark, data_dir)
+    return weather_impact.site_agreement(read_rides(spark, data_dir), *sites)
+
+
+_LABELLED_HOURS = """
+    SELECT local_hour, [temp, prcp, wspd] AS readings,
+        [temp_category, rain_condition, wind_condition] AS labels
+    FROM weather_hours"""
+
+WEATHER_SITE_AGREEMENT_SQL = f"""
+    SELECT measure, coalesce(one.labels[place], 'Missing') AS first_label,
+        coalesce(other.labels[place], 'Missing') AS second_label, count(*) AS hours,
+        coalesce(sum(starts), 0)::BIGINT AS total_rides,
+        avg(abs(one.readings[place] - other.readings[place])) AS mean_abs_difference
+    FROM ({sql.with_views(_LABELLED_HOURS)}) AS one
+    FULL JOIN ({sql.with_views(_LABELLED_HOURS, weather=f"({WEATHER_CSV_LOAD_SQL})")}) AS other
+        USING (local_hour)
+    FULL JOIN ({sql.with_views("SELECT local_hour, count(*) AS starts FROM rides GROUP BY 1")})
+        USING (local_hour),
+        (VALUES (1, 'temp'), (2, 'prcp'), (3, 'wspd')) AS measures(place, measure)
+    GROUP BY ALL"""
+
+
 def trip_csv_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every file of the drop folder, and quarantine its malformed lines."""
     files, malformed = audit_trip_lines(_trip_lines(spark, data_dir))
@@ -115,7 +218,7 @@ def trip_csv_audit(spark: SparkSession, data_dir: str, output_dir: str | None =
     return files
 
 
-TRIP_CSV_AUDIT_SQL = rf"""
+TRIP_CSV_AUDIT_SQL = f"""
     SELECT file_path, {_IS_INPUT} AS is_input,
         count(*) FILTER (line_no = 1 AND cells = {list(TRIP_COLUMNS)}) > 0 AS header_ok,
         count(*) FILTER (is_data) AS data_lines,
@@ -125,10 +228,10 @@ TRIP_CSV_AUDIT_SQL = rf"""
     FROM (
         SELECT *, line_no <> 1 AND line_text <> '' AS is_data,
             list_filter(cells[3:4], lambda cell: cell IS NOT NULL AND (
-                try_cast(cell AS TIMESTAMP) IS NULL OR NOT regexp_full_match(
-                    cell, '\d{{4}}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?'))) AS bad_times,
+                try_cast(cell AS TIMESTAMP) IS NULL
+                OR NOT regexp_full_match(cell, '{_READABLE["timestamp"]}'))) AS bad_times,
             list_filter(cells[9:12], lambda cell: NOT regexp_full_match(
-                cell, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')) AS bad_numbers
+                cell, '{_READABLE["double"]}')) AS bad_numbers
         FROM (SELECT *, {_CELLS} AS cells FROM trip_lines))
     GROUP BY ALL"""
 
@@ -143,12 +246,14 @@ def incremental_file_load(
     folder = output_folder(spark, output_dir)
     drop_folder = join(folder, "drop")
     volumes = line_archive.write_volumes(_trip_lines(spark, data_dir))
-    middle = len(volumes) // 2
-    for delivery in (volumes[:middle], volumes[middle:]):
-        line_archive.deliver(spark, delivery, drop_folder)
-        loaded = loading.load_new_files(spark, drop_folder, folder)
-    archived_name = line_archive.archived_name("file_path")
-    return loading.summarize_files(loaded.withColumn("file_path", archived_name))
+    files = sorted({volume.file_path for volume in volumes})
+    for delivery in (set(files[0::2]), set(files[1::2])):
+        arrived = [volume for volume in volumes if volume.file_path in delivery]
+        line_archive.deliver(spark, arrived, drop_folder)
+        loaded = loading.load_new_files(
+            spark, drop_folder, folder, stored_name=line_archive.archived_name
+        )
+    return loading.summarize_files(loaded)
 
 
 INCREMENTAL_FILE_LOAD_SQL = f"""

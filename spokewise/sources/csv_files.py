@@ -1,45 +1,95 @@
 """Trip and weather CSV files as they are delivered.
 
 Reading is forgiving: an empty, missing or unreadable cell becomes null, extra cells are ignored,
-and the line's other cells stay. Cleaning decides later what a null means.
+and the line's other cells stay. Cleaning decides later what a null means. A cell is readable by the
+same patterns that the audit of a drop folder uses.
 """
 
 import csv
 import logging
+import posixpath
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
-from spokewise.errors import EmptyInputError, MissingColumnError
+from spokewise.errors import EmptyInputError, InputError, MissingColumnError
+from spokewise.functions.text import typed_cell
 from spokewise.sources import filesystem, schemas
 
 logger = logging.getLogger(__name__)
 
-_DIALECT = {"header": True, "escape": '"', "mode": "PERMISSIVE", "maxColumns": 1_000_000}
+# The parser allots its cells beforehand, and fails on a line with more than maxColumns.
+_DIALECT = {"escape": '"', "mode": "PERMISSIVE", "maxColumns": 1_000_000}
+_TRIP_CELLS = schemas.schema_of(**dict.fromkeys(schemas.TRIP_COLUMNS, StringType()))
+_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
+# Spark's CSV reader passes over lines that hold nothing but these.
+_BLANKS = "".join(map(chr, range(ord(" ") + 1)))
 
 
-def _trip_files(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str
-) -> DataFrame:
-    """The rows of the ``*.csv`` files directly in ``folder``, with cells taken by position."""
+def _is_blank() -> Column:
+    return F.ltrim("value", F.lit(_BLANKS)) == ""
+
+
+def _typed(schema: StructType) -> list[Column]:
+    return [typed_cell(F.col(field.name), field.dataType).alias(field.name) for field in schema]
+
+
+def _trips_with_file(cells: DataFrame) -> DataFrame:
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return cells.select(*_typed(schemas.TRIPS), name.alias("file_path"))
+
+
+def _csv_files_in(
+    spark: SparkSession, folder: str
+) -> Callable[[DataFrameReader | DataStreamReader], DataFrame]:
+    """A function that applies a reader to the ``*.csv`` files directly in ``folder``."""
     filesystem.require(spark, folder)
+    if hidden := filesystem.matching(spark, folder, "[_.]*.csv"):
+        name = posixpath.basename(hidden[0])
+        raise InputError(f"Rename {name} in {folder}: Spark skips names that begin with _ or .")
     # A recursive lookup keeps subfolders such as year=2023 from being taken for partitions. The
     # test of the path then drops their files from the listing, so that they are never opened.
-    rows = (
-        reader.schema(schemas.TRIPS)
-        .options(pathGlobFilter="*.csv", recursiveFileLookup=True, **_DIALECT)
-        .csv(filesystem.literal(folder))
-    )
     names = filesystem.depth(spark, folder) + 1
-    directly_in_folder = rf"^[^/]*(//[^/]*)?+(/[^/]+){{{names}}}$"
-    return rows.where(F.col("_metadata.file_path").rlike(directly_in_folder))
+    is_direct = F.col("_metadata.file_path").rlike(rf"^[^/]*(//[^/]*)?+(/[^/]+){{{names}}}$")
+    options = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
+    return lambda reader: reader.load(filesystem.literal(folder), **options).where(is_direct)
+
+
+def _after_first_line(spark: SparkSession, load: Callable[[DataFrameReader], DataFrame]) -> DataFrame:
+    """The trips of some files, with cells taken by position and their ``file_path``.
+
+    Spark takes the first line that is not blank for the header. Files whose line 1 is blank are
+    found by a look at their first block, and read as having no header so that no ride is lost.
+    """
+    path = F.col("_metadata.file_path")
+    beginnings = (
+        load(spark.read.format("text"))
+        .where(F.col("_metadata.file_block_start") == 0)
+        .select(path, F.monotonically_increasing_id().alias("line"), _is_blank().alias("is_blank"))
+        .groupBy("file_path")
+        .agg(F.min_by("is_blank", "line").alias("is_blank"))
+    )
+    headless = [row.file_path for row in beginnings.where("is_blank").collect()]
+
+    def trips(header: bool, files: Column) -> DataFrame:
+        reader = spark.read.format("csv").schema(_TRIP_CELLS).options(header=header, **_DIALECT)
+        return _trips_with_file(load(reader).where(files))
+
+    regular = trips(True, ~path.isin(headless))
+    return regular.union(trips(False, path.isin(headless))) if headless else regular
+
+
+def read_trip_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The trips in the given files, with their file's name as ``file_path``."""
+    return _after_first_line(spark, lambda reader: reader.load([*map(filesystem.literal, paths)]))
 
 
 def read_trip_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """The trips in the ``*.csv`` files directly in ``folder``. Nothing is read yet."""
-    return _trip_files(spark, spark.read, folder).select(*schemas.TRIP_COLUMNS)
+    """The trips in the ``*.csv`` files directly in ``folder``; line 1 of each is skipped."""
+    return _after_first_line(spark, _csv_files_in(spark, folder)).drop("file_path")
 
 
 def load_trip_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,28 +102,44 @@ def load_trip_csv(spark: SparkSession, folder: str) -> DataFrame:
     return trips
 
 
+def _arrivals(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": filesystem.ANY_FILE_AGE}
+    return spark.readStream.options(**options)
+
+
+def stream_csv_paths(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """A stream of the ``path`` of each ``*.csv`` file that arrives directly in ``folder``."""
+    reader = _arrivals(spark, files_per_batch).format("binaryFile").schema(_FILE_LISTING)
+    return _csv_files_in(spark, folder)(reader).select("path")
+
+
 def stream_trip_csv(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """A stream of the trips that arrive in ``folder``, with their file's name as ``file_path``."""
-    reader = spark.readStream.options(
-        maxFilesPerTrigger=files_per_batch, maxFileAge=filesystem.ANY_FILE_AGE
-    )
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return _trip_files(spark, reader, folder).select(*schemas.TRIP_COLUMNS, name.alias("file_path"))
+    """A stream of the trips that arrive in ``folder``, with their file's name as ``file_path``.
+
+    A stream cannot look at a file beforehand. It skips the lines that begin like a header instead
+    of line 1, which leaves any other header for cleaning to remove and never loses a ride.
+    """
+    reader = _arrivals(spark, files_per_batch).format("csv").schema(_TRIP_CELLS).options(**_DIALECT)
+    cells = _csv_files_in(spark, folder)(reader)
+    return _trips_with_file(cells.where(~F.col("ride_id").eqNullSafe("ride_id")))
 
 
 def read_weather_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The hourly records of a weather file, its columns found by their exact names.
+    """One record for each non-empty line of a weather file, its columns found by their exact names.
 
     ``path`` may also be a folder of files that share one header.
     """
     filesystem.require(spark, path)
-    first_line = spark.read.text(filesystem.literal(path)).head()
+    lines = spark.read.text(filesystem.literal(path))
+    first_line = lines.head()
     header = next(csv.reader([first_line.value])) if first_line else []
     if missing := [name for name in schemas.WEATHER.names if name not in header]:
         raise MissingColumnError(f"The weather file {path} has no column {', '.join(missing)}")
 
-    fields = [StructField(f"unused_{position}", StringType()) for position in range(len(header))]
-    for field in schemas.WEATHER:
-        fields[header.index(field.name)] = field
-    reader = spark.read.schema(StructType(fields)).options(**_DIALECT)
-    return reader.csv(filesystem.literal(path)).select(*schemas.WEATHER.names)
+    names = [f"unused_{position}" for position in range(len(header))]
+    for name in schemas.WEATHER.names:
+        names[header.index(name)] = name
+    reader = spark.read.schema(schemas.schema_of(**dict.fromkeys(names, StringType())))
+    cells = reader.csv(filesystem.literal(path), header=True, **_DIALECT)
+    blank = lines.where((F.col("value") != "") & _is_blank()).drop("value")
+    return cells.select(_typed(schemas.WEATHER)).unionByName(blank, allowMissingColumns=True)

@@ -12,24 +12,24 @@ from dataclasses import dataclass
 from functools import reduce
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.functions.columns import ColumnOrName
 from spokewise.sources import filesystem
-from spokewise.sources.workspace import materialize, new_folder
+from spokewise.sources.workspace import new_folder
 
 LINES_PER_VOLUME = 1_000_000
 
 _PARALLEL_MOVES = 16
-# CSV readers skip blank lines before the header, so a blank line 1 would cost a line of data.
-_STAND_IN_HEADER = "no header"
 
 
 @dataclass(frozen=True)
 class Volume:
-    """A restored file that waits at ``source`` to be delivered under the relative path ``name``."""
+    """A part of the archived ``file_path`` that waits at ``source`` to be delivered as ``name``."""
 
+    file_path: str
     source: str
     name: str
 
@@ -55,35 +55,34 @@ def write_volumes(lines: DataFrame, lines_per_volume: int = LINES_PER_VOLUME) ->
     spark = lines.sparkSession
     is_header = F.col("line_no") == 1
     numbered = lines.withColumn("volume", F.floor((F.col("line_no") - 1) / lines_per_volume))
-    key = F.sha2(F.concat_ws("/", "volume", "file_path"), 256).alias("key")
-
-    own_header = F.when(is_header & (F.trim("line_text") != ""), F.col("line_text"))
-    headers = materialize(
-        numbered.select("file_path", "volume", own_header.alias("header"))
+    headers = (
+        numbered.select("file_path", "volume", F.when(is_header, F.col("line_text")).alias("header"))
         .distinct()
         .groupBy("file_path")
-        .agg(
-            F.coalesce(F.max("header"), F.lit(_STAND_IN_HEADER)).alias("line_text"),
-            F.collect_set("volume").alias("volume"),
-        )
-        .withColumns({"volume": F.explode("volume"), "line_no": F.lit(1)})
+        .agg(F.max("header").alias("header"), F.collect_set("volume").alias("volumes"))
+        .selectExpr("file_path", "explode(volumes) volume", "coalesce(header, '') line_text")
+        .toArrow()
     )
-    listing = headers.select(key, "file_path", "volume").collect()
-    names = {f"key={row.key}": _volume_name(row.file_path, row.volume) for row in listing}
+    keys = pa.array(range(len(headers)), pa.int32())
+    listing = spark.createDataFrame(headers.append_column("key", keys))
+    keyed = numbered.join(F.broadcast(listing.drop("line_text")), ["file_path", "volume"])
 
     staging = new_folder(spark, "volumes")
     (
-        headers.unionByName(numbered.where(~is_header))
-        .select(key, "line_no", "line_text")
-        .repartition(max(len(names), 1), "key")
+        listing.withColumn("line_no", F.lit(1))
+        .unionByName(keyed.where(~is_header))
+        .select("key", "line_no", "line_text")
+        .repartitionById(max(len(headers), 1), "key")
         .sortWithinPartitions("key", "line_no")
         .drop("line_no")
         .write.options(maxRecordsPerFile=0, compression="none")
         .partitionBy("key")
         .text(staging)
     )
-    sources = filesystem.matching(spark, staging, "key=*/part-*")
-    volumes = (Volume(source, names[source.split("/")[-2]]) for source in sources)
+    named, volumes = headers.drop_columns("line_text").to_pylist(), []
+    for source in filesystem.matching(spark, staging, "key=*/part-*"):
+        entry = named[int(source.split("/")[-2].removeprefix("key="))]
+        volumes.append(Volume(entry["file_path"], source, _volume_name(**entry)))
     return sorted(volumes, key=lambda volume: volume.name)
 
 

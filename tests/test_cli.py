@@ -32,6 +32,19 @@ def test_a_result_is_saved_but_never_over_an_existing_folder(spark, odd_tables,
     assert spark.read.parquet(path).select("rides_per_day").count() > 0
 
 
+def test_the_analysis_takes_thresholds_and_previews_and_reconciles_its_reports(
+    delivered_files, tmp_path, capsys, caplog
+):
+    trips, weather = delivered_files
+    paths = ["--trips", trips, "--weather", weather, "--output-dir", str(tmp_path)]
+    thresholds = ["--min-station-rides", "501", "--min-route-rides", "601"]
+    assert cli.main(["analyse", *paths, *thresholds, "--reconcile"]) == 0
+    accounts = capsys.readouterr().out.replace(" ", "")
+    assert "|station_profile_analysis|1100|0|500|0|0|0|1|600|" in accounts
+    assert "|route_analysis|1100|0|1100|0|0|0|0|0|" in accounts
+    assert "struct<ride_id:string" in caplog.text and "B Street | 600 | 1.0 | 0.0" in caplog.text
+
+
 def test_the_analysis_can_publish_json_for_another_month(delivered_files, tmp_path):
     trips, weather = delivered_files
     paths = ["--trips", trips, "--weather", weather, "--output-dir", str(tmp_path)]

@@ -13,6 +13,7 @@ from spokewise.operators.inspection import audit_trip_lines
 from spokewise.sources import csv_files, line_archive, schemas
 from spokewise.sources.exports import FORMATS, write_export
 from spokewise.sources.tables import write_partitions
+from spokewise.streaming import ingest
 from tests.made_up import (
     TRIP_HEADER,
     bag,
@@ -56,6 +57,52 @@ def test_a_bad_cell_becomes_null_and_the_rest_of_its_line_stays(spark, tmp_path)
     ]
 
 
+def test_the_loader_reads_no_cell_that_the_audit_calls_bad(spark, tmp_path):
+    # Deliberately corrupted cells, made up for the test.
+    spoiled = {"start_lat": "40.7d", "start_lng": "-74.0f", "end_lat": "NaN", "ended_at": "2024-10-02"}
+    lines = [TRIP_HEADER, *(csv_line(trip(**{name: cell}).values()) for name, cell in spoiled.items())]
+    write_lines(tmp_path / "rides.csv", lines)
+    expected = frame(spark, [trip(**{name: None}) for name in spoiled])
+    assert bag(csv_files.read_trip_csv(spark, str(tmp_path))) == bag(expected)
+    archive = [("rides.csv", *line) for line in enumerate(lines, start=1)]
+    files, _ = audit_trip_lines(frame(spark, archive, schemas.TRIP_LINES))
+    assert listed(files, "bad_value_lines") == [len(spoiled)]
+
+
+def test_a_blank_first_line_costs_no_ride(spark, tmp_path):
+    drop = tmp_path / "drop"
+    for name, first_line in {"a": TRIP_HEADER, "b c": "", "d": " \t"}.items():
+        write_lines(drop / f"{name}.csv", [first_line, csv_line(trip(ride_id=name).values()), ""])
+    arriving = csv_files.stream_trip_csv(spark, str(drop), files_per_batch=10)
+    for trips in (
+        csv_files.read_trip_csv(spark, str(drop)),
+        loading.load_new_files(spark, str(drop), str(tmp_path / "loaded")),
+        ingest.drop_redelivered_trips(arriving, str(tmp_path / "streamed")).catch_up(),
+    ):
+        assert listed(trips, "ride_id") == ["a", "b c", "d"]
+
+
+@pytest.mark.parametrize("name", ["_x.csv", ".x.csv"])
+def test_a_file_that_spark_would_pass_over_is_refused(spark, tmp_path, name):
+    write_trip_file(tmp_path / name, [trip()])
+    with pytest.raises(InputError, match=f"Rename {name}"):
+        csv_files.read_trip_csv(spark, str(tmp_path))
+
+
+def test_unreadable_weather_cells_and_white_space_lines_are_null(spark, tmp_path):
+    # Deliberately corrupted lines, made up for the test.
+    lines = ["year,month,day,hour,temp,prcp,wspd", "2024,10,1.5,3,12f,1d,-.5e1", "", " \t", " "]
+    records = csv_files.read_weather_csv(spark, write_lines(tmp_path / "site.csv", lines))
+    assert listed(records) == [(None,) * 7, (None,) * 7, (2024, 10, None, 3, None, None, -5.0)]
+
+
+def test_the_volumes_of_a_file_are_stored_under_its_own_name(spark, tmp_path):
+    lines = [("_a b.csv", number, "R1") for number in range(1, 8)]
+    folder = line_archive.restore_files(frame(spark, lines, schemas.TRIP_LINES), lines_per_volume=3)
+    loading.load_new_files(spark, folder, str(tmp_path), stored_name=line_archive.archived_name)
+    assert listed(spark.read.parquet(str(tmp_path / "trips")), "file_path") == ["_a b.csv"] * 6
+
+
 def test_cells_are_taken_by_position_whatever_the_header_says(spark, tmp_path):
     header = csv_line(reversed(schemas.TRIP_COLUMNS))
     write_lines(tmp_path / "rides.csv", [header, csv_line(trip().values())])

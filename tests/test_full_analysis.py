@@ -5,11 +5,15 @@ from pathlib import Path
 
 import pytest
 
-from spokewise.errors import EmptyInputError, MissingColumnError
+from spokewise.errors import EmptyInputError, IntegrityError, MissingColumnError
 from spokewise.functions.labels import TEMPERATURE_LABELS
 from spokewise.jobs.full_analysis import run_analysis
+from spokewise.jobs.reconciliation import reconcile
+from spokewise.jobs.result_sets import Thresholds
+from spokewise.operators import usage
+from spokewise.operators.weather import DEFAULT_MONTH
 from spokewise.sources import schemas
-from tests.made_up import later, listed, write_lines, write_trip_file
+from tests.made_up import frame, later, listed, rides_of, trip, write_lines, write_trip_file
 
 
 @pytest.fixture(scope="module")
@@ -98,3 +102,10 @@ def test_nothing_is_written_without_usable_weather(spark, delivered_files, tmp_p
     with pytest.raises(MissingColumnError):
         run_analysis(spark, delivered_files[0], weather_file, str(tmp_path / "results"))
     assert not (tmp_path / "results").exists()
+
+
+def test_a_report_that_lost_a_ride_does_not_balance(spark):
+    written = {"hourly_usage_analysis": usage.by_hour_of_day(rides_of(spark, [trip()]))}
+    rides, weather = rides_of(spark, [trip()] * 2), frame(spark, [], schemas.WEATHER)
+    with pytest.raises(IntegrityError, match="hourly_usage_analysis should report 2 rides"):
+        reconcile(rides, weather, written, DEFAULT_MONTH, Thresholds())
