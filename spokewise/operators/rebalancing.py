@@ -1,20 +1,24 @@
 """Overnight moves that take bikes back from the stations that gained to those that lost them.
 
-Stations are first evened out within small map cells, and what is left over within larger and
-larger ones. Within a cell, the spare bikes and the missing ones are each numbered through, and
-equal numbers are matched. That needs no list of station pairs, and gives fewer moves than stations.
+The closest pair of a station with spare bikes and one that lacks some is always served first. Rides
+are reduced to one row per station and date, and each date is planned on its own by following nearest
+neighbours until two stations are each other's. That needs no list of station pairs.
 """
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions.geo import haversine_km, map_cell
+from spokewise.functions.geo import EARTH_RADIUS_KM
 from spokewise.operators import stations
 from spokewise.operators.features import station_events
-from spokewise.sources.workspace import materialize
+
+_MOVES = "flow_date date, from_station_id string, to_station_id string, bikes long, chord double"
+# Longer than any chord of the unit sphere, so that stations without a position are served last.
+_UNKNOWN_CHORD = 3.0
 
 
 def daily_surplus(rides: DataFrame) -> DataFrame:
@@ -28,47 +32,37 @@ def daily_surplus(rides: DataFrame) -> DataFrame:
     )
 
 
-def _match_within(surpluses: DataFrame, cell: Sequence[Column]) -> DataFrame:
-    """Each station with the ``surplus`` it keeps, and the move that ends at its last bike."""
-    surplus, last = F.col("surplus"), F.col("last_number")
-    spare, missing = F.greatest(surplus, F.lit(0)), F.greatest(-surplus, F.lit(0))
-    group = Window.partitionBy("flow_date", *cell)
-    by_id, downwards = group.orderBy("station_id"), group.orderBy(last.desc())
-    numbered = F.when(surplus > 0, F.sum(spare).over(by_id)).otherwise(F.sum(missing).over(by_id))
-
-    def holder(is_on_side: Column) -> Column:
-        return F.min(F.when(is_on_side, F.struct("station_id", "lat", "lng"))).over(downwards)
-
-    matched = F.least(F.sum(spare).over(group), F.sum(missing).over(group))
-    beyond = F.greatest(last - matched, F.lit(0))
-    return surpluses.withColumn("last_number", numbered).select(
-        *surpluses.drop("surplus").columns,
-        (F.least(spare, beyond) - F.least(missing, beyond)).alias("surplus"),
-        holder(surplus > 0).alias("giver"),
-        holder(surplus < 0).alias("taker"),
-        (last - F.lead(last, default=0).over(downwards)).alias("bikes"),
-    )
-
-
-def moves(surpluses: DataFrame, cells_per_degree: Sequence[int] = (128, 32, 8)) -> DataFrame:
-    """The bikes to take from one station to another after each date.
+def moves(surpluses: DataFrame) -> DataFrame:
+    """The bikes to take from one station to another after each date; ties go to the lower ids.
 
     Bikes that are under way at midnight leave a day's gains and losses unequal; that difference
     stays where it is. ``distance_km`` is null if a station has no known position.
     """
-    grids = [[map_cell("lat", cells), map_cell("lng", cells)] for cells in cells_per_degree]
-    levels = []
-    for cell in [*grids, []]:
-        levels.append(materialize(_match_within(surpluses, cell)))
-        surpluses = levels[-1].where(F.col("surplus") != 0).select(*surpluses.columns)
-    return (
-        reduce(DataFrame.union, levels)
-        .where(F.isnotnull("giver") & F.isnotnull("taker") & (F.col("bikes") > 0))
-        .select(
-            "flow_date",
-            F.col("giver.station_id").alias("from_station_id"),
-            F.col("taker.station_id").alias("to_station_id"),
-            "bikes",
-            haversine_km("giver.lat", "giver.lng", "taker.lat", "taker.lng").alias("distance_km"),
-        )
-    )
+
+    def nearest_first(day: pd.DataFrame) -> Iterator[tuple]:
+        lat, lng = np.radians(day[["lat", "lng"]].to_numpy(float)).T
+        points = np.array([np.cos(lat) * np.cos(lng), np.cos(lat) * np.sin(lng), np.sin(lat)])
+        ids, surplus, chain = day["station_id"].tolist(), day["surplus"].to_numpy(copy=True), []
+        while surplus.max() > 0 > surplus.min():
+            chain = chain or [surplus.argmax()]
+            here = chain[-1]
+            others = np.flatnonzero(np.sign(surplus) == -np.sign(surplus[here]))
+            chords = np.linalg.norm(points[:, others] - points[:, [here]], axis=0)
+            chords = np.fmin(chords, _UNKNOWN_CHORD)
+            nearest = others[chords.argmin()]
+            if chain[-2:-1] != [nearest]:
+                chain.append(nearest)
+                continue
+            giver, taker = (here, nearest) if surplus[here] > 0 else (nearest, here)
+            bikes = min(surplus[giver], -surplus[taker])
+            surplus[[giver, taker]] += [-bikes, bikes]
+            del chain[-2:]
+            yield ids[giver], ids[taker], bikes, chords.min()
+
+    def plan(date: tuple, day: pd.DataFrame) -> pd.DataFrame:
+        planned = nearest_first(day.sort_values("station_id"))
+        return pd.DataFrame([(*date, *move) for move in planned])
+
+    distance = F.asin(F.nullif("chord", F.lit(_UNKNOWN_CHORD)) / 2) * (2 * EARTH_RADIUS_KM)
+    planned = surpluses.groupBy("flow_date").applyInPandas(plan, _MOVES)
+    return planned.withColumn("distance_km", F.round(distance, 3)).drop("chord")

@@ -185,7 +185,7 @@ def busiest_window(rides: DataFrame, window_minutes: int = 60) -> DataFrame:
     )
 
 
-def _gaps(rides: DataFrame) -> DataFrame:
+def gaps(rides: DataFrame) -> DataFrame:
     """The length and ``end`` of each ``gap`` between two seconds with events at a station.
 
     A station's minute is reduced to one number before the shuffle, with a bit for each second
@@ -202,13 +202,14 @@ def _gaps(rides: DataFrame) -> DataFrame:
     event_second = F.pmod(clock.clock_second("event_time"), clock.MINUTE)
     in_earlier_minute = F.lag(latest(active)).over(Window.partitionBy("station_id").orderBy(minute))
     in_same_minute = latest(active.bitwiseAND(bit(second) - 1))
+    first_second = F.bit_count(active.bitwiseAND(-active) - 1)
     end = minute * clock.MINUTE + second
     return (
         station_events(rides)
         .groupBy("station_id", clock.clock_slice("event_time", clock.MINUTE).alias("minute"))
         .agg(F.bit_or(bit(event_second)).alias("active"))
         .withColumn("earlier", in_earlier_minute)
-        .withColumn("second", F.explode(F.sequence(F.lit(0), F.lit(clock.MINUTE - 1))))
+        .withColumn("second", F.explode(F.sequence(first_second, F.length(F.bin(active)) - 1)))
         .where(F.bit_get(active, second) == 1)
         .withColumns({"end": end, "gap": end - F.coalesce(in_same_minute, "earlier")})
         .where(F.isnotnull("gap"))
@@ -220,7 +221,7 @@ def idle_gaps(rides: DataFrame) -> DataFrame:
     longest, longest_end = F.max("gap"), F.max_by("first_end", "gap")
     day_long = F.when(F.col("gap") >= clock.DAY, F.col("frequency")).otherwise(0)
     return (
-        ranked_histogram(_gaps(rides), ["station_id"], "gap", F.min("end").alias("first_end"))
+        ranked_histogram(gaps(rides), ["station_id"], "gap", F.min("end").alias("first_end"))
         .groupBy("station_id")
         .agg(
             longest.alias("longest_gap_seconds"),

@@ -48,7 +48,7 @@ def station_id_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.resolve_station_ids(read_rides(spark, data_dir))
 
 
-STATION_ID_RESOLUTION_SQL = sql.with_views(f"""
+RESOLVED_STATION_IDS = f"""
     WITH named AS (
         SELECT DISTINCT station_id AS node, lat, lng,
             trim(lower(nfc_normalize(start_station_name)), ' ') AS name
@@ -58,7 +58,9 @@ STATION_ID_RESOLUTION_SQL = sql.with_views(f"""
         FROM named AS here JOIN named AS there USING (name)
         WHERE name <> '' AND {_APART_KM} <= 0.1)
     SELECT node AS station_id, component AS place_id, size AS place_size
-    FROM {sql.components("named", "links")}""")
+    FROM {sql.components("named", "links")}"""
+
+STATION_ID_RESOLUTION_SQL = sql.with_views(RESOLVED_STATION_IDS)
 
 
 def undocked_nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.jobs import result_sets
-from spokewise.operators import rebalancing, station_activity, station_trends, stations
-from spokewise.plans import sql
+from spokewise.operators import (
+    rebalancing,
+    station_activity,
+    station_capacity,
+    station_trends,
+    stations,
+)
+from spokewise.plans import places, sql
 from spokewise.plans.inputs import output_folder, read_rides
 from spokewise.sources.filesystem import join
 from spokewise.sources.tables import write_table
@@ -68,19 +74,28 @@ def station_renamings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STATION_RENAMINGS_SQL = sql.with_views("""
-    WITH names AS (
-        SELECT station_id, first(station_name ORDER BY mentions DESC, station_name) AS name,
-            min(event_time) AS first_seen, max(event_time) AS last_seen
+    WITH days AS (
+        SELECT station_id, day, trim(lower(nfc_normalize(station_name)), ' ') AS name,
+            first(station_name ORDER BY mentions DESC, station_name) AS spelling,
+            count(*) AS events, min(event_time) AS first_seen, max(event_time) AS last_seen
         FROM (
-            SELECT *, count(*) OVER (PARTITION BY station_id, station_name) AS mentions
+            SELECT *, event_time::DATE AS day,
+                count(*) OVER (PARTITION BY station_id, day, station_name) AS mentions
             FROM station_events WHERE trim(station_name, ' ') <> '')
-        GROUP BY station_id, trim(lower(nfc_normalize(station_name)), ' '))
-    SELECT station_id, a.name AS old_name, b.name AS new_name,
-        a.last_seen AS old_last_seen, b.first_seen AS new_first_seen
-    FROM names AS a JOIN names AS b USING (station_id)
-    WHERE (a.first_seen, a.name) < (b.first_seen, b.name)
-    QUALIFY a.last_seen < b.first_seen AND 1 = row_number()
-        OVER (PARTITION BY station_id, b.name ORDER BY a.last_seen DESC, a.name DESC)""")
+        GROUP BY 1, 2, 3
+        QUALIFY row_number() OVER (PARTITION BY station_id, day ORDER BY events DESC, name) = 1),
+    spells AS (
+        SELECT station_id, name, first(spelling ORDER BY events DESC, spelling) AS spelling,
+            min(first_seen) AS first_seen, max(last_seen) AS last_seen
+        FROM (
+            SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY day)
+                - row_number() OVER (PARTITION BY station_id, name ORDER BY day) AS spell
+            FROM days)
+        GROUP BY station_id, name, spell HAVING count(*) >= 2)
+    SELECT station_id, lag(spelling) OVER earlier AS old_name, spelling AS new_name,
+        lag(last_seen) OVER earlier AS old_last_seen, first_seen AS new_first_seen
+    FROM spells WINDOW earlier AS (PARTITION BY station_id ORDER BY first_seen)
+    QUALIFY name <> lag(name) OVER earlier""")
 
 
 def station_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,3 +222,38 @@ STATION_IDLE_GAPS_SQL = sql.with_views(f"""
             SELECT DISTINCT station_id, date_trunc('second', event_time) AS moment
             FROM station_events))
     WHERE gap IS NOT NULL GROUP BY ALL""")
+
+
+def station_dock_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time empty or full and the riders turned away, with 10, 20 or 40 docks a station."""
+    return station_capacity.dock_sizing(read_rides(spark, data_dir))
+
+
+def station_outage_diversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rides that stations within walking distance gain while a station is closed."""
+    return station_capacity.outage_diversion(read_rides(spark, data_dir))
+
+
+STATION_OUTAGE_DIVERSION_SQL = sql.with_views(f"""
+    WITH moments AS (
+        SELECT station_id AS site, date_trunc('second', event_time) AS moment FROM station_events),
+    gaps AS (
+        SELECT site AS station_id, moment AS closed_to,
+            lag(moment) OVER (PARTITION BY site ORDER BY moment) AS closed_from,
+            count(*) OVER (PARTITION BY site) AS own
+        FROM moments QUALIFY closed_to >= closed_from + INTERVAL 1 DAY),
+    ranks AS (
+        SELECT moment, count(*) AS events, sum(count(*)) OVER (ORDER BY moment) AS reached
+        FROM moments GROUP BY 1),
+    closures AS (
+        SELECT gaps.*, b.reached - b.events - a.reached AS inside,
+            (SELECT count(*) FROM moments) - inside AS outside
+        FROM gaps JOIN ranks AS a ON a.moment = closed_from JOIN ranks AS b ON b.moment = closed_to
+        WHERE own * inside >= 15 * outside)
+    SELECT station_id, closed_from, closed_to, own * inside / outside AS lost_rides, neighbour_id,
+        distance_km, count(*) FILTER (moment > closed_from AND moment < closed_to) AS actual_rides,
+        (count(*) - actual_rides) * inside / outside AS expected_rides,
+        actual_rides - expected_rides AS gained_rides
+    FROM closures JOIN ({places.STATION_NEIGHBOURS_SQL}) USING (station_id)
+    JOIN moments ON site = neighbour_id
+    GROUP BY station_id, closed_from, closed_to, own, inside, outside, neighbour_id, distance_km""")

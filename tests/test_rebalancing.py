@@ -1,32 +1,30 @@
-"""Overnight moves against a plan made bike by bike."""
+"""Overnight moves against a plan that sorts all pairs of stations by their distance."""
 
-import math
-from collections import Counter, defaultdict
+from collections import Counter
 from datetime import date
+from itertools import product
 
 import pytest
 
 from spokewise.operators import rebalancing, stations
 from spokewise.plans.inputs import read_rides
 from spokewise.plans.stations import station_rebalancing_moves
+from tests import brute_force
 from tests.made_up import frame, listed
 
+DAY = date(2024, 10, 2)
+SURPLUSES = "station_id string, flow_date date, surplus long, lat double, lng double"
 
-def plan_bike_by_bike(surplus: Counter, positions: dict) -> Counter:
-    """Pair single spare and missing bikes within ever larger cells."""
-    moves = Counter()
-    for cells in (128, 32, 8, None):
-        spare, missing = defaultdict(list), defaultdict(list)
-        for (day, station), bikes in sorted(surplus.items()):
-            position = positions.get(station, ()) if cells else ()
-            group = (day, *(math.floor(degrees * cells) for degrees in position))
-            (spare if bikes > 0 else missing)[group] += [station] * abs(bikes)
-        for group, givers in spare.items():
-            for giver, taker in zip(givers, missing[group]):
-                day = group[0]
-                moves[day, giver, taker] += 1
-                surplus.update({(day, giver): -1, (day, taker): 1})
-    return moves
+
+def nearest_first_bike_km(surplus: dict, positions: dict) -> float:
+    givers, takers = ([s for s in positions if sign * surplus.get(s, 0) > 0] for sign in (1, -1))
+    pairs = [(brute_force.distance_km(*map(positions.get, p)), *p) for p in product(givers, takers)]
+    total = 0.0
+    for distance, giver, taker in sorted(pairs):
+        bikes = min(surplus[giver], -surplus[taker])
+        surplus[giver], surplus[taker] = surplus[giver] - bikes, surplus[taker] + bikes
+        total += bikes * distance
+    return total
 
 
 @pytest.mark.parametrize("tables", ["sample_tables", "odd_tables", "barren_tables"])
@@ -38,15 +36,29 @@ def test_moves_equal_a_plan_made_bike_by_bike(request, spark, tables):
         surplus[ride["ended_at"].date(), ride["end_station_id"]] += 1
     positions = {station: position for station, *position in stations.positions(rides).collect()}
 
-    expected = [(*move, bikes) for move, bikes in plan_bike_by_bike(surplus, positions).items()]
-    assert listed(station_rebalancing_moves(spark, folder).drop("distance_km")) == sorted(expected)
+    moves = station_rebalancing_moves(spark, folder).collect()
+    for day in sorted({day for day, _ in surplus})[::10]:
+        of_day = {station: bikes for (other, station), bikes in surplus.items() if other == day}
+        bike_km = sum(m.bikes * (m.distance_km or 0) for m in moves if m.flow_date == day)
+        assert bike_km == pytest.approx(nearest_first_bike_km(of_day, positions), rel=0.02)
+
+    for day, giver, taker, bikes, _ in moves:
+        assert surplus[day, giver] >= bikes > 0 and surplus[day, taker] <= -bikes
+        surplus.update({(day, giver): -bikes, (day, taker): bikes})
+    assert not {day for day, _ in +surplus} & {day for day, _ in -surplus}
 
 
-def test_a_neighbour_is_served_before_a_distant_station(spark):
-    day = date(2024, 10, 2)
-    rows = [("A", day, -9, 40.9, -74.0), ("B", day, 5, 40.7, -74.0), ("C", day, -3, 40.701, -74.0)]
-    schema = "station_id string, flow_date date, surplus long, lat double, lng double"
-    assert listed(rebalancing.moves(frame(spark, rows, schema))) == [
-        (day, "B", "A", 2, 22.239),
-        (day, "B", "C", 3, 0.111),
+def test_a_neighbour_is_served_before_a_distant_station_and_an_unplaced_one_last(spark):
+    rows = [("A", DAY, -2, 40.9, -74.0), ("B", DAY, 6, 40.7, -74.0), ("C", DAY, -3, 40.701, -74.0)]
+    rows += [("0", DAY, -9, None, None), ("B", date(2024, 10, 3), 1, 40.7, -74.0)]
+    assert listed(rebalancing.moves(frame(spark, rows, SURPLUSES))) == [
+        (DAY, "B", "0", 1, None),
+        (DAY, "B", "A", 2, 22.239),
+        (DAY, "B", "C", 3, 0.111),
     ]
+
+
+def test_stations_on_either_side_of_a_round_longitude_serve_each_other(spark):
+    rows = [("A", DAY, 1, 40.7, -74.0001), ("B", DAY, -1, 40.7, -73.9999)]
+    rows += [("C", DAY, -1, 40.7, -74.11), ("D", DAY, 1, 40.7, -73.89)]
+    assert listed(rebalancing.moves(frame(spark, rows, SURPLUSES)))[0] == (DAY, "A", "B", 1, 0.017)
