@@ -1,67 +1,56 @@
-"""A stored trip table that takes late and corrected rides."""
+"""Stored trips that take late and corrected rides: as they are now, and as they have ever been.
+
+Updates can be applied in any order, in any batches and any number of times, with the same outcome.
+Applying a batch reads and writes that batch alone.
+"""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
-
-from spokewise.operators.versions import latest_updates, message_order
-from spokewise.sources import filesystem, schemas
-from spokewise.sources.dated_table import DatedTable
-from spokewise.sources.tables import read_table_or_empty
-from spokewise.sources.workspace import materialize, temporary_tables
-
-_STORED_TRIPS = schemas.extended(schemas.TRIP_UPDATES, start_date=DateType())
-
 
-def _dated(trips: DataFrame) -> DataFrame:
-    return trips.withColumn("start_date", F.to_date("started_at"))
+from spokewise.operators import versions
+from spokewise.sources.change_log import ChangeLog
+from spokewise.sources.filesystem import join
+from spokewise.sources.schemas import TRIP_COLUMNS, TRIP_UPDATES, TRIPS
+from spokewise.sources.tables import read_table, write_table
 
 
 @dataclass(frozen=True)
 class TripStore:
-    """The tables ``trips`` and ``quarantine`` in one folder.
-
-    A corrected row remembers the message it came from. Updates can therefore be applied in any
-    order, in any batches and any number of times, with the same outcome.
-    """
+    """The exported ``trips``, their ``corrections`` and a ``quarantine``, in one folder."""
 
     spark: SparkSession
     folder: str
 
     @property
-    def trips(self) -> DatedTable:
-        """All trips, uncleaned; ``update_id`` and ``received_at`` are null until corrected."""
-        return DatedTable(self.spark, self._path("trips"), _STORED_TRIPS, "start_date")
+    def corrections(self) -> ChangeLog:
+        """The updates of each ride, one for every time at which any arrived."""
+        path = join(self.folder, "corrections")
+        return ChangeLog(self.spark, path, TRIP_UPDATES, versions.effective_updates)
 
-    def quarantine(self) -> DataFrame:
+    @property
+    def quarantine(self) -> ChangeLog:
         """The updates that name no ride, each once."""
-        # Files left by an append that was killed are committed along with its repetition.
-        stored = read_table_or_empty(self.spark, self._path("quarantine"), schemas.TRIP_UPDATES)
-        return stored.distinct()
+        path = join(self.folder, "quarantine")
+        return ChangeLog(self.spark, path, TRIP_UPDATES, lambda updates: updates.distinct())
 
     def create(self, trips: DataFrame) -> None:
-        """Start the trip table afresh from an export."""
-        self.trips.create(_dated(trips).to(_STORED_TRIPS))
+        """Replace the export. Corrections that were applied before also hold for the new one."""
+        write_table(trips.select(*TRIP_COLUMNS), join(self.folder, "trips"))
 
     def apply(self, updates: DataFrame) -> None:
-        """Let each ride's newest update replace all its rows, rewriting only the dates affected."""
-        nameless = updates.where(F.isnull("ride_id")).distinct()
-        unseen = nameless.join(self.quarantine(), "update_id", "left_anti")
-        unseen.write.mode("append").parquet(self._path("quarantine"))
+        """Take in a batch of updates."""
+        self.quarantine.append(updates.where(F.isnull("ride_id")))
+        self.corrections.append(versions.effective_updates(updates))
+
+    def current(self) -> DataFrame:
+        """All trips, uncleaned; a ride's newest update, named by ``update_id``, replaces its rows."""
+        return versions.corrected(self._export(), self.corrections.unresolved())
 
-        number = self.trips.resume() + 1
-        corrected = self.trips.read().where(F.isnotnull("update_id"))
-        applied = corrected.select("ride_id", message_order().alias("applied"))
-        newer = (
-            latest_updates(updates)
-            .join(applied, "ride_id", "left")
-            .where(F.isnull("applied") | (message_order() > F.col("applied")))
-            .drop("applied")
-        )
-        with temporary_tables(self.spark):
-            self.trips.upsert(materialize(_dated(newer)), ["ride_id"], number)
+    def history(self) -> DataFrame:
+        """Every version of each ride with its period; the export must have one row per ride."""
+        return versions.history(self._export(), self.corrections.read())
 
-    def _path(self, name: str) -> str:
-        return filesystem.join(self.folder, name)
+    def _export(self) -> DataFrame:
+        return read_table(self.spark, join(self.folder, "trips"), TRIPS)

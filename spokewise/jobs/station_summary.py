@@ -1,11 +1,10 @@
-"""A stored station-by-day summary that follows corrections without any trip being rewritten.
+"""A stored station-by-day summary that follows batches of corrections.
 
-Counts and sums can be taken back. The corrected summary is that of the export, minus the rows that
-updates replace, plus the updates that replace them.
+Counts and sums can be taken back, so a batch only appends the differences that it makes: its
+winning updates, less the exported rows or earlier winners that they replace.
 """
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,14 +12,12 @@ from pyspark.sql.types import DateType, LongType, StringType
 
 from spokewise.operators.cleaning import DEFAULT_RULES, CleaningRules
 from spokewise.operators.features import to_rides
-from spokewise.operators.station_trends import station_days
-from spokewise.operators.versions import latest_updates
+from spokewise.operators.versions import latest_updates, message_order
 from spokewise.primitives.joins import lookup_join
-from spokewise.sources.dated_table import DatedTable
+from spokewise.sources.change_log import ChangeLog
 from spokewise.sources.filesystem import join
-from spokewise.sources.schemas import schema_of
-from spokewise.sources.tables import read_table, write_table
-from spokewise.sources.workspace import materialize, temporary_tables
+from spokewise.sources.schemas import TRIP_COLUMNS, TRIP_UPDATES, schema_of
+from spokewise.sources.workspace import materialize_and_measure, temporary_tables
 
 _TOTALS = ("total_rides", "total_seconds")
 _STATION_DAYS = schema_of(
@@ -28,12 +25,10 @@ _STATION_DAYS = schema_of(
 )
 
 
-def _balance(*added: DataFrame, less: DataFrame) -> DataFrame:
-    """The sum of some summaries less another, without the groups in which nothing remains."""
-    negated = less.withColumns({name: -F.col(name) for name in _TOTALS})
+def _balance(differences: DataFrame) -> DataFrame:
+    """The sums of each date and station, without those in which nothing remains."""
     return (
-        reduce(DataFrame.unionByName, added, negated)
-        .groupBy("start_date", "start_station_id")
+        differences.groupBy("start_date", "start_station_id")
         .agg(*(F.sum(name).alias(name) for name in _TOTALS))
         .where((F.col("total_rides") != 0) | (F.col("total_seconds") != 0))
     )
@@ -41,43 +36,75 @@ def _balance(*added: DataFrame, less: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class StationSummary:
-    """The clean rides of the exported ``trips`` and their seconds, per date and start station."""
+    """The clean rides of the exported ``trips`` and their seconds, per date and start station.
+
+    A folder belongs to one export; another export needs a new folder.
+    """
 
     trips: DataFrame
     folder: str
     rules: CleaningRules = DEFAULT_RULES
 
-    @property
-    def table(self) -> DatedTable:
+    def create(self) -> None:
+        """Store the summary of the export, unless an earlier run did."""
+        if self._winners.next_number() == 0:
+            nothing = self._winners.unresolved()
+            self._commit(0, added=self.trips, removed=nothing, winners=nothing)
+
+    def read(self) -> DataFrame:
         """The current summary."""
-        path = join(self.folder, "station_days")
-        return DatedTable(self.trips.sparkSession, path, _STATION_DAYS, "start_date")
+        return self._days.read(before=self._winners.next_number())
 
-    def create(self) -> None:
-        """Store the summary of the export, without corrections."""
-        self.table.create(write_table(self._summarize(self.trips), self._uncorrected_path))
-
-    def refresh(self, updates: DataFrame) -> list[str]:
-        """Bring the summary in line with all updates so far, and return the dates that changed."""
-        spark, table = self.trips.sparkSession, self.table
-        number = table.resume() + 1
-        with temporary_tables(spark):
-            corrected_ids = updates.select("ride_id").distinct()
-            replaced = lookup_join(self.trips, corrected_ids, ["ride_id"], "left_semi")
-            corrected = materialize(
-                _balance(
-                    read_table(spark, self._uncorrected_path, _STATION_DAYS),
-                    self._summarize(latest_updates(updates)),
-                    less=self._summarize(replaced),
-                )
+    def refresh(self, updates: DataFrame) -> int:
+        """Apply a batch of updates, and return how many rides it changed.
+
+        The export's ride ids are searched only if the batch corrects a ride for the first time.
+        """
+        self.create()
+        with temporary_tables(self.trips.sparkSession):
+            named = updates.select("ride_id").distinct()
+            known = lookup_join(self._winners.unresolved(), named, ["ride_id"], "left_semi")
+            earlier = latest_updates(known).select(
+                "ride_id", message_order().alias("applied"), F.struct(*TRIP_COLUMNS).alias("old")
+            )
+            is_first = F.isnull("applied")
+            newer, measured = materialize_and_measure(
+                latest_updates(updates)
+                .join(earlier, "ride_id", "left")
+                .where(is_first | (message_order() > F.col("applied"))),
+                rides=F.count("*"),
+                firsts=F.count_if(is_first),
             )
-            dates = table.dates_of(_balance(corrected, less=table.read()))
-            table.replace(dates, corrected, number)
-        return dates
+            removed = newer.where(~is_first).select("old.*")
+            if measured["firsts"]:
+                firsts = newer.where(is_first).select("ride_id")
+                exported = lookup_join(self.trips, firsts, ["ride_id"], "left_semi")
+                removed = removed.union(exported.select(*TRIP_COLUMNS))
+            if measured["rides"]:
+                self._commit(self._winners.next_number(), newer, removed, newer)
+        return measured["rides"]
+
+    @property
+    def _days(self) -> ChangeLog:
+        path = join(self.folder, "station_days")
+        return ChangeLog(self.trips.sparkSession, path, _STATION_DAYS, _balance)
 
     @property
-    def _uncorrected_path(self) -> str:
-        return join(self.folder, "uncorrected_station_days")
+    def _winners(self) -> ChangeLog:
+        path = join(self.folder, "winning_updates")
+        return ChangeLog(self.trips.sparkSession, path, TRIP_UPDATES, latest_updates)
 
-    def _summarize(self, trips: DataFrame) -> DataFrame:
-        return station_days(to_rides(trips, self.rules))
+    def _commit(self, number: int, added: DataFrame, removed: DataFrame, winners: DataFrame) -> None:
+        """Differences count once their winners are stored too; until then a rerun replaces them."""
+        plus, minus = (
+            trips.select(*TRIP_COLUMNS, F.lit(sign).alias("total_rides"))
+            for trips, sign in ((added, 1), (removed, -1))
+        )
+        differences = to_rides(plus.union(minus), self.rules).withColumns(
+            {
+                "start_date": F.to_date("started_at"),
+                "total_seconds": F.col("total_rides") * F.col("duration_seconds"),
+            }
+        )
+        self._days.append(_balance(differences), number)
+        self._winners.append(winners, number)

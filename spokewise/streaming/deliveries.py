@@ -1,35 +1,21 @@
 """Telling a record's first delivery from its repeats, however far apart they arrive."""
 
-from collections.abc import Iterator, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The first row to arrive for each key. The stream's state holds the keys alone.
-
-    ``dropDuplicates`` does not combine a stream's rows before its shuffle, so all copies of a
-    record would travel to one task. Those within one Arrow batch are therefore dropped first.
-    """
-    key = list(key)
-
-    def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            is_copy = batch.select(key).to_pandas(integer_object_nulls=True).duplicated()
-            yield batch.filter(pa.array(~is_copy))
-
-    return stream.mapInArrow(without_nearby_copies, stream.schema).dropDuplicates(key)
-
-
-def distinct_records(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, null being equal to null.
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, null being equal to null, for a stream in update mode.
 
-    Rows are remembered by a 128-bit fingerprint, which takes a tenth of their size. Among a
-    trillion records, the chance that any two share one is about 1e-15.
+    ``dropDuplicates`` would send all copies of a record to one task. An aggregate combines them
+    before the shuffle instead. It keeps the times of the first and the latest batch with the
+    record, which a restart preserves, and the record is new as long as they are equal.
     """
-    # Hashing skips nulls, so the flags are what tells (null, "a") from ("a", null).
-    content = [*stream.columns, *map(F.isnull, stream.columns)]
-    fingerprint = {f"fingerprint_{seed}": F.xxhash64(F.lit(seed), *content) for seed in (1, 2)}
-    return first_deliveries(stream.withColumns(fingerprint), [*fingerprint]).drop(*fingerprint)
+    is_new = F.min("batch_time") == F.max("batch_time")
+    return (
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg(is_new.alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )

@@ -10,10 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructType
 
 from spokewise.sources import filesystem
-from spokewise.sources.dated_table import DatedTable
 from spokewise.sources.schemas import extended
 from spokewise.sources.tables import read_table_or_empty, write_table
-from spokewise.sources.workspace import is_local, materialize, temporary_tables
+from spokewise.sources.workspace import is_local, temporary_tables
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -110,15 +109,3 @@ class BatchLog:
         """The rows of all batches, or of those before a given one."""
         rows = read_table_or_empty(self.spark, self.path, extended(self.schema, batch=LongType()))
         return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
-
-
-def once_into(table: DatedTable, merge: BatchHandler) -> BatchHandler:
-    """A handler that lets ``merge`` change the table with each batch that it does not hold yet."""
-
-    def handle(batch: DataFrame, number: int) -> None:
-        # Computing the batch is what commits the stream's state, so it happens in any case.
-        stored = materialize(batch, reader=table.spark)
-        if table.resume() < number:
-            merge(stored, number)
-
-    return handle

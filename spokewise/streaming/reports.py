@@ -1,50 +1,54 @@
 """Reports kept current from a stream of rides.
 
 Their state has one row per key and period of time, so it grows with the calendar and not with the
-number of rides. Tables are divided by month, and a batch rewrites only the months it touches.
+number of rides. A batch appends the rows that it changes, however late its rides are.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from spokewise.functions import clock
 from spokewise.operators import station_activity, usage, weather_impact
 from spokewise.operators.weather import DEFAULT_MONTH, WeatherMonth
 from spokewise.primitives import runs
-from spokewise.sources.dated_table import DatedTable
+from spokewise.sources.change_log import ChangeLog
 from spokewise.sources.filesystem import join
-from spokewise.sources.workspace import materialize
-from spokewise.streaming.job import StreamJob, once_into, republish
+from spokewise.sources.schemas import extended
+from spokewise.streaming.job import StreamJob, republish
 
 
 def _mirror(
     totals: DataFrame,
     output_dir: str,
     table_name: str,
-    time: str,
     keys: Sequence[str],
     keep: Column | None = None,
 ) -> StreamJob:
     """Keep a table equal to those rows of a running aggregation that meet ``keep``."""
-    totals = totals.withColumn("month", clock.month_start(time))
-    table = DatedTable(totals.sparkSession, join(output_dir, table_name), totals.schema, "month")
+    schema = extended(totals.schema, batch=LongType())
 
-    def merge(changed: DataFrame, number: int) -> None:
-        table.upsert(changed, [time, *keys], number, keep=keep, dates=table.dates_of(changed))
+    def newest(rows: DataFrame) -> DataFrame:
+        values = F.struct(*rows.drop(*keys).columns)
+        return rows.groupBy(*keys).agg(F.max_by(values, "batch").alias("row")).select(*keys, "row.*")
 
-    return StreamJob(
-        totals,
-        handle_batch=once_into(table, merge),
-        result=lambda: table.read().drop("month"),
-        output_dir=output_dir,
-    )
+    table = ChangeLog(totals.sparkSession, join(output_dir, table_name), schema, newest)
+
+    def append(changed: DataFrame, number: int) -> None:
+        table.append(changed.withColumn("batch", F.lit(number)), number)
+
+    def result() -> DataFrame:
+        rows = table.read().drop("batch")
+        return rows if keep is None else rows.where(keep)
+
+    return StreamJob(totals, append, result, output_dir)
 
 
 def hourly_usage(rides: DataFrame, output_dir: str) -> StreamJob:
     """Keep rides and mean duration per clock hour and rider type in ``usage``."""
-    return _mirror(usage.by_clock_hour(rides), output_dir, "usage", "hour_start", ["member_casual"])
+    return _mirror(usage.by_clock_hour(rides), output_dir, "usage", ["hour_start", "member_casual"])
 
 
 def station_drain(rides: DataFrame, output_dir: str, min_net_flow: int = 3) -> StreamJob:
@@ -56,7 +60,7 @@ def station_drain(rides: DataFrame, output_dir: str, min_net_flow: int = 3) -> S
     busy = F.greatest("departures", "arrivals") >= min_net_flow
     windows = station_activity.sliding_flow(rides).where(busy)
     is_warning = F.abs("net_flow") >= min_net_flow
-    return _mirror(windows, output_dir, "warnings", "window_start", ["station_id"], is_warning)
+    return _mirror(windows, output_dir, "warnings", ["window_start", "station_id"], is_warning)
 
 
 def rain_impact(
@@ -77,27 +81,16 @@ def station_bursts(
     keys = ["start_station_id"]
     starts = rides.select(*keys, "started_at")
 
-    def spans_of(rows: DataFrame) -> DataFrame:
-        return runs.spans(rows, keys, gap_seconds).drop("slice")
+    def joined(spans: DataFrame) -> DataFrame:
+        return runs.merge_spans(spans, keys, gap_seconds)
 
-    def by_month(spans: DataFrame) -> DataFrame:
-        return spans.withColumn("month", clock.month_start("last_start"))
+    def runs_of(rows: DataFrame) -> DataFrame:
+        return joined(runs.spans(rows, keys, gap_seconds))
 
-    schema = by_month(spans_of(starts)).schema
-    table = DatedTable(rides.sparkSession, join(output_dir, "runs"), schema, "month")
-
-    def merge(batch: DataFrame, number: int) -> None:
-        if table.resume() >= number:
-            return
-        spans = materialize(spans_of(batch))
-        # Runs are filed under their end, so months that are over before this cannot change.
-        reach = clock.plus_seconds(F.min("first_start"), -gap_seconds)
-        stored = table.read().where(F.col("month") >= spans.agg(clock.month_start(reach)).scalar())
-        pieces = stored.unionByName(by_month(spans))
-        merged = by_month(runs.merge_spans(pieces, keys, gap_seconds))
-        table.replace(table.dates_of(pieces), merged, number)
-
-    def bursts() -> DataFrame:
-        return table.read().where(F.col("departures") >= min_departures).drop("month")
-
-    return StreamJob(starts, merge, bursts, output_dir)
+    table = ChangeLog(rides.sparkSession, join(output_dir, "runs"), runs_of(starts).schema, joined)
+    return StreamJob(
+        starts,
+        handle_batch=lambda batch, number: table.append(runs_of(batch), number),
+        result=lambda: table.read().where(F.col("departures") >= min_departures),
+        output_dir=output_dir,
+    )

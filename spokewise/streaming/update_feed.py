@@ -2,19 +2,22 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType
+from pyspark.sql.types import LongType
 
 from spokewise.functions import clock
 from spokewise.operators.versions import latest_updates
-from spokewise.primitives.joins import lookup_join
-from spokewise.sources.dated_table import DatedTable
+from spokewise.sources.change_log import ChangeLog
 from spokewise.sources.filesystem import join
 from spokewise.sources.schemas import TRIP_UPDATES, extended
 from spokewise.sources.workspace import materialize
 from spokewise.streaming.deliveries import first_deliveries
-from spokewise.streaming.job import BatchLog, StreamJob, once_into, republish
+from spokewise.streaming.job import BatchLog, StreamJob
 
-_LATEST_RIDES = extended(TRIP_UPDATES, messages=LongType(), start_week=DateType())
+_LAG_COUNTS = ("deliveries", "messages", "untimed_messages", "late_messages")
+
+
+def _newest(versions: DataFrame) -> DataFrame:
+    return latest_updates(versions, messages=F.sum("messages"))
 
 
 def latest_rides(updates: DataFrame, output_dir: str) -> StreamJob:
@@ -22,25 +25,22 @@ def latest_rides(updates: DataFrame, output_dir: str) -> StreamJob:
 
     Messages without a ride id go to ``quarantine``.
     """
-    spark = updates.sparkSession
-    table = DatedTable(spark, join(output_dir, "rides"), _LATEST_RIDES, "start_week")
+    spark, schema = updates.sparkSession, extended(TRIP_UPDATES, messages=LongType())
+    table = ChangeLog(spark, join(output_dir, "rides"), schema, _newest)
     quarantine = BatchLog(spark, join(output_dir, "quarantine"), TRIP_UPDATES)
 
-    def dated(rides: DataFrame) -> DataFrame:
-        return rides.withColumn("start_week", clock.week_start("started_at"))
-
-    def merge(messages: DataFrame, number: int) -> None:
+    def upsert(batch: DataFrame, number: int) -> None:
+        messages = materialize(batch, reader=spark)
         quarantine.append(messages.where(F.isnull("ride_id")), number)
-        known = lookup_join(table.read(), messages.select("ride_id").distinct(), ["ride_id"])
-        versions = materialize(known.unionByName(dated(messages).withColumn("messages", F.lit(1))))
-        latest = dated(latest_updates(versions, messages=F.sum("messages")))
-        table.upsert(latest, ["ride_id"], number, dates=table.dates_of(versions))
+        table.append(_newest(messages.withColumn("messages", F.lit(1))), number)
 
-    return StreamJob(
-        first_deliveries(updates, ["update_id"]),
-        handle_batch=once_into(table, merge),
-        result=lambda: table.read().drop("start_week"),
-        output_dir=output_dir,
+    return StreamJob(first_deliveries(updates), upsert, table.read, output_dir)
+
+
+def _lag_totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("received_date").agg(
+        *(F.sum(F.zeroifnull(F.col(name).cast("bigint"))).alias(name) for name in _LAG_COUNTS),
+        F.max("max_lag_seconds").alias("max_lag_seconds"),
     )
 
 
@@ -55,15 +55,18 @@ def delivery_lag(updates: DataFrame, output_dir: str, late_seconds: int = clock.
         F.to_date("received_at").alias("received_date"),
         clock.seconds_between("ended_at", "received_at").alias("lag"),
     )
-    # Every delivery adds a row with nothing but its date, and every message a complete one.
-    rows = first_deliveries(deliveries, ["update_id"]).unionByName(
-        deliveries.select("received_date"), allowMissingColumns=True
+    messages = first_deliveries(deliveries).select(
+        "received_date",
+        F.lit(True).alias("messages"),
+        lag.isNull().alias("untimed_messages"),
+        (lag > late_seconds).alias("late_messages"),
+        lag.alias("max_lag_seconds"),
     )
-    report = rows.groupBy("received_date").agg(
-        F.count_if(F.isnull("update_id")).alias("deliveries"),
-        F.count("update_id").alias("messages"),
-        (F.count("update_id") - F.count(lag)).alias("untimed_messages"),
-        F.count_if(lag > late_seconds).alias("late_messages"),
-        F.max(lag).alias("max_lag_seconds"),
+    counts = messages.unionByName(
+        deliveries.select("received_date", F.lit(True).alias("deliveries")), allowMissingColumns=True
+    )
+    path, schema = join(output_dir, "lag"), _lag_totals(counts).schema
+    table = ChangeLog(updates.sparkSession, path, schema, _lag_totals)
+    return StreamJob(
+        counts, lambda batch, number: table.append(_lag_totals(batch), number), table.read, output_dir
     )
-    return republish(report, output_dir, "lag")

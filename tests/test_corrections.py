@@ -1,15 +1,21 @@
 """Late and corrected rides reach the stored tables exactly once, whatever goes wrong."""
 
+from contextlib import contextmanager
+from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from spokewise.errors import IntegrityError
+from spokewise.jobs import warehouse
 from spokewise.jobs.corrections import TripStore
 from spokewise.jobs.station_summary import StationSummary
 from spokewise.operators.versions import deduplicate, update_effects
-from spokewise.sources import dated_table
-from spokewise.sources.schemas import TRIP_UPDATES
-from tests.made_up import frame, later, listed, trip, update
+from spokewise.sources import filesystem
+from spokewise.sources.change_log import ChangeLog
+from spokewise.sources.schemas import TRIP_UPDATES, WEATHER
+from tests.made_up import frame, later, listed, reading, trip, update
 
 EXPORT = [
     trip(ride_id="moved"),
@@ -47,7 +53,7 @@ def apply(store: TripStore, updates: list[dict]) -> None:
 
 
 def assert_fully_corrected(store: TripStore) -> None:
-    assert listed(store.trips.read(), "ride_id", "update_id") == [
+    assert listed(store.current(), "ride_id", "update_id") == [
         (None, None),
         ("moved", 2),
         ("new", 6),
@@ -55,19 +61,30 @@ def assert_fully_corrected(store: TripStore) -> None:
         ("undated", 4),
         *[("untouched", None)] * 2,
     ]
-    assert listed(store.quarantine(), "update_id") == [5]
+    assert listed(store.quarantine.read(), "update_id") == [5]
 
 
-def test_updates_rewrite_only_their_own_dates_and_nothing_when_repeated(store, tmp_path):
-    untouched = set(tmp_path.glob("*/start_date=2024-10-07/*.parquet"))
-    apply(store, UPDATES)
-    assert_fully_corrected(store)
-    files = set(tmp_path.glob("*/start_date=*/*.parquet"))
-    assert len(untouched) == 1 and untouched < files
+@contextmanager
+def stopped_before_completing(table: str):
+    """Stop once a change to the table is written, but not yet marked as complete."""
+    write_note = filesystem.write_note
+
+    def write_or_stop(spark, path: str, content: dict) -> None:
+        if f"/{table}/" in path:
+            raise InterruptedError
+        write_note(spark, path, content)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(filesystem, "write_note", write_or_stop)
+        yield
 
-    apply(store, UPDATES)
-    assert_fully_corrected(store)
-    assert set(tmp_path.glob("*/start_date=*/*.parquet")) == files
+
+def test_updates_rewrite_no_file_and_change_nothing_when_repeated(store, tmp_path):
+    for _ in range(2):
+        before = set(tmp_path.rglob("*.parquet"))
+        apply(store, UPDATES)
+        assert_fully_corrected(store)
+        assert before < set(tmp_path.rglob("*.parquet"))
 
 
 @pytest.mark.parametrize("batches", [(UPDATES[:2], UPDATES[2:]), (UPDATES[2:], UPDATES[:2])])
@@ -77,15 +94,10 @@ def test_the_order_of_batches_does_not_matter(store, batches):
     assert_fully_corrected(store)
 
 
-def test_a_merge_that_stops_while_replacing_folders_loses_nothing(store, tmp_path, monkeypatch):
-    def stop_midway(*_, **__):
-        for path in tmp_path.glob("trips/start_date=2024-10-03/*"):
-            path.unlink()
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(dated_table, "write_partitions", stop_midway)
+def test_a_merge_that_stops_shows_nothing_until_it_is_repeated(store):
+    with stopped_before_completing("corrections"):
         apply(store, UPDATES)
+    assert listed(store.current(), "update_id") == [None] * len(EXPORT)
     apply(store, UPDATES)
     assert_fully_corrected(store)
 
@@ -95,14 +107,62 @@ def test_updates_too_many_to_broadcast_give_the_same_tables(shuffling_spark, sto
     assert_fully_corrected(store)
 
 
-def test_a_new_export_starts_afresh_and_takes_the_same_updates_again(spark, store):
+def test_a_new_export_keeps_the_corrections(spark, store):
     apply(store, UPDATES)
     store.create(frame(spark, EXPORT))
-    assert listed(store.trips.read(), "update_id") == [None] * len(EXPORT)
-    apply(store, UPDATES)
     assert_fully_corrected(store)
 
 
+def test_snapshots_bound_what_a_reader_resolves(spark, tmp_path):
+    one = spark.range(1, 2)
+    log = ChangeLog(spark, str(tmp_path), one.schema, lambda rows: rows.agg(F.sum("id").alias("id")), 2)
+    for number in (0, 1, 2, 2, 3, 4):
+        log.append(one, number)
+        assert listed(log.read(), "id") == [number + 1]
+    assert listed(log.unresolved(), "id") == [1, 4]
+    assert listed(log.read(before=3), "id") == [3]
+
+
+def test_an_update_that_changed_nothing_opens_a_version_once_an_older_one_arrives(spark, tmp_path):
+    store = TripStore(spark, str(tmp_path))
+    store.create(frame(spark, [trip(end_lat=0.0), trip(ride_id="untouched")]))
+
+    def versions() -> list[tuple]:
+        return listed(store.history(), "ride_id", "version_no", "update_id", "valid_from", "valid_to")
+
+    apply(store, [update(5, later(days=2), end_lat=-0.0), update(4, later(days=2), seconds=70)])
+    assert versions() == [("R1", 1, None, None, None), ("untouched", 1, None, None, None)]
+    apply(store, [update(9, later(days=1), end_lat=None)] * 2 + [update(1, later(), ride_id="new")])
+    assert versions() == [
+        ("R1", 1, None, None, later(days=1)),
+        ("R1", 2, 9, later(days=1), later(days=2)),
+        ("R1", 3, 5, later(days=2), None),
+        ("new", 1, 1, later(), None),
+        ("untouched", 1, None, None, None),
+    ]
+
+
+def test_the_warehouse_has_one_row_per_ride_and_refuses_broken_keys(spark, tmp_path):
+    twin = trip("A2", ride_id="twin", start_station_name="A STREET ")
+    tables = warehouse.build(
+        frame(spark, [*EXPORT, twin]),
+        frame(spark, UPDATES, TRIP_UPDATES),
+        frame(spark, [reading(later(hours=4))] * 2, WEATHER),
+        str(tmp_path),
+    )
+    assert listed(tables.described_rides(), "ride_id", "start_place_name", "end_place_id", "temp") == [
+        ("moved", "A Street", "B", None),
+        ("new", "C Street", "B", None),
+        ("twin", "A Street", "B", 12.0),
+        ("undated", "A Street", "B", None),
+        ("untouched", "A Street", "B", None),
+    ]
+    with pytest.raises(IntegrityError, match="more than once"):
+        replace(tables, hours=tables.hours.union(tables.hours)).check()
+    with pytest.raises(IntegrityError, match="missing place_id = B"):
+        replace(tables, places=tables.places.where("place_id != 'B'")).check()
+
+
 @pytest.fixture
 def summary(spark, tmp_path) -> StationSummary:
     summary = StationSummary(frame(spark, EXPORT), str(tmp_path))
@@ -110,34 +170,27 @@ def summary(spark, tmp_path) -> StationSummary:
     return summary
 
 
-def test_the_summary_changes_only_on_dates_that_new_updates_affect(spark, summary, tmp_path):
-    def changed_days(updates: list[dict]) -> list[int]:
-        dates = summary.refresh(frame(spark, updates, TRIP_UPDATES))
-        return sorted(date.fromisoformat(name).day for name in dates)
-
-    untouched = set(tmp_path.glob("*/start_date=2024-10-07/*.parquet"))
-    assert changed_days(UPDATES[:1]) == [2, 5]
-    assert changed_days(UPDATES) == [3, 4, 5]
-    files = set(tmp_path.glob("*/start_date=*/*.parquet"))
-    assert len(untouched) == 1 and untouched < files
-
-    assert changed_days(UPDATES) == []
-    assert set(tmp_path.glob("*/start_date=*/*.parquet")) == files
-    assert listed(summary.table.read()) == CORRECTED_SUMMARY
+@pytest.mark.parametrize("batches", [(UPDATES[:2], UPDATES[2:]), (UPDATES[2:], UPDATES[:2])])
+def test_disjoint_batches_change_only_their_dates_of_the_summary(spark, summary, tmp_path, batches):
+    created = set(tmp_path.glob("station_days/*/*.parquet"))
+    for batch in batches:
+        summary.refresh(frame(spark, batch, TRIP_UPDATES))
+    files = set(tmp_path.glob("station_days/*/*.parquet"))
+    changes = spark.read.parquet(*map(str, files - created))
+    assert created < files and date(2024, 10, 7) not in listed(changes, "start_date")
 
+    assert summary.refresh(frame(spark, UPDATES, TRIP_UPDATES)) == 0
+    assert set(tmp_path.glob("station_days/*/*.parquet")) == files
+    assert listed(summary.read()) == CORRECTED_SUMMARY
 
-def test_a_refresh_that_stops_before_publishing_is_finished_by_the_next(
-    spark, summary, monkeypatch
-):
-    def stop(*_, **__):
-        raise InterruptedError
 
-    updates = frame(spark, UPDATES, TRIP_UPDATES)
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(dated_table, "write_partitions", stop)
+def test_a_refresh_that_stops_halfway_is_done_anew_by_the_next(spark, summary):
+    updates, before = frame(spark, UPDATES, TRIP_UPDATES), listed(summary.read())
+    with stopped_before_completing("winning_updates"):
         summary.refresh(updates)
+    assert listed(summary.read()) == before
     summary.refresh(updates)
-    assert listed(summary.table.read()) == CORRECTED_SUMMARY
+    assert listed(summary.read()) == CORRECTED_SUMMARY
 
 
 def test_the_version_that_ends_latest_wins_and_nulls_lose(spark):

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from spokewise.operators import stations, usage, weather_impact
+from spokewise.operators import routes, stations, usage, weather_impact
 from spokewise.plans.catalog import QUERIES
 from spokewise.plans.inputs import read_rides, read_weather
 
@@ -72,3 +72,15 @@ def test_a_ranking_keeps_its_top_rows_without_sorting_the_rest(spark, odd_tables
     profiles = stations.profile(read_rides(spark, odd_tables))
     steps = operators(plan_of(stations.top_by(profiles, "total_rides")))
     assert "TakeOrderedAndProject" in steps and "Sort" not in steps
+
+
+def test_only_the_durations_of_the_top_routes_are_ranked(spark, odd_tables, plan_of):
+    steps = operators(plan_of(routes.most_ridden(read_rides(spark, odd_tables))))
+    chosen, narrowed = steps.index("TakeOrderedAndProject"), steps.index("BroadcastHashJoin")
+    assert chosen < narrowed < steps.index("Window")
+
+
+def test_the_dry_run_shuffles_only_the_trips_that_are_updated(spark, odd_tables, plan_of):
+    plan = plan_of(QUERIES["correction_effects"](spark, odd_tables))
+    from_trips_on = operators(plan[plan.index("/trips.parquet") :])
+    assert from_trips_on.index("BroadcastHashJoin") < from_trips_on.index("Exchange")

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from spokewise.operators.features import to_rides
-from spokewise.plans.streams import stream_trip_features
+from spokewise.plans.streams import stream_trip_features, stream_trip_upsert, stream_weather_join
 from spokewise.sources import schemas
 from spokewise.streaming import ingest, reports, update_feed
 from spokewise.streaming.job import StreamJob
+from spokewise.streaming.replay import replay
 from tests.made_up import bag, frame, later, listed, reading, trip, update, write_parquet
 
 
@@ -86,13 +87,16 @@ def test_records_are_remembered_across_restarts(spark, trips, output):
     assert bag(catch_up_after_a_stop(job)) == bag(frame(spark, [first, second]))
 
 
-def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(trips, output):
+def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(trips, output, capsys):
     trips.deliver(*[trip()] * 50_000)
     job = ingest.drop_redelivered_trips(trips.stream(), output)
     query = job.start()
     query.awaitTermination()
+    query.explain()
+    before_shuffle = capsys.readouterr().out.rpartition("Exchange")[2]
+    assert "partial_min" in before_shuffle and "Arrow" not in before_shuffle
     (state,) = query.lastProgress.stateOperators
-    assert 0 < state.customMetrics["numDroppedDuplicateRows"] < 10
+    assert state.numRowsUpdated == 1
     assert job.result().count() == 1
 
 
@@ -207,4 +211,36 @@ def test_a_stored_table_is_replayed_in_batches_and_only_once(
     for _ in range(2):
         assert stream_trip_features(spark, str(tmp_path), output).count() == 6
     assert len(list(Path(output).glob("rides/batch=*"))) == 3
-    assert Path(output, "replay").exists() == is_copied
+    assert Path(output, "replay", "trips", "pieces").exists() == is_copied
+
+
+def test_replayed_tables_may_grow_between_runs(spark, trips, tmp_path):
+    updates = Feed(spark, tmp_path / "trip_updates.parquet", schemas.TRIP_UPDATES)
+    weather = Feed(spark, tmp_path / "weather.parquet", schemas.WEATHER)
+    for files in range(1, 5):
+        trips.deliver(trip())
+        weather.deliver(reading(later(hours=4)))
+        updates.deliver(update(files, later(), ride_id=str(files)))
+        assert stream_weather_join(spark, str(tmp_path), str(tmp_path / "a")).count() == files**2
+        assert stream_trip_upsert(spark, str(tmp_path), str(tmp_path / "b")).count() == files
+
+
+def test_a_replay_that_stops_while_cutting_files_cuts_them_again(spark, trips, tmp_path, output):
+    trips.deliver(trip(), trip())
+    replay(spark, str(tmp_path), "trips", output)
+    home = Path(output, "replay", "trips")
+    for lost in (home / "0-done.json", next(home.glob("pieces/0/*.parquet"))):
+        lost.unlink()
+    trips.deliver(trip())
+    assert stream_trip_features(spark, str(tmp_path), output).count() == 3
+
+
+@pytest.mark.parametrize("report", [reports.hourly_usage, reports.station_bursts])
+def test_a_late_ride_writes_one_row_and_rewrites_none(spark, trips, output, report):
+    trips.deliver(*(trip(at=later(hours=hour)) for hour in range(100)))
+    report(to_rides(trips.stream()), output).catch_up()
+    before = set(Path(output).rglob("*.parquet"))
+    trips.deliver(trip())
+    report(to_rides(trips.stream()), output).catch_up()
+    after = set(Path(output).rglob("*.parquet"))
+    assert before < after and spark.read.parquet(*map(str, after - before)).count() == 1
