@@ -119,11 +119,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece goes, with a checksum of its ids; the folder defaults to TOKENIZER_DIR."""
+def training_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' token ids in pieces; the tokenizer's folder defaults to TOKENIZER_DIR."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = packing.tokenized_pieces(documents, path, END_ID, SEQUENCE_TOKENS)
-    digested = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.tokenized_pieces(documents, path, END_ID, SEQUENCE_TOKENS)
+
+
+def packing_plan(documents: DataFrame) -> DataFrame:
+    """Where each piece goes, with a checksum in place of its ids."""
+    digested = training_pieces(documents).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack_pieces(digested, SEQUENCE_TOKENS)
 
 
@@ -159,3 +163,19 @@ FROM parsed LEFT JOIN rules
     ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule_host || rule_path) DESC) = 1
 """
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        suffix_array_dedup,
+        minhash_near_dedup,
+        benchmark_decontamination,
+        license_scan,
+        language_model_scores,
+        de_bruijn_substring_dedup,
+        toxicity_scores,
+        best_fit_packing,
+        embedding_near_dedup,
+        url_verdicts,
+    )
+}

@@ -4,6 +4,8 @@ import re
 from collections import Counter
 from itertools import combinations, groupby
 
+import numpy as np
+
 
 def words(text: str | None) -> list[bytes]:
     return re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode())
@@ -51,3 +53,12 @@ def similar_components(sets: list[set], percent: int) -> list[int]:
 
     pairs = combinations(range(len(sets)), 2)
     return components(len(sets), [(a, b) for a, b in pairs if linked(sets[a], sets[b])])
+
+
+def vector_groups(vectors: np.ndarray, labels: np.ndarray) -> dict[int, tuple]:
+    """Each vector's number, links, component and whether it is kept, at a cosine of 0.98."""
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (units @ units.T >= 0.98) & (labels[:, None] == labels)
+    np.fill_diagonal(linked, False)
+    lowest = components(len(vectors), zip(*np.nonzero(linked)))
+    return {n: (n, linked[n].sum(), label, label == n) for n, label in enumerate(lowest)}

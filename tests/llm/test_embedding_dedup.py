@@ -14,14 +14,6 @@ def grouped(spark, rows, **options):
     return by_id(near_duplicate_vectors(with_clashing_columns(table), **options), "vec_id")
 
 
-def exact(vectors, labels):
-    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    linked = (units @ units.T >= 0.98) & (labels[:, None] == labels)
-    np.fill_diagonal(linked, False)
-    components = brute_force.components(len(vectors), zip(*np.nonzero(linked)))
-    return {n: (n, linked[n].sum(), label, label == n) for n, label in enumerate(components)}
-
-
 def test_pairs_chains_copies_and_a_dense_cloud(shuffling_spark):
     rng = np.random.default_rng(8)
     singles, angles = rng.normal(size=(900, 32)), np.arange(20) * 0.15
@@ -37,7 +29,7 @@ def test_pairs_chains_copies_and_a_dense_cloud(shuffling_spark):
     labels = (rng.random(len(vectors)) < 0.1).astype(int)
     rows = list(zip(range(len(vectors)), vectors.tolist(), labels.tolist()))
     found = grouped(shuffling_spark, rows, descent=Descent(tile_size=100))
-    assert {vec_id: row[:4] for vec_id, row in found.items()} == exact(vectors, labels)
+    assert {n: row[:4] for n, row in found.items()} == brute_force.vector_groups(vectors, labels)
     assert found[0].audited_recall >= 0.99
 
 
