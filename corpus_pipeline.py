@@ -7,14 +7,19 @@ dropped. Rows without ``doc_id`` are left out, and of rows that share one the gr
 document. No documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.llm import decontamination, minhash_dedup, queries, suffix_dedup, toxicity
+from spokewise.llm import decontamination, minhash_dedup, packing, queries, suffix_dedup, toxicity
 from spokewise.llm.anchors import total_length
 from spokewise.llm.corpus import DOCUMENT_COLUMNS, one_per_id, read_corpus_table
 from spokewise.primitives.joins import lookup_join
-from spokewise.sources.workspace import stores_result
+from spokewise.session import build_session
+from spokewise.sources.filesystem import join
+from spokewise.sources.tables import write_table
+from spokewise.sources.workspace import stores_result, temporary_tables
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -81,3 +86,19 @@ def _after(spark: SparkSession, sf_dir: str, stages: list) -> DataFrame:
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``; each reads what the one before wrote."""
     return _after(spark, sf_dir, STAGES)
+
+
+def export(spark: SparkSession, data_dir: str, output_dir: str) -> None:
+    """Replace ``documents`` and ``sequences`` in ``output_dir`` by the clean texts and their ids."""
+    with temporary_tables(spark):
+        cleaned = write_table(_after(spark, data_dir, STAGES[:-1]), join(output_dir, "documents"))
+        packed = packing.pack_pieces(queries.training_pieces(cleaned), queries.SEQUENCE_TOKENS)
+        write_table(packing.assemble_sequences(packed), join(output_dir, "sequences"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean a text corpus and pack it for training.")
+    parser.add_argument("data_dir", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output_dir", help="folder for the tables documents and sequences")
+    arguments = parser.parse_args()
+    export(build_session(), arguments.data_dir, arguments.output_dir)
