@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokewise.errors import ConvergenceError
 from spokewise.graph.components import with_components
 from spokewise.graph.links import both_ways, nodes_of
 from spokewise.llm.corpus import corpus_operator, one_per_id
@@ -40,7 +41,8 @@ class Descent:
 
     Lists start at ``neighbours`` entries and double up to ``max_neighbours``. Each attempt seeds
     them from ``projections`` new random orders, twice as many as the attempt before, until an exact
-    search for ``audit_size`` vectors shows ``min_recall``. A tile has about ``tile_size`` a side.
+    search for ``audit_size`` vectors shows ``target_recall``. If the last attempt does not even
+    reach ``min_recall``, the search fails. A tile has about ``tile_size`` vectors a side.
     """
 
     neighbours: int = 6
@@ -48,7 +50,8 @@ class Descent:
     projections: int = 8
     attempts: int = 4
     audit_size: int = 2000
-    min_recall: float = 0.99
+    target_recall: float = 0.99
+    min_recall: float = 0.9
     tile_size: int = 1024
 
 
@@ -119,9 +122,11 @@ def _search(
         links = materialize(both_ways(found).distinct())
         recall = _audited_recall(nodes, links, threshold, descent)
         logger.info("Attempt %d: recall %.4f after %d rounds", attempt + 1, recall, number)
-        if recall >= descent.min_recall:
-            return links, materialize(forest.distinct()), recall
-    raise RuntimeError(f"Recall stayed below {descent.min_recall}; use more projections or attempts")
+        if recall >= descent.target_recall:
+            break
+    if recall < descent.min_recall:
+        raise ConvergenceError(f"Recall reached only {recall:.3f}; use more projections or attempts")
+    return links, materialize(forest.distinct()), recall
 
 
 def _unit_rows(vectors: Ragged, rows: np.ndarray) -> np.ndarray:

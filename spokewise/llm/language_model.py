@@ -21,7 +21,7 @@ from spokewise.llm.kernels.counting import counted
 from spokewise.llm.kernels.hashing import HashIndex
 from spokewise.llm.kernels.maxent import Architecture, Softmax, tokens_of
 from spokewise.llm.kernels.ragged import Ragged
-from spokewise.llm.tasks import Batches, Columns, chunks, map_chunks, map_tasks
+from spokewise.llm.tasks import Batches, Columns, chunks, map_chunks, map_tasks, share
 from spokewise.sources.workspace import materialize, materialize_and_measure
 
 SMOOTHING = 0.1
@@ -153,7 +153,7 @@ def _unigram_model(vocabulary: DataFrame, architecture: Architecture, limit: int
 
 def _trained(model: _Model, contents: DataFrame) -> _Model:
     """One round: the tasks' changes to each weight row are averaged by how often they used it."""
-    shared = contents.sparkSession.sparkContext.broadcast(model)
+    shared = share(contents.sparkSession, model)
 
     def descend(batches: Batches) -> Iterator[Columns]:
         start = shared.value
@@ -202,7 +202,7 @@ def _summed(updates: DataFrame, sources: int) -> DataFrame:
 
 def _scored(model: _Model, contents: DataFrame) -> DataFrame:
     """Each document's sums, taking its ``rare`` tokens, those beyond the frequent, as unknown."""
-    shared = contents.sparkSession.sparkContext.broadcast(model)
+    shared = share(contents.sparkSession, model)
 
     def score(chunk: pa.RecordBatch) -> Columns:
         trained, tokens = shared.value, tokens_of(Ragged.of(chunk["content"]))

@@ -23,7 +23,7 @@ from spokewise.llm.kernels.minimizers import MAX_WINDOW, lowest_positions
 from spokewise.llm.kernels.ragged import Ragged, changes, ranges
 from spokewise.llm.kernels.words import alphanumeric, encoded
 from spokewise.llm.license_templates import TEMPLATES, Template
-from spokewise.llm.tasks import Columns, map_chunks
+from spokewise.llm.tasks import Columns, map_chunks, share
 
 # The index is broadcast, so its size is limited: to several times all published license texts.
 MAX_INDEXED_WORDS = 2_000_000
@@ -130,7 +130,7 @@ def scan_licenses(
     """
     if not 0 < min_coverage <= 1:
         raise ValueError("The coverage is a share above 0")
-    index = documents.sparkSession.sparkContext.broadcast(TemplateIndex(templates))
+    index = share(documents.sparkSession, TemplateIndex(templates))
 
     def scan(chunk: pa.RecordBatch) -> Columns:
         texts = Ragged.of(chunk["content"])

@@ -1,12 +1,14 @@
 """Running NumPy kernels in Spark tasks, on bounded chunks of Arrow batches."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,6 +22,21 @@ Task = Callable[[Batches], Iterable[Columns]]
 CHUNK_BYTES = 1 << 18
 
 
+class _WithItsCode:
+    """Unpickles as the wrapped value, even where that value's class cannot be imported."""
+
+    def __init__(self, value: Any):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
+def share(spark: SparkSession, value: Any) -> Broadcast:
+    """Broadcast an object of this package, of a size that its caller has bounded, to the tasks."""
+    return spark.sparkContext.broadcast(_WithItsCode(value))
+
+
 def map_tasks(rows: DataFrame, task: Task, schema: str) -> DataFrame:
     """Apply ``task`` to each partition; it yields columns as arrays, lists or :class:`Ragged`."""
     struct = StructType.fromDDL(schema)

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.errors import ConvergenceError
 from spokewise.llm.corpus import one_per_id, texts_of, word_content
 from spokewise.llm.kernels.counting import counted
 from spokewise.llm.kernels.hashing import HashIndex
@@ -28,8 +29,9 @@ _PRIOR_BACKGROUND = -4.0
 _PRIOR_STRENGTH = 0.2
 _NEWTON_STEPS, _TOLERANCE = 10_000, 1e-4
 
-_MIN_SUPPORT, _MIN_PRECISION, _MAX_TERMS = 3, 0.95, 100_000
-_MAX_SUSPECTS = 16
+# The toxic examples that a term needs, the size of the learnt word list, and the most suspect
+# terms that an example may have to count as evidence for each of them.
+_MIN_SUPPORT, _MAX_TERMS, _MAX_SUSPECTS = 3, 100_000, 16
 
 
 @dataclass(frozen=True)
@@ -45,9 +47,12 @@ class ToxicityModel:
         return Grammar(np.array(self.terms, np.int64).view(np.uint64))
 
 
-def train(documents: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> ToxicityModel:
+def train(
+    documents: DataFrame, labels: DataFrame, max_examples: int = 20_000, min_precision: float = 0.95
+) -> ToxicityModel:
     """Learn from at most ``max_examples`` rows of ``doc_id`` and ``toxic``, chosen by hash.
 
+    A word or stem can become an insult only if ``min_precision`` of its examples are toxic.
     Null labels are ignored, an id labelled both ways counts as toxic, and equal examples count
     once. Without labels the model is the prior one. Only the text ever enters a score.
     """
@@ -61,7 +66,8 @@ def train(documents: DataFrame, labels: DataFrame, max_examples: int = 20_000) -
             examples=F.count("*"),
             toxic=F.count_if("toxic"),
         )
-        terms = _insulting_terms(examples, (measured["toxic"] + 1) / (measured["examples"] + 2))
+        toxic_share = (measured["toxic"] + 1) / (measured["examples"] + 2)
+        terms = _insulting_terms(examples, toxic_share, min_precision)
         return _with_fitted_weights(ToxicityModel(terms), examples)
 
 
@@ -97,7 +103,7 @@ def _term_sets(chunk: pa.RecordBatch) -> Ragged:
     return Ragged(np.column_stack(terms_of(words)).ravel(), 2 * words.offsets).distinct()
 
 
-def _insulting_terms(examples: DataFrame, toxic_share: float) -> tuple[int, ...]:
+def _insulting_terms(examples: DataFrame, toxic_share: float, precision: float) -> tuple[int, ...]:
     """The words and stems that occur almost only in toxic documents, more often than by chance.
 
     Edited copies of one toxic text make all its rare words look insulting. The suspects are
@@ -117,7 +123,7 @@ def _insulting_terms(examples: DataFrame, toxic_share: float) -> tuple[int, ...]
     terms, measured = materialize_and_measure(
         supported.join(clean, "term", "left").fillna(0, "clean"), terms=F.count("*")
     )
-    is_telling = _is_telling(toxic_share, measured["terms"])
+    is_telling = _is_telling(toxic_share, precision, measured["terms"])
     suspects = terms.where(is_telling).orderBy(F.desc("toxic"), "term").limit(_MAX_TERMS)
     index = HashIndex(suspects.toArrow()["term"].to_numpy().view(np.uint64))
 
@@ -132,11 +138,11 @@ def _insulting_terms(examples: DataFrame, toxic_share: float) -> tuple[int, ...]
     return tuple(sorted(row.term for row in confirmed.collect()))
 
 
-def _is_telling(toxic_share: float, terms: int) -> Column:
+def _is_telling(toxic_share: float, precision: float, terms: int) -> Column:
     """Whether a term's counts are precise, and unlikely to arise by chance among so many terms."""
     toxic, clean = F.col("toxic"), F.col("clean")
     surprise = -math.log(toxic_share) * toxic - clean * F.log(toxic + clean)
-    is_precise = (toxic >= _MIN_SUPPORT) & (toxic >= _MIN_PRECISION * (toxic + clean))
+    is_precise = (toxic >= _MIN_SUPPORT) & (toxic >= precision * (toxic + clean))
     return is_precise & (surprise >= math.log(10 * (terms + 1)))
 
 
@@ -180,4 +186,4 @@ def _fit_noisy_or(
         weights += step / max(np.abs(step).max(), 1)
         if np.abs(step).max() < _TOLERANCE:
             return weights
-    raise ArithmeticError(f"The toxicity weights did not settle in {_NEWTON_STEPS} steps")
+    raise ConvergenceError(f"The toxicity weights did not settle in {_NEWTON_STEPS} steps")
