@@ -3,7 +3,7 @@
 A spaced seed hashes the words at the ones of a mask and ignores those at its zeros. The masks are
 chosen so that, wherever the allowed substitutions fall within a window, one of them fits between.
 Documents and benchmark items meet in an equi-join on these hashes, and the words around the hits
-are then compared one by one. See Kucherov, Noé and Roytberg, "Multiseed lossless filtration" (2005).
+are then compared. See Kucherov, Noé and Roytberg, "Multiseed lossless filtration" (2005).
 """
 
 from dataclasses import dataclass

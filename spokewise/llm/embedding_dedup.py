@@ -125,7 +125,7 @@ def _search(
         if recall >= descent.target_recall:
             break
     if recall < descent.min_recall:
-        raise ConvergenceError(f"Recall reached only {recall:.3f}; use more projections or attempts")
+        raise ConvergenceError(f"Recall is only {recall:.3f}; use more projections or attempts")
     return links, materialize(forest.distinct()), recall
 
 
@@ -181,7 +181,8 @@ def _proposals_from_projections(
         for batch in batches:
             opens = changes(batch["table"].to_numpy()) | changes(batch["family"].to_numpy())
             opens[::_LEAF_SIZE] = True
-            yield from _meet(batch, np.append(np.flatnonzero(opens), len(batch)), threshold, descent)
+            leaves = np.append(np.flatnonzero(opens), len(batch))
+            yield from _meet(batch, leaves, threshold, descent)
 
     schema = "node long, family long, embedding array<double>, codes array<long>"
     coded = materialize(map_tasks(nodes, project, schema)).select(
@@ -244,7 +245,9 @@ def _merged(graph: DataFrame, proposals: DataFrame, is_link: Column, descent: De
     )
 
 
-def _audited_recall(nodes: DataFrame, links: DataFrame, threshold: float, descent: Descent) -> float:
+def _audited_recall(
+    nodes: DataFrame, links: DataFrame, threshold: float, descent: Descent
+) -> float:
     """The share of some vectors' true links that were found, up to the number that saturates."""
     chosen = materialize(nodes.orderBy(F.xxhash64("node"), "node").limit(descent.audit_size))
     table = chosen.toArrow()
@@ -260,13 +263,15 @@ def _audited_recall(nodes: DataFrame, links: DataFrame, threshold: float, descen
             vectors, present = Ragged.of(batch["embedding"]), batch["family"].to_numpy()
             for family in probes.keys() & set(present.tolist()):
                 rows, (probe_ids, units) = np.flatnonzero(present == family), probes[family]
-                others = batch["node"].to_numpy()[rows], _unit_rows(vectors, rows), np.ones_like(rows)
-                yield probe_ids, _linked_weight(probe_ids, units, *others, threshold)
+                others = batch["node"].to_numpy()[rows], _unit_rows(vectors, rows)
+                due = _linked_weight(probe_ids, units, *others, np.ones_like(rows), threshold)
+                yield probe_ids, due
 
     def saturating(number: Column) -> Column:
         return F.sum(F.least(F.zeroifnull(number), F.lit(descent.neighbours)))
 
-    exact = map_tasks(nodes, search, "src long, due long").groupBy("src").agg(F.sum("due").alias("due"))
+    partial = map_tasks(nodes, search, "src long, due long")
+    exact = partial.groupBy("src").agg(F.sum("due").alias("due"))
     compared = exact.join(links.groupBy("src").count(), "src", "left")
     found, due = compared.agg(saturating(F.col("count")), saturating(F.col("due"))).first()
     return min(found / due, 1.0) if due else 1.0
@@ -321,7 +326,8 @@ def _link_counts(
             for side in np.unique(partner[rows]):
                 asks, answers = partner[rows] == side, block[rows] == side
                 others = ids[rows[answers]], units[answers], copies[rows[answers]]
-                totals[rows[asks]] = _linked_weight(ids[rows[asks]], units[asks], *others, threshold)
+                asking = rows[asks]
+                totals[asking] = _linked_weight(ids[asking], units[asks], *others, threshold)
         yield ids, batch["component"], totals
 
     counted = (

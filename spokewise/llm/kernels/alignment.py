@@ -16,10 +16,11 @@ class Alignment(NamedTuple):
 
 
 def align(pattern: np.ndarray, text: np.ndarray, diagonal: int, band: int) -> Alignment:
-    """The best alignment that puts word ``i`` of the pattern within ``band`` of ``diagonal + i``."""
+    """The best alignment that puts the pattern's word ``i`` within ``band`` of ``diagonal + i``."""
     lanes = np.arange(2 * band + 1)
     places = np.arange(len(pattern))[:, None] + (diagonal - band) + lanes
-    equal = (text.take(places, mode="clip") == pattern[:, None]) & (places >= 0) & (places < len(text))
+    in_text = (places >= 0) & (places < len(text))
+    equal = (text.take(places, mode="clip") == pattern[:, None]) & in_text
     gains = np.where(equal, _MATCH, -_MISMATCH)
 
     scores = np.zeros((len(pattern) + 1, len(lanes) + 1), np.int64)

@@ -62,6 +62,5 @@ def anchor_runs(texts: Ragged, window: int, anchor: int) -> AnchorRuns:
 
     heads = np.flatnonzero(changes(owners) | changes(anchors) | changes(starts // window))
     counts = np.diff(heads, append=len(starts))
-    return AnchorRuns(
-        owners[heads], starts[heads], ends[heads + counts - 1], anchors[heads].view(np.int64), counts
-    )
+    hashes = anchors[heads].view(np.int64)
+    return AnchorRuns(owners[heads], starts[heads], ends[heads + counts - 1], hashes, counts)

@@ -45,7 +45,7 @@ class Table:
 
     @classmethod
     def of(cls, machine: Transducer, alphabet: Sequence[Hashable], names: Sequence[str]) -> "Table":
-        """Explore a transducer; the features of its arcs become columns in the order of ``names``."""
+        """Explore a transducer; its features become columns in the order of ``names``."""
         states, numbers = [machine.start], {machine.start: 0}
         following, features = [], []
         for state in states:

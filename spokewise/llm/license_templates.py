@@ -91,7 +91,9 @@ _PASSAGES = [
     Template("GPL-3.0", _GPL_HEADER.format(kind="", version=3)),
     Template("LGPL-3.0", _GPL_HEADER.format(kind="Lesser ", version=3)),
     Template("AGPL-3.0", _GPL_HEADER.format(kind="Affero ", version=3)),
-    Template("Unlicense", "This is free and [unencumbered] software released into the public domain"),
+    Template(
+        "Unlicense", "This is free and [unencumbered] software released into the public domain."
+    ),
 ]
 
 TEMPLATES = (

@@ -51,14 +51,14 @@ class TemplateIndex:
         if not len(lengths) or lengths.min() < _GRAM or lengths.max() > MAX_WINDOW:
             raise InputError(f"A scan needs templates of {_GRAM} to {MAX_WINDOW} words")
         if lengths.sum() > MAX_INDEXED_WORDS:
-            raise InputError(f"The templates exceed {MAX_INDEXED_WORDS} words; scan in several runs")
+            raise InputError(f"One scan takes templates of at most {MAX_INDEXED_WORDS} words")
         self._required = [_bracketed_positions(template.text) for template in templates]
 
         postings = []
         for number, words in enumerate(self._words):
             grams = window_hashes(words, _GRAM)
             kept = np.unique(lowest_positions(grams, min(_WINNOWING_WINDOW, len(grams))))
-            postings += [(gram, number, at) for gram, at in zip(grams[kept].tolist(), kept.tolist())]
+            postings += [(int(grams[at]), number, at) for at in kept.tolist()]
         grams, numbers, places = np.array(sorted(postings), np.uint64).T
         firsts = np.flatnonzero(changes(grams))
         self._fingerprints, self._postings = HashIndex(grams[firsts]), np.append(firsts, len(grams))

@@ -103,7 +103,7 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """The training rows: each ``sequence_id`` with its ``ids``, ``doc_ids`` and their ``offsets``."""
+    """Each ``sequence_id`` with its token ``ids``, and the ``doc_ids`` and ``offsets`` in it."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return packed.groupBy("sequence_id").agg(
         F.aggregate(parts["ids"], F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),

@@ -172,7 +172,11 @@ def _with_fitted_weights(model: ToxicityModel, examples: DataFrame) -> ToxicityM
 
 
 def _fit_noisy_or(
-    features: np.ndarray, counts: np.ndarray, owners: np.ndarray, toxic: np.ndarray, prior: np.ndarray
+    features: np.ndarray,
+    counts: np.ndarray,
+    owners: np.ndarray,
+    toxic: np.ndarray,
+    prior: np.ndarray,
 ) -> np.ndarray:
     """Expectation-maximization: share each label among its clauses, then take a Newton step."""
     weights = prior.copy()

@@ -167,7 +167,7 @@ class Grammar:
 def _quotation_marks(data: np.ndarray) -> np.ndarray:
     found = [np.flatnonzero(data == ord('"'))]
     leads = np.flatnonzero((data == 0xC2) | (data == 0xE2))
-    for mark in _CURLY_QUOTES:
-        agrees = [data.take(leads + at, mode="clip") == byte for at, byte in enumerate(mark.encode())]
+    for mark in map(str.encode, _CURLY_QUOTES):
+        agrees = [data.take(leads + at, mode="clip") == byte for at, byte in enumerate(mark)]
         found.append(leads[np.logical_and.reduce(agrees)])
     return np.sort(np.concatenate(found))

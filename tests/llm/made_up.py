@@ -4,6 +4,8 @@ import random
 
 from pyspark.sql import functions as F
 
+from tests.made_up import frame
+
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
     "content offset copies start starts ends kept score label node length piece toxic words "
@@ -25,7 +27,8 @@ def with_substitutions(text: str, positions, mark: str = "changed") -> str:
 
 
 def with_clashing_columns(rows):
-    return rows.withColumns({name: F.lit("x") for name in CLASHING_NAMES if name not in rows.columns})
+    extra = [name for name in CLASHING_NAMES if name not in rows.columns]
+    return rows.withColumns(dict.fromkeys(extra, F.lit("x")))
 
 
 def documents(spark, texts):
@@ -33,7 +36,7 @@ def documents(spark, texts):
     rows = list(enumerate(texts))
     if rows:
         rows += [rows[-1], (0, None), (None, texts[0])]
-    return with_clashing_columns(spark.createDataFrame(rows, "doc_id long, text string").coalesce(2))
+    return with_clashing_columns(frame(spark, rows, "doc_id long, text string").coalesce(2))
 
 
 def by_id(result, key: str = "doc_id") -> dict:

@@ -16,8 +16,9 @@ from spokewise.llm.kernels.genetic import Island
 from spokewise.llm.kernels.words import encoded
 from tests.llm.made_up import by_id, documents, prose
 
-FRAGMENTS = [*"aZ1 \t\n.,!'<|>éÉßΣİ́ \x1c\x00日", "'s", "'LL", "The", "<|endoftext|>", "<|EndOfText|>"]
-TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join), min_size=1)
+CHARACTERS = st.sampled_from("aZ1 \t\n.,!'<|>éÉßΣİ́ \x1c\x00日") | st.text(max_size=2)
+FRAGMENTS = st.sampled_from(["'s", "'LL", "The", "<|endoftext|>", "<|EndOfText|>"])
+TEXTS = st.lists(st.lists(CHARACTERS | FRAGMENTS).map("".join), min_size=1)
 
 
 def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
@@ -45,7 +46,8 @@ def test_ids_equal_the_tokenizers_even_with_a_tiny_cache(name, kind, monkeypatch
 
 
 def test_sequences_give_every_document_back(spark):
-    texts = ["a " * 63, "a " * 64, None, "", prose(1, 3000), *(prose(n, n % 14) for n in range(150))]
+    texts = ["a " * 63, "a " * 64, None, "", prose(1, 3000)]
+    texts += [prose(n, n % 14) for n in range(150)]
     pieces = packing.tokenized_pieces(documents(spark, texts), tokenizer_path(), 1, capacity=64)
     packed = packing.pack_pieces(pieces, 64, packing.Evolution(region_pieces=200))
     sequences = by_id(packing.assemble_sequences(packed), "sequence_id")

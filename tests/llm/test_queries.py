@@ -68,7 +68,8 @@ def test_near_duplicate_documents(result, texts):
 
 
 def test_near_duplicate_vectors(result, sample_tables):
-    vectors, labels = (np.array(column(sample_tables, "embeddings", n)) for n in ("embedding", "label"))
+    vectors = np.array(column(sample_tables, "embeddings", "embedding"))
+    labels = np.array(column(sample_tables, "embeddings", "label"))
     found = by_id(result(queries.embedding_near_dedup), "vec_id")
     assert {n: row[:4] for n, row in found.items()} == brute_force.vector_groups(vectors, labels)
 
@@ -86,7 +87,8 @@ def test_every_verbatim_benchmark_passage_is_found(result, texts, sample_tables)
 
 
 def test_every_license_notice_is_found(result, texts):
-    noticed = {n for n, text in enumerate(texts) if re.search("(?i)license|rights\\W+reserved", text)}
+    notice = re.compile(r"license|rights\W+reserved", re.IGNORECASE)
+    noticed = {doc_id for doc_id, text in enumerate(texts) if notice.search(text)}
     assert noticed and {row.doc_id for row in result(queries.license_scan).collect()} == noticed
 
 

@@ -66,7 +66,8 @@ def test_removal_follows_the_definition(spark):
     for doc_id, (content, flags) in enumerate(zip(*expected_flags(texts, 200))):
         row = found[doc_id]
         assert list(zip(row.starts, row.ends)) == brute_force.spans(flags)
-        assert (row.n_bytes, row.kept) == (len(content), bytes(brute_force.uncovered(content, flags)))
+        assert row.n_bytes == len(content)
+        assert row.kept == bytes(brute_force.uncovered(content, flags))
     assert (found[3].starts, found[3].ends, found[7].starts) == ([1], [201], [])
 
 
