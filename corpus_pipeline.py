@@ -89,7 +89,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def export(spark: SparkSession, data_dir: str, output_dir: str) -> None:
-    """Replace ``documents`` and ``sequences`` in ``output_dir`` by the clean texts and their ids."""
+    """Write the clean ``documents`` and their ``sequences``, replacing those in ``output_dir``."""
     with temporary_tables(spark):
         cleaned = write_table(_after(spark, data_dir, STAGES[:-1]), join(output_dir, "documents"))
         packed = packing.pack_pieces(queries.training_pieces(cleaned), queries.SEQUENCE_TOKENS)
