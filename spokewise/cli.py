@@ -102,7 +102,8 @@ def _parser() -> argparse.ArgumentParser:
         metavar=("SOUTH", "NORTH", "WEST", "EAST"),
         help="edges in degrees of the area in which clean trips start (default: New York)",
     )
-    for subject, default in ("station", Thresholds.station_rides), ("route", Thresholds.route_rides):
+    minimums = {"station": Thresholds.station_rides, "route": Thresholds.route_rides}
+    for subject, default in minimums.items():
         analyse.add_argument(
             f"--min-{subject}-rides",
             type=int,

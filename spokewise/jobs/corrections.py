@@ -45,7 +45,7 @@ class TripStore:
         self.corrections.append(versions.effective_updates(updates))
 
     def current(self) -> DataFrame:
-        """All trips, uncleaned; a ride's newest update, named by ``update_id``, replaces its rows."""
+        """All trips, uncleaned, with the ``update_id`` of those that an update has replaced."""
         return versions.corrected(self._export(), self.corrections.unresolved())
 
     def history(self) -> DataFrame:

@@ -94,7 +94,9 @@ class StationSummary:
         path = join(self.folder, "winning_updates")
         return ChangeLog(self.trips.sparkSession, path, TRIP_UPDATES, latest_updates)
 
-    def _commit(self, number: int, added: DataFrame, removed: DataFrame, winners: DataFrame) -> None:
+    def _commit(
+        self, number: int, added: DataFrame, removed: DataFrame, winners: DataFrame
+    ) -> None:
         """Differences count once their winners are stored too; until then a rerun replaces them."""
         plus, minus = (
             trips.select(*TRIP_COLUMNS, F.lit(sign).alias("total_rides"))

@@ -1,8 +1,8 @@
 """Overnight moves that take bikes back from the stations that gained to those that lost them.
 
 The closest pair of a station with spare bikes and one that lacks some is always served first. Rides
-are reduced to one row per station and date, and each date is planned on its own by following nearest
-neighbours until two stations are each other's. That needs no list of station pairs.
+are reduced to one row per station and date, and each date is planned on its own by following
+nearest neighbours until two stations are each other's. That needs no list of station pairs.
 """
 
 from collections.abc import Iterator

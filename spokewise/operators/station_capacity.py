@@ -85,7 +85,9 @@ def _running_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _with_events(periods: DataFrame, counts: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+def _with_events(
+    periods: DataFrame, counts: DataFrame, keys: Sequence[str], name: str
+) -> DataFrame:
     """Add a struct of a key's events strictly ``inside`` ``start`` and ``end``, and ``outside``."""
     bounds = periods.select(*keys, F.explode(F.array("start", "end")).alias("second")).distinct()
     probed = counts.select(*keys, "second", "events").union(bounds.withColumn("events", F.lit(0)))

@@ -125,7 +125,7 @@ FULL_ANALYSIS_RUN_SQL = sql.with_views(
 def report_reconciliation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Analyse with a small system's thresholds, and account for the rides each report leaves out."""
+    """Analyse with a small system's thresholds, and account for the rides each report omits."""
     archives = _trip_lines(spark, data_dir), _weather_lines(spark, data_dir)
     analysis = run_analysis(
         spark,
@@ -141,8 +141,8 @@ def report_reconciliation(
 REPORT_RECONCILIATION_SQL = sql.with_views(
     """
     WITH matches AS (
-        SELECT (SELECT count(*) FROM records WHERE in_october AND local_hour = rides.local_hour) AS n
-        FROM rides),
+        SELECT (SELECT count(*) FROM records WHERE in_october AND local_hour = r.local_hour) AS n
+        FROM rides AS r),
     entries(result_set, fate, n) AS (
         SELECT 'hourly_usage_analysis', 'reported', count(*)
         FROM rides GROUP BY day_type, member_casual, start_hour

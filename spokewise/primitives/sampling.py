@@ -75,7 +75,8 @@ def stratified_sample(
         .groupBy(*_FINGERPRINT)
         .agg(F.sum("certain").alias("wins"))
     )
-    return _repeat(lookup_join(hashed, winners, _FINGERPRINT).distinct().drop(*_FINGERPRINT), "wins")
+    fetched = lookup_join(hashed, winners, _FINGERPRINT).distinct()
+    return _repeat(fetched.drop(*_FINGERPRINT), "wins")
 
 
 def _candidates(records: DataFrame, margin: float) -> DataFrame:

@@ -52,7 +52,8 @@ class ChangeLog:
         before = self.next_number() if before is None else before
         first = self._snapshot_before(before)
         folders = [self._folder("snapshot", first)] if first else []
-        folders += [self._folder("change", n) for n in self._numbers("change") if first <= n < before]
+        since = [number for number in self._numbers("change") if first <= number < before]
+        folders += [self._folder("change", number) for number in since]
         return self.spark.read.schema(self.schema).parquet(*map(filesystem.literal, folders))
 
     def _snapshot_before(self, number: int) -> int:
@@ -67,5 +68,6 @@ class ChangeLog:
         return [int(mark.split("/")[-2].removeprefix(f"{kind}-")) for mark in marks]
 
     def _store(self, rows: DataFrame, kind: str, number: int) -> None:
-        write_table(rows.to(self.schema.toNullable()), self._folder(kind, number))
-        filesystem.write_note(self.spark, filesystem.join(self._folder(kind, number), _COMPLETE), {})
+        folder = self._folder(kind, number)
+        write_table(rows.to(self.schema.toNullable()), folder)
+        filesystem.write_note(self.spark, filesystem.join(folder, _COMPLETE), {})

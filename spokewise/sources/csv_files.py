@@ -58,7 +58,9 @@ def _csv_files_in(
     return lambda reader: reader.load(filesystem.literal(folder), **options).where(is_direct)
 
 
-def _after_first_line(spark: SparkSession, load: Callable[[DataFrameReader], DataFrame]) -> DataFrame:
+def _after_first_line(
+    spark: SparkSession, load: Callable[[DataFrameReader], DataFrame]
+) -> DataFrame:
     """The trips of some files, with cells taken by position and their ``file_path``.
 
     Spark takes the first line that is not blank for the header. Files whose line 1 is blank are

@@ -55,8 +55,9 @@ def write_volumes(lines: DataFrame, lines_per_volume: int = LINES_PER_VOLUME) ->
     spark = lines.sparkSession
     is_header = F.col("line_no") == 1
     numbered = lines.withColumn("volume", F.floor((F.col("line_no") - 1) / lines_per_volume))
+    header = F.when(is_header, F.col("line_text")).alias("header")
     headers = (
-        numbered.select("file_path", "volume", F.when(is_header, F.col("line_text")).alias("header"))
+        numbered.select("file_path", "volume", header)
         .distinct()
         .groupBy("file_path")
         .agg(F.max("header").alias("header"), F.collect_set("volume").alias("volumes"))

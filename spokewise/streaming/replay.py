@@ -27,7 +27,9 @@ def replay(
     if choice is None:
         choice = {"in_place": len(table.inputFiles()) >= max(batches, 2)}
         filesystem.write_note(spark, filesystem.join(home, "source.json"), choice)
-    folder = input_path(data_dir, name) if choice["in_place"] else _cut_new_files(table, home, batches)
+    folder = input_path(data_dir, name)
+    if not choice["in_place"]:
+        folder = _cut_new_files(table, home, batches)
 
     path, options = filesystem.literal(folder), {"recursiveFileLookup": not choice["in_place"]}
     files = spark.read.schema(table.schema).options(**options).parquet(path).inputFiles()
@@ -47,7 +49,7 @@ def _cut_new_files(table: DataFrame, home: str, batches: int) -> str:
     waiting = dict(table.groupBy(source).count().collect())
     filesystem.make_folder(spark, pieces)
     for number in count():
-        begun, done = (filesystem.join(home, f"{number}-{state}.json") for state in ("begun", "done"))
+        begun, done = (filesystem.join(home, f"{number}-{step}.json") for step in ("begun", "done"))
         delivery = filesystem.read_note(spark, begun)
         if delivery is None:
             if not waiting:

@@ -31,8 +31,8 @@ def _mirror(
     schema = extended(totals.schema, batch=LongType())
 
     def newest(rows: DataFrame) -> DataFrame:
-        values = F.struct(*rows.drop(*keys).columns)
-        return rows.groupBy(*keys).agg(F.max_by(values, "batch").alias("row")).select(*keys, "row.*")
+        row = F.max_by(F.struct(*rows.drop(*keys).columns), "batch").alias("row")
+        return rows.groupBy(*keys).agg(row).select(*keys, "row.*")
 
     table = ChangeLog(totals.sparkSession, join(output_dir, table_name), schema, newest)
 

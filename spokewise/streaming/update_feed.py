@@ -62,11 +62,12 @@ def delivery_lag(updates: DataFrame, output_dir: str, late_seconds: int = clock.
         (lag > late_seconds).alias("late_messages"),
         lag.alias("max_lag_seconds"),
     )
-    counts = messages.unionByName(
-        deliveries.select("received_date", F.lit(True).alias("deliveries")), allowMissingColumns=True
-    )
+    arrivals = deliveries.select("received_date", F.lit(True).alias("deliveries"))
+    counts = messages.unionByName(arrivals, allowMissingColumns=True)
     path, schema = join(output_dir, "lag"), _lag_totals(counts).schema
     table = ChangeLog(updates.sparkSession, path, schema, _lag_totals)
-    return StreamJob(
-        counts, lambda batch, number: table.append(_lag_totals(batch), number), table.read, output_dir
-    )
+
+    def add(batch: DataFrame, number: int) -> None:
+        table.append(_lag_totals(batch), number)
+
+    return StreamJob(counts, add, table.read, output_dir)

@@ -115,7 +115,7 @@ def test_a_new_export_keeps_the_corrections(spark, store):
 
 def test_snapshots_bound_what_a_reader_resolves(spark, tmp_path):
     one = spark.range(1, 2)
-    log = ChangeLog(spark, str(tmp_path), one.schema, lambda rows: rows.agg(F.sum("id").alias("id")), 2)
+    log = ChangeLog(spark, str(tmp_path), one.schema, lambda rows: rows.selectExpr("sum(id) id"), 2)
     for number in (0, 1, 2, 2, 3, 4):
         log.append(one, number)
         assert listed(log.read(), "id") == [number + 1]
@@ -128,7 +128,8 @@ def test_an_update_that_changed_nothing_opens_a_version_once_an_older_one_arrive
     store.create(frame(spark, [trip(end_lat=0.0), trip(ride_id="untouched")]))
 
     def versions() -> list[tuple]:
-        return listed(store.history(), "ride_id", "version_no", "update_id", "valid_from", "valid_to")
+        periods = "valid_from", "valid_to"
+        return listed(store.history(), "ride_id", "version_no", "update_id", *periods)
 
     apply(store, [update(5, later(days=2), end_lat=-0.0), update(4, later(days=2), seconds=70)])
     assert versions() == [("R1", 1, None, None, None), ("untouched", 1, None, None, None)]
@@ -150,7 +151,8 @@ def test_the_warehouse_has_one_row_per_ride_and_refuses_broken_keys(spark, tmp_p
         frame(spark, [reading(later(hours=4))] * 2, WEATHER),
         str(tmp_path),
     )
-    assert listed(tables.described_rides(), "ride_id", "start_place_name", "end_place_id", "temp") == [
+    rides = tables.described_rides()
+    assert listed(rides, "ride_id", "start_place_name", "end_place_id", "temp") == [
         ("moved", "A Street", "B", None),
         ("new", "C Street", "B", None),
         ("twin", "A Street", "B", 12.0),

@@ -59,8 +59,8 @@ def test_a_bad_cell_becomes_null_and_the_rest_of_its_line_stays(spark, tmp_path)
 
 def test_the_loader_reads_no_cell_that_the_audit_calls_bad(spark, tmp_path):
     # Deliberately corrupted cells, made up for the test.
-    spoiled = {"start_lat": "40.7d", "start_lng": "-74.0f", "end_lat": "NaN", "ended_at": "2024-10-02"}
-    lines = [TRIP_HEADER, *(csv_line(trip(**{name: cell}).values()) for name, cell in spoiled.items())]
+    spoiled = {"start_lat": "40.7d", "end_lng": "-74f", "end_lat": "NaN", "ended_at": "2024-10-02"}
+    lines = [TRIP_HEADER, *(csv_line(trip(**{name: spoiled[name]}).values()) for name in spoiled)]
     write_lines(tmp_path / "rides.csv", lines)
     expected = frame(spark, [trip(**{name: None}) for name in spoiled])
     assert bag(csv_files.read_trip_csv(spark, str(tmp_path))) == bag(expected)

@@ -1,4 +1,4 @@
-"""Queries on a few made-up trips, against results worked out by hand at the edges of their rules."""
+"""Queries on a few made-up trips at the edges of their rules, against results found by hand."""
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -44,12 +44,19 @@ def left_at(lat: float, lng: float = -74.0) -> dict:
 EXAMPLES = {
     "weekly_usage": Example(
         [trip(), trip(seconds=300), trip(at=later(days=7), member_casual=None), *starts(96)],
-        [(1, "member", 1, 600, 1 / 3, 1), (4, None, 1, 600, 1, 0.5), (4, "member", 2, 450, 2 / 3, 1)],
+        [
+            (1, "member", 1, 600, 1 / 3, 1),
+            (4, None, 1, 600, 1, 0.5),
+            (4, "member", 2, 450, 2 / 3, 1),
+        ],
     ),
     "rider_type_comparison": Example(
         [trip(seconds=100 * n, rideable_type=None) for n in range(1, 10)]
         + [trip("C", "C", later(days=3), 1000, rideable_type=ELECTRIC), trip(member_casual=None)],
-        [(OCTOBER, None, 1, 600, 600, 0, 0, 0, 1), (OCTOBER, "member", 10, 500, 900, 0.1, 0.1, 0.1, 2)],
+        [
+            (OCTOBER, None, 1, 600, 600, 0, 0, 0, 1),
+            (OCTOBER, "member", 10, 500, 900, 0.1, 0.1, 0.1, 2),
+        ],
     ),
     "usage_cube": Example(
         [trip(), trip(rideable_type=None), trip("C", rideable_type=None, seconds=100)],
