@@ -15,7 +15,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from spokewise.errors import InputError
 from spokewise.llm.corpus import texts_of, word_content
 from spokewise.llm.kernels.alignment import Alignment, align
 from spokewise.llm.kernels.hashing import HashIndex, window_hashes
@@ -49,9 +48,9 @@ class TemplateIndex:
         self._words = alphanumeric(encoded(template.text for template in templates)).hashes()
         lengths = self._words.lengths
         if not len(lengths) or lengths.min() < _GRAM or lengths.max() > MAX_WINDOW:
-            raise InputError(f"A scan needs templates of {_GRAM} to {MAX_WINDOW} words")
+            raise ValueError(f"A scan needs templates of {_GRAM} to {MAX_WINDOW} words")
         if lengths.sum() > MAX_INDEXED_WORDS:
-            raise InputError(f"One scan takes templates of at most {MAX_INDEXED_WORDS} words")
+            raise ValueError(f"One scan takes templates of at most {MAX_INDEXED_WORDS} words")
         self._required = [_bracketed_positions(template.text) for template in templates]
 
         postings = []

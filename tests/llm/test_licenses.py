@@ -5,7 +5,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from spokewise.errors import InputError
 from spokewise.llm.kernels.alignment import align
 from spokewise.llm.license_templates import TEMPLATES, Template
 from spokewise.llm.licenses import TemplateIndex, scan_licenses
@@ -62,5 +61,5 @@ def test_edits_repeats_near_misses_and_odd_rows(spark):
 
 
 def test_a_template_too_short_for_a_fingerprint_is_refused():
-    with pytest.raises(InputError, match="words"):
+    with pytest.raises(ValueError, match="words"):
         TemplateIndex([Template("MIT", "MIT License")])
