@@ -25,6 +25,8 @@ def spark(tmp_path_factory):
             ),
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            # As on a cluster, tasks must not find this package in their working folder.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             "spark.ui.showConsoleProgress": "false",
             # In a zone with clock changes, any result that leans on the session's zone goes wrong.
             "spark.sql.session.timeZone": "America/New_York",

@@ -5,7 +5,6 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from spokewise.errors import IntegrityError
 from spokewise.jobs import warehouse
