@@ -7,7 +7,7 @@ and adjust its weights; patterns that they do not show keep their prior weights.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -32,19 +32,22 @@ _NEWTON_STEPS, _TOLERANCE = 10_000, 1e-4
 # The toxic examples that a term needs, the size of the learnt word list, and the most suspect
 # terms that an example may have to count as evidence for each of them.
 _MIN_SUPPORT, _MAX_TERMS, _MAX_SUSPECTS = 3, 100_000, 16
+# By how much a term has to multiply the odds that a document is toxic.
+_MIN_ODDS_RATIO = 5
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of learnt insults, the features' log-odds, and those of a text without a match."""
+    """The hashes of learnt terms, the features' log-odds, and those of a text without a match."""
 
-    terms: tuple[int, ...] = ()
+    insults: tuple[int, ...] = ()
+    ambiguous: tuple[int, ...] = ()
     weights: dict[str, float] = field(default_factory=PRIOR_WEIGHTS.copy)
     background: float = _PRIOR_BACKGROUND
 
     def grammar(self) -> Grammar:
-        """The grammar with this model's insults."""
-        return Grammar(np.array(self.terms, np.int64).view(np.uint64))
+        """The grammar with this model's terms."""
+        return Grammar(self.insults, self.ambiguous)
 
 
 def train(
@@ -52,9 +55,10 @@ def train(
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` rows of ``doc_id`` and ``toxic``, chosen by hash.
 
-    A word or stem can become an insult only if ``min_precision`` of its examples are toxic.
-    Null labels are ignored, an id labelled both ways counts as toxic, and equal examples count
-    once. Without labels the model is the prior one. Only the text ever enters a score.
+    A word or stem that goes with toxicity is an insult if ``min_precision`` of its examples are
+    toxic, and otherwise ambiguous. Null labels are ignored, an id labelled both ways counts as
+    toxic, and equal examples count once. Without labels the model is the prior one. Only the text
+    ever enters a score.
     """
     labelled = one_per_id(labels.where(F.isnotnull("toxic")), "doc_id", "toxic")
     chosen = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
@@ -67,8 +71,10 @@ def train(
             toxic=F.count_if("toxic"),
         )
         toxic_share = (measured["toxic"] + 1) / (measured["examples"] + 2)
-        terms = _insulting_terms(examples, toxic_share, min_precision)
-        return _with_fitted_weights(ToxicityModel(terms), examples)
+        precisions = _telling_terms(examples, toxic_share)
+        insults = {term for term, precision in precisions.items() if precision >= min_precision}
+        model = ToxicityModel(tuple(sorted(insults)), tuple(sorted(precisions.keys() - insults)))
+        return _with_fitted_weights(model, examples)
 
 
 def score_documents(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -103,8 +109,8 @@ def _term_sets(chunk: pa.RecordBatch) -> Ragged:
     return Ragged(np.column_stack(terms_of(words)).ravel(), 2 * words.offsets).distinct()
 
 
-def _insulting_terms(examples: DataFrame, toxic_share: float, precision: float) -> tuple[int, ...]:
-    """The words and stems that occur almost only in toxic documents, more often than by chance.
+def _telling_terms(examples: DataFrame, toxic_share: float) -> dict[int, float]:
+    """The words and stems that go with toxicity, each with the toxic share of its examples.
 
     Edited copies of one toxic text make all its rare words look insulting. The suspects are
     therefore counted again, over the documents that have few enough of them to single one out.
@@ -123,7 +129,7 @@ def _insulting_terms(examples: DataFrame, toxic_share: float, precision: float)
     terms, measured = materialize_and_measure(
         supported.join(clean, "term", "left").fillna(0, "clean"), terms=F.count("*")
     )
-    is_telling = _is_telling(toxic_share, precision, measured["terms"])
+    is_telling = _is_telling(toxic_share, measured["terms"])
     suspects = terms.where(is_telling).orderBy(F.desc("toxic"), "term").limit(_MAX_TERMS)
     index = HashIndex(suspects.toArrow()["term"].to_numpy().view(np.uint64))
 
@@ -135,15 +141,18 @@ def _insulting_terms(examples: DataFrame, toxic_share: float, precision: float)
 
     recounted = map_chunks(toxic, single_out, "term long").groupBy("term").count()
     confirmed = recounted.toDF("term", "toxic").join(terms.drop("toxic"), "term").where(is_telling)
-    return tuple(sorted(row.term for row in confirmed.collect()))
+    return {row.term: row.toxic / (row.toxic + row.clean) for row in confirmed.collect()}
 
 
-def _is_telling(toxic_share: float, precision: float, terms: int) -> Column:
-    """Whether a term's counts are precise, and unlikely to arise by chance among so many terms."""
+def _is_telling(toxic_share: float, terms: int) -> Column:
+    """Whether a term's counts are lopsided, and unlikely to arise by chance among so many terms."""
     toxic, clean = F.col("toxic"), F.col("clean")
-    surprise = -math.log(toxic_share) * toxic - clean * F.log(toxic + clean)
-    is_precise = (toxic >= _MIN_SUPPORT) & (toxic >= precision * (toxic + clean))
-    return is_precise & (surprise >= math.log(10 * (terms + 1)))
+    log_likelihood_ratio = sum(
+        count * F.log(F.greatest(count, F.lit(1)) / (share * (toxic + clean)))
+        for count, share in ((toxic, toxic_share), (clean, 1 - toxic_share))
+    )
+    is_lopsided = toxic * (1 - toxic_share) >= _MIN_ODDS_RATIO * toxic_share * clean
+    return (toxic >= _MIN_SUPPORT) & is_lopsided & (log_likelihood_ratio >= math.log(4 * terms + 4))
 
 
 def _with_fitted_weights(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
@@ -168,7 +177,7 @@ def _with_fitted_weights(model: ToxicityModel, examples: DataFrame) -> ToxicityM
         table["toxic"].to_numpy(),
         prior,
     ).tolist()
-    return ToxicityModel(model.terms, dict(zip(PRIOR_WEIGHTS, weights)), background)
+    return replace(model, weights=dict(zip(PRIOR_WEIGHTS, weights)), background=background)
 
 
 def _fit_noisy_or(

@@ -1,10 +1,12 @@
-"""The pattern grammar of toxic clauses: five small transducers over classes of words.
+"""The pattern grammar of toxic clauses: small transducers over classes of words.
 
 Reported speech and negation rewrite the tokens in their scope. The target, insult and threat
 transducers then count what the clause as a whole says: "you idiot" is an aimed insult, "you are not
-an idiot" a negated one, and "they called me an idiot" a reported one.
+an idiot" a negated one, and "they called me an idiot" a reported one. Words that are only sometimes
+meant as insults are counted apart, since it takes several of them to tell.
 """
 
+from collections.abc import Sequence
 from enum import IntEnum
 from typing import NamedTuple
 
@@ -19,7 +21,7 @@ from spokewise.llm.kernels.words import Words, alphanumeric, encoded
 class Kind(IntEnum):
     """The symbols that the grammar reads."""
 
-    OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, QUOTE, END = range(8)
+    OTHER, INSULT, AMBIGUOUS, THREAT, TARGET, NEGATION, REPORT, QUOTE, END = range(9)
 
 
 # Starter words in English, German, French and Spanish; "t" is what remains of "n't". Further
@@ -35,16 +37,18 @@ WORD_CLASSES = {
 
 # The log-odds that each feature adds to a clause before any labels are seen.
 PRIOR_WEIGHTS = {
-    "direct_insult": 1.0,
-    "repeated_insult": 2.5,
+    "clause": -5.0,
+    "direct_insult": 6.0,
+    "repeated_insult": 7.5,
     "aimed_insult": 2.5,
-    "reported_insult": -2.0,
-    "negated_insult": -3.0,
-    "direct_threat": -4.0,
-    "repeated_threat": -3.0,
-    "aimed_threat": 6.5,
-    "reported_threat": -5.0,
-    "negated_threat": -5.0,
+    "reported_insult": 2.0,
+    "negated_insult": 1.5,
+    "ambiguous_insult": 3.0,
+    "direct_threat": 0.5,
+    "repeated_threat": 1.0,
+    "aimed_threat": 7.0,
+    "reported_threat": 0.0,
+    "negated_threat": 0.0,
 }
 
 _NEGATION_SCOPE = 3
@@ -102,6 +106,11 @@ def _offence(kind: Kind) -> Transducer:
     return Transducer(0, arc)
 
 
+def _tally(kind: Kind, feature: str) -> Transducer:
+    """Count every token of one kind that is neither negated nor reported."""
+    return Transducer(0, lambda state, token: (state, token, {feature: int(token == _Token(kind))}))
+
+
 def terms_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The two hashes under which a word can be listed: that of all of it, and that of its stem."""
     stem_lengths = np.minimum(words.ends - words.starts, _STEM_BYTES)
@@ -118,24 +127,28 @@ class Clauses(NamedTuple):
 
 
 class Grammar:
-    """The composed transducer, with the starter words and further insulting terms."""
+    """The composed transducer, with the starter words and the signed hashes of learnt terms."""
 
-    def __init__(self, learnt_terms: np.ndarray):
+    def __init__(self, insults: Sequence[int], ambiguous: Sequence[int]):
         machine = compose(
             Transducer((False, False), _reported_speech),
             Transducer(0, _negation),
             Transducer(frozenset(), _target),
             _offence(Kind.INSULT),
             _offence(Kind.THREAT),
+            _tally(Kind.AMBIGUOUS, "ambiguous_insult"),
+            _tally(Kind.END, "clause"),
         )
         self._table = Table.of(machine, [_Token(kind) for kind in Kind], list(PRIOR_WEIGHTS))
         listed = alphanumeric(encoded(WORD_CLASSES.values())).hashes()
-        self._terms = HashIndex(np.concatenate([listed.values, learnt_terms]))
-        kinds = [*WORD_CLASSES, Kind.INSULT, Kind.OTHER]
-        self._kinds = np.repeat(kinds, [*listed.lengths, len(learnt_terms), 1]).astype(np.int8)
+        learnt = np.array([*insults, *ambiguous], np.int64).view(np.uint64)
+        self._terms = HashIndex(np.concatenate([listed.values, learnt]))
+        # The place -1 of an unlisted term finds OTHER at the end.
+        kinds = np.array([*WORD_CLASSES, Kind.INSULT, Kind.AMBIGUOUS, Kind.OTHER], np.int8)
+        self._kinds = np.repeat(kinds, [*listed.lengths, len(insults), len(ambiguous), 1])
 
     def match(self, texts: Ragged) -> Clauses:
-        """Run the clauses that have an insult or a threat; no other clause can count anything."""
+        """Run the clauses that have an insulting or threatening word; no other can match."""
         words, data = alphanumeric(texts), texts.values
         by_word, by_stem = (self._kinds[self._terms.find(terms)] for terms in terms_of(words))
         kinds = np.where(by_word == Kind.OTHER, by_stem, by_word)
@@ -143,7 +156,7 @@ class Grammar:
         closes = np.logical_or.reduce([data == sign for sign in _CLAUSE_ENDS])
         closes[texts.offsets[1:] - 1] = True
         bounds = np.concatenate([[-1], np.flatnonzero(closes)])
-        offences = words.starts[(kinds == Kind.INSULT) | (kinds == Kind.THREAT)]
+        offences = words.starts[np.isin(kinds, [Kind.INSULT, Kind.AMBIGUOUS, Kind.THREAT])]
         matched = np.searchsorted(bounds, offences)
         matched = matched[changes(matched)]
         starts, ends = bounds[matched - 1] + 1, bounds[matched]

@@ -37,7 +37,7 @@ def test_the_reading_of_a_clause_ignores_its_neighbours(grammar, clause):
     before = 'They said "you will not.'
     matched = grammar.match(encoded(["you not", f"{before}{clause}! You."]))
     counts = dict(zip(PRIOR_WEIGHTS, *matched.features.tolist()))
-    assert counts == {name: int(name in READINGS[clause]) for name in PRIOR_WEIGHTS}
+    assert counts == {name: int(name in {"clause", *READINGS[clause]}) for name in PRIOR_WEIGHTS}
     assert (*matched.owners, *matched.starts) == (1, len(before))
     assert matched.ends - matched.starts == len(clause.encode())
 
@@ -58,11 +58,13 @@ def test_insults_are_learnt_but_not_the_words_of_a_much_copied_toxic_text(spark)
     examples = [(prose(n, 30), 0) for n in range(1, 200)]
     examples += [(f"{prose(n, 30)} snorgle{n % 3}", 1) for n in range(200, 215)]
     examples += [(f"{with_substitutions(copied, [n])} snorgle0", 1) for n in range(20)]
+    examples += [(f"{prose(n, 30)} bilge. bilge. bilge", 1) for n in range(300, 330)]
+    examples += [(f"{prose(n, 30)} bilge", 0) for n in range(400, 420)]
     labels = [(doc_id, toxic) for doc_id, (_, toxic) in enumerate(examples)]
     labels = spark.createDataFrame([*labels, labels[0], (None, 1)], "doc_id long, toxic int")
     rows = documents(spark, [text for text, _ in examples])
 
     model = toxicity.train(rows, with_clashing_columns(labels))
-    unseen = documents(spark, ["a snorgle1 here", "so snorgly", copied, prose(999, 30)])
-    found = by_id(toxicity.score_documents(unseen, model))
-    assert [found[doc_id].predicted for doc_id in range(4)] == [1, 1, 0, 0]
+    expected = {"a snorgle1": 1, "so snorgly": 1, copied: 0, "bilge pump": 0, "bilge, bilge": 1}
+    found = by_id(toxicity.score_documents(documents(spark, list(expected)), model))
+    assert {text: found[doc_id].predicted for doc_id, text in enumerate(expected)} == expected
