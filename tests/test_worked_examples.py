@@ -246,4 +246,8 @@ def results(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("name", EXAMPLES)
 def test_query_gives_the_rows_worked_out_by_hand(results, name):
-    assert results[name].result() == [pytest.approx(row) for row in EXAMPLES[name].rows]
+    found = [
+        tuple(pytest.approx(cell) if isinstance(cell, float) else cell for cell in row)
+        for row in results[name].result()
+    ]
+    assert found == EXAMPLES[name].rows
