@@ -28,7 +28,7 @@ def nearest_first_bike_km(surplus: dict, positions: dict) -> float:
 
 
 @pytest.mark.parametrize("tables", ["sample_tables", "odd_tables", "barren_tables"])
-def test_moves_equal_a_plan_made_bike_by_bike(request, spark, tables):
+def test_moves_even_out_each_day_over_as_few_km_as_nearest_first(request, spark, tables):
     folder = request.getfixturevalue(tables)
     rides, surplus = read_rides(spark, folder), Counter()
     for ride in rides.toArrow().to_pylist():
