@@ -1,4 +1,4 @@
-"""Ruling out the windows that cannot be repeats, before any text is moved.
+"""Ruling out the windows that cannot be repeats, before any text is indexed.
 
 A window whose anchor occurs once in the whole corpus occurs once itself. Most windows are of that
 kind, and one narrow row stands for a whole run of them. No repeat is ever ruled out: a collision

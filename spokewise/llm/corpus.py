@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokewise.primitives.joins import lookup_join
 from spokewise.session import settings_applied
 from spokewise.sources import filesystem
 from spokewise.sources.tables import input_path
@@ -58,6 +59,11 @@ def texts_of(documents: DataFrame) -> DataFrame:
     )
 
 
+def join_by_id(documents: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on the documents' unique ``doc_id``; they move only if ``findings`` are too large."""
+    return lookup_join(documents, findings, ["doc_id"], how, skewed=False)
+
+
 def word_content() -> Column:
     """The bytes of ``text`` and a closing space, which keeps words from running across rows."""
     return F.concat("text", F.lit(" ")).cast("binary").alias("content")

@@ -12,7 +12,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.llm.corpus import corpus_operator, texts_of
+from spokewise.llm.corpus import corpus_operator, join_by_id, texts_of
 from spokewise.primitives.joins import lookup_join
 from spokewise.sources.workspace import materialize
 
@@ -79,7 +79,7 @@ def benchmark_overlaps(
     begin = F.greatest(F.col("first_hit") - family.window, -F.col("shift"), F.lit(0))
     reach = F.col("last_hit") + 2 * family.window - begin
     surroundings = materialize(
-        lookup_join(texts, alignments, ["doc_id"])
+        join_by_id(texts, alignments)
         .select("doc_id", _words().alias("words"), "hits")
         .select("doc_id", "words", F.inline("hits"))
         .select(

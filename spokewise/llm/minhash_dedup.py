@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from spokewise.graph.components import with_components
 from spokewise.graph.links import nodes_of
-from spokewise.llm.corpus import corpus_operator, texts_of, word_content
+from spokewise.llm.corpus import corpus_operator, join_by_id, texts_of, word_content
 from spokewise.llm.kernels import sketching
 from spokewise.llm.kernels.forests import roots
 from spokewise.llm.kernels.ragged import Ragged
@@ -77,10 +77,10 @@ def near_duplicate_groups(
     twins = materialize(
         sketches.join(firsts, "digest").where("doc_id != twin").select("doc_id", "twin")
     )
-    originals = lookup_join(sketches.where("n_shingles > 0"), twins, ["doc_id"], "left_anti")
+    originals = join_by_id(sketches.where("n_shingles > 0"), twins, "left_anti")
 
     circles = _circles(originals)
-    candidates = lookup_join(contents, circles.select("doc_id").distinct(), ["doc_id"], "left_semi")
+    candidates = join_by_id(contents, circles.select("doc_id").distinct(), "left_semi")
     sets = materialize(_sets(candidates, similarity))
     labels = _components(_links_to_leaders(circles, sets, similarity))
 

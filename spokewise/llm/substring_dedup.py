@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.llm import anchors
-from spokewise.llm.corpus import corpus_operator, texts_of, word_content
+from spokewise.llm.corpus import corpus_operator, join_by_id, texts_of, word_content
 from spokewise.llm.kernels.hashing import hash_spans, windows_of
 from spokewise.llm.kernels.ragged import Ragged, offsets_of, ranges
 from spokewise.llm.kernels.words import blank_separated, single_spaced
@@ -71,7 +71,7 @@ def remove_repeated_words(documents: DataFrame, window: int = 35) -> DataFrame:
         return chunk["doc_id"], n_words, *spans, kept
 
     contents = texts_of(documents).select("doc_id", word_content())
-    marked = lookup_join(contents, repeated_windows(documents, window), ["doc_id"], "left")
+    marked = join_by_id(contents, repeated_windows(documents, window), "left")
     schema = "doc_id long, n_words long, starts array<int>, ends array<int>, kept string"
     return map_chunks(anchors.no_runs_for_null(marked), cut, schema)
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.llm import anchors
-from spokewise.llm.corpus import corpus_operator, one_per_id, texts_of
+from spokewise.llm.corpus import corpus_operator, join_by_id, one_per_id, texts_of
 from spokewise.llm.kernels.bwt import repeated_starts
 from spokewise.llm.kernels.minimizers import anchor_runs
 from spokewise.llm.kernels.ragged import Ragged, offsets_of, ranges, true_runs
@@ -78,7 +78,7 @@ def remove_repeated_bytes(
     """
     spans = repeated_byte_spans(documents, min_bytes)
     rows = one_per_id(documents, "doc_id", *dict.fromkeys(["text", *carry]))
-    touched = lookup_join(rows, spans.drop("n_bytes").where("size(starts) > 0"), ["doc_id"], "left")
+    touched = join_by_id(rows, spans.drop("n_bytes").where("size(starts) > 0"), "left")
     content = F.coalesce("text", F.lit("")).cast("binary")
     marked = anchors.no_runs_for_null(touched).select(
         F.col("doc_id").cast("long"),
