@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from spokewise.llm import decontamination, minhash_dedup, packing, queries, suffix_dedup, toxicity
 from spokewise.llm.anchors import total_length
-from spokewise.llm.corpus import DOCUMENT_COLUMNS, one_per_id, read_corpus_table
-from spokewise.primitives.joins import lookup_join
+from spokewise.llm.corpus import DOCUMENT_COLUMNS, join_by_id, one_per_id, read_corpus_table
 from spokewise.session import build_session
 from spokewise.sources.filesystem import join
 from spokewise.sources.tables import write_table
@@ -24,7 +23,7 @@ from spokewise.sources.workspace import stores_result, temporary_tables
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     documents = one_per_id(docs, *DOCUMENT_COLUMNS)
-    return lookup_join(documents, rejected.select("doc_id"), ["doc_id"], "left_anti")
+    return join_by_id(documents, rejected.select("doc_id"), "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
