@@ -20,12 +20,18 @@ _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    skewed: bool = True,
 ) -> DataFrame:
     """Join ``rows`` to ``lookup`` on equal columns.
 
     The lookup is computed at once and measured. Within the broadcast limit it is sent to every
     executor and ``rows`` are not shuffled; beyond it both sides are shuffled, hot keys salted.
+    Rows that cannot be ``skewed``, because their keys are unique, are spared the search for those.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"Unsupported join type {how!r}; choose from {_JOIN_TYPES}")
@@ -33,7 +39,9 @@ def lookup_join(
     lookup, measured = materialize_and_measure(lookup, size=F.sum(_row_bytes(lookup.schema)))
     if (measured["size"] or 0) <= int(limit):
         return rows.join(F.broadcast(lookup), list(on), how)
-    return _salted_join(rows, lookup, list(on), how)
+    if skewed:
+        return _salted_join(rows, lookup, list(on), how)
+    return rows.join(lookup.hint("shuffle_hash"), list(on), how)
 
 
 def _row_bytes(schema: StructType) -> Column:

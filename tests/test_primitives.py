@@ -30,7 +30,9 @@ def test_a_lookup_join_equals_a_plain_join(request, session, how):
     spark = request.getfixturevalue(session)
     entries = [(0, "a"), (0, "b"), (2, "c"), (None, "d"), (-1, "e")]
     rows, lookup = skewed_rows(spark), frame(spark, entries, "key long, value string")
-    assert bag(lookup_join(rows, lookup, ["key"], how)) == bag(rows.join(lookup, "key", how))
+    expected = bag(rows.join(lookup, "key", how))
+    for skewed in (True, False):
+        assert bag(lookup_join(rows, lookup, ["key"], how, skewed=skewed)) == expected
 
 
 def test_a_lookup_too_large_to_broadcast_spreads_the_hot_key_over_the_tasks(shuffling_spark):
