@@ -88,6 +88,10 @@ class Ragged:
         """The sequences with these numbers."""
         return self.cut(self.offsets[indices], self.offsets[indices + 1])
 
+    def joined(self, owners: np.ndarray, count: int) -> "Ragged":
+        """``count`` sequences, each made of those that the ascending ``owners`` give to it."""
+        return Ragged(self.values, self.offsets[np.searchsorted(owners, np.arange(count + 1))])
+
     def distinct(self) -> "Ragged":
         """Each sequence as a sorted set."""
         values = np.concatenate([self.values[:0], *map(np.sort, self)])

@@ -22,6 +22,11 @@ def is_blank(data: np.ndarray) -> np.ndarray:
     return (data == SPACE) | within(data, "\t", "\r")
 
 
+def is_continuation(data: np.ndarray) -> np.ndarray:
+    """Whether each byte continues a character rather than begins one."""
+    return data & 0xC0 == 0x80
+
+
 def lower_ascii(texts: Ragged) -> Ragged:
     """The texts with A-Z in lower case and all other bytes unchanged."""
     shift = within(texts.values, "A", "Z").view(np.uint8) * np.uint8(32)

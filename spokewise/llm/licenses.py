@@ -20,7 +20,7 @@ from spokewise.llm.kernels.alignment import Alignment, align
 from spokewise.llm.kernels.hashing import HashIndex, window_hashes
 from spokewise.llm.kernels.minimizers import MAX_WINDOW, lowest_positions
 from spokewise.llm.kernels.ragged import Ragged, changes, ranges
-from spokewise.llm.kernels.words import alphanumeric, encoded
+from spokewise.llm.kernels.words import alphanumeric, encoded, is_continuation
 from spokewise.llm.license_templates import TEMPLATES, Template
 from spokewise.llm.tasks import Columns, map_chunks, share
 
@@ -136,7 +136,7 @@ def scan_licenses(
         words = alphanumeric(texts)
         found = index.value.matches(words.hashes(), min_coverage, band)
         owners = np.array([match.text for match in found], np.int64)
-        continuations = np.flatnonzero(texts.values & 0xC0 == 0x80)
+        continuations = np.flatnonzero(is_continuation(texts.values))
 
         def characters_before(edges: np.ndarray, which: int) -> np.ndarray:
             inner = np.array([match.alignment.text_positions[which] for match in found], np.int64)

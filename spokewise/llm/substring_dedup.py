@@ -66,7 +66,7 @@ def remove_repeated_words(documents: DataFrame, window: int = 35) -> DataFrame:
         owners, starts, ends = anchors.gaps(*spans, 0, n_words)
         firsts = words.offsets[owners]
         parts = spaced.cut(spaced.offsets[firsts + starts], spaced.offsets[firsts + ends])
-        bounds = parts.offsets[np.searchsorted(owners, np.arange(len(chunk) + 1))]
+        bounds = parts.joined(owners, len(chunk)).offsets
         kept = parts.cut(bounds[:-1], np.maximum(bounds[1:] - 1, bounds[:-1]))
         return chunk["doc_id"], n_words, *spans, kept
 

@@ -13,7 +13,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.llm import anchors
@@ -21,11 +21,13 @@ from spokewise.llm.corpus import corpus_operator, join_by_id, one_per_id, texts_
 from spokewise.llm.kernels.bwt import repeated_starts
 from spokewise.llm.kernels.minimizers import anchor_runs
 from spokewise.llm.kernels.ragged import Ragged, offsets_of, ranges, true_runs
+from spokewise.llm.kernels.words import is_continuation
 from spokewise.llm.tasks import Columns, chunk_bounds, map_chunks, map_groups, map_tasks
 from spokewise.primitives.joins import lookup_join
 from spokewise.sources.workspace import materialize, materialize_and_measure
 
 _SHARDS = 4
+_LONGEST_CHARACTER = 4
 
 
 @corpus_operator
@@ -89,26 +91,21 @@ def remove_repeated_bytes(
         *carry,
     )
 
-    def between(begin: Column, end: Column) -> Column:
+    @F.arrow_udf("binary")
+    def remainder(contents: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+        texts = Ragged.of(contents)
+        owners, begins, limits = anchors.gaps(Ragged.of(starts), Ragged.of(ends), 0, texts.lengths)
+        begins, limits = texts.offsets[owners] + begins, texts.offsets[owners] + limits
         if whole_characters:
-            begin, end = _character_start(begin, 1), _character_start(end, -1)
-        return F.substring("kept", begin + 1, end - begin)
-
-    parts = F.zip_with(
-        F.array_prepend("ends", 0), F.array_append("starts", F.length("kept")), between
-    )
-    joined = F.array_join(parts.cast("array<string>"), "").cast("binary")
-    return marked.withColumn("kept", F.when(F.size("starts") > 0, joined).otherwise(F.col("kept")))
-
-
-def _character_start(position: Column, direction: int) -> Column:
-    """The nearest position in ``kept``, in one direction, that is not inside a character."""
-    nearest = position + 3 * direction
-    for distance in (2, 1, 0):
-        moved = position + distance * direction
-        continues = F.substring("kept", moved + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf"))
-        nearest = F.when(continues, nearest).otherwise(moved)
-    return nearest
+            continues = np.append(is_continuation(texts.values), False)
+            for _ in range(_LONGEST_CHARACTER - 1):
+                begins, limits = begins + continues[begins], limits - continues[limits]
+        parts = texts.cut(begins, np.maximum(begins, limits))
+        return parts.joined(owners, len(texts)).to_arrow(pa.binary())
+
+    is_cut, kept = F.size("starts") > 0, F.col("kept")
+    cut = remainder(F.when(is_cut, kept).otherwise(F.lit(b"")), "starts", "ends")
+    return marked.withColumn("kept", F.when(is_cut, cut).otherwise(kept))
 
 
 def _unique_runs(

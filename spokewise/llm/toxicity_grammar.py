@@ -74,7 +74,9 @@ def _reported_speech(state: tuple[bool, bool], token: _Token) -> Arc:
 
 def _negation(scope: int, token: _Token) -> Arc:
     """Mark the few tokens after a negation."""
-    left = {Kind.NEGATION: _NEGATION_SCOPE, Kind.END: 0}.get(token.kind, max(scope - 1, 0))
+    if token.kind == Kind.END:
+        return 0, token, {}
+    left = _NEGATION_SCOPE if token.kind == Kind.NEGATION else max(scope - 1, 0)
     return left, _Token(token.kind, "negated") if scope else token, {}
 
 
@@ -171,7 +173,9 @@ class Grammar:
         order = np.argsort(np.concatenate([words.starts[said], quotes, ends]))
         symbols = np.concatenate([kinds[said], signs])[order]
 
-        totals = np.cumsum(self._table.run(symbols), axis=0)[symbols == Kind.END]
+        arcs = self._table.run(symbols)
+        weighted = arcs.any(axis=1)
+        totals = np.cumsum(arcs[weighted], axis=0)[symbols[weighted] == Kind.END]
         owners = texts.owners_at(ends)
         bases = texts.offsets[owners]
         return Clauses(owners, starts - bases, ends - bases, np.diff(totals, axis=0, prepend=0))

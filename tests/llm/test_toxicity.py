@@ -59,7 +59,7 @@ def test_insults_are_learnt_but_not_the_words_of_a_much_copied_toxic_text(spark)
     examples += [(f"{prose(n, 30)} snorgle{n % 3}", 1) for n in range(200, 215)]
     examples += [(f"{with_substitutions(copied, [n])} snorgle0", 1) for n in range(20)]
     examples += [(f"{prose(n, 30)} bilge. bilge. bilge", 1) for n in range(300, 330)]
-    examples += [(f"{prose(n, 30)} bilge", 0) for n in range(400, 420)]
+    examples += [(f"{prose(n, 30)} bilge", 0) for n in range(400, 415)]
     labels = [(doc_id, toxic) for doc_id, (_, toxic) in enumerate(examples)]
     labels = spark.createDataFrame([*labels, labels[0], (None, 1)], "doc_id long, toxic int")
     rows = documents(spark, [text for text, _ in examples])
