@@ -12,7 +12,7 @@ from pyspark.sql.types import DateType, LongType, StringType
 
 from spokewise.operators.cleaning import DEFAULT_RULES, CleaningRules
 from spokewise.operators.features import to_rides
-from spokewise.operators.versions import latest_updates, message_order
+from spokewise.operators.versions import corrected, latest_updates, message_order
 from spokewise.primitives.joins import lookup_join
 from spokewise.sources.change_log import ChangeLog
 from spokewise.sources.filesystem import join
@@ -36,20 +36,18 @@ def _balance(differences: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class StationSummary:
-    """The clean rides of the exported ``trips`` and their seconds, per date and start station.
-
-    A folder belongs to one export; another export needs a new folder.
-    """
+    """The clean rides of the exported ``trips`` and their seconds, per date and start station."""
 
     trips: DataFrame
     folder: str
     rules: CleaningRules = DEFAULT_RULES
 
     def create(self) -> None:
-        """Store the summary of the export, unless an earlier run did."""
-        if self._winners.next_number() == 0:
-            nothing = self._winners.unresolved()
-            self._commit(0, added=self.trips, removed=nothing, winners=nothing)
+        """Store the summary of the export. Corrections applied before hold for it too."""
+        winners = self._winners.unresolved()
+        with temporary_tables(self.trips.sparkSession):
+            due = self._counted(corrected(self.trips, winners))
+            self._commit(due, self.read(), winners=winners.limit(0))
 
     def read(self) -> DataFrame:
         """The current summary."""
@@ -60,7 +58,8 @@ class StationSummary:
 
         The export's ride ids are searched only if the batch corrects a ride for the first time.
         """
-        self.create()
+        if self._winners.next_number() == 0:
+            self.create()
         with temporary_tables(self.trips.sparkSession):
             named = updates.select("ride_id").distinct()
             known = lookup_join(self._winners.unresolved(), named, ["ride_id"], "left_semi")
@@ -81,7 +80,7 @@ class StationSummary:
                 exported = lookup_join(self.trips, firsts, ["ride_id"], "left_semi")
                 removed = removed.union(exported.select(*TRIP_COLUMNS))
             if measured["rides"]:
-                self._commit(self._winners.next_number(), newer, removed, newer)
+                self._commit(self._counted(newer), self._counted(removed), winners=newer)
         return measured["rides"]
 
     @property
@@ -94,19 +93,14 @@ class StationSummary:
         path = join(self.folder, "winning_updates")
         return ChangeLog(self.trips.sparkSession, path, TRIP_UPDATES, latest_updates)
 
-    def _commit(
-        self, number: int, added: DataFrame, removed: DataFrame, winners: DataFrame
-    ) -> None:
+    def _counted(self, trips: DataFrame) -> DataFrame:
+        """What each clean trip adds to the summary."""
+        shares = F.to_date("started_at"), "start_station_id", F.lit(1), "duration_seconds"
+        return to_rides(trips, self.rules).select(*shares).toDF(*_STATION_DAYS.names)
+
+    def _commit(self, added: DataFrame, removed: DataFrame, winners: DataFrame) -> None:
         """Differences count once their winners are stored too; until then a rerun replaces them."""
-        plus, minus = (
-            trips.select(*TRIP_COLUMNS, F.lit(sign).alias("total_rides"))
-            for trips, sign in ((added, 1), (removed, -1))
-        )
-        differences = to_rides(plus.union(minus), self.rules).withColumns(
-            {
-                "start_date": F.to_date("started_at"),
-                "total_seconds": F.col("total_rides") * F.col("duration_seconds"),
-            }
-        )
-        self._days.append(_balance(differences), number)
+        number = self._winners.next_number()
+        taken_back = removed.withColumns({name: -F.col(name) for name in _TOTALS})
+        self._days.append(_balance(added.unionByName(taken_back)), number)
         self._winners.append(winners, number)

@@ -6,6 +6,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokewise.errors import InputError
 from spokewise.sources import filesystem
 from spokewise.sources.tables import input_path, read_input
 
@@ -54,13 +55,14 @@ def _cut_new_files(table: DataFrame, home: str, batches: int) -> str:
         if delivery is None:
             if not waiting:
                 break
-            delivery = {"files": sorted(waiting), "rows": sum(waiting.values())}
-            filesystem.write_note(spark, begun, delivery)
+            filesystem.write_note(spark, begun, delivery := waiting.copy())
+        for path, rows in delivery.items():
+            if waiting.pop(path, rows) != rows:
+                raise InputError(f"{path} has changed since it was replayed; add new files instead")
         if not filesystem.exists(spark, done):
-            size = math.ceil(delivery["rows"] / (batches * spark.sparkContext.defaultParallelism))
-            writer = table.where(source.isin(delivery["files"])).write.mode("overwrite")
-            writer.option("maxRecordsPerFile", size).parquet(filesystem.join(pieces, str(number)))
+            wanted = batches * spark.sparkContext.defaultParallelism
+            writer = table.where(source.isin(list(delivery))).write.mode("overwrite")
+            writer = writer.option("maxRecordsPerFile", math.ceil(sum(delivery.values()) / wanted))
+            writer.parquet(filesystem.join(pieces, str(number)))
             filesystem.write_note(spark, done, {})
-        for path in delivery["files"]:
-            waiting.pop(path, None)
     return pieces

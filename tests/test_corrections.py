@@ -185,6 +185,12 @@ def test_disjoint_batches_change_only_their_dates_of_the_summary(spark, summary,
     assert listed(summary.read()) == CORRECTED_SUMMARY
 
 
+def test_the_summary_follows_a_new_export_and_keeps_the_corrections(spark, summary):
+    summary.refresh(frame(spark, UPDATES, TRIP_UPDATES))
+    replace(summary, trips=frame(spark, [*EXPORT, trip(at=later(days=9))])).create()
+    assert listed(summary.read()) == [*CORRECTED_SUMMARY, (date(2024, 10, 11), "A", 1, 600)]
+
+
 def test_a_refresh_that_stops_halfway_is_done_anew_by_the_next(spark, summary):
     updates, before = frame(spark, UPDATES, TRIP_UPDATES), listed(summary.read())
     with stopped_before_completing("winning_updates"):

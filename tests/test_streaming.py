@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from spokewise.errors import InputError
 from spokewise.operators.features import to_rides
 from spokewise.plans.streams import stream_trip_features, stream_trip_upsert, stream_weather_join
 from spokewise.sources import schemas
@@ -235,6 +236,14 @@ def test_a_replay_that_stops_while_cutting_files_cuts_them_again(spark, trips, t
     assert stream_trip_features(spark, str(tmp_path), output).count() == 3
 
 
+def test_a_file_that_changed_after_it_was_cut_is_refused(spark, tmp_path, output):
+    write_parquet(tmp_path / "trips.parquet", [trip()], schemas.TRIPS)
+    replay(spark, str(tmp_path), "trips", output)
+    write_parquet(tmp_path / "trips.parquet", [trip(), trip()], schemas.TRIPS)
+    with pytest.raises(InputError, match="has changed"):
+        replay(spark, str(tmp_path), "trips", output)
+
+
 @pytest.mark.parametrize("report", [reports.hourly_usage, reports.station_bursts])
 def test_a_late_ride_writes_one_row_and_rewrites_none(spark, trips, output, report):
     trips.deliver(*(trip(at=later(hours=hour)) for hour in range(100)))
