@@ -80,9 +80,9 @@ def near_duplicate_groups(
     originals = join_by_id(sketches.where("n_shingles > 0"), twins, "left_anti")
 
     circles = _circles(originals)
-    candidates = join_by_id(contents, circles.select("doc_id").distinct(), "left_semi")
+    candidates = join_by_id(contents, circles.select("doc_id"), "left_semi")
     sets = materialize(_sets(candidates, similarity))
-    labels = _components(_links_to_leaders(circles, sets, similarity))
+    labels = _trees(_links_to_leaders(circles, sets, similarity))
 
     contested, measured = materialize_and_measure(
         _open_circles(_labelled(circles, labels), sets, similarity, shingles_per_block),
@@ -92,7 +92,8 @@ def near_duplicate_groups(
     grouped = _relabelled(_relabelled(grouped, twins), labels)
     if measured["members"]:
         tiles = _tiles(contested, shingles_per_block).join(sets, "doc_id")
-        grouped = _relabelled(grouped, _components(_links_in_tiles(tiles, similarity)))
+        links = _links_in_tiles(tiles, similarity)
+        grouped = _relabelled(grouped, with_components(nodes_of(links), links))
     return grouped.selectExpr("doc_id", "n_shingles", "label component_id", "doc_id = label kept")
 
 
@@ -156,14 +157,26 @@ def _links_to_leaders(circles: DataFrame, sets: DataFrame, similarity: Similarit
     return linked.select("src", "dst")
 
 
-def _components(links: DataFrame) -> DataFrame:
-    """Each linked node with the lowest node of its component."""
-    return with_components(nodes_of(links), links).select("node", "component")
+@stores_result
+def _trees(links: DataFrame) -> DataFrame:
+    """Each linked document with the lowest id of its tree.
+
+    A document links to at most one leader, of a higher standing, so the links form trees. Following
+    two of them at a time halves the way to the root in every pass.
+    """
+    while True:
+        onward = links.join(links.toDF("dst", "onward"), "dst", "left")
+        if not onward.where(F.isnotnull("onward")).count():
+            break
+        links = materialize(onward.select("src", F.coalesce("onward", "dst").alias("dst")))
+    lowest = links.groupBy("dst").agg(F.least(F.min("src"), "dst").alias("lowest"))
+    members = links.select(F.explode(F.array("src", "dst")).alias("node"), "dst")
+    return members.join(lowest, "dst").select("node", "lowest").distinct()
 
 
 def _relabelled(rows: DataFrame, mapping: DataFrame, column: str = "label") -> DataFrame:
-    """Replace a column's values by a mapping of two columns, wherever it has them."""
-    mapped = rows.join(mapping.toDF(column, "onward"), column, "left")
+    """Replace a column's values wherever the first two columns of ``mapping`` map them."""
+    mapped = rows.join(mapping.select(mapping.columns[:2]).toDF(column, "onward"), column, "left")
     return mapped.withColumn(column, F.coalesce("onward", column)).drop("onward")
 
 
