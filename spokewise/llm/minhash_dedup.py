@@ -91,7 +91,7 @@ def near_duplicate_groups(
     grouped = sketches.select("doc_id", "n_shingles", F.col("doc_id").alias("label"))
     grouped = _relabelled(_relabelled(grouped, twins), labels)
     if measured["members"]:
-        tiles = _tiles(contested, shingles_per_block).join(sets, "doc_id")
+        tiles = join_by_id(sets, _tiles(contested, shingles_per_block))
         links = _links_in_tiles(tiles, similarity)
         grouped = _relabelled(grouped, with_components(nodes_of(links), links))
     return grouped.selectExpr("doc_id", "n_shingles", "label component_id", "doc_id = label kept")
@@ -121,10 +121,10 @@ def _sets(contents: DataFrame, similarity: Similarity) -> DataFrame:
 
 @stores_result
 def _circles(sketches: DataFrame) -> DataFrame:
-    """Each ``doc_id`` with every ``leader`` of its shared buckets, and the leader's ``standing``.
+    """Each ``doc_id`` with every ``leader`` of its shared buckets, of which one ``is_foremost``.
 
-    A document's standing is the total size of its buckets, which is highest for the original of
-    a group of edited copies.
+    Documents rank by their standing, the total size of their buckets, which is highest for the
+    original of a group of edited copies.
     """
     entries = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").count().where("count > 1")
@@ -132,17 +132,22 @@ def _circles(sketches: DataFrame) -> DataFrame:
     members = materialize(lookup_join(entries, shared, ["bucket"]).withColumn("standing", standing))
     best = F.max(F.struct("standing", F.col("doc_id").alias("leader"))).alias("best")
     leaders = members.groupBy("bucket").agg(best)
-    return members.join(leaders, "bucket").select("doc_id", "best.*").distinct()
+    ranked = F.sort_array(F.collect_set("best"), asc=False)["leader"].alias("leaders")
+    return (
+        members.join(leaders, "bucket")
+        .groupBy("doc_id")
+        .agg(ranked)
+        .select("doc_id", F.posexplode("leaders").alias("rank", "leader"))
+        .selectExpr("doc_id", "leader", "rank = 0 is_foremost")
+    )
 
 
 def _links_to_leaders(circles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The confirmed links between each document and its leader of the highest standing."""
-    pairs = (
-        circles.groupBy("doc_id")
-        .agg(F.max(F.struct("standing", "leader"))["leader"].alias("leader"))
-        .where("doc_id != leader")
-        .join(sets, "doc_id")
-        .join(sets.toDF("leader", "leader_size", "leader_shingles"), "leader")
+    """The confirmed links between each document and its foremost leader."""
+    followers = circles.where("is_foremost and doc_id != leader").select("doc_id", "leader")
+    of_leaders = join_by_id(sets, followers.selectExpr("leader doc_id"), "left_semi")
+    pairs = join_by_id(sets, followers).join(
+        of_leaders.toDF("leader", "leader_size", "leader_shingles"), "leader"
     )
     shared = F.size(F.array_intersect("shingles", "leader_shingles")).cast("long")
     measured = materialize(
@@ -184,13 +189,13 @@ def _labelled(circles: DataFrame, labels: DataFrame) -> DataFrame:
     """The members with their component's ``label``; a ``stray`` is not connected to the leader."""
     members = circles.withColumns({"label": F.col("doc_id"), "leader_label": F.col("leader")})
     members = _relabelled(_relabelled(members, labels), labels, "leader_label")
-    return members.selectExpr("leader", "doc_id", "label", "label != leader_label stray")
+    return members.selectExpr(*circles.columns, "label", "label != leader_label stray")
 
 
 def _open_circles(
     members: DataFrame, sets: DataFrame, similarity: Similarity, shingles_per_block: int
 ) -> DataFrame:
-    """The members of the circles that have a stray, with their ``weight`` in a tile.
+    """The members of the circles with a stray still to compare, with their ``weight`` in a tile.
 
     A circle that needs several tiles is first rid of the documents that provably have no partner
     in it, since too many of their shingles occur in no other member of such a circle. That
@@ -201,14 +206,15 @@ def _open_circles(
             "weight", F.col("size") + _DOCUMENT_WEIGHT
         )
     )
+    is_compared = (F.count("*") == 2) & F.bool_or(F.col("stray") & F.col("is_foremost"))
     circles = members.groupBy("leader").agg(
-        F.bool_or("stray").alias("is_open"),
+        (F.bool_or("stray") & ~is_compared).alias("is_open"),
         (F.sum("weight") > shingles_per_block).alias("is_crowded"),
         F.min("size").alias("smallest"),
     )
     members = members.join(circles.where("is_open"), "leader")
     private = (
-        sets.join(members.where("is_crowded"), "doc_id", "left_semi")
+        join_by_id(sets, members.where("is_crowded").select("doc_id"), "left_semi")
         .select("doc_id", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
         .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
