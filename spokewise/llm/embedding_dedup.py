@@ -27,7 +27,8 @@ from spokewise.llm.corpus import corpus_operator, one_per_id
 from spokewise.llm.kernels.forests import roots
 from spokewise.llm.kernels.ragged import Ragged, changes, offsets_of
 from spokewise.llm.tasks import Batches, Columns, map_groups, map_tasks
-from spokewise.sources.workspace import materialize, materialize_and_measure
+from spokewise.primitives.joins import lookup_join
+from spokewise.sources.workspace import materialize, materialize_and_measure, stores_result
 
 logger = logging.getLogger(__name__)
 
@@ -83,11 +84,12 @@ def near_duplicate_vectors(
     )
     links, forest, recall = _search(nodes.drop("copies"), threshold, descent)
     grouped = nodes.join(with_components(nodes_of(forest), forest), "node")
-    described = nodes.join(_link_counts(grouped, links, threshold, descent), "node", "left")
+    counts = _link_counts(grouped, links, threshold, descent)
 
-    known = usable.join(described, ["family", "embedding"])
-    component = F.coalesce("component", "node", "vec_id")
-    return vectors.join(known, "vec_id", "left").select(
+    copies = lookup_join(usable, nodes.where("copies > 1"), ["family", "embedding"])
+    placed = vectors.join(copies, "vec_id", "left").withColumn("node", F.coalesce("node", "vec_id"))
+    component = F.coalesce("component", "node")
+    return placed.join(counts, "node", "left").select(
         "vec_id",
         (F.zeroifnull("linked") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
         component.alias("component_id"),
@@ -294,6 +296,7 @@ def _linked_weight(
     return totals
 
 
+@stores_result
 def _link_counts(
     grouped: DataFrame, links: DataFrame, threshold: float, descent: Descent
 ) -> DataFrame:
@@ -304,12 +307,14 @@ def _link_counts(
         .agg(F.sum("copies").alias("linked"), F.count("*").alias("links"))
     )
     members = materialize(grouped.join(listed, "node", "left"))
-    dense = members.where(F.col("links") >= descent.neighbours).select("component").distinct()
+    saturated = members.where(F.col("links") >= descent.neighbours)
+    dense = saturated.select("component", F.lit(True).alias("is_dense")).distinct()
+    members = lookup_join(members, dense, ["component"], "left")
 
     blocks = F.ceil(F.col("component_size") / descent.tile_size)
     low, high = F.least("block", "partner"), F.greatest("block", "partner")
     tiles = (
-        members.join(dense, "component", "left_semi")
+        members.where("is_dense")
         .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumn("tile", F.xxhash64("component", low, high))
@@ -335,4 +340,4 @@ def _link_counts(
         .groupBy("node", "component")
         .agg(F.sum("linked").alias("linked"))
     )
-    return counted.union(members.join(dense, "component", "left_anti").select(*counted.columns))
+    return counted.union(members.where("is_dense is null").select(*counted.columns))
