@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.graph.links import both_ways, follow_labels, relabel, without_loops
+from spokewise.primitives.joins import lookup_join
 from spokewise.sources.workspace import materialize, materialize_and_measure, stores_result
 
 
@@ -22,7 +23,7 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
     arcs = both_ways(links)
     adjacent = arcs.groupBy("dst").agg(F.min(F.least(src, dst)).alias("first"))
     return (
-        arcs.join(adjacent, "dst")
+        lookup_join(arcs, adjacent, ["dst"])
         .groupBy(F.col("src").alias("node"))
         .agg(F.min("first")["label"].alias("label"))
     )
@@ -49,4 +50,4 @@ def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     components = labels.groupBy("label").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
-    return nodes.join(labels.join(components, "label").drop("label"), "node")
+    return nodes.join(lookup_join(labels, components, ["label"]).drop("label"), "node")
