@@ -55,15 +55,15 @@ def benchmark_overlaps(
     Returns, for each alignment of an item with a document, its longest overlap, the first of equal
     ones: ``doc_id``, ``item_id``, the word positions ``doc_start`` and ``item_start``, ``n_words``
     and ``n_substituted``. Null texts have no words, and texts of any length are examined whole.
-    Repeated items count once. Rows without ``doc_id`` are left out, and rows that share one are a
-    single document with their greatest text. Other columns are ignored; an empty table gives no
-    rows.
+    Items with the same words are one, under their lowest id. Rows without ``doc_id`` are left out,
+    and rows that share one are a single document with their greatest text. Other columns are
+    ignored; an empty table gives no rows.
     """
     texts = texts_of(documents)
     items = materialize(
-        benchmark.select("item_id", "text")
-        .distinct()
-        .select(F.xxhash64("item_id", "text").alias("item"), "item_id", _words().alias("expected"))
+        benchmark.groupBy(_words().alias("expected"))
+        .agg(F.min("item_id").alias("item_id"))
+        .withColumn("item", F.xxhash64("expected"))
     )
     known = _seeds(items, "item", F.col("expected"), family).withColumnRenamed("at", "item_at")
     hits = lookup_join(

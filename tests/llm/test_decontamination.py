@@ -34,7 +34,7 @@ def test_case_punctuation_short_items_and_odd_rows(spark):
         with_substitutions(short, [8]),
         tiny,
     ]
-    items = [(1, long), (1, long), (None, short), (3, tiny), (4, None), (5, "")]
+    items = [(9, long.upper()), (1, long), (1, long), (None, short), (3, tiny), (4, None), (5, "")]
     assert overlaps(spark, texts, items) == [
         (3, 1, 20000, 0, 40, 0),
         (4, 1, 0, 10, 20, 0),
