@@ -73,10 +73,7 @@ def near_duplicate_groups(
     """
     contents = texts_of(documents).select("doc_id", word_content())
     sketches = materialize(_sketches(contents, similarity))
-    firsts = sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("twin"))
-    twins = materialize(
-        sketches.join(firsts, "digest").where("doc_id != twin").select("doc_id", "twin")
-    )
+    twins = _twins(sketches.where("n_shingles > 0"))
     originals = join_by_id(sketches.where("n_shingles > 0"), twins, "left_anti")
 
     circles = _circles(originals)
@@ -111,6 +108,14 @@ def _sketches(contents: DataFrame, similarity: Similarity) -> DataFrame:
     return map_chunks(contents, sketch, schema)
 
 
+@stores_result
+def _twins(sketches: DataFrame) -> DataFrame:
+    """Each document that has the same set as a lower one, with the lowest as its ``twin``."""
+    groups = sketches.groupBy("digest").agg(F.min("doc_id").alias("twin"), F.count("*").alias("n"))
+    copies = lookup_join(sketches.select("doc_id", "digest"), groups.where("n > 1"), ["digest"])
+    return copies.where("doc_id != twin").select("doc_id", "twin")
+
+
 def _sets(contents: DataFrame, similarity: Similarity) -> DataFrame:
     def shingles(chunk: pa.RecordBatch) -> Columns:
         sets = similarity.sets_of(chunk)
@@ -134,7 +139,7 @@ def _circles(sketches: DataFrame) -> DataFrame:
     leaders = members.groupBy("bucket").agg(best)
     ranked = F.sort_array(F.collect_set("best"), asc=False)["leader"].alias("leaders")
     return (
-        members.join(leaders, "bucket")
+        lookup_join(members, leaders, ["bucket"])
         .groupBy("doc_id")
         .agg(ranked)
         .select("doc_id", F.posexplode("leaders").alias("rank", "leader"))
@@ -164,7 +169,7 @@ def _links_to_leaders(circles: DataFrame, sets: DataFrame, similarity: Similarit
 
 @stores_result
 def _trees(links: DataFrame) -> DataFrame:
-    """Each linked document with the lowest id of its tree.
+    """Each linked document with the lowest id of its tree, unless that is its own.
 
     A document links to at most one leader, of a higher standing, so the links form trees. Following
     two of them at a time halves the way to the root in every pass.
@@ -175,8 +180,9 @@ def _trees(links: DataFrame) -> DataFrame:
             break
         links = materialize(onward.select("src", F.coalesce("onward", "dst").alias("dst")))
     lowest = links.groupBy("dst").agg(F.least(F.min("src"), "dst").alias("lowest"))
-    members = links.select(F.explode(F.array("src", "dst")).alias("node"), "dst")
-    return members.join(lowest, "dst").select("node", "lowest").distinct()
+    # The root has no link of its own. It takes over the row of the lowest id, which needs none.
+    named = lookup_join(links, lowest, ["dst"])
+    return named.select(F.coalesce(F.nullif("src", "lowest"), "dst").alias("node"), "lowest")
 
 
 def _relabelled(rows: DataFrame, mapping: DataFrame, column: str = "label") -> DataFrame:
@@ -212,7 +218,7 @@ def _open_circles(
         (F.sum("weight") > shingles_per_block).alias("is_crowded"),
         F.min("size").alias("smallest"),
     )
-    members = members.join(circles.where("is_open"), "leader")
+    members = lookup_join(members, circles.where("is_open"), ["leader"])
     private = (
         join_by_id(sets, members.where("is_crowded").select("doc_id"), "left_semi")
         .select("doc_id", F.explode("shingles").alias("shingle"))
@@ -244,7 +250,7 @@ def _tiles(members: DataFrame, shingles_per_block: int) -> DataFrame:
     partners = F.when(F.col("stray"), strays + others).otherwise(strays)
     tile = F.xxhash64("leader", F.least("block", "partner"), F.greatest("block", "partner"))
     return (
-        members.join(counts.where(strays > 0), "leader")
+        lookup_join(members, counts.where(strays > 0), ["leader"])
         .withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .select(tile.alias("tile"), F.expr("block <= partner").alias("asks"), "doc_id", "label")
