@@ -27,7 +27,7 @@ from spokewise.sources.workspace import materialize_and_measure, temporary_table
 
 _PRIOR_BACKGROUND = -4.0
 _PRIOR_STRENGTH = 0.2
-_NEWTON_STEPS, _TOLERANCE = 10_000, 1e-4
+_NEWTON_STEPS, _TOLERANCE = 10_000, 1e-5
 
 # The toxic examples that a term needs, the size of the learnt word list, and the most suspect
 # terms that an example may have to count as evidence for each of them.
@@ -187,16 +187,30 @@ def _fit_noisy_or(
     toxic: np.ndarray,
     prior: np.ndarray,
 ) -> np.ndarray:
-    """Expectation-maximization: share each label among its clauses, then take a Newton step."""
-    weights = prior.copy()
+    """Maximize the posterior by Gauss-Newton steps, halving any that does not improve it."""
+
+    def hazards(weights: np.ndarray) -> np.ndarray:
+        return np.bincount(owners, counts * np.logaddexp(0, features @ weights))
+
+    def loss(weights: np.ndarray) -> float:
+        totals, penalty = hazards(weights), _PRIOR_STRENGTH / 2 * np.square(weights - prior).sum()
+        return penalty + totals[~is_toxic].sum() - np.log(-np.expm1(-totals[is_toxic])).sum()
+
+    weights, is_toxic = prior, np.bincount(owners, toxic) > 0
     for _ in range(_NEWTON_STEPS):
-        hazards = np.logaddexp(0, features @ weights)
-        chances = -np.expm1(-hazards)
-        blame = toxic * chances / -np.expm1(-np.bincount(owners, counts * hazards))[owners]
-        gradient = features.T @ (counts * (blame - chances)) - _PRIOR_STRENGTH * (weights - prior)
-        curvature = (features.T * counts * chances * (1 - chances)) @ features
-        step = np.linalg.solve(curvature + _PRIOR_STRENGTH * np.eye(len(prior)), gradient)
-        weights += step / max(np.abs(step).max(), 1)
-        if np.abs(step).max() < _TOLERANCE:
+        chances, totals = -np.expm1(-np.logaddexp(0, features @ weights)), hazards(weights)
+        slopes = np.column_stack([np.bincount(owners, counts * chances * f) for f in features.T])
+        doubt = is_toxic * np.exp(-totals) / -np.expm1(-totals)
+        gradient = (doubt - ~is_toxic) @ slopes - _PRIOR_STRENGTH * (weights - prior)
+        curvature = (
+            (slopes.T * doubt * (1 + doubt)) @ slopes
+            + (features.T * ~toxic * counts * chances * (1 - chances)) @ features
+            + _PRIOR_STRENGTH * np.eye(len(prior))
+        )
+        step, before = np.linalg.solve(curvature, gradient), loss(weights)
+        if gradient @ step < _TOLERANCE:
             return weights
+        while loss(weights + step) > before:
+            step /= 2
+        weights = weights + step
     raise ConvergenceError(f"The toxicity weights did not settle in {_NEWTON_STEPS} steps")
