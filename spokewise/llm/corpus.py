@@ -19,6 +19,7 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Every step ends in a stored table, after which its shuffle files only take up disk.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the JVM and a Python worker keep the memory that their largest batch has needed.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 

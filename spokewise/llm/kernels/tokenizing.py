@@ -18,7 +18,7 @@ _WORD_LEVEL_NORMALIZERS = [
 _WORD_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _LATIN_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 
-_SLOT_BITS = 22
+_SLOT_BITS = 21
 _POOL_IDS = 1 << 23
 
 

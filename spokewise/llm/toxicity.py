@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.errors import ConvergenceError
-from spokewise.llm.corpus import one_per_id, texts_of, word_content
+from spokewise.llm.corpus import SETTINGS, corpus_operator, one_per_id, texts_of, word_content
 from spokewise.llm.kernels.counting import counted
 from spokewise.llm.kernels.hashing import HashIndex
 from spokewise.llm.kernels.ragged import Ragged
@@ -23,6 +23,7 @@ from spokewise.llm.kernels.words import alphanumeric
 from spokewise.llm.tasks import Batches, Columns, chunks, map_chunks, map_tasks
 from spokewise.llm.toxicity_grammar import PRIOR_WEIGHTS, Grammar, terms_of
 from spokewise.primitives.joins import lookup_join
+from spokewise.session import settings_applied
 from spokewise.sources.workspace import materialize_and_measure, temporary_tables
 
 _PRIOR_BACKGROUND = -4.0
@@ -62,7 +63,8 @@ def train(
     """
     labelled = one_per_id(labels.where(F.isnotnull("toxic")), "doc_id", "toxic")
     chosen = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    with temporary_tables(documents.sparkSession):
+    spark = documents.sparkSession
+    with settings_applied(spark, SETTINGS), temporary_tables(spark):
         examples, measured = materialize_and_measure(
             lookup_join(texts_of(documents), chosen, ["doc_id"])
             .groupBy(word_content(), F.col("toxic").cast("boolean").alias("toxic"))
@@ -77,6 +79,7 @@ def train(
         return _with_fitted_weights(model, examples)
 
 
+@corpus_operator
 def score_documents(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """The probability that each document is toxic, as ``score``, and the evidence for it.
 
