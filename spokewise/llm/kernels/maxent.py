@@ -1,18 +1,17 @@
 """A maximum-entropy model of the next word, with hashed features and a factored softmax.
 
-A word is predicted in three steps: its class, its symbol within the class, and the word within
-the symbol. The most frequent words are symbols of their own, and all others share a symbol with
-the words that end alike. The first two steps are softmaxes over the summed weights of the context's
-features; the last goes by corpus counts. See Goodman, "Classes for fast maximum entropy training"
+Words are grouped into nested classes by ending and frequency, and every word is a leaf of that
+tree. Each step from the root to a word is a softmax over summed weights, found by hashing the class
+together with the words of the context. See Goodman, "Classes for fast maximum entropy training"
 (2001), and Mikolov et al., "Strategies for training large scale language models" (2011).
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 
-from spokewise.llm.kernels.hashing import GOLDEN
+from spokewise.llm.kernels.hashing import GOLDEN, mix
 from spokewise.llm.kernels.ragged import Ragged
 from spokewise.llm.kernels.words import blank_separated, lower_ascii
 
@@ -21,6 +20,7 @@ END_TOKEN = GOLDEN
 ENDINGS = 1024
 _ENDING_BITS = np.uint64(ENDINGS - 1)
 _SCATTER = np.uint32(0x9E3779B1)
+_TOKENS_PER_BATCH = 4096
 
 # A row's step is 1 / (PRIOR + CURVATURE * uses so far + uses in the batch): a diagonal Newton step
 # under a Gaussian prior, damped so that a batch of one repeated word cannot overshoot.
@@ -42,60 +42,108 @@ class Architecture:
     """The shape of a model.
 
     Each template lists how far back the words of one feature stand; the defaults are the bigram,
-    the trigram and two skip features. Each template hashes into ``2 ** row_bits`` rows of weights.
-    In a context, only the ``context_words`` most frequent words count as more than their ending.
+    the trigram and two skip features. ``ending_templates`` add features of the words' endings,
+    which still tell something when the words are new. Each template hashes into ``2 ** row_bits``
+    rows of weights; by default their number grows with the square root of the training tokens, as
+    a vocabulary does. A class has ``class_size`` members, which are words or smaller classes.
     """
 
     templates: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
-    classes: int = 16
+    ending_templates: tuple[tuple[int, ...], ...] = ((1,),)
     class_size: int = 16
-    shared_symbols: int = 96
-    context_words: int = 1024
-    row_bits: int = 15
-
-    @property
-    def symbols(self) -> int:
-        """How many symbols there are."""
-        return self.classes * self.class_size
-
-    def symbols_of(self, tokens: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-        """The symbol of each token, given its rank by frequency or -1."""
-        own = self.symbols - self.shared_symbols
-        shared = own + (tokens & _ENDING_BITS).astype(np.int32) % self.shared_symbols
-        return np.where(ranks.astype(np.uint32) < own, ranks, shared)
-
-    def examples(self, tokens: Ragged, ranks: np.ndarray) -> tuple["Examples", "Examples"]:
-        """What the class softmax and the symbol softmax see of every token."""
-        endings = self.context_words + (tokens.values & _ENDING_BITS).astype(np.uint32)
-        unsigned = ranks.astype(np.uint32)
-        words = np.where(unsigned < self.context_words, unsigned, endings) + np.uint32(1)
-        depth = np.arange(len(words)) - np.repeat(tokens.offsets[:-1], tokens.lengths)
-        distances = {distance for template in self.templates for distance in template}
-        history = {back: np.roll(words, back) * (depth >= back) for back in distances}
-
-        features = np.zeros((len(self.templates), len(words)), np.uint32)
-        for feature, template in zip(features, self.templates):
-            for distance in template:
-                feature ^= feature >> np.uint32(15)
-                feature += history[distance]
-                feature *= _SCATTER
-        features >>= np.uint32(32 - self.row_bits)
-
-        symbols = self.symbols_of(tokens.values, ranks)
-        classes = symbols // self.class_size
-        sections = np.arange(len(features))[:, None] << self.row_bits
-        within_class = features + classes.astype(np.uint32) & np.uint32((1 << self.row_bits) - 1)
-        return (
-            Examples(sections + features, classes),
-            Examples(sections + within_class, symbols - classes * self.class_size),
-        )
-
-
-class Examples(NamedTuple):
-    """For one softmax: the weight rows of each token, by template, and the outcome to predict."""
-
-    rows: np.ndarray
-    outcomes: np.ndarray
+    ending_groups: int = 96
+    row_bits: int | None = None
+
+    def zero_weights(self, train_tokens: int) -> np.ndarray:
+        """The weights of an untrained model for so many tokens."""
+        bits = self.row_bits or max(train_tokens.bit_length() // 2 + 5, 15)
+        rows = len(self.templates + self.ending_templates) << bits
+        return np.zeros((rows, self.class_size), np.float32)
+
+    def groups_of(self, tokens: np.ndarray) -> np.ndarray:
+        """The subtree of each word, given the most frequent first, which stand alone."""
+        groups = (tokens & _ENDING_BITS).astype(np.int64) % self.ending_groups
+        alone = np.arange(min(self.class_size**2 - self.ending_groups - 1, len(tokens)))
+        groups[alone] = self.ending_groups + alone
+        return groups
+
+    def features(self, tokens: Ragged) -> np.ndarray:
+        """For each template, a hash of what it sees before each token."""
+        depth = np.arange(len(tokens.values)) - np.repeat(tokens.offsets[:-1], tokens.lengths)
+        views = [(tokens.values, template) for template in self.templates]
+        views += [(tokens.values | ~_ENDING_BITS, template) for template in self.ending_templates]
+        features = np.empty((len(views), len(depth)), np.uint32)
+        for feature, (words, template) in zip(features, views):
+            hashes = np.uint64(0)
+            for back in template:
+                hashes = mix(hashes + np.roll(words, back) * (depth >= back))
+            feature[:] = hashes
+        return features
+
+
+@dataclass(frozen=True)
+class ClassTree:
+    """Nested classes: a Huffman tree over groups of words, and another within each group.
+
+    ``bias`` has a row for each class, with the log shares of its members. The cell of a word or a
+    class is its flat position in ``bias``, and that of the root is -1.
+    """
+
+    bias: np.ndarray
+    word_cells: np.ndarray
+    class_cells: np.ndarray
+
+    @classmethod
+    def over(cls, masses: np.ndarray, groups: np.ndarray, size: int) -> "ClassTree":
+        """The tree for words of these positive masses; frequent words take the fewest steps."""
+        members, shares, made = [], [], len(masses)
+
+        def joined(nodes: np.ndarray, weights: np.ndarray) -> tuple[int, float]:
+            nonlocal made
+            vacant = (0, (1 - len(nodes)) % (size - 1))
+            nodes, weights = np.pad(nodes, vacant, constant_values=-1), np.pad(weights, vacant)
+            while len(nodes) > 1:
+                order = np.argsort(weights, kind="stable")
+                nodes, weights = nodes[order], weights[order]
+                taken = np.searchsorted(weights, weights[:size].sum(), "right") // size * size
+                parts = weights[:taken].reshape(-1, size)
+                sums = parts.sum(axis=1)
+                members.append(nodes[:taken].astype(np.int32))
+                shares.append((parts / sums[:, None]).astype(np.float32))
+                nodes = np.append(nodes[taken:], made + np.arange(len(sums)))
+                weights = np.append(weights[taken:], sums)
+                made += len(sums)
+            return nodes[0], weights[0]
+
+        order = np.argsort(groups, kind="stable")
+        grouped = np.split(order, np.flatnonzero(np.diff(groups[order])) + 1)
+        tops = [joined(words, masses[words]) for words in grouped]
+        # Even a single word needs a class, which a vacant place beside it brings about.
+        joined(*map(np.array, zip(*tops, *[(-1, 0.0)] * (len(masses) == 1))))
+        cells, placed = np.full(made, -1, np.int32), np.concatenate(members)
+        cells[placed[placed >= 0]] = np.flatnonzero(placed >= 0)
+        bias = np.log(np.maximum(np.concatenate(shares), 1e-30))
+        return cls(bias, cells[: len(masses)], cells[len(masses) :])
+
+    def steps(
+        self, features: np.ndarray, words: np.ndarray, n_rows: int
+    ) -> Iterator[tuple[np.ndarray, tuple]]:
+        """All steps to the words, in batches: their positions, and bias, rows and outcomes."""
+        size, section = self.bias.shape[1], n_rows // len(features)
+        sections, shift = np.arange(0, n_rows, section), np.uint32(33 - section.bit_length())
+        for begin in range(0, len(words), _TOKENS_PER_BATCH):
+            at = np.arange(begin, min(begin + _TOKENS_PER_BATCH, len(words)))
+            cells = self.word_cells.take(words[at])
+            while len(at):
+                classes = cells // size
+                rows = features.take(at, axis=1)
+                rows ^= classes.view(np.uint32) * _SCATTER
+                rows *= _SCATTER
+                rows >>= shift
+                bias = self.bias.take(classes, axis=0)
+                yield at, (bias, rows + sections[:, None], cells - classes * size)
+                cells = self.class_cells.take(classes)
+                at, cells = at[cells >= 0], cells[cells >= 0]
 
 
 @dataclass
@@ -118,13 +166,21 @@ class Softmax:
 
         earlier = self.uses.take(rows)
         np.add.at(self.uses, rows.ravel(), np.ones(rows.size, np.float32))
-        steps = 1 / (_PRIOR + (_CURVATURE - 1) * earlier + self.uses.take(rows))
-        # Scattering pairs of weights as complex numbers halves the indexed additions.
+        repeats = self.uses.take(rows) - earlier
+        steps = 1 / (_PRIOR + _CURVATURE * earlier + repeats)
+        # A row that the batch uses once is written whole. The others need indexed additions, which
+        # scattering pairs of weights as complex numbers halves.
+        whole = self.weights.view(f"V{self.weights.strides[0]}")
         pairs = self.weights.view(np.complex64)
         columns = np.arange(pairs.shape[1])
-        for feature_rows, step in zip(rows, steps):
-            cells = (feature_rows * len(columns))[:, None] + columns
-            change = (gradient * step[:, None]).view(np.complex64)
+        for feature_rows, step, is_single in zip(rows, steps, repeats == 1):
+            change = np.einsum("ij,i->ij", gradient, step)
+            single, repeated = np.flatnonzero(is_single), np.flatnonzero(~is_single)
+            moved = self.weights.take(feature_rows[single], axis=0)
+            moved += change.take(single, axis=0)
+            whole.put(feature_rows[single], moved.view(whole.dtype))
+            cells = (feature_rows[repeated] * len(columns))[:, None] + columns
+            change = change.take(repeated, axis=0).view(np.complex64)
             np.add.at(pairs.reshape(-1), cells.ravel(), change.ravel())
 
 

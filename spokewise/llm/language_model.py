@@ -1,14 +1,15 @@
 """Scoring documents with a maximum-entropy language model that is trained on the corpus itself.
 
 The model is described in :mod:`spokewise.llm.kernels.maxent`. Its vocabulary is a Spark table of
-every training word with its count. Its weights have a fixed size: each task descends the gradient
-on its own documents, and Spark averages the changes after every round. For scoring, tasks get the
-counts of a fixed number of frequent words, and the other words are joined to the vocabulary.
+every training word with its count. Tasks know the frequent words, and predict one of them or "any
+other". The other tokens are joined to the vocabulary with their contexts, and a second tree of
+classes tells them apart, so every word is predicted from its context. Each task descends the
+gradient on its own examples, and Spark averages the changes after every round.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,40 +20,45 @@ from spokewise.llm.corpus import corpus_operator, texts_of, word_content
 from spokewise.llm.kernels import maxent
 from spokewise.llm.kernels.counting import counted
 from spokewise.llm.kernels.hashing import HashIndex
-from spokewise.llm.kernels.maxent import Architecture, Softmax, tokens_of
-from spokewise.llm.kernels.ragged import Ragged
+from spokewise.llm.kernels.maxent import Architecture, ClassTree, Softmax, tokens_of
+from spokewise.llm.kernels.ragged import Ragged, offsets_of
 from spokewise.llm.tasks import Batches, Columns, chunks, map_chunks, map_tasks, share
 from spokewise.sources.workspace import materialize, materialize_and_measure
 
 SMOOTHING = 0.1
 
-_TOKENS_PER_BATCH = 4096
-_VALUES_PER_BLOCK = 1 << 15
+_ROWS_PER_BLOCK = 1 << 13
 _UPDATES_PER_SUM = 256
+_UPDATES = "block long, rows binary, values binary"
+# Spark's increasing ids hold the partition above this many bits, and the row within it below.
+_ROW_ID_BITS = 33
+
+# Turns a task's rows into features, by template, and the numbers of the words to predict.
+_Reader = Callable[[Batches], Iterator[tuple[np.ndarray, np.ndarray]]]
 
 
 @dataclass(frozen=True)
 class _Model:
-    """All that a task needs. Its size follows from the parameters, not from the corpus."""
-
-    architecture: Architecture
-    frequent: HashIndex
-    log_counts: np.ndarray
-    masses: np.ndarray
-    weights: tuple[np.ndarray, np.ndarray]
-
-    def batches(self, tokens: Ragged, ranks: np.ndarray) -> Iterator[tuple[int, slice, tuple]]:
-        """The number of a softmax, a range of tokens, and their bias, weight rows and outcomes."""
-        by_class, by_symbol = self.architecture.examples(tokens, ranks)
-        masses = np.maximum(self.masses, 1e-12).reshape(self.architecture.classes, -1)
-        class_bias = np.log(masses.sum(axis=1) / masses.sum()).astype(np.float32)
-        symbol_bias = np.log(masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
-        for begin in range(0, len(ranks), _TOKENS_PER_BATCH):
-            part = slice(begin, begin + _TOKENS_PER_BATCH)
-            classes = by_class.outcomes[part]
-            yield 0, part, (class_bias, by_class.rows[:, part], classes)
-            bias = symbol_bias.take(classes, axis=0)
-            yield 1, part, (bias, by_symbol.rows[:, part], by_symbol.outcomes[part])
+    """A choice between words, numbered by rank, and a last outcome that stands for any other."""
+
+    tree: ClassTree
+    weights: np.ndarray
+
+    @classmethod
+    def unigram(
+        cls, counts: np.ndarray, groups: np.ndarray, other: float, architecture: Architecture
+    ) -> "_Model":
+        """The model with all weights at zero, which predicts by smoothed counts alone."""
+        masses = np.append(counts + SMOOTHING, other)
+        tree = ClassTree.over(masses, np.append(groups, -1), architecture.class_size)
+        return cls(tree, architecture.zero_weights(int(counts.sum() + other)))
+
+    def log10_likelihoods(self, features: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The log10 probability of each word in its context."""
+        total = np.zeros(len(words))
+        for at, batch in self.tree.steps(features, words, len(self.weights)):
+            total[at] += maxent.log10_likelihoods(self.weights, *batch)
+        return total
 
 
 @corpus_operator
@@ -67,7 +73,7 @@ def score_documents(
 
     Tokens are the words between ASCII white space, with A-Z in lower case and compared by hash,
     and then one end token. Every training token is used once, in one of ``rounds`` rounds. At most
-    ``frequent_words`` counts are broadcast.
+    ``frequent_words`` words are broadcast, and the others are looked up by a join.
 
     Returns one row per document: ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (seen in
     training), the corpus's ``train_tokens``, and log10 probabilities: ``base_score`` by smoothed
@@ -81,28 +87,27 @@ def score_documents(
     vocabulary, measured = materialize_and_measure(
         _count_tokens(training), tokens=F.zeroifnull(F.sum("count")), words=F.count("*")
     )
-    model = _unigram_model(vocabulary, architecture, frequent_words)
-    for number in range(rounds):
-        model = _trained(model, training.where(F.pmod(F.xxhash64("doc_id"), rounds) == number))
-
-    scored = _scored(model, contents)
-    gain = F.log10(F.col("count") / SMOOTHING + 1)
-    known = (
-        scored.select("doc_id", F.explode("rare").alias("token"))
-        .join(vocabulary.hint("shuffle_hash"), "token")
-        .groupBy("doc_id")
-        .agg(F.count("*").alias("n_rare_known"), F.sum(gain).alias("gain"))
-    )
-    log_counts = F.col("log_counts") + F.zeroifnull("gain")
-    log_total = math.log10(measured["tokens"] + SMOOTHING * (measured["words"] + 1))
-    return scored.join(known, "doc_id", "left").select(
+    total = measured["tokens"] + SMOOTHING * (measured["words"] + 1)
+    turns = [~held_out & (F.pmod(F.xxhash64("doc_id"), rounds) == n) for n in range(rounds)]
+
+    tokens, counts = _most_frequent(vocabulary, frequent_words)
+    rare_words = vocabulary.where(F.col("count") < int(counts[-1])) if len(counts) else vocabulary
+    other = measured["tokens"] - counts.sum() + SMOOTHING * (measured["words"] - len(counts) + 1)
+    if not measured["words"]:
+        # A text can end even under a model that has seen none.
+        tokens, counts = np.array([maxent.END_TOKEN]), np.zeros(1, np.int64)
+    scored = _frequent_scores(contents, turns, architecture, tokens, counts, other)
+    rare = _rare_scores(scored, turns, architecture, rare_words)
+
+    log_counts = F.col("log_counts") + F.zeroifnull("rare_log_counts")
+    return scored.join(rare, "doc_id", "left").select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
         (F.col("n_frequent") + F.zeroifnull("n_rare_known")).alias("n_known"),
         F.lit(measured["tokens"]).cast("long").alias("train_tokens"),
-        (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-        (log_counts + F.col("log_odds")).alias("score"),
+        (log_counts - F.col("n_tokens") * math.log10(total)).alias("base_score"),
+        (F.col("score") + F.zeroifnull("rare_score")).alias("score"),
     )
 
 
@@ -129,58 +134,51 @@ def _most_frequent(vocabulary: DataFrame, limit: int) -> tuple[np.ndarray, np.nd
     return tokens[order], counts[order]
 
 
-def _unigram_model(vocabulary: DataFrame, architecture: Architecture, limit: int) -> _Model:
-    """The model with all weights at zero, which predicts by smoothed counts alone."""
-    tokens, counts = _most_frequent(vocabulary, limit)
-    own = architecture.symbols - architecture.shared_symbols
-    # Each shared symbol also stands for the unknown words that end like its own.
-    masses = np.concatenate([np.zeros(own), np.full(architecture.shared_symbols, SMOOTHING)])
-    masses[: len(counts[:own])] = counts[:own] + SMOOTHING
-    sharing = vocabulary.where(~F.col("token").isin(tokens[:own].view(np.int64).tolist()))
-    symbol = F.pmod("token", F.lit(maxent.ENDINGS)) % architecture.shared_symbols
-    for number, count, words in sharing.groupBy(symbol).agg(F.sum("count"), F.count("*")).collect():
-        masses[own + number] += count + SMOOTHING * words
-
-    rows = len(architecture.templates) << architecture.row_bits
-    weights = tuple(
-        np.zeros((rows, width), np.float32)
-        for width in (architecture.classes, architecture.class_size)
-    )
-    # The rank -1 of any other word finds the count 0 at the end.
-    log_counts = np.log10(np.append(counts, 0) + SMOOTHING)
-    return _Model(architecture, HashIndex(tokens), log_counts, masses, weights)
+def _ranked(vocabulary: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """The words with their ``rank`` by frequency, from 0, and the count at each rank."""
+    ordered = vocabulary.orderBy(F.desc("count"), F.pmod("token", F.lit(maxent.ENDINGS)), "token")
+    numbered = materialize(ordered.withColumn("id", F.monotonically_increasing_id()))
+    partition = F.shiftright("id", _ROW_ID_BITS).cast("int")
+    runs = numbered.groupBy(partition, "count").agg(F.count("*")).collect()
+    parts, counts, sizes = np.array(runs, np.int64).reshape(-1, 3).T
+    firsts = offsets_of(np.bincount(parts, sizes).astype(np.int64))
+    rank = F.get(F.lit(firsts.tolist()), partition) + F.col("id") % (1 << _ROW_ID_BITS)
+    order = np.argsort(-counts)
+    return numbered.withColumn("rank", rank).drop("id"), np.repeat(counts[order], sizes[order])
 
 
-def _trained(model: _Model, contents: DataFrame) -> _Model:
+def _train(model: _Model, examples: DataFrame, read: _Reader) -> None:
     """One round: the tasks' changes to each weight row are averaged by how often they used it."""
-    shared = share(contents.sparkSession, model)
+    shared = share(examples.sparkSession, model)
+    # A task's update can be as large as the model, so each core sends just one.
+    examples = examples.coalesce(examples.sparkSession.sparkContext.defaultParallelism)
 
     def descend(batches: Batches) -> Iterator[Columns]:
         start = shared.value
-        layers = [Softmax.starting_from(weights) for weights in start.weights]
-        for chunk in chunks(batches):
-            tokens = tokens_of(Ragged.of(chunk["content"]))
-            for number, _, batch in start.batches(tokens, start.frequent.find(tokens.values)):
-                layers[number].descend(*batch)
-        parts = []
-        for layer, weights in zip(layers, start.weights):
-            parts += [(layer.weights - weights) * layer.uses[:, None], layer.uses]
-        update = np.column_stack(parts).ravel()
-        for begin in range(0, len(update), _VALUES_PER_BLOCK):
-            if (block := update[begin : begin + _VALUES_PER_BLOCK]).any():
-                yield [begin], [block.tobytes()]
-
-    updates = map_tasks(contents, descend, "block int, values binary")
-    widths = [weights.shape[1] + 1 for weights in model.weights]
-    total = np.zeros((len(model.weights[0]), sum(widths)), np.float32)
-    for begin, values in _summed(updates, contents.rdd.getNumPartitions()).collect():
-        total.reshape(-1)[begin : begin + _VALUES_PER_BLOCK] = np.frombuffer(values, np.float32)
+        softmax = Softmax.starting_from(start.weights)
+        for features, words in read(batches):
+            for _, batch in start.tree.steps(features, words, len(start.weights)):
+                softmax.descend(*batch)
+        for block in range(0, len(start.weights), _ROWS_PER_BLOCK):
+            if len(rows := np.flatnonzero(softmax.uses[block : block + _ROWS_PER_BLOCK])):
+                uses = softmax.uses[block + rows, None]
+                change = softmax.weights[block + rows] - start.weights[block + rows]
+                yield _packed(block, rows, np.hstack([change * uses, uses]))
+
+    updates = map_tasks(examples, descend, _UPDATES)
+    for block, *packed in _summed(updates, examples.rdd.getNumPartitions()).collect():
+        rows, sums = _unpacked(*packed)
+        model.weights[block + rows] += sums[:, :-1] / sums[:, -1:]
     shared.destroy()
-    averaged = [
-        weights + sums[:, :-1] / np.maximum(sums[:, -1:], 1)
-        for weights, sums in zip(model.weights, np.hsplit(total, widths[:1]))
-    ]
-    return replace(model, weights=tuple(averaged))
+
+
+def _packed(block: int, rows: np.ndarray, values: np.ndarray) -> Columns:
+    return [block], [rows.astype(np.uint16).tobytes()], [values.tobytes()]
+
+
+def _unpacked(rows: bytes, values: bytes) -> tuple[np.ndarray, np.ndarray]:
+    used = np.frombuffer(rows, np.uint16).astype(np.int64)
+    return used, np.frombuffer(values, np.float32).reshape(len(used), -1)
 
 
 def _summed(updates: DataFrame, sources: int) -> DataFrame:
@@ -189,43 +187,110 @@ def _summed(updates: DataFrame, sources: int) -> DataFrame:
     def add(batches: Batches) -> Iterator[Columns]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for block, values in zip(batch["block"].to_pylist(), batch["values"]):
-                sums[block] = sums.get(block, 0) + np.frombuffer(values.as_buffer(), np.float32)
-        return (([block], [values.tobytes()]) for block, values in sums.items())
+            for update in batch.to_pylist():
+                rows, values = _unpacked(update["rows"], update["values"])
+                if update["block"] not in sums:
+                    sums[update["block"]] = np.zeros((_ROWS_PER_BLOCK, values.shape[1]), np.float32)
+                sums[update["block"]][rows] += values
+        for block, values in sums.items():
+            rows = np.flatnonzero(values[:, -1])
+            yield _packed(block, rows, values[rows])
 
     while sources > 1:
         sources = math.ceil(sources / _UPDATES_PER_SUM)
         dealt = updates.withColumn("branch", F.spark_partition_id() % sources)
-        updates = map_tasks(dealt.repartition("block", "branch"), add, "block int, values binary")
+        updates = map_tasks(dealt.repartition("block", "branch"), add, _UPDATES)
     return updates
 
 
-def _scored(model: _Model, contents: DataFrame) -> DataFrame:
-    """Each document's sums, taking its ``rare`` tokens, those beyond the frequent, as unknown."""
+def _frequent_scores(
+    contents: DataFrame,
+    turns: list[Column],
+    architecture: Architecture,
+    frequent: np.ndarray,
+    counts: np.ndarray,
+    other: float,
+) -> DataFrame:
+    """Each document's sums, taking its ``rare`` tokens as one word, and their ``contexts``."""
+    known = share(contents.sparkSession, (HashIndex(frequent), np.append(counts, 0)))
+    any_other = len(counts)
+
+    def examples(tokens: Ragged) -> tuple[np.ndarray, np.ndarray]:
+        ranks = known.value[0].find(tokens.values)
+        return architecture.features(tokens), np.where(ranks < 0, any_other, ranks)
+
+    def read(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        return (examples(tokens_of(Ragged.of(chunk["content"]))) for chunk in chunks(batches))
+
+    model = _Model.unigram(counts, architecture.groups_of(frequent), other, architecture)
+    for turn in turns:
+        _train(model, contents.where(turn), read)
     shared = share(contents.sparkSession, model)
 
     def score(chunk: pa.RecordBatch) -> Columns:
-        trained, tokens = shared.value, tokens_of(Ragged.of(chunk["content"]))
-        ranks = trained.frequent.find(tokens.values)
-        symbols = trained.architecture.symbols_of(tokens.values, ranks)
-        log_odds = -np.log10(trained.masses.take(symbols))
-        for number, part, batch in trained.batches(tokens, ranks):
-            log_odds[part] += maxent.log10_likelihoods(trained.weights[number], *batch)
-        at = np.flatnonzero(ranks < 0)
+        tokens = tokens_of(Ragged.of(chunk["content"]))
+        features, words = examples(tokens)
+        at = np.flatnonzero(words == any_other)
         rare = Ragged(tokens.values[at], np.searchsorted(at, tokens.offsets))
+        contexts = Ragged.of_rows(features[:, at].T).to_arrow(pa.binary())
+        seen, starts = known.value[1][words], tokens.offsets[:-1]
         return (
             chunk["doc_id"],
             tokens.lengths,
-            tokens.lengths - rare.lengths,
-            np.add.reduceat(trained.log_counts[ranks], tokens.offsets[:-1]),
-            np.add.reduceat(log_odds, tokens.offsets[:-1]),
+            np.add.reduceat(seen > 0, starts),
+            np.add.reduceat(np.log10(seen + SMOOTHING) * (words != any_other), starts),
+            np.add.reduceat(shared.value.log10_likelihoods(features, words), starts),
             rare.signed(),
+            pa.ListArray.from_arrays(pa.array(rare.offsets, pa.int32()), contexts),
         )
 
     schema = (
-        "doc_id long, n_tokens long, n_frequent long, log_counts double, log_odds double, "
-        "rare array<long>"
+        "doc_id long, n_tokens long, n_frequent long, log_counts double, score double, "
+        "rare array<long>, contexts array<binary>"
     )
     scored = materialize(map_chunks(contents, score, schema))
     shared.destroy()
+    known.destroy()
     return scored
+
+
+def _rare_scores(
+    scored: DataFrame, turns: list[Column], architecture: Architecture, rare_words: DataFrame
+) -> DataFrame:
+    """Each document's sums for telling its rare tokens from each other and from unknown words."""
+    ranked, counts = _ranked(rare_words)
+    tokens = materialize(
+        scored.select("doc_id", F.inline(F.arrays_zip("rare", "contexts")))
+        .toDF("doc_id", "token", "context")
+        .join(ranked.hint("shuffle_hash"), "token", "left")
+        .fillna({"rank": len(counts), "count": 0})
+        .drop("token")
+        # The join groups the tokens by word, but each task has to learn from a fair mix of words.
+        .repartition("doc_id")
+        .sortWithinPartitions("doc_id")
+    )
+
+    def examples(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        contexts = Ragged.of(batch["context"]).values.view(np.uint32)
+        return contexts.reshape(len(batch), -1).T.copy(), batch["rank"].to_numpy()
+
+    model = _Model.unigram(counts, np.zeros_like(counts), SMOOTHING, architecture)
+    for turn in turns if len(counts) else []:
+        _train(model, tokens.where(turn), lambda batches: map(examples, batches))
+    shared = share(scored.sparkSession, model)
+
+    def score(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            yield batch["doc_id"], batch["count"], shared.value.log10_likelihoods(*examples(batch))
+
+    sums = materialize(
+        map_tasks(tokens, score, "doc_id long, count long, score double")
+        .groupBy("doc_id")
+        .agg(
+            F.count_if(F.col("count") > 0).alias("n_rare_known"),
+            F.sum(F.log10(F.col("count") + SMOOTHING)).alias("rare_log_counts"),
+            F.sum("score").alias("rare_score"),
+        )
+    )
+    shared.destroy()
+    return sums

@@ -54,6 +54,35 @@ def test_held_out_text_gains_from_skip_features_and_shuffled_text_does_not(spark
     assert found[0].score < found[0].base_score == pytest.approx(found[1].base_score)
 
 
+@pytest.mark.parametrize("options", [{}, {"frequent_words": 4}])
+def test_every_word_of_a_large_vocabulary_predicts_and_is_predicted(spark, options):
+    rng, size = random.Random(7), 1500
+
+    def pairs(step: int) -> str:
+        return " ".join(f"a{n}ing b{(n + step) % size}ing" for n in rng.sample(range(size), size))
+
+    found = scored(spark, [pairs(1), *(pairs(0) for _ in range(80))], **options)
+    assert found[0].base_score == pytest.approx(found[1].base_score)
+    # All words end alike, so only a model of whole words can prefer the right partner tenfold.
+    assert found[1].score > found[0].score + size
+
+
+@pytest.mark.parametrize("size", [1, 2, 5, 3000])
+def test_the_chances_of_all_words_sum_to_one(size):
+    rng, masses = np.random.default_rng(size), 1 / np.arange(1, size + 1)
+    tree = maxent.ClassTree.over(masses, np.arange(size) % 7, 4)
+    features = np.tile(np.uint32([[3], [99]]), size)
+
+    def chances(weights: np.ndarray) -> np.ndarray:
+        total = np.zeros(size)
+        for at, batch in tree.steps(features, np.arange(size), len(weights)):
+            total[at] += maxent.log10_likelihoods(weights, *batch)
+        return 10**total
+
+    assert chances(np.zeros((64, 4))) == pytest.approx(masses / masses.sum(), rel=1e-5)
+    assert chances(rng.normal(size=(64, 4))).sum() == pytest.approx(1)
+
+
 def test_a_softmax_stays_normalised_and_learns_a_repeated_outcome():
     softmax = maxent.Softmax.starting_from(np.zeros((8, 4), np.float32))
     bias, rows = np.log([0.1, 0.2, 0.3, 0.4]).astype(np.float32), np.tile([[1], [5]], 100)
