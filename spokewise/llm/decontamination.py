@@ -4,8 +4,12 @@ A spaced seed hashes the words at the ones of a mask and ignores those at its ze
 chosen so that, wherever the allowed substitutions fall within a window, one of them fits between.
 Documents and benchmark items meet in an equi-join on these hashes, and the words around the hits
 are then compared. See Kucherov, Noé and Roytberg, "Multiseed lossless filtration" (2005).
+
+An item shorter than a window is cut into one more part than it may have substitutions. One part
+is then unchanged, and each is a seed without gaps.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -14,7 +18,7 @@ from pyspark.sql import functions as F
 
 from spokewise.llm.corpus import corpus_operator, join_by_id, texts_of
 from spokewise.primitives.joins import lookup_join
-from spokewise.sources.workspace import materialize
+from spokewise.sources.workspace import materialize, materialize_and_measure
 
 _WORD = r"[\p{L}\p{N}\p{M}]+"
 
@@ -49,8 +53,8 @@ def benchmark_overlaps(
     """Find the passages that documents share with the ``text`` of benchmark items.
 
     Words are runs of letters and digits, in lower case. An overlap has at least ``family.window``
-    words, of which at most ``family.substitutions`` differ. A shorter item has to occur whole and
-    unchanged, and one shorter than every mask is too common to count as a leak.
+    words, of which at most ``family.substitutions`` differ. A shorter item, even of one word, has
+    to occur whole, with at most the same share of its words substituted.
 
     Returns, for each alignment of an item with a document, its longest overlap, the first of equal
     ones: ``doc_id``, ``item_id``, the word positions ``doc_start`` and ``item_start``, ``n_words``
@@ -60,15 +64,26 @@ def benchmark_overlaps(
     ignored; an empty table gives no rows.
     """
     texts = texts_of(documents)
-    items = materialize(
+    size = F.size("expected")
+    is_short = size.between(1, family.window - 1)
+    items, measured = materialize_and_measure(
         benchmark.groupBy(_words().alias("expected"))
         .agg(F.min("item_id").alias("item_id"))
         .withColumn("item", F.xxhash64("expected"))
+        .withColumn("part", F.when(is_short, F.floor(size / (_allowed(family) + 1)))),
+        parts=F.collect_set("part"),
     )
-    known = _seeds(items, "item", F.col("expected"), family).withColumnRenamed("at", "item_at")
-    hits = lookup_join(
-        _seeds(texts, "doc_id", _words(), family).drop("whole"), known.where("whole"), ["seed"]
+    parts = sorted(measured["parts"])
+    masks = [*family.masks, *("1" * part for part in parts)]
+    part_of_mask = F.get(F.lit([0] * len(family.masks) + parts), "mask")
+    known = (
+        _seeds(items, ["item", "part"], F.col("expected"), masks)
+        .where(F.col("whole") & (part_of_mask == F.zeroifnull("part")))
+        .where(F.col("at") % F.coalesce("part", F.lit(1)) == 0)
+        .select("item", F.col("at").alias("item_at"), "seed")
     )
+    seeds = _seeds(texts, ["doc_id"], _words(), masks).select("doc_id", "at", "seed")
+    hits = lookup_join(seeds, known, ["seed"])
     alignments = (
         hits.groupBy("doc_id", "item", (F.col("at") - F.col("item_at")).alias("shift"))
         .agg(F.min("item_at").alias("first_hit"), F.max("item_at").alias("last_hit"))
@@ -97,34 +112,39 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(_WORD), 0)
 
 
-def _seeds(rows: DataFrame, key: str, words: Column, family: SeedFamily) -> DataFrame:
-    """The ``seed`` of every mask ``at`` every word, and whether the mask lies ``whole`` within."""
-    hashed = rows.select(key, F.transform(words, lambda word: F.xxhash64(word)).alias("hashes"))
-    longest = max(map(len, family.masks))
+def _allowed(family: SeedFamily) -> Column:
+    """How many words may be substituted in an overlap with the ``expected`` words."""
+    words = F.least(F.size("expected"), F.lit(family.window))
+    return F.floor(words * family.substitutions / family.window).cast("int")
+
+
+def _seeds(rows: DataFrame, keys: list[str], words: Column, masks: Sequence[str]) -> DataFrame:
+    """The ``seed`` of every ``mask`` ``at`` every word, and whether it lies ``whole`` within."""
+    hashed = rows.select(*keys, F.transform(words, lambda word: F.xxhash64(word)).alias("hashes"))
+    longest = max(map(len, masks))
     placed = hashed.select("*", F.explode(F.sequence(F.lit(0), F.size("hashes"))).alias("at"))
     ahead = placed.select(
-        key,
+        *keys,
         "at",
         (F.size("hashes") - F.col("at")).alias("left"),
         *(F.get("hashes", F.col("at") + step).alias(f"word_{step}") for step in range(longest)),
     )
     seeds = [
         F.xxhash64(F.lit(number), *(f"word_{step}" for step in _ones(mask)))
-        for number, mask in enumerate(family.masks)
+        for number, mask in enumerate(masks)
     ]
-    spans = F.lit([len(mask) for mask in family.masks])
+    spans = F.lit([len(mask) for mask in masks])
     return ahead.select(
-        key, "at", "left", F.posexplode(F.array(*seeds)).alias("mask", "seed")
-    ).select(key, "at", "seed", (F.get(spans, "mask") <= F.col("left")).alias("whole"))
+        *keys, "at", "left", F.posexplode(F.array(*seeds)).alias("mask", "seed")
+    ).select(*keys, "at", "mask", "seed", (F.get(spans, "mask") <= F.col("left")).alias("whole"))
 
 
 def _verified(aligned: DataFrame, family: SeedFamily) -> DataFrame:
     """The longest stretch of each alignment with few enough substitutions, if it is long enough."""
-    is_short = F.size("expected") < family.window
     compared = aligned.withColumns(
         {
             "length": F.least(F.size("found"), F.size("expected") - F.col("begin")),
-            "allowed": F.when(is_short, 0).otherwise(family.substitutions),
+            "allowed": _allowed(family),
             "needed": F.least(F.size("expected"), F.lit(family.window)),
         }
     )

@@ -40,9 +40,33 @@ def test_case_punctuation_short_items_and_odd_rows(spark):
         (4, 1, 0, 10, 20, 0),
         (6, None, 0, 0, 9, 0),
         (6, None, 11, 0, 9, 0),
+        (7, None, 0, 0, 9, 1),
+        (8, 3, 0, 0, 5, 0),
     ]
 
 
+def test_items_of_every_short_length_are_found_with_their_share_of_substitutions(spark):
+    items = [(size, prose(size, size)) for size in range(1, 13)]
+    cases = [
+        (size, item, changed)
+        for size, item in items
+        for number in range(3)
+        for changed in combinations(range(size), number)
+    ]
+    texts = [f"before {with_substitutions(item, changed)} after" for _, item, changed in cases]
+    assert overlaps(spark, texts, items) == [
+        (doc_id, size, 1, 0, size, len(changed))
+        for doc_id, (size, _, changed) in enumerate(cases)
+        if len(changed) <= (size >= 7)
+    ]
+
+
+def test_an_item_of_few_unspaced_clauses_is_found(spark):
+    # The question is made up for the test.
+    item = "小明有三个苹果，又买了五个，他现在有几个苹果？"
+    assert overlaps(spark, [f"问题：{item}"], [(1, item)]) == [(0, 1, 1, 0, 3, 0)]
+
+
 def test_chance_overlaps_equal_a_comparison_of_all_alignments(shuffling_spark):
     rng = random.Random(5)
     texts, items = ([rng.choices("ab", k=size) for _ in range(6)] for size in (45, 18))
