@@ -1,5 +1,6 @@
 """The license texts and notices that a scan looks for by default."""
 
+from importlib import resources
 from typing import NamedTuple
 
 
@@ -52,7 +53,7 @@ _BSD_CONDITIONS = (
     "with the distribution."
 )
 
-# The granting passages of the published license texts and of their standard file headers.
+# The granting passages of licenses and of their file headers, which are often quoted alone.
 _PASSAGES = [
     Template("All-Rights-Reserved", "[All rights reserved]"),
     Template(
@@ -96,6 +97,89 @@ _PASSAGES = [
     ),
 ]
 
+_NO_WARRANTY = (
+    'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING '
+    "BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND "
+    "NONINFRINGEMENT. IN NO EVENT SHALL THE {parties} BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER "
+    "LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN "
+    "CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
+)
+_BSD_DISCLAIMER = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS '
+    "OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF "
+    "MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE "
+    "COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, "
+    "EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE "
+    "GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED "
+    "AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING "
+    "NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED "
+    "OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+_GPL_DISCLAIMER = (
+    "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; "
+    "without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See "
+    "the GNU {kind}General Public License for more details. You should have received a copy of the "
+    "GNU {kind}General Public License along with this program. If not, {source}."
+)
+_GPL_SOURCES = (
+    "see https://www.gnu.org/licenses",
+    "write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA "
+    "02110-1301 USA",
+)
+_GPL_KINDS = {"GPL-2.0": "", "GPL-3.0": "", "LGPL-3.0": "Lesser ", "AGPL-3.0": "Affero "}
+
+# What follows each granting passage up to the end of the license or header, in each usual form.
+_CONTINUATIONS = {
+    "MIT": [_NO_WARRANTY.format(parties="AUTHORS OR COPYRIGHT HOLDERS")],
+    "Apache-2.0": [
+        "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to "
+        'in writing, software distributed under the License is distributed on an "AS IS" BASIS, '
+        "WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License "
+        "for the specific language governing permissions and limitations under the License."
+    ],
+    "BSD-2-Clause": [_BSD_DISCLAIMER],
+    "BSD-3-Clause": [_BSD_DISCLAIMER],
+    "ISC": [
+        'THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO '
+        "THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO "
+        "EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL "
+        "DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN "
+        "AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN "
+        "CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."
+    ],
+    "MPL-2.0": [
+        "If a copy of the MPL was not distributed with this file, You can obtain one at "
+        "https://mozilla.org/MPL/2.0"
+    ],
+    **{
+        identifier: [_GPL_DISCLAIMER.format(kind=kind, source=source) for source in _GPL_SOURCES]
+        for identifier, kind in _GPL_KINDS.items()
+    },
+    "Unlicense": [
+        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, "
+        "either in source code form or as a compiled binary, for any purpose, commercial or "
+        "non-commercial, and by any means. In jurisdictions that recognize copyright laws, the "
+        "author or authors of this software dedicate any and all copyright interest in the "
+        "software to the public domain. We make this dedication for the benefit of the public at "
+        "large and to the detriment of our heirs and successors. We intend this dedication to be "
+        "an overt act of relinquishment in perpetuity of all present and future rights to this "
+        f"software under copyright law. {_NO_WARRANTY.format(parties='AUTHORS')} For more "
+        "information, please refer to https://unlicense.org"
+    ],
+}
+
+# Long licenses are kept as published, in files named by their identifier.
+_LONG_LICENSES = ("Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0")
+
+
+def _published_forms(identifier: str) -> list[str]:
+    """A long license in full and, if advice on applying it follows its terms, also without."""
+    path = resources.files(__package__) / "license_texts" / f"{identifier}.txt"
+    text = " ".join(path.read_text(encoding="utf-8").split()).rstrip(">.")
+    terms, end, advice = text.partition("END OF TERMS AND CONDITIONS")
+    return [text, terms + end] if advice else [text]
+
+
 TEMPLATES = (
     *_PASSAGES,
     *(
@@ -104,4 +188,10 @@ TEMPLATES = (
         for name in names
         for lead_in in _LEAD_INS
     ),
+    *(
+        Template(identifier, f"{passage} {continuation}")
+        for identifier, passage in _PASSAGES
+        for continuation in _CONTINUATIONS.get(identifier, [])
+    ),
+    *(Template(name, text) for name in _LONG_LICENSES for text in _published_forms(name)),
 )

@@ -60,6 +60,27 @@ def test_edits_repeats_near_misses_and_odd_rows(spark):
     assert scanned(spark, []) == []
 
 
+def test_a_span_reaches_the_end_of_a_whole_license_or_header(spark):
+    header = """Licensed under the Apache License, Version 2.0 (the "License");
+        you may not use this file except in compliance with the License.
+        You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+        Unless required by applicable law or agreed to in writing, software
+        distributed under the License is distributed on an "AS IS" BASIS,
+        WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+        See the License for the specific language governing permissions and
+        limitations under the License"""
+    terms = f"""{plain(TEMPLATES[1])}.
+        THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+        IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+        FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+        AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+        LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+        OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+        SOFTWARE"""
+    texts = [f"{prose(1, 9)} {text}. {prose(2, 9)}" for text in (header, terms)]
+    assert scanned(spark, texts) == [(0, "Apache-2.0", 1, header), (1, "MIT", 1, terms)]
+
+
 def test_a_template_too_short_for_a_fingerprint_is_refused():
     with pytest.raises(ValueError, match="words"):
         TemplateIndex([Template("MIT", "MIT License")])
