@@ -7,11 +7,12 @@ decides when the graph is good enough. See Dong, Charikar and Li, "Efficient k-n
 graph construction for generic similarity measures" (2011).
 
 The pairs within a dense group are never listed. Meetings report a spanning forest of the links they
-see, and the links in groups that have saturated a list are counted exactly, in bounded tiles.
+see, and the links in groups that have saturated a list are counted exactly, in bounded tiles. Such
+groups are tiled together wherever their centres and radii leave room for a link between them.
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import count, pairwise
 
@@ -34,6 +35,8 @@ logger = logging.getLogger(__name__)
 
 _PLANES = 62
 _LEAF_SIZE = 256
+# More than the rounding error, in radians, of an angle that is taken from its cosine.
+_ANGLE_ERROR = 1e-6
 
 
 @dataclass(frozen=True)
@@ -82,9 +85,7 @@ def near_duplicate_vectors(
             F.min("vec_id").alias("node"), F.count("*").alias("copies")
         )
     )
-    links, forest, recall = _search(nodes.drop("copies"), threshold, descent)
-    grouped = nodes.join(with_components(nodes_of(forest), forest), "node")
-    counts = _link_counts(grouped, links, threshold, descent)
+    counts, recall = _search(nodes, threshold, descent)
 
     copies = lookup_join(usable, nodes.where("copies > 1"), ["family", "embedding"])
     placed = vectors.join(copies, "vec_id", "left").withColumn("node", F.coalesce("node", "vec_id"))
@@ -98,10 +99,9 @@ def near_duplicate_vectors(
     )
 
 
-def _search(
-    nodes: DataFrame, threshold: float, descent: Descent
-) -> tuple[DataFrame, DataFrame, float]:
-    """The listed links in both directions, a forest of all links seen, and the audited recall."""
+def _search(weighted: DataFrame, threshold: float, descent: Descent) -> tuple[DataFrame, float]:
+    """The result of :func:`_link_counts` for the last attempt, and its audited recall."""
+    nodes = weighted.drop("copies")
     empty = nodes.sparkSession.range(0)
     graph = empty.selectExpr("id node", "id other", "0D cosine", "true fresh")
     forest = empty.selectExpr("id src", "id dst")
@@ -122,13 +122,16 @@ def _search(
 
         found = graph.where(is_link).selectExpr("node src", "other dst")
         links = materialize(both_ways(found).distinct())
-        recall = _audited_recall(nodes, links, threshold, descent)
+        forest = materialize(forest.distinct())
+        grouped = weighted.join(with_components(nodes_of(forest), forest), "node")
+        counts = _link_counts(grouped, links, threshold, descent)
+        recall = _audited_recall(weighted, counts, threshold, descent)
         logger.info("Attempt %d: recall %.4f after %d rounds", attempt + 1, recall, number)
         if recall >= descent.target_recall:
             break
     if recall < descent.min_recall:
         raise ConvergenceError(f"Recall is only {recall:.3f}; use more projections or attempts")
-    return links, materialize(forest.distinct()), recall
+    return counts, recall
 
 
 def _unit_rows(vectors: Ragged, rows: np.ndarray) -> np.ndarray:
@@ -197,13 +200,19 @@ def _proposals_from_projections(
 def _proposals_from_neighbours(
     nodes: DataFrame, graph: DataFrame, threshold: float, descent: Descent
 ) -> DataFrame:
-    """Let a sample of each vector's neighbours and reverse neighbours meet, if any is fresh."""
+    """Let each vector's list and as many reverse neighbours meet, if any is fresh."""
+    is_full = F.count("*") >= F.max("capacity")
+    lists = graph.groupBy("node").agg(
+        F.when(is_full, F.min("cosine")).alias("floor"), F.max("capacity").alias("room")
+    )
 
     def sampled(host: str, guest: str) -> DataFrame:
         order = Window.partitionBy(host).orderBy(F.desc("fresh"), F.xxhash64(host, guest))
         return (
             graph.withColumn("rank", F.row_number().over(order))
-            .where(F.col("rank") <= descent.neighbours)
+            .where(F.col("rank") <= descent.max_neighbours)
+            .join(lists.select(F.col("node").alias(host), "room"), host)
+            .where("rank <= room")
             .select(F.col(host).alias("host"), F.col(guest).alias("guest"), "fresh")
         )
 
@@ -215,9 +224,7 @@ def _proposals_from_neighbours(
         .where("fresh")
         .select("host", F.explode(F.array_append("guests", F.col("host"))).alias("node"))
     )
-    is_full = F.count("*") >= F.max("capacity")
-    floors = graph.groupBy("node").agg(F.when(is_full, F.min("cosine")).alias("floor"))
-    known = nodes.join(floors, "node", "left").fillna(-np.inf, "floor").drop("family")
+    known = nodes.join(lists, "node", "left").fillna(-np.inf, "floor").drop("family", "room")
     return map_groups(
         guests.join(known, "node"),
         "host",
@@ -248,52 +255,140 @@ def _merged(graph: DataFrame, proposals: DataFrame, is_link: Column, descent: De
 
 
 def _audited_recall(
-    nodes: DataFrame, links: DataFrame, threshold: float, descent: Descent
+    nodes: DataFrame, counts: DataFrame, threshold: float, descent: Descent
 ) -> float:
-    """The share of some vectors' true links that were found, up to the number that saturates."""
-    chosen = materialize(nodes.orderBy(F.xxhash64("node"), "node").limit(descent.audit_size))
-    table = chosen.toArrow()
+    """The share of some vectors' true links that ``counts`` has, with both ends in one component.
+
+    It is taken over all their links and as a mean over the vectors. The lower counts, so that a
+    dense group can neither hide lost pairs nor hide behind found ones.
+    """
+    chosen = nodes.select("node").orderBy(F.xxhash64("node"), "node").limit(descent.audit_size)
+    placed = nodes.join(counts, "node", "left").withColumns(
+        {"component": F.coalesce("component", "node"), "linked": F.zeroifnull("linked")}
+    )
+    table = placed.join(F.broadcast(chosen), "node", "semi").orderBy("node").toArrow()
+    components = table["component"].to_numpy()
     ids, families = table["node"].to_numpy(), table["family"].to_numpy()
     asked = Ragged.of(table["embedding"].combine_chunks())
-    probes = {
-        family: (ids[families == family], _unit_rows(asked, np.flatnonzero(families == family)))
-        for family in set(families.tolist())
-    }
+    members = {family: np.flatnonzero(families == family) for family in set(families.tolist())}
+    probes = {family: (at, _unit_rows(asked, at)) for family, at in members.items()}
 
     def search(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
-            vectors, present = Ragged.of(batch["embedding"]), batch["family"].to_numpy()
+            vectors = Ragged.of(batch["embedding"])
+            present, others, groups, copies = (
+                batch[name].to_numpy() for name in ("family", "node", "component", "copies")
+            )
             for family in probes.keys() & set(present.tolist()):
-                rows, (probe_ids, units) = np.flatnonzero(present == family), probes[family]
-                others = batch["node"].to_numpy()[rows], _unit_rows(vectors, rows)
-                due = _linked_weight(probe_ids, units, *others, np.ones_like(rows), threshold)
-                yield probe_ids, due
-
-    def saturating(number: Column) -> Column:
-        return F.sum(F.least(F.zeroifnull(number), F.lit(descent.neighbours)))
-
-    partial = map_tasks(nodes, search, "src long, due long")
-    exact = partial.groupBy("src").agg(F.sum("due").alias("due"))
-    compared = exact.join(links.groupBy("src").count(), "src", "left")
-    found, due = compared.agg(saturating(F.col("count")), saturating(F.col("due"))).first()
-    return min(found / due, 1.0) if due else 1.0
-
-
-def _linked_weight(
-    ids: np.ndarray,
-    units: np.ndarray,
-    other_ids: np.ndarray,
-    other_units: np.ndarray,
-    weights: np.ndarray,
-    threshold: float,
-) -> np.ndarray:
-    """For each vector, the total weight of the other vectors that it is linked with."""
-    totals = np.zeros(len(ids), np.int64)
-    for begin in range(0, len(other_ids), _LEAF_SIZE):
-        part = slice(begin, begin + _LEAF_SIZE)
-        linked = (units @ other_units[part].T >= threshold) & (ids[:, None] != other_ids[part])
-        totals += linked @ weights[part]
-    return totals
+                rows, (at, units) = np.flatnonzero(present == family), probes[family]
+                for part in np.split(rows, range(_LEAF_SIZE, len(rows), _LEAF_SIZE)):
+                    linked = units @ _unit_rows(vectors, part).T >= threshold
+                    linked &= ids[at, None] != others[part]
+                    joined = linked & (components[at, None] == groups[part])
+                    yield at, linked @ copies[part], joined @ copies[part]
+
+    partial = map_tasks(placed, search, "probe long, due long, joined long")
+    exact = partial.groupBy("probe").agg(F.sum("due").alias("due"), F.sum("joined"))
+    if not (totals := exact.where("due > 0").collect()):
+        return 1.0
+    probe, due, joined = np.array(totals).T
+    found = np.minimum(table["linked"].to_numpy()[probe], joined)
+    return float(min(found.sum() / due.sum(), np.mean(found / due)))
+
+
+def _tiled(
+    rows: DataFrame,
+    is_link: Callable[[np.ndarray, pa.RecordBatch, pa.RecordBatch], np.ndarray],
+    descent: Descent,
+) -> DataFrame:
+    """Compare all pairs of each ``region``; ``is_link`` gets their cosines and their two sides.
+
+    Returns, for each ``node`` and tile, the ``copies`` that it is ``linked`` with there, and its
+    ``component`` beside that of its ``root`` in a spanning forest of the tile's links.
+    """
+    blocks = F.ceil(F.col("region_size") / descent.tile_size)
+    low, high = F.least("block", "partner"), F.greatest("block", "partner")
+    tiles = (
+        rows.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumn("tile", F.xxhash64("region", low, high))
+    )
+
+    def compare(batch: pa.RecordBatch, groups: np.ndarray) -> Iterator[Columns]:
+        vectors, totals = Ragged.of(batch["embedding"]), np.zeros(len(batch), np.int64)
+        components, copies, block, partner = (
+            batch[name].to_numpy() for name in ("component", "copies", "block", "partner")
+        )
+        root_ids, details = components.copy(), batch.drop_columns("embedding")
+        for begin, end in pairwise(groups.tolist()):
+            rows = np.arange(begin, end)
+            units = _unit_rows(vectors, rows)
+            names, numbers = np.unique(components[rows], return_inverse=True)
+            asks, answers = block[rows] == block[begin], block[rows] == partner[begin]
+            left, right = rows[asks], rows[answers]
+            cosines = units[asks] @ units[answers].T
+            linked = is_link(cosines, details.take(left), details.take(right))
+            linked &= left[:, None] != right
+            totals[left], totals[right] = linked @ copies[right], copies[left] @ linked
+            ends = np.nonzero(linked & (components[left, None] != components[right]))
+            firsts, seconds = numbers[asks][ends[0]], numbers[answers][ends[1]]
+            root_ids[rows] = names[roots(len(names), firsts, seconds)[numbers]]
+        yield batch["node"], components, root_ids, totals
+
+    return map_groups(tiles, "tile", compare, "node long, component long, root long, linked long")
+
+
+def _joined(tiled: DataFrame) -> DataFrame:
+    """Each ``component`` that the tiles connect with others, and the ``lowest`` of them all."""
+    forest, measured = materialize_and_measure(
+        tiled.where("component != root").selectExpr("component src", "root dst").distinct(),
+        links=F.count("*"),
+    )
+    if measured["links"]:
+        forest = with_components(nodes_of(forest), forest).select("node", "component")
+    return forest.toDF("component", "lowest")
+
+
+def _regions(members: DataFrame, threshold: float, descent: Descent) -> DataFrame:
+    """Each ``component`` with its ``region`` and ``region_size``; no link joins two regions.
+
+    By the triangle inequality, two linked components have centres, here their lowest vectors, no
+    further apart than the angle of a link and their two radii.
+    """
+    centres = members.where("node = component").select("component", "family", "embedding")
+    centred = lookup_join(
+        members.select("component", "embedding"),
+        centres.selectExpr("component", "embedding centre"),
+        ["component"],
+    )
+
+    def measure(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            vectors, middles = Ragged.of(batch["embedding"]), Ragged.of(batch["centre"])
+            for dimension in np.unique(vectors.lengths):
+                rows = np.flatnonzero(vectors.lengths == dimension)
+                cosines = (_unit_rows(vectors, rows) * _unit_rows(middles, rows)).sum(axis=1)
+                yield batch["component"].take(rows), np.arccos(cosines.clip(-1, 1))
+
+    def may_touch(cosines: np.ndarray, left: pa.RecordBatch, right: pa.RecordBatch) -> np.ndarray:
+        radii = left["radius"].to_numpy()[:, None] + right["radius"].to_numpy()
+        gaps = np.arccos(cosines.clip(-1, 1)) - radii - _ANGLE_ERROR
+        return gaps <= np.arccos(np.clip(threshold, -1, 1))
+
+    balls = materialize(
+        map_tasks(centred, measure, "component long, angle double")
+        .groupBy("component")
+        .agg(F.max("angle").alias("radius"), F.count("*").alias("copies"))
+        .join(centres.withColumnRenamed("family", "region"), "component")
+        .withColumn("node", F.col("component"))
+    )
+    families = balls.groupBy("region").agg(F.count("*").alias("region_size"))
+    touching = _joined(_tiled(lookup_join(balls, families, ["region"]), may_touch, descent))
+    placed = balls.join(touching, "component", "left").select(
+        "component", "copies", F.coalesce("lowest", "component").alias("region")
+    )
+    sizes = placed.groupBy("region").agg(F.sum("copies").alias("region_size"))
+    return placed.drop("copies").join(sizes, "region")
 
 
 @stores_result
@@ -311,33 +406,16 @@ def _link_counts(
     dense = saturated.select("component", F.lit(True).alias("is_dense")).distinct()
     members = lookup_join(members, dense, ["component"], "left")
 
-    blocks = F.ceil(F.col("component_size") / descent.tile_size)
-    low, high = F.least("block", "partner"), F.greatest("block", "partner")
-    tiles = (
-        members.where("is_dense")
-        .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumn("tile", F.xxhash64("component", low, high))
-    )
-
-    def count_links(batch: pa.RecordBatch, groups: np.ndarray) -> Iterator[Columns]:
-        vectors, totals = Ragged.of(batch["embedding"]), np.zeros(len(batch), np.int64)
-        ids, copies, block, partner = (
-            batch[name].to_numpy() for name in ("node", "copies", "block", "partner")
-        )
-        for begin, end in pairwise(groups.tolist()):
-            rows = np.arange(begin, end)
-            units = _unit_rows(vectors, rows)
-            for side in np.unique(partner[rows]):
-                asks, answers = partner[rows] == side, block[rows] == side
-                others = ids[rows[answers]], units[answers], copies[rows[answers]]
-                asking = rows[asks]
-                totals[asking] = _linked_weight(ids[asking], units[asks], *others, threshold)
-        yield ids, batch["component"], totals
-
+    columns = ("node", "component", "linked")
+    if saturated.isEmpty():
+        return members.select(*columns)
+    crowded = members.where("is_dense")
+    regional = lookup_join(crowded, _regions(crowded, threshold, descent), ["component"])
+    tiled = materialize(_tiled(regional, lambda cosines, *_: cosines >= threshold, descent))
     counted = (
-        map_groups(tiles, "tile", count_links, "node long, component long, linked long")
-        .groupBy("node", "component")
+        tiled.groupBy("node", "component")
         .agg(F.sum("linked").alias("linked"))
+        .join(_joined(tiled), "component", "left")
+        .withColumn("component", F.coalesce("lowest", "component"))
     )
-    return counted.union(members.where("is_dense is null").select(*counted.columns))
+    return counted.select(*columns).union(members.where("is_dense is null").select(*columns))

@@ -33,6 +33,37 @@ def test_pairs_chains_copies_and_a_dense_cloud(shuffling_spark):
     assert found[0].audited_recall >= 0.99
 
 
+@pytest.fixture
+def touching_clouds(monkeypatch):
+    """Two dense groups with one link between them, whose members no projection brings together."""
+    angles = np.concatenate([np.arange(29) * 1e-4, [0.05, 0.24], 0.29 + np.arange(29) * 1e-4])
+    propose = embedding_dedup._proposals_from_projections
+
+    def apart(nodes, *options):
+        first, second = (propose(nodes.where(f"node {s} 30"), *options) for s in ("<", ">="))
+        return first.union(second)
+
+    monkeypatch.setattr(embedding_dedup, "_proposals_from_projections", apart)
+    return np.column_stack([np.cos(angles), np.sin(angles)])
+
+
+def test_dense_groups_that_touch_by_one_pair_are_one(spark, touching_clouds):
+    rows = [(n, vector, 0) for n, vector in enumerate(touching_clouds.tolist())]
+    found = grouped(spark, rows, descent=Descent(tile_size=16))
+    expected = brute_force.vector_groups(touching_clouds, np.zeros(60, int))
+    assert {n: row[:4] for n, row in found.items()} == expected
+    assert (found[59].component_id, found[59].audited_recall) == (0, 1)
+
+
+def test_the_audit_sees_a_lost_link_between_vectors_that_have_many(spark, touching_clouds):
+    rows = [(n, 0, vector, 1) for n, vector in enumerate(touching_clouds.tolist())]
+    schema = "node long, family long, embedding array<double>, copies long"
+    counts = spark.range(60).selectExpr("id node", "id - id % 30 component", "29L linked")
+    nodes = spark.createDataFrame(rows, schema)
+    recall = embedding_dedup._audited_recall(nodes, counts, 0.98, Descent())
+    assert recall == pytest.approx(60 * 29 / (60 * 29 + 2))
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [1.0, np.inf]]
     rows = [(vec_id, vector, 1) for vec_id, vector in enumerate(odd * 2)]
