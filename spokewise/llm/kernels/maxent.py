@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from spokewise.llm.kernels.hashing import GOLDEN, mix
-from spokewise.llm.kernels.ragged import Ragged
+from spokewise.llm.kernels.ragged import Ragged, offsets_of
 from spokewise.llm.kernels.words import blank_separated, lower_ascii
 
 END_TOKEN = GOLDEN
@@ -21,6 +21,7 @@ ENDINGS = 1024
 _ENDING_BITS = np.uint64(ENDINGS - 1)
 _SCATTER = np.uint32(0x9E3779B1)
 _TOKENS_PER_BATCH = 4096
+_CACHE_LINE_BYTES = 64
 
 # A row's step is 1 / (PRIOR + CURVATURE * uses so far + uses in the batch): a diagonal Newton step
 # under a Gaussian prior, damped so that a batch of one repeated word cannot overshoot.
@@ -58,7 +59,11 @@ class Architecture:
         """The weights of an untrained model for so many tokens."""
         bits = self.row_bits or max(train_tokens.bit_length() // 2 + 5, 15)
         rows = len(self.templates + self.ending_templates) << bits
-        return np.zeros((rows, self.class_size), np.float32)
+        size = 4 * rows * self.class_size
+        # Rows are fetched at random, and one that straddles two cache lines costs two fetches.
+        memory = np.zeros(size + _CACHE_LINE_BYTES, np.uint8)
+        aligned = memory[-memory.ctypes.data % _CACHE_LINE_BYTES :][:size]
+        return aligned.view(np.float32).reshape(rows, self.class_size)
 
     def groups_of(self, tokens: np.ndarray) -> np.ndarray:
         """The subtree of each word, given the most frequent first, which stand alone."""
@@ -81,6 +86,20 @@ class Architecture:
         return features
 
 
+@dataclass(frozen=True)
+class _Runs:
+    """A long array kept as runs: where each starts, and its first value, which repeats or rises."""
+
+    starts: np.ndarray
+    firsts: np.ndarray
+    rising: bool
+
+    def take(self, indices: np.ndarray, axis: int = 0) -> np.ndarray:
+        runs = np.searchsorted(self.starts, indices, "right") - 1
+        values = self.firsts.take(runs, axis=axis)
+        return values + (indices - self.starts.take(runs)) if self.rising else values
+
+
 @dataclass(frozen=True)
 class ClassTree:
     """Nested classes: a Huffman tree over groups of words, and another within each group.
@@ -89,9 +108,10 @@ class ClassTree:
     class is its flat position in ``bias``, and that of the root is -1.
     """
 
-    bias: np.ndarray
-    word_cells: np.ndarray
-    class_cells: np.ndarray
+    size: int
+    bias: np.ndarray | _Runs
+    word_cells: np.ndarray | _Runs
+    class_cells: np.ndarray | _Runs
 
     @classmethod
     def over(cls, masses: np.ndarray, groups: np.ndarray, size: int) -> "ClassTree":
@@ -123,13 +143,56 @@ class ClassTree:
         cells, placed = np.full(made, -1, np.int32), np.concatenate(members)
         cells[placed[placed >= 0]] = np.flatnonzero(placed >= 0)
         bias = np.log(np.maximum(np.concatenate(shares), 1e-30))
-        return cls(bias, cells[: len(masses)], cells[len(masses) :])
+        return cls(size, bias, cells[: len(masses)], cells[len(masses) :])
+
+    @classmethod
+    def over_runs(cls, masses: np.ndarray, lengths: np.ndarray, size: int) -> "ClassTree":
+        """The tree :meth:`over` one group in which each mass stands for a run of so many words.
+
+        Equal words make equal classes, so its memory follows the number of runs, not of words.
+        """
+        words = int(lengths.sum())
+        vacant = (1 - words) % (size - 1) if words > 1 else size - 1
+        nodes, weights = offsets_of(lengths)[:-1], masses
+        if vacant:
+            nodes, weights = np.append(nodes, -vacant), np.append(weights, 0)
+            lengths = np.append(lengths, vacant)
+        placed, cells, classes, shares, made = [], [], [], [], 0
+        while lengths.sum() > 1:
+            order = np.argsort(weights, kind="stable")
+            nodes, weights, offsets = nodes[order], weights[order], offsets_of(lengths[order])
+            starts, weight_at = offsets[:-1], _Runs(offsets[:-1], weights, rising=False).take
+            light = np.searchsorted(weights, weight_at(np.arange(size)).sum(), "right")
+            taken = offsets[light] // size * size
+            begun, is_left = starts[starts < taken], offsets[1:] > taken
+            placed.append(nodes[: len(begun)])
+            cells.append(made * size + begun)
+            # A class in which two runs of members meet is a run of its own.
+            edges = np.unique(np.concatenate([begun // size, -(-begun // size), [taken // size]]))
+            parts = weight_at(edges[:-1, None] * size + np.arange(size))
+            sums = parts.sum(axis=1)
+            classes.append(made + edges[:-1])
+            shares.append((parts / sums[:, None]).astype(np.float32))
+            gone = np.maximum(taken - starts, 0)
+            nodes = np.append((nodes + gone)[is_left], words + classes[-1])
+            weights = np.append(weights[is_left], sums)
+            lengths = np.append((np.diff(offsets) - gone)[is_left], np.diff(edges))
+            made += taken // size
+        placed, cells = np.concatenate([*placed, nodes]), np.concatenate([*cells, [-1]])
+        order = np.argsort(placed)
+        bias = np.log(np.maximum(np.concatenate(shares), 1e-30))
+        return cls(
+            size,
+            _Runs(np.concatenate(classes), bias, rising=False),
+            _Runs(placed[order], cells[order], rising=True),
+            _Runs(placed[order] - words, cells[order], rising=True),
+        )
 
     def steps(
         self, features: np.ndarray, words: np.ndarray, n_rows: int
     ) -> Iterator[tuple[np.ndarray, tuple]]:
         """All steps to the words, in batches: their positions, and bias, rows and outcomes."""
-        size, section = self.bias.shape[1], n_rows // len(features)
+        size, section = self.size, n_rows // len(features)
         sections, shift = np.arange(0, n_rows, section), np.uint32(33 - section.bit_length())
         for begin in range(0, len(words), _TOKENS_PER_BATCH):
             at = np.arange(begin, min(begin + _TOKENS_PER_BATCH, len(words)))
@@ -137,7 +200,7 @@ class ClassTree:
             while len(at):
                 classes = cells // size
                 rows = features.take(at, axis=1)
-                rows ^= classes.view(np.uint32) * _SCATTER
+                rows ^= classes.astype(np.uint32) * _SCATTER
                 rows *= _SCATTER
                 rows >>= shift
                 bias = self.bias.take(classes, axis=0)
@@ -155,13 +218,14 @@ class Softmax:
 
     @classmethod
     def starting_from(cls, weights: np.ndarray) -> "Softmax":
-        """A private copy of shared weights."""
-        return cls(weights.copy(), np.zeros(len(weights), np.float32))
+        """A softmax that trains these weights in place."""
+        return cls(weights, np.zeros(len(weights), np.float32))
 
     def descend(self, bias: np.ndarray, rows: np.ndarray, outcomes: np.ndarray) -> None:
         """Take one gradient step on the log-likelihood of a batch."""
-        gradient = _odds(self.weights, bias, rows)
-        gradient *= (-1 / _row_sums(gradient))[:, None]
+        fetched = self.weights.take(rows, axis=0)
+        odds = _odds(fetched.sum(axis=0), bias)
+        gradient = _scaled_rows(odds, -1 / _row_sums(odds))
         gradient.reshape(-1)[_cells(gradient, outcomes)] += 1
 
         earlier = self.uses.take(rows)
@@ -171,35 +235,39 @@ class Softmax:
         # A row that the batch uses once is written whole. The others need indexed additions, which
         # scattering pairs of weights as complex numbers halves.
         whole = self.weights.view(f"V{self.weights.strides[0]}")
-        pairs = self.weights.view(np.complex64)
-        columns = np.arange(pairs.shape[1])
-        for feature_rows, step, is_single in zip(rows, steps, repeats == 1):
-            change = np.einsum("ij,i->ij", gradient, step)
-            single, repeated = np.flatnonzero(is_single), np.flatnonzero(~is_single)
-            moved = self.weights.take(feature_rows[single], axis=0)
-            moved += change.take(single, axis=0)
-            whole.put(feature_rows[single], moved.view(whole.dtype))
-            cells = (feature_rows[repeated] * len(columns))[:, None] + columns
-            change = change.take(repeated, axis=0).view(np.complex64)
-            np.add.at(pairs.reshape(-1), cells.ravel(), change.ravel())
+        for feature_rows, moved, step in zip(rows, fetched, steps * (repeats == 1)):
+            moved += _scaled_rows(gradient, step)
+            whole.put(feature_rows, moved.view(whole.dtype))
+        at = np.flatnonzero(repeats != 1)
+        change = _scaled_rows(gradient.take(at, axis=0, mode="wrap"), steps.take(at))
+        repeated = rows.take(at)
+        for pairs, added in zip(self.weights.view(np.complex64).T, change.view(np.complex64).T):
+            np.add.at(pairs, repeated, added)
 
 
 def log10_likelihoods(
     weights: np.ndarray, bias: np.ndarray, rows: np.ndarray, outcomes: np.ndarray
 ) -> np.ndarray:
     """The log10 probability that a softmax gives each outcome."""
-    odds = _odds(weights, bias, rows)
-    return np.log10(odds.take(_cells(odds, outcomes)) / _row_sums(odds))
-
-
-def _odds(weights: np.ndarray, bias: np.ndarray, rows: np.ndarray) -> np.ndarray:
     scores = weights.take(rows[0], axis=0)
     for feature_rows in rows[1:]:
         scores += weights.take(feature_rows, axis=0)
+    odds = _odds(scores, bias)
+    return np.log10(odds.take(_cells(odds, outcomes)) / _row_sums(odds))
+
+
+def _odds(scores: np.ndarray, bias: np.ndarray) -> np.ndarray:
     scores += bias
     return np.exp(np.clip(scores, -40, 40, out=scores), out=scores)
 
 
+def _scaled_rows(matrix: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    # A matrix product spreads the factors faster than broadcasting does over such short rows.
+    scaled = np.dot(factors[:, None], np.ones((1, matrix.shape[1]), np.float32))
+    scaled *= matrix
+    return scaled
+
+
 def _row_sums(matrix: np.ndarray) -> np.ndarray:
     return np.einsum("ij->i", matrix)
 

@@ -5,11 +5,15 @@ every training word with its count. Tasks know the frequent words, and predict o
 other". The other tokens are joined to the vocabulary with their contexts, and a second tree of
 classes tells them apart, so every word is predicted from its context. Each task descends the
 gradient on its own examples, and Spark averages the changes after every round.
+
+The driver holds neither the weights nor the rare words. The averaged changes are tables in the
+shared folder, from which the tasks add up the weights, and the second tree is built from how many
+words have each count.
 """
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +26,7 @@ from spokewise.llm.kernels.counting import counted
 from spokewise.llm.kernels.hashing import HashIndex
 from spokewise.llm.kernels.maxent import Architecture, ClassTree, Softmax, tokens_of
 from spokewise.llm.kernels.ragged import Ragged, offsets_of
-from spokewise.llm.tasks import Batches, Columns, chunks, map_chunks, map_tasks, share
+from spokewise.llm.tasks import Batches, Columns, chunks, map_chunks, map_tasks, share, stored_rows
 from spokewise.sources.workspace import materialize, materialize_and_measure
 
 SMOOTHING = 0.1
@@ -37,27 +41,39 @@ _ROW_ID_BITS = 33
 _Reader = Callable[[Batches], Iterator[tuple[np.ndarray, np.ndarray]]]
 
 
-@dataclass(frozen=True)
+@dataclass
 class _Model:
-    """A choice between words, numbered by rank, and a last outcome that stands for any other."""
+    """A choice between words, numbered by rank, and a last outcome that stands for any other.
 
-    tree: ClassTree
-    weights: np.ndarray
+    Its weights are the sum of the changes in ``files``. With none it predicts by counts alone.
+    """
 
-    @classmethod
-    def unigram(
-        cls, counts: np.ndarray, groups: np.ndarray, other: float, architecture: Architecture
-    ) -> "_Model":
-        """The model with all weights at zero, which predicts by smoothed counts alone."""
-        masses = np.append(counts + SMOOTHING, other)
-        tree = ClassTree.over(masses, np.append(groups, -1), architecture.class_size)
-        return cls(tree, architecture.zero_weights(int(counts.sum() + other)))
+    tree: ClassTree
+    architecture: Architecture
+    train_tokens: int
+    files: tuple[str, ...] = ()
+    _weights: np.ndarray | None = field(default=None, init=False)
+
+    def changes(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Weight rows and their average change in a round, block by block."""
+        for update in stored_rows(self.files):
+            rows, sums = _unpacked(update["rows"], update["values"])
+            yield update["block"] + rows, sums[:, :-1] / sums[:, -1:]
+
+    def read_weights(self) -> np.ndarray:
+        """A task's own copy of the weights."""
+        weights = self.architecture.zero_weights(self.train_tokens)
+        for rows, change in self.changes():
+            weights[rows] += change
+        return weights
 
     def log10_likelihoods(self, features: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The log10 probability of each word in its context."""
+        if self._weights is None:
+            self._weights = self.read_weights()
         total = np.zeros(len(words))
-        for at, batch in self.tree.steps(features, words, len(self.weights)):
-            total[at] += maxent.log10_likelihoods(self.weights, *batch)
+        for at, batch in self.tree.steps(features, words, len(self._weights)):
+            total[at] += maxent.log10_likelihoods(self._weights, *batch)
         return total
 
 
@@ -134,8 +150,8 @@ def _most_frequent(vocabulary: DataFrame, limit: int) -> tuple[np.ndarray, np.nd
     return tokens[order], counts[order]
 
 
-def _ranked(vocabulary: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """The words with their ``rank`` by frequency, from 0, and the count at each rank."""
+def _ranked(vocabulary: DataFrame) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """The words with their ``rank`` by frequency, from 0, and the counts by rank, run by run."""
     ordered = vocabulary.orderBy(F.desc("count"), F.pmod("token", F.lit(maxent.ENDINGS)), "token")
     numbered = materialize(ordered.withColumn("id", F.monotonically_increasing_id()))
     partition = F.shiftright("id", _ROW_ID_BITS).cast("int")
@@ -144,10 +160,10 @@ def _ranked(vocabulary: DataFrame) -> tuple[DataFrame, np.ndarray]:
     firsts = offsets_of(np.bincount(parts, sizes).astype(np.int64))
     rank = F.get(F.lit(firsts.tolist()), partition) + F.col("id") % (1 << _ROW_ID_BITS)
     order = np.argsort(-counts)
-    return numbered.withColumn("rank", rank).drop("id"), np.repeat(counts[order], sizes[order])
+    return numbered.withColumn("rank", rank).drop("id"), counts[order], sizes[order]
 
 
-def _train(model: _Model, examples: DataFrame, read: _Reader) -> None:
+def _train(model: _Model, examples: DataFrame, read: _Reader) -> _Model:
     """One round: the tasks' changes to each weight row are averaged by how often they used it."""
     shared = share(examples.sparkSession, model)
     # A task's update can be as large as the model, so each core sends just one.
@@ -155,21 +171,23 @@ def _train(model: _Model, examples: DataFrame, read: _Reader) -> None:
 
     def descend(batches: Batches) -> Iterator[Columns]:
         start = shared.value
-        softmax = Softmax.starting_from(start.weights)
+        weights = start.read_weights()
+        softmax = Softmax.starting_from(weights)
         for features, words in read(batches):
-            for _, batch in start.tree.steps(features, words, len(start.weights)):
+            for _, batch in start.tree.steps(features, words, len(weights)):
                 softmax.descend(*batch)
-        for block in range(0, len(start.weights), _ROWS_PER_BLOCK):
+        # Reading the earlier changes again leaves the task's own, without a second copy in memory.
+        for rows, change in start.changes():
+            weights[rows] -= change
+        for block in range(0, len(weights), _ROWS_PER_BLOCK):
             if len(rows := np.flatnonzero(softmax.uses[block : block + _ROWS_PER_BLOCK])):
                 uses = softmax.uses[block + rows, None]
-                change = softmax.weights[block + rows] - start.weights[block + rows]
-                yield _packed(block, rows, np.hstack([change * uses, uses]))
+                yield _packed(block, rows, np.hstack([weights[block + rows] * uses, uses]))
 
     updates = map_tasks(examples, descend, _UPDATES)
-    for block, *packed in _summed(updates, examples.rdd.getNumPartitions()).collect():
-        rows, sums = _unpacked(*packed)
-        model.weights[block + rows] += sums[:, :-1] / sums[:, -1:]
+    sums = materialize(_summed(updates, examples.rdd.getNumPartitions()))
     shared.destroy()
+    return replace(model, files=(*model.files, *sums.inputFiles()))
 
 
 def _packed(block: int, rows: np.ndarray, values: np.ndarray) -> Columns:
@@ -222,9 +240,12 @@ def _frequent_scores(
     def read(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         return (examples(tokens_of(Ragged.of(chunk["content"]))) for chunk in chunks(batches))
 
-    model = _Model.unigram(counts, architecture.groups_of(frequent), other, architecture)
+    masses = np.append(counts + SMOOTHING, other)
+    groups = np.append(architecture.groups_of(frequent), -1)
+    tree = ClassTree.over(masses, groups, architecture.class_size)
+    model = _Model(tree, architecture, int(counts.sum() + other))
     for turn in turns:
-        _train(model, contents.where(turn), read)
+        model = _train(model, contents.where(turn), read)
     shared = share(contents.sparkSession, model)
 
     def score(chunk: pa.RecordBatch) -> Columns:
@@ -258,12 +279,12 @@ def _rare_scores(
     scored: DataFrame, turns: list[Column], architecture: Architecture, rare_words: DataFrame
 ) -> DataFrame:
     """Each document's sums for telling its rare tokens from each other and from unknown words."""
-    ranked, counts = _ranked(rare_words)
+    ranked, counts, sizes = _ranked(rare_words)
     tokens = materialize(
         scored.select("doc_id", F.inline(F.arrays_zip("rare", "contexts")))
         .toDF("doc_id", "token", "context")
         .join(ranked.hint("shuffle_hash"), "token", "left")
-        .fillna({"rank": len(counts), "count": 0})
+        .fillna({"rank": int(sizes.sum()), "count": 0})
         .drop("token")
         # The join groups the tokens by word, but each task has to learn from a fair mix of words.
         .repartition("doc_id")
@@ -274,9 +295,11 @@ def _rare_scores(
         contexts = Ragged.of(batch["context"]).values.view(np.uint32)
         return contexts.reshape(len(batch), -1).T.copy(), batch["rank"].to_numpy()
 
-    model = _Model.unigram(counts, np.zeros_like(counts), SMOOTHING, architecture)
+    masses = np.append(counts, 0) + SMOOTHING
+    tree = ClassTree.over_runs(masses, np.append(sizes, 1), architecture.class_size)
+    model = _Model(tree, architecture, int(counts @ sizes))
     for turn in turns if len(counts) else []:
-        _train(model, tokens.where(turn), lambda batches: map(examples, batches))
+        model = _train(model, tokens.where(turn), lambda batches: map(examples, batches))
     shared = share(scored.sparkSession, model)
 
     def score(batches: Batches) -> Iterator[Columns]:

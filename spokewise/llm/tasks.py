@@ -1,12 +1,15 @@
 """Running NumPy kernels in Spark tasks, on bounded chunks of Arrow batches."""
 
 import pickle
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -37,6 +40,18 @@ def share(spark: SparkSession, value: Any) -> Broadcast:
     return spark.sparkContext.broadcast(_WithItsCode(value))
 
 
+def stored_rows(files: Iterable[str]) -> Iterator[dict[str, Any]]:
+    """Within a task, the rows of a materialized table's ``inputFiles()``, one at a time.
+
+    For large rows that every task needs, and that a broadcast would take through the driver.
+    """
+    for uri in files:
+        storage, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+        with pq.ParquetFile(path, filesystem=storage, buffer_size=CHUNK_BYTES) as file:
+            for batch in file.iter_batches(1, use_threads=False):
+                yield from batch.to_pylist()
+
+
 def map_tasks(rows: DataFrame, task: Task, schema: str) -> DataFrame:
     """Apply ``task`` to each partition; it yields columns as arrays, lists or :class:`Ragged`."""
     struct = StructType.fromDDL(schema)

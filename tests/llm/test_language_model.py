@@ -1,7 +1,9 @@
 """Counts and base scores follow their definition; the model is normalised and uses context."""
 
 import math
+import pickle
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -83,6 +85,39 @@ def test_the_chances_of_all_words_sum_to_one(size):
     assert chances(rng.normal(size=(64, 4))).sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("lengths", [[1, 1], [3, 1], [4, 16, 1], [2, 7, 130, 5001, 1]])
+def test_runs_of_equally_frequent_words_give_the_tree_of_the_single_words(lengths):
+    masses, words = np.arange(len(lengths))[::-1] + 0.1, np.arange(sum(lengths))
+    single = maxent.ClassTree.over(np.repeat(masses, lengths), np.zeros_like(words), 4)
+    runs = maxent.ClassTree.over_runs(masses, np.array(lengths), 4)
+    classes = np.arange(len(single.bias))
+    assert np.array_equal(runs.word_cells.take(words), single.word_cells)
+    assert np.array_equal(runs.class_cells.take(classes), single.class_cells)
+    assert np.array_equal(runs.bias.take(classes), single.bias)
+
+
+def test_the_tree_of_billions_of_rare_words_is_small_and_reaches_them_all():
+    masses, lengths = np.array([3.1, 2.1, 1.1, 0.1]), np.array([10**8, 10**9, 10**10, 1])
+    tree = maxent.ClassTree.over_runs(masses, lengths, 16)
+    assert len(pickle.dumps(tree)) < 100_000
+    total = np.zeros(4)
+    for at, batch in tree.steps(np.zeros((1, 4), np.uint32), lengths.cumsum() - 1, 8):
+        total[at] += maxent.log10_likelihoods(np.zeros((8, 16)), *batch)
+    assert total == pytest.approx(np.log10(masses / (masses @ lengths)))
+
+
+def test_the_weights_stay_with_the_tasks(spark):
+    architecture = maxent.Architecture(row_bits=18)
+    tracemalloc.start()
+    try:
+        row = scored(spark, [prose(1, 200)] * 20, architecture=architecture)[0]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert row.score > row.base_score
+    assert peak < architecture.zero_weights(row.train_tokens).nbytes / 2
+
+
 def test_a_softmax_stays_normalised_and_learns_a_repeated_outcome():
     softmax = maxent.Softmax.starting_from(np.zeros((8, 4), np.float32))
     bias, rows = np.log([0.1, 0.2, 0.3, 0.4]).astype(np.float32), np.tile([[1], [5]], 100)
