@@ -212,9 +212,9 @@ TRIP_UTC_TIMES_SQL = f"""
 def trip_json_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export all clean trips as JSON lines, and read them back."""
+    """Export all clean trips as JSON lines in gzip files, and read them back."""
     path = join(output_folder(spark, output_dir), "clean_trips_json")
-    return write_export(trip_clean(spark, data_dir), path, "json")
+    return write_export(trip_clean(spark, data_dir), path, "json", compressed=True)
 
 
 TRIP_JSON_EXPORT_SQL = TRIP_CLEAN_SQL

@@ -16,6 +16,8 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _WRITE_OPTIONS = {"csv": _CSV_DIALECT | _TIME_FORMAT, "json": _TIME_FORMAT}
+# One task has to read a gzip file whole, so a new file is begun after a bounded number of rows.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": 500_000}
 # An empty cell is always null. A null marker that no text equals keeps a quoted empty cell as text.
 _NULL_MARKER = uuid.uuid4().hex
 _READ_OPTIONS = {"csv": _CSV_DIALECT | {"multiLine": True, "nullValue": _NULL_MARKER}, "json": {}}
@@ -23,11 +25,17 @@ _READ_OPTIONS = {"csv": _CSV_DIALECT | {"multiLine": True, "nullValue": _NULL_MA
 FORMATS = tuple(_WRITE_OPTIONS)
 
 
-def write_export(rows: DataFrame, path: str, file_format: str = "csv") -> DataFrame:
-    """Replace the folder at ``path`` by ``rows``, and return them as read back from the files."""
+def write_export(
+    rows: DataFrame, path: str, file_format: str = "csv", *, compressed: bool = False
+) -> DataFrame:
+    """Replace the folder at ``path`` by ``rows``, and return them as read back from the files.
+
+    ``compressed`` files hold the same lines in gzip, for exports that grow with the trips.
+    """
     if file_format not in FORMATS:
         raise ValueError(f"Unknown export format {file_format!r}; choose from {FORMATS}")
-    rows.write.save(path, file_format, mode="overwrite", **_WRITE_OPTIONS[file_format])
+    options = _WRITE_OPTIONS[file_format] | (_GZIP if compressed else {})
+    rows.write.save(path, file_format, mode="overwrite", **options)
     return read_export(rows.sparkSession, path, rows.schema, file_format)
 
 
