@@ -6,7 +6,7 @@ island's best packing on to the next island, and at the end the best of the regi
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from pathlib import Path
 
 import numpy as np
@@ -17,8 +17,8 @@ from spokewise.errors import InputError
 from spokewise.llm.corpus import corpus_operator, texts_of, word_content
 from spokewise.llm.kernels.genetic import Island
 from spokewise.llm.kernels.ragged import Ragged, ranges
-from spokewise.llm.kernels.tokenizing import encoder_for
-from spokewise.llm.tasks import Batches, Columns, chunks, map_tasks
+from spokewise.llm.kernels.tokenizing import TextEncoder, encoder_for
+from spokewise.llm.tasks import Batches, Columns, chunks, map_tasks, share
 from spokewise.sources.workspace import materialize, materialize_and_measure
 
 
@@ -33,6 +33,23 @@ class Evolution:
     children_per_epoch: int = 80
 
 
+@dataclass
+class _SharedEncoder:
+    """A tokenizer's definition, from which a Python worker builds one encoder for all its tasks.
+
+    A discarded tokenizer leaves its cache behind, so one for each task would fill the memory.
+    """
+
+    definition: str
+    _encoder: TextEncoder | None = field(default=None, init=False)
+
+    def encode(self, texts: Ragged) -> Ragged:
+        """The ids of each text."""
+        if self._encoder is None:
+            self._encoder = encoder_for(self.definition)
+        return self._encoder.encode(texts)
+
+
 def tokenized_pieces(
     documents: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 4096
 ) -> DataFrame:
@@ -44,14 +61,12 @@ def tokenized_pieces(
     kept whole. Rows without ``doc_id`` are left out, and rows that share one are a single document
     with their greatest text. Other columns are ignored; no documents give no rows.
     """
-    context = documents.sparkSession.sparkContext
-    definition = context.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    encoder = share(documents.sparkSession, _SharedEncoder(definition))
 
     def cut(batches: Batches) -> Iterator[Columns]:
-        encoder = None
         for chunk in chunks(batches):
-            encoder = encoder or encoder_for(definition.value)
-            texts = encoder.encode(Ragged.of(chunk["content"]))
+            texts = encoder.value.encode(Ragged.of(chunk["content"]))
             ids = np.insert(texts.values, texts.offsets[1:], end_id)
             counts = texts.lengths // capacity + 1
             owners, numbers = np.repeat(np.arange(len(texts)), counts), ranges(0, counts)

@@ -63,6 +63,25 @@ def test_sequences_give_every_document_back(spark):
     assert sum(map(len, ids.values())) == sum(map(len, restored)) > 0.98 * 64 * len(ids)
 
 
+def test_a_worker_builds_one_tokenizer_for_all_its_tasks(spark, tmp_path, monkeypatch):
+    log, tasks = tmp_path / "builders", 6 * spark.sparkContext.defaultParallelism
+
+    def logged_encoder(definition: str) -> tokenizing.TextEncoder:
+        with log.open("a") as file:
+            file.write(f"{os.getpid()}\n")
+        return tokenizing.encoder_for(definition)
+
+    monkeypatch.setattr(packing, "encoder_for", logged_encoder)
+    rows = spark.range(tasks, numPartitions=tasks).selectExpr("id doc_id", "'Page ' || id text")
+    found = by_id(packing.tokenized_pieces(rows, tokenizer_path(), 1))
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    for doc_id in range(tasks):
+        expected = tokenizer.encode(f"Page {doc_id}").ids + [1]
+        assert np.frombuffer(found[doc_id].ids, "<u4").tolist() == expected
+    builders = log.read_text().split()
+    assert len(builders) == len(set(builders))
+
+
 def triplets(bins: int) -> np.ndarray:
     """Lengths that fill ``bins`` bins of 1000 exactly, three each, which best fit never finds."""
     rng = np.random.default_rng(7)
