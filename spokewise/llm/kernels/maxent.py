@@ -6,13 +6,14 @@ together with the words of the context. See Goodman, "Classes for fast maximum e
 (2001), and Mikolov et al., "Strategies for training large scale language models" (2011).
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain, islice, pairwise
 
 import numpy as np
 
 from spokewise.llm.kernels.hashing import GOLDEN, mix
-from spokewise.llm.kernels.ragged import Ragged, offsets_of
+from spokewise.llm.kernels.ragged import Ragged, offsets_of, ranges
 from spokewise.llm.kernels.words import blank_separated, lower_ascii
 
 END_TOKEN = GOLDEN
@@ -21,11 +22,17 @@ ENDINGS = 1024
 _ENDING_BITS = np.uint64(ENDINGS - 1)
 _SCATTER = np.uint32(0x9E3779B1)
 _TOKENS_PER_BATCH = 4096
+TOKENS_AT_ONCE = 16 * _TOKENS_PER_BATCH
+_BATCHES_AT_ONCE = 48
 _CACHE_LINE_BYTES = 64
 
 # A row's step is 1 / (PRIOR + CURVATURE * uses so far + uses in the batch): a diagonal Newton step
 # under a Gaussian prior, damped so that a batch of one repeated word cannot overshoot.
 _PRIOR, _CURVATURE = 6.0, 0.1
+_ONE, _MAX_SCORE = np.float32(1), np.float32(40)
+
+# A batch's step for each use of a row, and the flat positions and rows of the repeated uses.
+_Pace = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def tokens_of(texts: Ragged) -> Ragged:
@@ -74,16 +81,26 @@ class Architecture:
 
     def features(self, tokens: Ragged) -> np.ndarray:
         """For each template, a hash of what it sees before each token."""
-        depth = np.arange(len(tokens.values)) - np.repeat(tokens.offsets[:-1], tokens.lengths)
-        views = [(tokens.values, template) for template in self.templates]
-        views += [(tokens.values | ~_ENDING_BITS, template) for template in self.ending_templates]
-        features = np.empty((len(views), len(depth)), np.uint32)
-        for feature, (words, template) in zip(features, views):
-            hashes = np.uint64(0)
-            for back in template:
-                hashes = mix(hashes + np.roll(words, back) * (depth >= back))
-            feature[:] = hashes
-        return features
+        endings = Ragged(tokens.values | ~_ENDING_BITS, tokens.offsets)
+        hashes = chain(
+            _context_hashes(tokens, self.templates), _context_hashes(endings, self.ending_templates)
+        )
+        return np.stack([feature.astype(np.uint32) for feature in hashes])
+
+
+def _context_hashes(words: Ragged, templates: tuple[tuple[int, ...], ...]) -> Iterator[np.ndarray]:
+    """Each template's hashes; one that extends the template before it goes on from there."""
+    hashed, hashes = (), np.zeros_like(words.values)
+    for template in templates:
+        if template[: len(hashed)] != hashed:
+            hashed, hashes = (), np.zeros_like(words.values)
+        for back in template[len(hashed) :]:
+            earlier = np.roll(words.values, back)
+            earlier[ranges(words.offsets[:-1], words.lengths.clip(0, max(back, 0)))] = 0
+            earlier += hashes
+            hashes = mix(earlier)
+        hashed = template
+        yield hashes
 
 
 @dataclass(frozen=True)
@@ -189,24 +206,43 @@ class ClassTree:
         )
 
     def steps(
-        self, features: np.ndarray, words: np.ndarray, n_rows: int
+        self, features: np.ndarray, words: np.ndarray, n_rows: int, tokens: int = _TOKENS_PER_BATCH
     ) -> Iterator[tuple[np.ndarray, tuple]]:
-        """All steps to the words, in batches: their positions, and bias, rows and outcomes."""
-        size, section = self.size, n_rows // len(features)
-        sections, shift = np.arange(0, n_rows, section), np.uint32(33 - section.bit_length())
-        for begin in range(0, len(words), _TOKENS_PER_BATCH):
-            at = np.arange(begin, min(begin + _TOKENS_PER_BATCH, len(words)))
-            cells = self.word_cells.take(words[at])
-            while len(at):
-                classes = cells // size
-                rows = features.take(at, axis=1)
-                rows ^= classes.astype(np.uint32) * _SCATTER
-                rows *= _SCATTER
-                rows >>= shift
-                bias = self.bias.take(classes, axis=0)
-                yield at, (bias, rows + sections[:, None], cells - classes * size)
-                cells = self.class_cells.take(classes)
-                at, cells = at[cells >= 0], cells[cells >= 0]
+        """All steps to the words, in batches: their positions, and bias, rows and outcomes.
+
+        A batch is one level of the tree, counted from the words, for so many ``tokens``.
+        """
+        for begin in range(0, len(words), TOKENS_AT_ONCE):
+            at = np.arange(begin, min(begin + TOKENS_AT_ONCE, len(words)))
+            edges = np.append(at[::tokens], len(words))
+            levels = list(self._levels(features, words, at, n_rows))
+            bounds = [pairwise(level[0].searchsorted(edges).tolist()) for level in levels]
+            for batch in zip(*bounds):
+                for (first, end), (at, classes, rows, outcomes) in zip(batch, levels):
+                    if first < end:
+                        bias = self.bias.take(classes[first:end], axis=0)
+                        used = rows[:, first:end].astype(np.intp)
+                        yield at[first:end], (bias, used, outcomes[first:end])
+
+    def _levels(
+        self, features: np.ndarray, words: np.ndarray, at: np.ndarray, n_rows: int
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """From some words up to the root: the positions left, their classes, rows and outcomes."""
+        section = n_rows // len(features)
+        sections = np.arange(0, n_rows, section, dtype=np.uint32)[:, None]
+        cells = self.word_cells.take(words.take(at))
+        while len(at):
+            classes = cells // self.size
+            rows = features.take(at, axis=1, mode="wrap")
+            rows ^= classes.astype(np.uint32) * _SCATTER
+            rows *= _SCATTER
+            rows >>= np.uint32(33 - section.bit_length())
+            rows += sections
+            outcomes, classes = cells - classes * self.size, classes.astype(np.intp)
+            yield at, classes, rows, outcomes
+            cells = self.class_cells.take(classes)
+            below_root = np.flatnonzero(cells >= 0)
+            at, cells = at.take(below_root), cells.take(below_root)
 
 
 @dataclass
@@ -221,51 +257,78 @@ class Softmax:
         """A softmax that trains these weights in place."""
         return cls(weights, np.zeros(len(weights), np.float32))
 
-    def descend(self, bias: np.ndarray, rows: np.ndarray, outcomes: np.ndarray) -> None:
-        """Take one gradient step on the log-likelihood of a batch."""
-        fetched = self.weights.take(rows, axis=0)
-        odds = _odds(fetched.sum(axis=0), bias)
-        gradient = _scaled_rows(odds, -1 / _row_sums(odds))
-        gradient.reshape(-1)[_cells(gradient, outcomes)] += 1
-
-        earlier = self.uses.take(rows)
-        np.add.at(self.uses, rows.ravel(), np.ones(rows.size, np.float32))
-        repeats = self.uses.take(rows) - earlier
-        steps = 1 / (_PRIOR + _CURVATURE * earlier + repeats)
-        # A row that the batch uses once is written whole. The others need indexed additions, which
-        # scattering pairs of weights as complex numbers halves.
+    def learn(self, batches: Iterable[tuple]) -> None:
+        """Descend on each batch in turn."""
+        batches = iter(batches)
+        while group := list(islice(batches, _BATCHES_AT_ONCE)):
+            for batch, pace in zip(group, self._paces([rows for _, rows, _ in group])):
+                self.descend(*batch, pace)
+
+    def descend(
+        self, bias: np.ndarray, rows: np.ndarray, outcomes: np.ndarray, pace: _Pace | None = None
+    ) -> None:
+        """Take one gradient step on the log-likelihood of a batch. No two templates share a row."""
+        steps, at, repeated = pace or self._paces([rows])[0]
+        fetched = self.weights.take(rows, axis=0, mode="clip")
+        gradient = _odds(np.add.reduce(fetched), bias)
+        gradient *= (-_ONE / _row_sums(gradient))[:, None]
+        np.add.at(gradient.ravel(), _cells(gradient, outcomes), _ONE)
+        changes = steps[:, :, None] * gradient
+        added = changes.reshape(rows.size, -1).take(at, axis=0, mode="clip")
+        changes += fetched
+
+        # A row that the batch uses once is written whole. The writes of the others are all sent to
+        # one of them and undone, which is cheaper than picking them out.
+        targets, spare = rows.copy(), repeated[:1]
+        targets.put(at, spare)
         whole = self.weights.view(f"V{self.weights.strides[0]}")
-        for feature_rows, moved, step in zip(rows, fetched, steps * (repeats == 1)):
-            moved += _scaled_rows(gradient, step)
-            whole.put(feature_rows, moved.view(whole.dtype))
-        at = np.flatnonzero(repeats != 1)
-        change = _scaled_rows(gradient.take(at, axis=0, mode="wrap"), steps.take(at))
-        repeated = rows.take(at)
-        for pairs, added in zip(self.weights.view(np.complex64).T, change.view(np.complex64).T):
-            np.add.at(pairs, repeated, added)
+        kept = whole.take(spare)
+        whole.put(targets, changes.view(whole.dtype), mode="clip")
+        whole.put(spare, kept)
+        # They need indexed additions, which scattering pairs of weights as complex numbers halves.
+        if len(at):
+            for pairs, more in zip(self.weights.view(np.complex64).T, added.view(np.complex64).T):
+                np.add.at(pairs, repeated, more)
+
+    def _paces(self, batches: list[np.ndarray]) -> list[_Pace]:
+        """Count the uses of the rows of successive batches, and size their steps.
+
+        Counts do not depend on weights. Taken ahead and template by template, they stay in the
+        processor's cache, from which every descent would drive them.
+        """
+        counts = [np.empty((2, *rows.shape), np.float32) for rows in batches]
+        ones = np.ones(max(rows.shape[1] for rows in batches), np.float32)
+        for template in range(len(batches[0])):
+            for rows, count in zip(batches, counts):
+                used = rows[template]
+                self.uses.take(used, out=count[0, template], mode="wrap")
+                np.add.at(self.uses, used, ones[: len(used)])
+                self.uses.take(used, out=count[1, template], mode="wrap")
+        paces = []
+        for rows, (steps, repeats) in zip(batches, counts):
+            repeats -= steps
+            steps *= _CURVATURE
+            steps += _PRIOR
+            steps += repeats
+            (at,) = (repeats.ravel() != _ONE).nonzero()
+            paces.append((np.reciprocal(steps, out=steps), at, rows.take(at)))
+        return paces
 
 
 def log10_likelihoods(
     weights: np.ndarray, bias: np.ndarray, rows: np.ndarray, outcomes: np.ndarray
 ) -> np.ndarray:
     """The log10 probability that a softmax gives each outcome."""
-    scores = weights.take(rows[0], axis=0)
+    scores = weights.take(rows[0], axis=0, mode="clip")
     for feature_rows in rows[1:]:
-        scores += weights.take(feature_rows, axis=0)
+        scores += weights.take(feature_rows, axis=0, mode="clip")
     odds = _odds(scores, bias)
     return np.log10(odds.take(_cells(odds, outcomes)) / _row_sums(odds))
 
 
 def _odds(scores: np.ndarray, bias: np.ndarray) -> np.ndarray:
     scores += bias
-    return np.exp(np.clip(scores, -40, 40, out=scores), out=scores)
-
-
-def _scaled_rows(matrix: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    # A matrix product spreads the factors faster than broadcasting does over such short rows.
-    scaled = np.dot(factors[:, None], np.ones((1, matrix.shape[1]), np.float32))
-    scaled *= matrix
-    return scaled
+    return np.exp(scores.clip(-_MAX_SCORE, _MAX_SCORE, out=scores), out=scores)
 
 
 def _row_sums(matrix: np.ndarray) -> np.ndarray:

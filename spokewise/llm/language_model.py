@@ -25,7 +25,7 @@ from spokewise.llm.kernels import maxent
 from spokewise.llm.kernels.counting import counted
 from spokewise.llm.kernels.hashing import HashIndex
 from spokewise.llm.kernels.maxent import Architecture, ClassTree, Softmax, tokens_of
-from spokewise.llm.kernels.ragged import Ragged, offsets_of
+from spokewise.llm.kernels.ragged import Ragged, changes, offsets_of
 from spokewise.llm.tasks import Batches, Columns, chunks, map_chunks, map_tasks, share, stored_rows
 from spokewise.sources.workspace import materialize, materialize_and_measure
 
@@ -64,7 +64,7 @@ class _Model:
         """A task's own copy of the weights."""
         weights = self.architecture.zero_weights(self.train_tokens)
         for rows, change in self.changes():
-            weights[rows] += change
+            _add_rows(weights, rows, change)
         return weights
 
     def log10_likelihoods(self, features: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -72,8 +72,10 @@ class _Model:
         if self._weights is None:
             self._weights = self.read_weights()
         total = np.zeros(len(words))
-        for at, batch in self.tree.steps(features, words, len(self._weights)):
-            total[at] += maxent.log10_likelihoods(self._weights, *batch)
+        # Scores do not depend on the size of a batch, and large ones cost the fewest calls.
+        steps = self.tree.steps(features, words, len(self._weights), maxent.TOKENS_AT_ONCE)
+        for at, batch in steps:
+            np.add.at(total, at, maxent.log10_likelihoods(self._weights, *batch).astype(float))
         return total
 
 
@@ -132,7 +134,8 @@ def _count_tokens(contents: DataFrame) -> DataFrame:
         return counted(tokens_of(Ragged.of(chunk["content"])).values for chunk in chunks(batches))
 
     counts = map_tasks(contents, count, "token long, count long")
-    return counts.groupBy("token").agg(F.sum("count").alias("count"))
+    # The tasks have already combined their tokens, which Spark need not try again before a shuffle.
+    return counts.repartition("token").groupBy("token").agg(F.sum("count").alias("count"))
 
 
 def _most_frequent(vocabulary: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -173,16 +176,19 @@ def _train(model: _Model, examples: DataFrame, read: _Reader) -> _Model:
         start = shared.value
         weights = start.read_weights()
         softmax = Softmax.starting_from(weights)
-        for features, words in read(batches):
-            for _, batch in start.tree.steps(features, words, len(weights)):
-                softmax.descend(*batch)
+        softmax.learn(
+            batch
+            for features, words in read(batches)
+            for _, batch in start.tree.steps(features, words, len(weights))
+        )
         # Reading the earlier changes again leaves the task's own, without a second copy in memory.
         for rows, change in start.changes():
-            weights[rows] -= change
+            _add_rows(weights, rows, -change)
         for block in range(0, len(weights), _ROWS_PER_BLOCK):
             if len(rows := np.flatnonzero(softmax.uses[block : block + _ROWS_PER_BLOCK])):
-                uses = softmax.uses[block + rows, None]
-                yield _packed(block, rows, np.hstack([weights[block + rows] * uses, uses]))
+                uses = softmax.uses.take(block + rows)[:, None]
+                change = weights.take(block + rows, axis=0)
+                yield _packed(block, rows, np.hstack([change * uses, uses]))
 
     updates = map_tasks(examples, descend, _UPDATES)
     sums = materialize(_summed(updates, examples.rdd.getNumPartitions()))
@@ -190,6 +196,14 @@ def _train(model: _Model, examples: DataFrame, read: _Reader) -> _Model:
     return replace(model, files=(*model.files, *sums.inputFiles()))
 
 
+def _add_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add to distinct rows, which are moved whole rather than number by number."""
+    sums = matrix.take(rows, axis=0)
+    sums += values
+    whole = matrix.view(f"V{matrix.strides[0]}")
+    whole.put(rows, sums.view(whole.dtype))
+
+
 def _packed(block: int, rows: np.ndarray, values: np.ndarray) -> Columns:
     return [block], [rows.astype(np.uint16).tobytes()], [values.tobytes()]
 
@@ -209,7 +223,7 @@ def _summed(updates: DataFrame, sources: int) -> DataFrame:
                 rows, values = _unpacked(update["rows"], update["values"])
                 if update["block"] not in sums:
                     sums[update["block"]] = np.zeros((_ROWS_PER_BLOCK, values.shape[1]), np.float32)
-                sums[update["block"]][rows] += values
+                _add_rows(sums[update["block"]], rows, values)
         for block, values in sums.items():
             rows = np.flatnonzero(values[:, -1])
             yield _packed(block, rows, values[rows])
@@ -299,21 +313,25 @@ def _rare_scores(
     tree = ClassTree.over_runs(masses, np.append(sizes, 1), architecture.class_size)
     model = _Model(tree, architecture, int(counts @ sizes))
     for turn in turns if len(counts) else []:
-        model = _train(model, tokens.where(turn), lambda batches: map(examples, batches))
+        due = tokens.where(turn).select("context", "rank")
+        model = _train(model, due, lambda batches: map(examples, batches))
     shared = share(scored.sparkSession, model)
 
     def score(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
-            yield batch["doc_id"], batch["count"], shared.value.log10_likelihoods(*examples(batch))
-
+            doc_ids, seen = batch["doc_id"].to_numpy(), batch["count"].to_numpy()
+            starts = np.flatnonzero(changes(doc_ids))
+            yield (
+                doc_ids[starts],
+                np.add.reduceat(seen > 0, starts),
+                np.add.reduceat(np.log10(seen + SMOOTHING), starts),
+                np.add.reduceat(shared.value.log10_likelihoods(*examples(batch)), starts),
+            )
+
+    schema = "doc_id long, n_rare_known long, rare_log_counts double, rare_score double"
+    parts = map_tasks(tokens, score, schema)
     sums = materialize(
-        map_tasks(tokens, score, "doc_id long, count long, score double")
-        .groupBy("doc_id")
-        .agg(
-            F.count_if(F.col("count") > 0).alias("n_rare_known"),
-            F.sum(F.log10(F.col("count") + SMOOTHING)).alias("rare_log_counts"),
-            F.sum("score").alias("rare_score"),
-        )
+        parts.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
     )
     shared.destroy()
     return sums

@@ -11,7 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokewise.llm.kernels import maxent
-from spokewise.llm.language_model import score_documents
+from spokewise.llm.kernels.hashing import mix
+from spokewise.llm.kernels.words import encoded
+from spokewise.llm.language_model import _Model, score_documents
 from tests.llm import brute_force
 from tests.llm.made_up import by_id, documents, prose
 
@@ -127,6 +129,57 @@ def test_a_softmax_stays_normalised_and_learns_a_repeated_outcome():
     assert chances.sum() == pytest.approx(1) and chances[0] > 0.95
 
 
+def random_examples(count: int) -> tuple[maxent.ClassTree, np.ndarray, np.ndarray]:
+    """A tree, and words in contexts of which one template repeats often and the other seldom."""
+    rng, masses = np.random.default_rng(count), 1 / np.arange(1, 3001)
+    tree = maxent.ClassTree.over(masses, np.arange(3000) % 7, 16)
+    features = rng.integers(0, [[50], [2**32]], (2, count)).astype(np.uint32)
+    return tree, features, rng.choice(3000, count, p=masses / masses.sum())
+
+
+@pytest.mark.parametrize("count", [1, 70_000])
+def test_counting_uses_ahead_gives_exactly_the_weights_of_plain_descent(count):
+    tree, features, words = random_examples(count)
+    weights, uses = np.zeros((1 << 15, 16), np.float32), np.zeros(1 << 15, np.float32)
+    softmax = maxent.Softmax.starting_from(weights.copy())
+    softmax.learn(batch for _, batch in tree.steps(features, words, len(weights)))
+
+    for begin in range(0, count, 4096):
+        part = slice(begin, begin + 4096)
+        for _, (bias, rows, outcomes) in tree.steps(features[:, part], words[part], len(weights)):
+            odds = np.exp(np.clip(weights[rows].sum(axis=0) + bias, -40, 40))
+            gradient = odds * (-1 / np.einsum("ij->i", odds))[:, None]
+            gradient[np.arange(len(outcomes)), outcomes] += 1
+            repeats = np.bincount(rows.ravel(), minlength=len(uses)).astype(np.float32)
+            steps = 1 / (6 + 0.1 * uses + repeats)
+            np.add.at(weights, rows, steps[rows, None] * gradient)
+            uses += repeats
+    assert np.array_equal(softmax.weights, weights) and np.array_equal(softmax.uses, uses)
+
+
+def test_a_chunk_is_scored_in_one_pass_for_each_level_of_the_tree(monkeypatch):
+    tree, features, words = random_examples(60_000)
+    levels = len(list(tree.steps(features[:, :3000], np.arange(3000), 8)))
+    passes, score = [], maxent.log10_likelihoods
+    monkeypatch.setattr(maxent, "log10_likelihoods", lambda *args: passes.append(1) or score(*args))
+    model = _Model(tree, maxent.Architecture(templates=((1,),)), len(words))
+    found = model.log10_likelihoods(features, words)
+    assert np.allclose(10**found * (words + 1), 1 / np.sum(1 / np.arange(1, 3001)))
+    assert len(passes) == levels
+
+
+def test_features_hash_the_earlier_words_of_the_same_text():
+    templates = ((1,), (1, 2), (1, 2, 4), (2,), (2, 1), (), (3,))
+    tokens = maxent.tokens_of(encoded(["", "one", prose(1, 9), "two words", ""]))
+    features = maxent.Architecture(templates, ()).features(tokens)
+    for found, template in zip(features, templates, strict=True):
+        for position, start in enumerate(tokens.offsets[tokens.owners]):
+            expected = np.zeros(1, np.uint64)
+            for earlier in (position - back for back in template):
+                expected = mix(expected + (tokens.values[earlier] if earlier >= start else 0))
+            assert found[position] == expected.astype(np.uint32)[0]
+
+
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
     row = scored(spark, ["only held out"])[0]
     assert (row.n_known, row.train_tokens, row.base_score) == (0, 0, 0) and row.score < 0
