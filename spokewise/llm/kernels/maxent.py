@@ -89,16 +89,27 @@ class Architecture:
 
 
 def _context_hashes(words: Ragged, templates: tuple[tuple[int, ...], ...]) -> Iterator[np.ndarray]:
-    """Each template's hashes; one that extends the template before it goes on from there."""
-    hashed, hashes = (), np.zeros_like(words.values)
+    """Each template's hashes; one that extends the template before it goes on from there.
+
+    The others begin with a single word, whose hash is the same however far back it stands.
+    """
+
+    def earlier(values: np.ndarray, back: int) -> np.ndarray:
+        shifted = np.roll(values, back)
+        shifted[ranges(words.offsets[:-1], words.lengths.clip(0, max(back, 0)))] = 0
+        return shifted
+
+    if not templates:
+        return
+    hashed, singles = (), mix(words.values)
     for template in templates:
-        if template[: len(hashed)] != hashed:
-            hashed, hashes = (), np.zeros_like(words.values)
+        if not hashed or template[: len(hashed)] != hashed:
+            hashed = template[:1]
+            hashes = earlier(singles, *hashed) if hashed else np.zeros_like(singles)
         for back in template[len(hashed) :]:
-            earlier = np.roll(words.values, back)
-            earlier[ranges(words.offsets[:-1], words.lengths.clip(0, max(back, 0)))] = 0
-            earlier += hashes
-            hashes = mix(earlier)
+            joined = earlier(words.values, back)
+            joined += hashes
+            hashes = mix(joined)
         hashed = template
         yield hashes
 
@@ -273,7 +284,9 @@ class Softmax:
         gradient = _odds(np.add.reduce(fetched), bias)
         gradient *= (-_ONE / _row_sums(gradient))[:, None]
         np.add.at(gradient.ravel(), _cells(gradient, outcomes), _ONE)
-        changes = steps[:, :, None] * gradient
+        # Broadcasting a step over its row would start a loop of its own for every short row.
+        changes = steps.repeat(gradient.shape[1]).reshape(fetched.shape)
+        changes *= gradient
         added = changes.reshape(rows.size, -1).take(at, axis=0, mode="clip")
         changes += fetched
 

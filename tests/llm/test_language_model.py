@@ -180,6 +180,14 @@ def test_features_hash_the_earlier_words_of_the_same_text():
             assert found[position] == expected.astype(np.uint32)[0]
 
 
+def test_a_word_is_hashed_once_for_all_distances(monkeypatch):
+    tokens, hashed = maxent.tokens_of(encoded([prose(1, 9), "two words"])), []
+    monkeypatch.setattr(maxent, "mix", lambda values: hashed.append(len(values)) or mix(values))
+    maxent.Architecture(((1,), (1, 2), (2,), (3,)), ()).features(tokens)
+    # One pass for the single words, and one for the pairs.
+    assert hashed == [len(tokens.values)] * 2
+
+
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
     row = scored(spark, ["only held out"])[0]
     assert (row.n_known, row.train_tokens, row.base_score) == (0, 0, 0) and row.score < 0
