@@ -24,6 +24,8 @@ _SCATTER = np.uint32(0x9E3779B1)
 _TOKENS_PER_BATCH = 4096
 TOKENS_AT_ONCE = 16 * _TOKENS_PER_BATCH
 _BATCHES_AT_ONCE = 48
+# A batch is worked on in parts whose weight rows stay in the processor's cache.
+_STEPS_TRAINED_AT_ONCE, _STEPS_SCORED_AT_ONCE = 1400, 2048
 _CACHE_LINE_BYTES = 64
 
 # A row's step is 1 / (PRIOR + CURVATURE * uses so far + uses in the batch): a diagonal Newton step
@@ -31,8 +33,8 @@ _CACHE_LINE_BYTES = 64
 _PRIOR, _CURVATURE = 6.0, 0.1
 _ONE, _MAX_SCORE = np.float32(1), np.float32(40)
 
-# A batch's step for each use of a row, and the flat positions and rows of the repeated uses.
-_Pace = tuple[np.ndarray, np.ndarray, np.ndarray]
+# For each use of a row in a batch: its step, and whether the batch uses that row more than once.
+_Pace = tuple[np.ndarray, np.ndarray]
 
 
 def tokens_of(texts: Ragged) -> Ragged:
@@ -65,12 +67,7 @@ class Architecture:
     def zero_weights(self, train_tokens: int) -> np.ndarray:
         """The weights of an untrained model for so many tokens."""
         bits = self.row_bits or max(train_tokens.bit_length() // 2 + 5, 15)
-        rows = len(self.templates + self.ending_templates) << bits
-        size = 4 * rows * self.class_size
-        # Rows are fetched at random, and one that straddles two cache lines costs two fetches.
-        memory = np.zeros(size + _CACHE_LINE_BYTES, np.uint8)
-        aligned = memory[-memory.ctypes.data % _CACHE_LINE_BYTES :][:size]
-        return aligned.view(np.float32).reshape(rows, self.class_size)
+        return _zero_rows(len(self.templates + self.ending_templates) << bits, self.class_size)
 
     def groups_of(self, tokens: np.ndarray) -> np.ndarray:
         """The subtree of each word, given the most frequent first, which stand alone."""
@@ -232,8 +229,7 @@ class ClassTree:
                 for (first, end), (at, classes, rows, outcomes) in zip(batch, levels):
                     if first < end:
                         bias = self.bias.take(classes[first:end], axis=0)
-                        used = rows[:, first:end].astype(np.intp)
-                        yield at[first:end], (bias, used, outcomes[first:end])
+                        yield at[first:end], (bias, rows[:, first:end], outcomes[first:end])
 
     def _levels(
         self, features: np.ndarray, words: np.ndarray, at: np.ndarray, n_rows: int
@@ -263,6 +259,11 @@ class Softmax:
     weights: np.ndarray
     uses: np.ndarray
 
+    def __post_init__(self) -> None:
+        self._scratch = _zero_rows(0, self.weights.shape[1])
+        self._spreader = np.eye(2, dtype=np.float32).repeat(self.weights.shape[1], axis=1)
+        self._whole_rows = self.weights.view(f"V{self.weights.strides[0]}").ravel()
+
     @classmethod
     def starting_from(cls, weights: np.ndarray) -> "Softmax":
         """A softmax that trains these weights in place."""
@@ -279,64 +280,110 @@ class Softmax:
         self, bias: np.ndarray, rows: np.ndarray, outcomes: np.ndarray, pace: _Pace | None = None
     ) -> None:
         """Take one gradient step on the log-likelihood of a batch. No two templates share a row."""
-        steps, at, repeated = pace or self._paces([rows])[0]
-        fetched = self.weights.take(rows, axis=0, mode="clip")
-        gradient = _odds(np.add.reduce(fetched), bias)
-        gradient *= (-_ONE / _row_sums(gradient))[:, None]
-        np.add.at(gradient.ravel(), _cells(gradient, outcomes), _ONE)
-        # Broadcasting a step over its row would start a loop of its own for every short row.
-        changes = steps.repeat(gradient.shape[1]).reshape(fetched.shape)
-        changes *= gradient
-        added = changes.reshape(rows.size, -1).take(at, axis=0, mode="clip")
-        changes += fetched
-
-        # A row that the batch uses once is written whole. The writes of the others are all sent to
-        # one of them and undone, which is cheaper than picking them out.
-        targets, spare = rows.copy(), repeated[:1]
-        targets.put(at, spare)
-        whole = self.weights.view(f"V{self.weights.strides[0]}")
-        kept = whole.take(spare)
-        whole.put(targets, changes.view(whole.dtype), mode="clip")
-        whole.put(spare, kept)
-        # They need indexed additions, which scattering pairs of weights as complex numbers halves.
-        if len(at):
+        steps, is_repeated = pace or next(self._paces([rows]))
+        bias, postponed = _by_step(bias, outcomes), []
+        for part in _parts(len(outcomes), _STEPS_TRAINED_AT_ONCE):
+            used = rows[:, part].astype(np.intp).ravel()
+            (at,) = is_repeated[:, part].ravel().nonzero()
+            fetched, changes = self._two_buffers(len(used))
+            by_template = len(rows), -1, fetched.shape[1]
+            _fetch(self.weights, used, out=fetched)
+            gradient = _odds(np.add.reduce(fetched.reshape(by_template), initial=None), bias[part])
+            gradient *= (-_ONE / _row_sums(gradient))[:, None]
+            np.add.at(gradient.ravel(), _cells(gradient, outcomes[part]), _ONE)
+            scaled = self._spread(steps[:, part].ravel(), out=changes).reshape(by_template)
+            scaled *= gradient
+            # Later parts must still read the old weights of the rows that they share with this one.
+            if len(at):
+                postponed.append((used.take(at), changes.take(at, axis=0, mode="wrap")))
+            changes += fetched
+            self._write_all_but(at, used, changes)
+        # Repeated rows need indexed additions, which pairing weights as complex numbers halves.
+        for repeated, added in postponed:
             for pairs, more in zip(self.weights.view(np.complex64).T, added.view(np.complex64).T):
                 np.add.at(pairs, repeated, more)
 
-    def _paces(self, batches: list[np.ndarray]) -> list[_Pace]:
+    def _two_buffers(self, rows: int) -> tuple[np.ndarray, np.ndarray]:
+        """The same memory for every part, so that it is still in the cache."""
+        if len(self._scratch) < 2 * rows:
+            self._scratch = _zero_rows(2 * rows, self.weights.shape[1])
+        return self._scratch[:rows], self._scratch[rows : 2 * rows]
+
+    def _spread(self, steps: np.ndarray, out: np.ndarray) -> np.ndarray:
+        """Fill each row with its step. A product does two at once, without a loop for every row."""
+        even = len(steps) // 2 * 2
+        doubled = out[:even].reshape(-1, 2 * out.shape[1])
+        np.matmul(steps[:even].reshape(-1, 2), self._spreader, out=doubled)
+        out[-1] = steps[-1]
+        return out
+
+    def _write_all_but(self, skipped: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+        """Write whole rows, except at the ``skipped`` positions, where ``rows`` is overwritten.
+
+        Those writes are all sent to one row and undone, which is cheaper than picking them out.
+        """
+        rows[skipped] = spare = rows[skipped[:1]]
+        kept = self._whole_rows[spare]
+        self._whole_rows[rows] = values.view(kept.dtype).ravel()
+        self._whole_rows[spare] = kept
+
+    def _paces(self, batches: list[np.ndarray]) -> Iterator[_Pace]:
         """Count the uses of the rows of successive batches, and size their steps.
 
         Counts do not depend on weights. Taken ahead and template by template, they stay in the
         processor's cache, from which every descent would drive them.
         """
         counts = [np.empty((2, *rows.shape), np.float32) for rows in batches]
-        ones = np.ones(max(rows.shape[1] for rows in batches), np.float32)
         for template in range(len(batches[0])):
             for rows, count in zip(batches, counts):
-                used = rows[template]
+                used = rows[template].astype(np.intp)
                 self.uses.take(used, out=count[0, template], mode="wrap")
-                np.add.at(self.uses, used, ones[: len(used)])
+                np.add.at(self.uses, used, _ONE)
                 self.uses.take(used, out=count[1, template], mode="wrap")
-        paces = []
-        for rows, (steps, repeats) in zip(batches, counts):
+        for steps, repeats in counts:
             repeats -= steps
             steps *= _CURVATURE
             steps += _PRIOR
             steps += repeats
-            (at,) = (repeats.ravel() != _ONE).nonzero()
-            paces.append((np.reciprocal(steps, out=steps), at, rows.take(at)))
-        return paces
+            yield np.divide(_ONE, steps, out=steps), repeats != _ONE
 
 
 def log10_likelihoods(
     weights: np.ndarray, bias: np.ndarray, rows: np.ndarray, outcomes: np.ndarray
 ) -> np.ndarray:
     """The log10 probability that a softmax gives each outcome."""
-    scores = weights.take(rows[0], axis=0, mode="clip")
-    for feature_rows in rows[1:]:
-        scores += weights.take(feature_rows, axis=0, mode="clip")
-    odds = _odds(scores, bias)
-    return np.log10(odds.take(_cells(odds, outcomes)) / _row_sums(odds))
+    bias, chances = _by_step(bias, outcomes), np.empty(len(outcomes), weights.dtype)
+    for part in _parts(len(outcomes), _STEPS_SCORED_AT_ONCE):
+        used = rows[:, part].astype(np.intp)
+        scores = _fetch(weights, used[0])
+        for feature_rows in used[1:]:
+            scores += _fetch(weights, feature_rows)
+        odds = _odds(scores, bias[part])
+        chances[part] = odds.take(_cells(odds, outcomes[part])) / _row_sums(odds)
+    return np.log10(chances, out=chances)
+
+
+def _zero_rows(rows: int, width: int) -> np.ndarray:
+    # Rows are fetched at random, and one that straddles two cache lines costs two fetches.
+    memory = np.zeros(4 * rows * width + _CACHE_LINE_BYTES, np.uint8)
+    aligned = memory[-memory.ctypes.data % _CACHE_LINE_BYTES :][: 4 * rows * width]
+    return aligned.view(np.float32).reshape(rows, width)
+
+
+def _by_step(bias: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
+    return bias if bias.ndim == 2 else np.broadcast_to(bias, (len(outcomes), len(bias)))
+
+
+def _parts(length: int, limit: int) -> list[slice]:
+    """The fewest slices of nearly equal size that stay within a limit."""
+    count = -(-length // limit)
+    return [slice(length * n // count, length * (n + 1) // count) for n in range(count)]
+
+
+def _fetch(weights: np.ndarray, rows: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """Copy rows. Reading one number of each first lets many cache misses overlap."""
+    weights.take(rows * weights.shape[1], mode="wrap")
+    return weights.take(rows, axis=0, out=out, mode="wrap")
 
 
 def _odds(scores: np.ndarray, bias: np.ndarray) -> np.ndarray:

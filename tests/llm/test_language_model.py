@@ -157,6 +157,47 @@ def test_counting_uses_ahead_gives_exactly_the_weights_of_plain_descent(count):
     assert np.array_equal(softmax.weights, weights) and np.array_equal(softmax.uses, uses)
 
 
+def with_peak_bytes(work, *arguments):
+    tracemalloc.start()
+    try:
+        return work(*arguments), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def long_batch(count: int = 50_001) -> tuple[np.ndarray, ...]:
+    """Weights, and a batch of three templates whose first and last steps share their rows."""
+    rng = np.random.default_rng(count)
+    weights = rng.standard_normal((3 * count, 16), np.float32)
+    rows = rng.permutation(3 * count).reshape(3, count)
+    rows[:, -100:] = rows[:, :100]
+    return weights, rng.standard_normal((count, 16), np.float32), rows, rng.integers(0, 16, count)
+
+
+def test_a_long_batch_is_learnt_in_small_parts_as_one_step():
+    weights, bias, rows, outcomes = long_batch()
+    softmax = maxent.Softmax.starting_from(weights.copy())
+    _, peak = with_peak_bytes(softmax.descend, bias, rows, outcomes)
+
+    odds = np.exp(weights[rows].sum(axis=0) + bias)
+    gradient = odds * (-1 / np.einsum("ij->i", odds))[:, None]
+    gradient[np.arange(len(outcomes)), outcomes] += 1
+    steps = 1 / (6 + np.bincount(rows.ravel()).astype(np.float32))
+    np.add.at(weights, rows, steps[rows, None] * gradient)
+    assert np.array_equal(softmax.weights, weights)
+    assert peak < weights[rows].nbytes / 3
+
+
+def test_a_long_batch_is_scored_in_small_parts():
+    weights, bias, rows, outcomes = long_batch()
+    found, peak = with_peak_bytes(maxent.log10_likelihoods, weights, bias, rows, outcomes)
+
+    odds = np.exp(weights[rows].sum(axis=0) + bias)
+    chances = odds[np.arange(len(outcomes)), outcomes] / np.einsum("ij->i", odds)
+    assert np.array_equal(found, np.log10(chances))
+    assert peak < odds.nbytes / 3
+
+
 def test_a_chunk_is_scored_in_one_pass_for_each_level_of_the_tree(monkeypatch):
     tree, features, words = random_examples(60_000)
     levels = len(list(tree.steps(features[:, :3000], np.arange(3000), 8)))
