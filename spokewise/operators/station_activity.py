station_outage_diversion: count by second only near closures

Symptom: On 4.4 million trips the query read 54.6 million rows and shuffled 488 MB to return 1,341 rows.
Evidence: It stored 8.2 million counts per station and second, scanned them five times, and sorted most of them twice to look up about 14,000 bounds. The search for day-long gaps also listed every short gap.
Fix: Find long gaps and possible closures from each station's daily first event, last event and total. One more pass counts for the system and the neighbours together, keeping seconds only in the minutes of the bounds. gaps() now takes station events instead of rides.
Effect: at 1 GB of input CPU 1372 -> 432 s, shuffle 4.00 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 5.06 -> 3.20 GB, longest task 20 -> 7 s, peak JVM execution memory of a task 671 -> 177 MB; at 6 GB of input CPU 5596 -> 995 s, shuffle 19.29 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 28.56 -> 19.10 GB, longest task 26 -> 8 s, peak JVM execution memory of a task 906 -> 181 MB; with hot keys, at 1 GB of input CPU 1377 -> 404 s, shuffle 3.99 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 5.06 -> 3.20 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 638 -> 177 MB.

@@ -185,7 +185,7 @@ def busiest_window(rides: DataFrame, window_minutes: int = 60) -> DataFrame:
     )
 
 
-def gaps(rides: DataFrame) -> DataFrame:
+def gaps(events: DataFrame) -> DataFrame:
     """The length and ``end`` of each ``gap`` between two seconds with events at a station.
 
     A station's minute is reduced to one number before the shuffle, with a bit for each second
@@ -205,8 +205,7 @@ def gaps(rides: DataFrame) -> DataFrame:
     first_second = F.bit_count(active.bitwiseAND(-active) - 1)
     end = minute * clock.MINUTE + second
     return (
-        station_events(rides)
-        .groupBy("station_id", clock.clock_slice("event_time", clock.MINUTE).alias("minute"))
+        events.groupBy("station_id", clock.clock_slice("event_time", clock.MINUTE).alias("minute"))
         .agg(F.bit_or(bit(event_second)).alias("active"))
         .withColumn("earlier", in_earlier_minute)
         .withColumn("second", F.explode(F.sequence(first_second, F.length(F.bin(active)) - 1)))
@@ -220,8 +219,9 @@ def idle_gaps(rides: DataFrame) -> DataFrame:
     """Each station's longest and median stretch without an event, and its day-long stretches."""
     longest, longest_end = F.max("gap"), F.max_by("first_end", "gap")
     day_long = F.when(F.col("gap") >= clock.DAY, F.col("frequency")).otherwise(0)
+    all_gaps = gaps(station_events(rides))
     return (
-        ranked_histogram(gaps(rides), ["station_id"], "gap", F.min("end").alias("first_end"))
+        ranked_histogram(all_gaps, ["station_id"], "gap", F.min("end").alias("first_end"))
         .groupBy("station_id")
         .agg(
             longest.alias("longest_gap_seconds"),

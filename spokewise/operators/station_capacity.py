@@ -1,7 +1,7 @@
 """What happens when a station cannot serve its riders: because it is too small, or closed.
 
-Events are first counted per station and second. No task then holds more than one day of those
-counts in order, or one total for each day.
+Events are first counted per station and second, or more coarsely where that gives the same answer.
+No task then holds more than one day of those counts in order, or one total for each day.
 """
 
 from collections.abc import Sequence
@@ -13,16 +13,19 @@ from spokewise.functions import clock
 from spokewise.operators import places
 from spokewise.operators.features import station_events
 from spokewise.operators.station_activity import gaps
+from spokewise.primitives.joins import lookup_join
 from spokewise.sources.workspace import materialize, stores_result
 
 _SHORTAGES = ("missed_departures", "missed_arrivals", "empty_seconds", "full_seconds")
 
 
-def _by_second(rides: DataFrame) -> DataFrame:
-    return (
-        station_events(rides)
-        .groupBy("station_id", clock.clock_second("event_time").alias("second"))
-        .agg(F.count("*").alias("events"), F.sum("bikes").alias("gain"))
+def _timed_events(rides: DataFrame) -> DataFrame:
+    return station_events(rides).withColumn("second", clock.clock_second("event_time"))
+
+
+def _by_second(events: DataFrame) -> DataFrame:
+    return events.groupBy("station_id", "second").agg(
+        F.count("*").alias("events"), F.sum("bikes").alias("gain")
     )
 
 
@@ -54,7 +57,7 @@ def dock_sizing(rides: DataFrame, sizes: Sequence[int] = (10, 20, 40)) -> DataFr
     until_midnight = F.array_append(F.sort_array(steps), state(second=clock.DAY, gain=0))
     at_midnight = state(second=0, stock=F.floor(docks / 2), **dict.fromkeys(_SHORTAGES, 0))
     return (
-        _by_second(rides)
+        _by_second(_timed_events(rides))
         .groupBy("station_id", F.floor(F.col("second") / clock.DAY))
         .agg(until_midnight.alias("steps"))
         .withColumn("docks", F.explode(F.lit(sorted(set(sizes)))))
@@ -64,43 +67,115 @@ def dock_sizing(rides: DataFrame, sizes: Sequence[int] = (10, 20, 40)) -> DataFr
     )
 
 
-def _running_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each key and ``second``: the events ``before`` it, ``through`` it and in ``total``."""
-    day = F.floor(F.col("second") / clock.DAY).alias("day")
-    seconds = counts.groupBy(*keys, day, "second").agg(F.sum("events").alias("events"))
-    days, daily = Window.partitionBy(*keys), F.sum("events")
-    openings = counts.groupBy(*keys, day).agg(daily.alias("events"))
-    openings = openings.select(
-        *keys,
-        "day",
-        (daily.over(days.orderBy("day")) - F.col("events")).alias("opening"),
-        daily.over(days).alias("total"),
+def _day(second: str) -> Column:
+    return F.floor(F.col(second) / clock.DAY)
+
+
+def _spans(events: DataFrame, seconds: int) -> DataFrame:
+    """A station's ``events``, with their ``first`` and ``last`` second, per slice of a ``day``."""
+    time_slice = F.floor(F.col("second") / max(seconds, 1))
+    return (
+        events.groupBy("station_id", _day("second").alias("day"), time_slice.alias("slice"))
+        .agg(
+            F.count("*").alias("events"),
+            F.min("second").alias("first"),
+            F.max("second").alias("last"),
+        )
+        .drop("slice")
     )
-    through = F.col("opening") + F.col("today")
+
+
+def _daily_totals(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A key's events up to the ``opening`` and ``closing`` of each ``day``, and in ``total``."""
+    days, events = Window.partitionBy(*keys), F.sum("events")
     return (
-        seconds.withColumn("today", daily.over(Window.partitionBy(*keys, "day").orderBy("second")))
-        .join(openings, [*keys, "day"])
-        .withColumns({"before": through - F.col("events"), "through": through})
-        .select(*keys, "second", "before", "through", "total")
+        spans.groupBy(*keys, "day")
+        .agg(events.alias("events"))
+        .withColumns({"closing": events.over(days.orderBy("day")), "total": events.over(days)})
+        .selectExpr(*keys, "day", "closing - events AS opening", "closing", "total")
     )
 
 
-def _with_events(
-    periods: DataFrame, counts: DataFrame, keys: Sequence[str], name: str
+def _possible_closures(
+    spans: DataFrame, system_days: DataFrame, min_seconds: int, min_lost: int
 ) -> DataFrame:
-    """Add a struct of a key's events strictly ``inside`` ``start`` and ``end``, and ``outside``."""
-    bounds = periods.select(*keys, F.explode(F.array("start", "end")).alias("second")).distinct()
-    probed = counts.select(*keys, "second", "events").union(bounds.withColumn("events", F.lit(0)))
-    running = materialize(_running_counts(probed, keys).join(bounds, bounds.columns, "left_semi"))
-    inside = F.col("before") - F.col("through")
-    split = F.struct(inside.alias("inside"), (F.col("total") - inside).alias("outside"))
+    """The long gaps that would be closures if they held all events of the days they touch.
+
+    Each has a ``start``, an ``end`` and the number of its station's ``own`` events. The spans are
+    shorter than ``min_seconds``, so such a gap runs from the end of one to the start of the next.
+    """
+    ends = F.explode(F.array(clock.from_clock_second("first"), clock.from_clock_second("last")))
+    at_most = (F.col("closing") - F.col("opening")).cast("double")
+    return (
+        gaps(spans.select("station_id", ends.alias("event_time")))
+        .where(F.col("gap") >= min_seconds)
+        .withColumn("start", F.col("end") - F.col("gap"))
+        .withColumns({"first_day": _day("start"), "last_day": _day("end")})
+        .join(spans.groupBy("station_id").agg(F.sum("events").alias("own")), "station_id")
+        .join(system_days.selectExpr("day AS first_day", "opening"), "first_day")
+        .join(system_days.selectExpr("day AS last_day", "closing", "total"), "last_day")
+        .where(F.col("own") * at_most >= min_lost * (F.col("total") - at_most))
+        .select("station_id", "start", "end", "own")
+    )
+
+
+def _bounds(periods: DataFrame) -> DataFrame:
+    return periods.withColumn("second", F.explode(F.array("start", "end")))
+
+
+def _coarsened(events: DataFrame, periods: DataFrame) -> DataFrame:
+    """All events, with only the detail needed to count them before and after the periods' bounds.
+
+    In a minute without a bound they move to its first second. They keep their station only on the
+    days on which a period starts or ends that has it as ``neighbour_id``.
+    """
+    second = F.col("second")
+    times = {"day": _day("second"), "minute_start": second - F.pmod(second, clock.MINUTE)}
+    bounds = _bounds(periods).withColumns(times)
+    minutes = bounds.selectExpr("minute_start", "true AS keeps_second")
+    days = bounds.selectExpr("neighbour_id AS station_id", "day", "true AS keeps_station")
+    events = events.select("station_id", "second", "bikes").withColumns(times)
+    events = lookup_join(events, minutes.distinct(), ["minute_start"], "left")
+    events = lookup_join(events, days.distinct(), ["station_id", "day"], "left")
+    return events.select(
+        F.when(F.col("keeps_station"), F.col("station_id")).alias("station_id"),
+        F.when(F.col("keeps_second"), second).otherwise(F.col("minute_start")).alias("second"),
+        "bikes",
+    )
+
+
+def _running_counts(
+    bounds: DataFrame, counts: DataFrame, days: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """Add a key's events ``before`` each bound's ``second``, ``through`` it and in ``total``.
+
+    The ``counts`` by second need only cover the days of the bounds; ``days`` has the other totals.
+    """
+    today, events = Window.partitionBy(*keys, "day").orderBy("second"), F.sum("events")
+    earlier = today.rangeBetween(Window.unboundedPreceding, -1)
+    so_far = {"before": events.over(earlier), "through": events.over(today)}
     return (
-        periods.join(running.selectExpr(*keys, "second start", "through"), [*keys, "start"])
-        .join(running.selectExpr(*keys, "second end", "before", "total"), [*keys, "end"])
-        .select(*periods.columns, split.alias(name))
+        bounds.withColumn("is_bound", F.lit(True))
+        .unionByName(counts, allowMissingColumns=True)
+        .withColumn("day", _day("second"))
+        .withColumns(so_far)
+        .where("is_bound")
+        .join(days, [*keys, "day"])
+        .withColumns({name: F.col("opening") + F.zeroifnull(name) for name in so_far})
+        .select(*bounds.columns, *so_far, "total")
     )
 
 
+def _with_events(
+    periods: DataFrame, counts: DataFrame, days: DataFrame, keys: Sequence[str], name: str
+) -> DataFrame:
+    """Add a struct of a key's events strictly ``inside`` ``start`` and ``end``, and ``outside``."""
+    running = _running_counts(_bounds(periods), counts, days, keys)
+    inside = F.max_by("before", "second") - F.min_by("through", "second")
+    split = F.struct(inside.alias("inside"), (F.max("total") - inside).alias("outside"))
+    return running.groupBy(*periods.columns).agg(split.alias(name))
+
+
 @stores_result
 def outage_diversion(
     rides: DataFrame, min_seconds: int = clock.DAY, min_lost: int = 15, radius_km: float = 0.5
@@ -110,25 +185,27 @@ def outage_diversion(
     A station's expected events in a period are its share of all events outside the period, applied
     to all events inside. It is closed during a long gap in which ``min_lost`` were expected.
     """
-    counts = materialize(_by_second(rides).drop("gain"))
-    idle = materialize(
-        gaps(rides)
-        .where(F.col("gap") >= min_seconds)
-        .select("station_id", (F.col("end") - F.col("gap")).alias("start"), "end")
-        .join(counts.groupBy("station_id").agg(F.sum("events").alias("own")), "station_id")
-    )
+    events = _timed_events(rides)
+    spans = materialize(_spans(events, min_seconds))
+    system_days = materialize(_daily_totals(spans, []))
+    idle = _possible_closures(spans, system_days, min_seconds, min_lost)
+    periods = materialize(idle.join(places.neighbours(rides, radius_km), "station_id"))
+    counts = materialize(_by_second(_coarsened(events, periods)).drop("gain"))
 
     def expected(outside: str) -> Column:
         return F.col(outside).cast("double") * F.col("system.inside") / F.col("system.outside")
 
-    closures = materialize(
-        _with_events(idle, counts, [], "system")
-        .where(expected("own") >= min_lost)
-        .join(places.neighbours(rides, radius_km), "station_id")
-    )
-    nearby = counts.withColumnRenamed("station_id", "neighbour_id")
-    nearby = nearby.join(closures, "neighbour_id", "left_semi")
-    return _with_events(closures, nearby, ["neighbour_id"], "neighbour").select(
+    system = counts.groupBy("second").agg(F.sum("events").alias("events"))
+    judged = _with_events(periods, system, system_days, [], "system")
+    closures = judged.where(expected("own") >= min_lost)
+
+    key = "neighbour_id"
+    nearby = counts.withColumnRenamed("station_id", key).where(F.isnotnull(key))
+    active_days = spans.select(F.col("station_id").alias(key), "day", "events")
+    # A neighbour may itself be idle for the whole day on which a closure starts or ends.
+    bound_days = _bounds(periods).select(key, _day("second"), F.lit(0))
+    nearby_days = _daily_totals(active_days.union(bound_days).repartition(key), [key])
+    return _with_events(closures, nearby, nearby_days, [key], "neighbour").select(
         "station_id",
         clock.from_clock_second("start").alias("closed_from"),
         clock.from_clock_second("end").alias("closed_to"),
