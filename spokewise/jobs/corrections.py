@@ -50,7 +50,8 @@ class TripStore:
 
     def history(self) -> DataFrame:
         """Every version of each ride with its period; the export must have one row per ride."""
-        return versions.history(self._export(), self.corrections.read())
+        corrections = self.corrections
+        return versions.history(self._export(), corrections.read(), corrections.unresolved())
 
     def _export(self) -> DataFrame:
         return read_table(self.spark, join(self.folder, "trips"), TRIPS)
